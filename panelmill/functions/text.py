@@ -43,9 +43,11 @@ def is_blank(text: Column) -> Column:
 
 def parse_number(cell: Column) -> Column:
     """The finite decimal in a possibly padded cell, or null."""
-    # A plain cast would also take 'NaN', '1d', hexadecimal floats and outer control characters. Three cheap tests
-    # rule those out for nearly every cell, so only the odd ones pay for a regular expression.
-    plain = (cell >= "+") & F.substring(cell, -1, 1).between("0", "9") & ~(cell.contains("x") | cell.contains("X"))
+    # A cast alone would take 'NaN', '1d', hexadecimal floats and outer control characters, and refuse Unicode padding.
+    # Three cheap tests rule those out for nearly every cell, so only the odd ones pay for a regular expression.
+    starts_like_number = (cell >= "+") & (cell < ":")
+    ends_in_digit = F.contains(F.lit("0123456789"), F.substring(cell, -1, 1))
+    plain = starts_like_number & ends_in_digit & ~(cell.contains("x") | cell.contains("X"))
     digits = F.when(plain, cell).when(cell != MISSING, _padded(cell, _DECIMAL))
     return finite_or_null(digits.try_cast("double"))
 

@@ -17,9 +17,8 @@ from panelmill.storage.scratch import materialize
 
 def trading_calendar(rows: DataFrame) -> DataFrame:
     """The distinct dates of `rows`, numbered from 0: (day_no, date, next_date)."""
-    dates = rows.select("date").distinct().agg(F.sort_array(F.collect_list("date")).alias("dates"))
-    days = dates.select("dates", F.posexplode("dates").alias("day_no", "date"))
-    return materialize(days.selectExpr("day_no", "date", "get(dates, day_no + 1) AS next_date"))
+    day = "(date, i) -> struct(i AS day_no, date AS date, get(dates, i + 1) AS next_date)"
+    return materialize(_sorted_dates(rows).selectExpr(f"inline(transform(dates, {day}))"))
 
 
 def snap_to_calendar(rows: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -79,7 +78,10 @@ def calendar_holes(prices: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def evenly_spaced_dates(rows: DataFrame, count: int) -> DataFrame:
     """At most `count` distinct dates of `rows`, spread evenly from the first to the last: (date)."""
-    dates = rows.select("date").distinct().agg(F.sort_array(F.collect_list("date")).alias("dates"))
     position = f"int(least(bigint(size(dates)) * i DIV {max(count - 1, 1)}, size(dates) - 1))"
     picked = f"array_distinct(transform(sequence(0, {count - 1}), i -> get(dates, {position})))"
-    return dates.selectExpr(f"explode({picked}) AS date").dropna()
+    return _sorted_dates(rows).selectExpr(f"explode({picked}) AS date").dropna()
+
+
+def _sorted_dates(rows: DataFrame) -> DataFrame:
+    return rows.select("date").distinct().agg(F.sort_array(F.collect_list("date")).alias("dates"))

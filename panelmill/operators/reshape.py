@@ -14,6 +14,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def array_sql(entries: Iterable[str], entry_type: str = "double") -> str:
+    """SQL for an array of SQL expressions. It keeps its type when there are none."""
+    return f"CAST(array({', '.join(entries)}) AS array<{entry_type}>)"
+
+
 def distinct_names(names: Iterable[str]) -> list[str]:
     """`names` as column names. Spark ignores case, so a name that repeats an earlier one in any case gets a '~'."""
     taken: dict[str, str] = {}
@@ -56,22 +61,23 @@ def aggregate_each(
     return df.groupBy(*by).agg(stack(name, aggregates).alias("records")).select(*by, F.inline("records"))
 
 
-def to_arrays(df: DataFrame, key: str, name: str, value: str, order: Sequence[str]) -> DataFrame:
-    """One row per `key`, whose `value` is an array with an entry, possibly null, for each name in `order`."""
-    by_name = df.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct(name, value))).alias("by_name"))
-    names = F.lit(list(order)).cast("array<string>")
-    return by_name.select(key, F.transform(names, lambda entry: F.try_element_at("by_name", entry)).alias(value))
+def to_wide(df: DataFrame, key: str, name: str, value: str, order: Sequence[str]) -> DataFrame:
+    """One row per `key` and one column per name in `order`. `df` has at most one row per key and name."""
+    placed = df.withColumn("_place", F.array_position(F.lit(list(order)).cast("array<string>"), F.col(name)) - 1)
+    cells = [F.expr(f"max(IF(_place = {place}, {quoted(value)}, NULL))") for place in range(len(order))]
+    rows = placed.groupBy(key).agg(*cells) if cells else placed.select(key).distinct()
+    return rows.toDF(*distinct_names([key, *order]))
 
 
-def to_wide(df: DataFrame, key: str, name: str, value: str, order: Sequence[str]) -> DataFrame:
-    """One row per `key` and one column per name in `order`."""
-    entries = [f"{quoted(value)}[{position}]" for position in range(len(order))]
-    return to_arrays(df, key, name, value, order).selectExpr(key, *entries).toDF(*distinct_names([key, *order]))
+def to_arrays(df: DataFrame, key: str, name: str, value: str, order: Sequence[str]) -> DataFrame:
+    """`to_wide` with the columns packed into one array of doubles called `value`."""
+    wide = to_wide(df, key, name, value, order)
+    return wide.selectExpr(key, f"{array_sql(map(quoted, wide.columns[1:]))} AS {quoted(value)}")
 
 
 def from_wide(df: DataFrame, name: str, value: str, order: Sequence[str] | None = None) -> DataFrame:
     """Undo `to_wide` for doubles, keeping null cells. The names are the columns' own unless `order` gives them."""
     key, *columns = df.columns
     names = F.lit(list(columns if order is None else order)).cast("array<string>")
-    values = F.array(*map(quoted, columns)).cast("array<double>")
+    values = F.expr(array_sql(map(quoted, columns)))
     return df.select(key, F.inline(F.arrays_zip(names, values)).alias(name, value))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelmill.functions.numeric import sample_std
-from panelmill.operators.reshape import quoted
+from panelmill.operators.reshape import array_sql, quoted
 from panelmill.storage.scratch import local_table
 
 Name = TypeVar("Name", bound=Hashable)
@@ -90,9 +90,9 @@ def scale_columns(df: DataFrame, keys: Sequence[str], scales: Sequence[Scale]) -
 
 def scale_array(array: str, scales: Sequence[Scale]) -> tuple[Column, Column]:
     """The standardised values and the masks of an array column that has an entry per scale, or is null."""
-    values = ", ".join(scale.scaled_sql(f"{quoted(array)}[{i}]") for i, scale in enumerate(scales))
-    masks = ", ".join(scale.observed_sql(f"{quoted(array)}[{i}]") for i, scale in enumerate(scales))
-    return F.expr(f"CAST(array({values}) AS array<double>)"), F.expr(f"CAST(array({masks}) AS array<bigint>)")
+    values = [scale.scaled_sql(f"{quoted(array)}[{i}]") for i, scale in enumerate(scales)]
+    masks = [scale.observed_sql(f"{quoted(array)}[{i}]") for i, scale in enumerate(scales)]
+    return F.expr(array_sql(values)), F.expr(array_sql(masks, "bigint"))
 
 
 def scales_table(spark: SparkSession, scales: Sequence[Scale]) -> DataFrame:

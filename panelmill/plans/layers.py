@@ -221,7 +221,7 @@ class Layers:
     def panel_market(self) -> DataFrame:
         """`series_vectors` on the panel's dates, with the number of tickers on each as `weight`."""
         keys, vectors = in_parallel(self.spark, lambda: self.panel_keys, lambda: self.series_vectors)
-        return materialize(keys.groupBy("date").agg(F.count("*").alias("weight")).join(vectors, "date", "left"))
+        return keys.groupBy("date").agg(F.count("*").alias("weight")).join(vectors, "date", "left")
 
     @once
     def own_scales(self) -> tuple[Scale, ...]:
@@ -240,6 +240,12 @@ class Layers:
         features = enumerate(self.series_features)
         return tuple(Scale(name, scaling.SERIES, *fitted.get(position, Moments())) for position, name in features)
 
+    @once
+    def scales(self) -> tuple[Scale, ...]:
+        """The scales of all features in order."""
+        own, shared = in_parallel(self.spark, lambda: self.own_scales, lambda: self.shared_scales)
+        return (*own, *shared)
+
     @once
     def feature_rows(self) -> DataFrame:
         """(date, ticker, *features, *masks) for the per-ticker features."""
@@ -249,7 +255,7 @@ class Layers:
     def market_features(self) -> DataFrame:
         """(date, series_values, series_obs)."""
         values, masks = scaling.scale_array("return", self.shared_scales)
-        return self.panel_market.select("date", values.alias("series_values"), masks.alias("series_obs"))
+        return materialize(self.panel_market.select("date", values.alias("series_values"), masks.alias("series_obs")))
 
     @once
     def matrix(self) -> FeatureMatrix:

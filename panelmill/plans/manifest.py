@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, Row
@@ -9,9 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelmill.functions.dates import in_training
-from panelmill.operators.scaling import KINDS, Scale
+from panelmill.operators.scaling import KINDS, SERIES, Scale
 from panelmill.plans import tables
-from panelmill.plans.matrix import FeatureMatrix
 from panelmill.plans.series import RETURN_SUFFIX
 from panelmill.settings import Settings
 from panelmill.storage.store import Store
@@ -32,40 +32,41 @@ SCHEMA = """
 """
 
 
-def describe(matrix: FeatureMatrix, settings: Settings) -> dict[str, Any]:
-    """The manifest of a matrix. `statistics` is keyed by kind and then by feature."""
-    spans = matrix.rows.groupBy("ticker").agg(F.min("date").alias("date"), F.max("date").alias("last_date"))
+def describe(keys: DataFrame, scales: Sequence[Scale], settings: Settings) -> dict[str, Any]:
+    """The manifest of a matrix with these (date, ticker) keys. `statistics` is keyed by kind and then by feature."""
+    spans = keys.groupBy("ticker").agg(F.min("date").alias("date"), F.max("date").alias("last_date"))
     trains = in_training(settings)
     train_start, last_date, n_tickers, n_train = spans.agg(
         F.min(F.when(trains, F.col("date"))), F.max("last_date"), F.count("*"), F.count_if(trains)
     ).first()
     statistics: dict[str, dict] = {kind: {} for kind in KINDS}
-    for scale in matrix.scales:
+    for scale in scales:
         statistics[scale.kind][scale.feature] = {"n": scale.n, "mean": scale.mean, "std": scale.std}
-    masks = [scale.mask for scale in matrix.scales if scale.mask]
+    masks = [scale.mask for scale in scales if scale.mask]
+    series = list(statistics[SERIES])
     return {
         "train_period": {"start": train_start, "end": settings.train_end},
         "last_date": last_date,
-        "feature_order": matrix.features,
+        "feature_order": [scale.feature for scale in scales],
         "mask_order": masks,
-        "returns_std": matrix.own[0].std,
+        "returns_std": scales[0].std,
         "statistics": statistics,
         "series": {
-            "n_kept": len(matrix.shared),
-            "kept": [scale.feature for scale in matrix.shared],
+            "n_kept": len(series),
+            "kept": series,
             "excluded": [name + RETURN_SUFFIX for name in settings.excluded_series],
         },
-        "d_ts": len(matrix.features),
+        "d_ts": len(scales),
         "d_masks": len(masks),
-        "d_total": len(matrix.features) + len(masks),
+        "d_total": len(scales) + len(masks),
         "n_tickers_total": n_tickers,
         "n_tickers_train": n_train,
     }
 
 
-def store_manifest(matrix: FeatureMatrix, settings: Settings, store: Store) -> DataFrame:
+def store_manifest(keys: DataFrame, scales: Sequence[Scale], settings: Settings, store: Store) -> DataFrame:
     """Write the manifest and return it as read back."""
-    return store.write_document(tables.MANIFEST, describe(matrix, settings), StructType.fromDDL(SCHEMA))
+    return store.write_document(tables.MANIFEST, describe(keys, scales, settings), StructType.fromDDL(SCHEMA))
 
 
 def saved_scales(manifest: Row) -> tuple[Scale, ...]:

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.operators.reshape import distinct_names, quoted
+from panelmill.operators.reshape import array_sql, distinct_names, quoted
 from panelmill.operators.scaling import Scale
 
 
@@ -77,11 +77,17 @@ class FeatureMatrix:
 
     def named(self) -> DataFrame:
         """The whole matrix with a column per feature and then a column per mask."""
-        return self._spread(self.with_market(), ["date", "ticker", *self.own_features], self.own_masks)
+        market = self.named_market()
+        series, masks = market.columns[1 : 1 + len(self.shared)], market.columns[1 + len(self.shared) :]
+        columns = ["date", "ticker", *self.own_features, *series, *self.own_masks, *masks]
+        return self.rows.join(market, "date", "left").selectExpr(*map(quoted, columns))
 
     def named_market(self) -> DataFrame:
         """`market` with a column per series and then a column per mask."""
-        return self._spread(self.market, ["date"], [])
+        entries = [f"{array}[{i}]" for array in ("series_values", "series_obs") for i in range(len(self.shared))]
+        names = [scale.feature for scale in self.shared] + [scale.mask for scale in self.shared]
+        taken = self.rows.columns
+        return self.market.selectExpr("date", *entries).toDF("date", *distinct_names(taken + names)[len(taken) :])
 
     def weighted_market(self) -> DataFrame:
         """`market` with the number of tickers on each date as `weight`."""
@@ -97,24 +103,10 @@ class FeatureMatrix:
         entries = self.weighted_market().selectExpr("date", "weight", "posexplode(series_values) AS (position, value)")
         return entries.withColumn("position", F.col("position") + len(self.own))
 
-    def _spread(self, rows: DataFrame, before_series: list[str], before_masks: list[str]) -> DataFrame:
-        positions = range(len(self.shared))
-        columns = [
-            *map(quoted, before_series),
-            *[f"series_values[{position}]" for position in positions],
-            *map(quoted, before_masks),
-            *[f"series_obs[{position}]" for position in positions],
-        ]
-        series, masks = [scale.feature for scale in self.shared], [scale.mask for scale in self.shared]
-        return rows.selectExpr(*columns).toDF(*distinct_names([*before_series, *series, *before_masks, *masks]))
-
 
 def pack_market(named_market: DataFrame) -> DataFrame:
     """Undo `FeatureMatrix.named_market`."""
     _, *columns = map(quoted, named_market.columns)
     width = len(columns) // 2
-    return named_market.selectExpr(
-        "date",
-        f"CAST(array({', '.join(columns[:width])}) AS array<double>) AS series_values",
-        f"CAST(array({', '.join(columns[width:])}) AS array<bigint>) AS series_obs",
-    )
+    values, masks = array_sql(columns[:width]), array_sql(columns[width:], "bigint")
+    return named_market.selectExpr("date", f"{values} AS series_values", f"{masks} AS series_obs")

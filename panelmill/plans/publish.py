@@ -127,7 +127,7 @@ def store_daily_metrics(layers: Layers, store: Store) -> DataFrame:
 
 def store_scales(layers: Layers, store: Store) -> DataFrame:
     """The fitted statistics as a table."""
-    return store.write(tables.SCALES, scales_table(store.spark, layers.matrix.scales).coalesce(1))
+    return store.write(tables.SCALES, scales_table(store.spark, layers.scales).coalesce(1))
 
 
 def store_matrix(layers: Layers, store: Store) -> DataFrame:
@@ -136,7 +136,7 @@ def store_matrix(layers: Layers, store: Store) -> DataFrame:
         store.spark,
         lambda: store.write(tables.X_TS, layers.matrix.named()),
         lambda: store.write(tables.X_TS_MACRO, layers.matrix.named_market()),
-        lambda: store_manifest(layers.matrix, layers.settings, store),
+        lambda: store_manifest(layers.panel_keys, layers.scales, layers.settings, store),
         lambda: store.write(tables.UNIVERSE, layers.universe),
         lambda: store.write(tables.FINAL_PRICES, layers.prices),
         lambda: store.write("reports/feature_coverage", feature_coverage(layers.matrix)),

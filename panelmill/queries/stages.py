@@ -17,20 +17,26 @@ from panelmill.settings import DEFAULTS, Settings
 from panelmill.storage.store import Store
 
 
-def clean_prices(spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def clean_prices(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The valid closes of each company's most traded liquid listing. They define the universe and the calendar."""
     with Store(spark, output) as store:
         return publish.store_prices(Layers.of(spark, data_dir, settings.only()), store)
 
 
-def clean_metrics(spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def clean_metrics(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The universe's metrics, clipped at bounds fitted on the training period."""
     with Store(spark, output) as store:
         stored = publish.store_metrics(Layers.of(spark, data_dir, settings), store)
     return to_long(stored, ["date", "ticker"], settings.metrics).select("metric", "date", "ticker", "value")
 
 
-def clean_market_series(spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def clean_market_series(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The market series over the study period, with the start of each gap interpolated."""
     with Store(spark, output) as store:
         return publish.store_market_series(Layers.of(spark, data_dir, settings), store)
@@ -42,43 +48,57 @@ def clean_sectors(spark: SparkSession, data_dir: str, output: str | None = None)
         return publish.store_sectors(Layers.of(spark, data_dir), store)
 
 
-def log_returns(spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def log_returns(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The daily log return of every universe ticker."""
     with Store(spark, output) as store:
         return publish.store_returns(Layers.of(spark, data_dir, settings.only()).returns, store)
 
 
-def series_returns(spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def series_returns(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The daily log return of every market series."""
     with Store(spark, output) as store:
         return publish.store_series_returns(Layers.of(spark, data_dir, settings), store)
 
 
-def fcf_to_debt(spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def fcf_to_debt(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Free cash flow over debt, from the latest report, for every price."""
     with Store(spark, output) as store:
         return publish.store_ratio(Layers.of(spark, data_dir, settings.only(), ["fcf_divida"]), store, "fcf_divida")
 
 
-def fcf_yield(spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def fcf_yield(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The latest free cash flow over the day's market value, for every price."""
     with Store(spark, output) as store:
         return publish.store_ratio(Layers.of(spark, data_dir, settings.only(), ["fcf_yield"]), store, "fcf_yield")
 
 
-def daily_metrics(spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def daily_metrics(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """All metrics on each ticker's trading days, carried forward for a limited time."""
     with Store(spark, output) as store:
         return publish.store_daily_metrics(Layers.of(spark, data_dir, settings), store)
 
 
-def fit_scaler(spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def fit_scaler(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The order of the features, and the training mean and deviation of each."""
     with Store(spark, output) as store:
         return publish.store_scales(Layers.of(spark, data_dir, settings), store)
 
 
-def assemble_features(spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def assemble_features(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The standardised feature matrix with its masks. It is stored with a column per series, and returned packed."""
     layers = Layers.of(spark, data_dir, settings)
     with Store(spark, output) as store:
@@ -86,14 +106,19 @@ def assemble_features(spark: SparkSession, data_dir: str, output: str | None = N
     return layers.matrix.packed()
 
 
-def stats_manifest(spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def stats_manifest(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The JSON manifest of the feature matrix, as read back."""
-    matrix = Layers.of(spark, data_dir, settings).matrix
+    layers = Layers.of(spark, data_dir, settings)
+    scales = layers.scales
     with Store(spark, output) as store:
-        return manifest.flatten(manifest.store_manifest(matrix, settings, store))
+        return manifest.flatten(manifest.store_manifest(layers.panel_keys, scales, settings, store))
 
 
-def feature_subsets(spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def feature_subsets(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Store the return, metric and market parts of the matrix apart, and return the market part in long form."""
     matrix = Layers.of(spark, data_dir, settings).matrix
     with Store(spark, output) as store:
@@ -103,13 +128,17 @@ def feature_subsets(spark: SparkSession, data_dir: str, output: str | None = Non
     return pack_market(store.read(tables.X_TS_MACRO)).select("date", entries)
 
 
-def assemble_static(spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def assemble_static(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """A one-hot subsector vector for every ticker of the feature matrix."""
     with Store(spark, output) as store:
         return publish.store_static(Layers.of(spark, data_dir, settings.only()), store)
 
 
-def ratio_features(spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def ratio_features(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The two cash-flow ratios as standardised features with masks: the columns that `with_ratios` adds to x_ts."""
     layers = Layers.of(spark, data_dir, replace(settings.only(), with_ratios=True))
     with Store(spark, output) as store:

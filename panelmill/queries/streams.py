@@ -25,12 +25,16 @@ def stream_latest_values(spark: SparkSession, data_dir: str, output: str | None
     return job.catch_up(output).drop("exported_at")
 
 
-def stream_liquidity_screen(spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_liquidity_screen(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every ticker's current liquidity verdict."""
     return quotes.liquidity_screen(RawTables(spark, data_dir).stream("daily_quotes"), settings).catch_up(output)
 
 
-def stream_log_returns(spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_log_returns(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The daily returns of all tickers, repaired as late and corrected prices come in."""
     return returns.log_returns(RawTables(spark, data_dir).stream("daily_quotes"), settings).catch_up(output)
 

@@ -14,6 +14,7 @@ from panelmill.operators.summaries import column_coverage, top_flagged
 from panelmill.operators.temporal import null_runs
 from panelmill.plans.matrix import FeatureMatrix
 from panelmill.settings import Settings
+from panelmill.storage.scratch import local_table
 
 # A series is flagged when a greater percentage of it is missing.
 MAX_MISSING_PCT = 10
@@ -38,7 +39,8 @@ def missing_rates(quotes: DataFrame, daily: DataFrame, returns: DataFrame, setti
     without_return = returns.agg(F.count("*").alias("n")).select(
         F.lit("return").alias("series"), F.lit("feature").alias("kind"), (n_prices - F.col("n")).alias("n_missing")
     )
-    quarterly, quoted = nulls(daily, settings.quarterly_metrics, "quarterly"), nulls(quotes, settings.daily_metrics, "daily")
+    quarterly = nulls(daily, settings.quarterly_metrics, "quarterly")
+    quoted = nulls(quotes, settings.daily_metrics, "daily")
     counts = union_all([quarterly, quoted, without_return])
     return _with_rate(counts.select("series", "kind", n_prices.alias("n_calendar"), "n_missing"), "n_calendar")
 
@@ -105,7 +107,9 @@ def coverage_by_year(table: DataFrame, features: Sequence[str]) -> DataFrame:
     return counts.selectExpr("feature", "year", "n_rows", "n_values", "n_values / n_rows AS coverage")
 
 
-def fill_limit_sweep(carried: DataFrame, metrics: Sequence[str], limits: Sequence[int | None] = FILL_LIMITS) -> DataFrame:
+def fill_limit_sweep(
+    carried: DataFrame, metrics: Sequence[str], limits: Sequence[int | None] = FILL_LIMITS
+) -> DataFrame:
     """The coverage and the age of each metric under several fill limits; None is no limit.
 
     Args:
@@ -113,7 +117,7 @@ def fill_limit_sweep(carried: DataFrame, metrics: Sequence[str], limits: Sequenc
     """
     ages = carried.selectExpr(*[f"`{metric}_age` AS `{metric}`" for metric in metrics])
     counts = ages.unpivot([], list(metrics), "metric", "age").groupBy("metric", "age").agg(F.count("*").alias("n"))
-    every_metric = carried.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(metrics))).alias("metric"))
+    every_metric = local_table(carried.sparkSession, [(metric,) for metric in metrics], "metric string")
 
     def within(limit: int | None) -> dict[str, Column]:
         filled = "FILTER (WHERE age IS NOT NULL)" if limit is None else f"FILTER (WHERE age <= {int(limit)})"
@@ -177,7 +181,9 @@ def zero_rate_by_year(feature_rows: DataFrame, metrics: Sequence[str]) -> DataFr
     return aggregate_each(feature_rows.withColumn("year", F.year("date")), "metric", shares, by=["year"])
 
 
-def zero_heavy_entities(feature_rows: DataFrame, metrics: Sequence[str], above: float = 0.8, count: int = 20) -> DataFrame:
+def zero_heavy_entities(
+    feature_rows: DataFrame, metrics: Sequence[str], above: float = 0.8, count: int = 20
+) -> DataFrame:
     """The tickers whose scaled metrics are most often zero, among those with a share of zeros `above` the limit."""
     zeros = F.sum(add_up([F.expr(f"int(`{name}` = 0)") for name in metrics]))
     measures = F.count("*").alias("n_rows"), (zeros / (F.count("*") * len(metrics))).alias("zero_share")

@@ -80,13 +80,15 @@ def run_diagnostics(store: Store, quotes: DataFrame, observations: DataFrame, se
         "assemble_features": store.read(tables.X_TS),
     }
     quoted = prices.join(metrics, ["date", "ticker"], "left")
-    days, calendar = in_parallel(store.spark, lambda: materialize(raw_data.raw_days(quotes)), lambda: trading_calendar(prices))
+    days = materialize(raw_data.raw_days(quotes))
     reports = {
         "entities_per_month": lambda: lifecycle.entities_per_month(prices, settings),
         "cross_section_moments": lambda: return_reports.cross_section_moments(returns, settings),
         "liquidity_audit": lambda: universe.liquidity_audit(observations, prices, settings),
         "missing_rates": lambda: missingness.missing_rates(quoted, daily, returns, settings),
-        "missing_rates_in_window": lambda: missingness.missing_rates_in_window(metrics, daily, returns, calendar, settings),
+        "missing_rates_in_window": lambda: missingness.missing_rates_in_window(
+            metrics, daily, returns, trading_calendar(prices), settings
+        ),
         "non_trading_days": lambda: raw_data.non_trading_days(days),
         "first_week_status": lambda: raw_data.first_week_status(days),
         "weekend_dates": lambda: raw_data.weekend_dates(dated_tables),
@@ -109,7 +111,8 @@ def run_audit(store: Store, observations: DataFrame, settings: Settings) -> Data
     aged = staleness.with_report_ages(daily, metrics, [lead_metric])
 
     def ratio_profiles() -> DataFrame:
-        return union_all(tails.ratio_profile(store.read(name), [ratio], settings) for ratio, name in tables.RATIOS.items())
+        stored = tables.RATIOS.items()
+        return union_all(tails.ratio_profile(store.read(name), [ratio], settings) for ratio, name in stored)
 
     reports = {
         "winsor_leakage": lambda: tails.winsor_leakage(listed, settings),
@@ -128,7 +131,9 @@ def run_audit(store: Store, observations: DataFrame, settings: Settings) -> Data
     return _run_suite(store, "audit", reports, AUDIT_FINDINGS, "bigint").toDF("category", "n_findings")
 
 
-def audit_histograms(age_counts: DataFrame, lifecycles: DataFrame, lengths: DataFrame, siblings: DataFrame) -> DataFrame:
+def audit_histograms(
+    age_counts: DataFrame, lifecycles: DataFrame, lengths: DataFrame, siblings: DataFrame
+) -> DataFrame:
     """Histograms of report ages, exit prices, history lengths and sibling correlations, by `subject`."""
     exits = lifecycles.where("exited")
     (price_cap,) = exact_quantiles(exits, ["last_close"], [MAX_PLOTTED_EXIT_QUANTILE])["last_close"]

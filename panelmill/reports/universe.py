@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.functions.dates import day, in_training
-from panelmill.functions.numeric import pearson, percent
+from panelmill.functions.numeric import pearson, percent, share
 from panelmill.functions.text import company_base, share_class
 from panelmill.operators.quantiles import exact_median
 from panelmill.operators.reshape import aggregate_each, union_all
@@ -51,7 +51,7 @@ def liquidity_audit(observations: DataFrame, tickers: DataFrame, settings: Setti
     """Apply the liquidity rule afresh to the volumes of `tickers`, and mark those that pass most narrowly."""
     counts = observations.groupBy("ticker").agg(*liquidity_counts(settings))
     audited = tickers.select("ticker").distinct().join(counts, "ticker", "left").fillna(0)
-    verdicts = {"liquid_share": F.expr("coalesce(try_divide(days_above, traded_days), 0)"), "passed": is_liquid(settings)}
+    verdicts = {"liquid_share": share("days_above", "traded_days"), "passed": is_liquid(settings)}
     shares = materialize(audited.withColumns(verdicts))
     return flag_top(shares, "weakest", ["liquid_share", "ticker"], n_weakest, ["ticker"])
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import re
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 
-# Metrics become columns beside these, so none may take one of their names.
-_RESERVED_NAMES = {"date", "ticker", "close", "return", "fcf_divida", "fcf_yield"}
+# Metrics become columns, and must not collide with the columns that stand beside them.
+_METRIC_NAME = re.compile("[a-z][a-z0-9_]*")
+_RESERVED_NAME = re.compile("date|year|period|ticker|close|return|value|fcf_divida|fcf_yield|.*_(obs|age|date|at|no)")
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,7 @@ class Settings:
 
     def __post_init__(self) -> None:
         for metric in self.metrics:
-            if not re.fullmatch("[a-z][a-z0-9_]*", metric) or metric in _RESERVED_NAMES:
+            if not _METRIC_NAME.fullmatch(metric) or _RESERVED_NAME.fullmatch(metric):
                 raise ValueError(f"{metric!r} cannot name a metric: use a lower-case identifier that is not reserved")
         if len(set(self.metrics)) < len(self.metrics):
             raise ValueError("a metric is listed twice")
@@ -79,5 +81,15 @@ class Settings:
             with_ratios=False,
         )
 
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), default=date.isoformat)
+
+    @classmethod
+    def from_json(cls, text: str) -> Settings:
+        """Undo `to_json`. Fields that the text leaves out keep their defaults."""
+        readers = {date: date.fromisoformat, tuple: tuple}
+        given = json.loads(text).items()
+        return cls(**{name: readers.get(type(getattr(cls, name)), lambda same: same)(value) for name, value in given})
+
 
 DEFAULTS = Settings()

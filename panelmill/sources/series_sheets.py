@@ -36,7 +36,11 @@ class SeriesSheets(NamedTuple):
         # One array of distinct dates: it has at most 366 entries a year, whatever the size of the workbooks.
         calendar = self.dates.distinct().agg(F.collect_list("date")).scalar()
         slots = self.names.select("*", F.explode(calendar).alias("date"))
-        return slots.join(self.levels.hint("merge"), ["series", "date"], "left")
+        # Spread by series, the rows already lie as the windows over each series need them.
+        cores = slots.sparkSession.sparkContext.defaultParallelism
+        rows = slots.unionByName(self.levels, allowMissingColumns=True).repartition(cores, "series")
+        merged = [F.max(column).alias(column) for column in rows.columns if column not in ("series", "date")]
+        return rows.groupBy("series", "date").agg(*merged)
 
 
 def history_sheets(series_rows: DataFrame) -> SeriesSheets:
@@ -48,12 +52,17 @@ def history_sheets(series_rows: DataFrame) -> SeriesSheets:
 
 def uploaded_sheets(decoded_rows: DataFrame) -> SeriesSheets:
     """Uploaded workbooks, each read on its own. Names and levels carry `upload_id` and `exported_at`."""
+    return _read(cells_as_text(decoded_rows), UPLOAD)
+
+
+def cells_as_text(decoded_rows: DataFrame) -> DataFrame:
+    """Decoded rows with text cells, like those of the stored workbook. A date or a number is never a name."""
 
     def as_text(cell: Column) -> Column:
         typed = F.coalesce(cell["date_value"].cast("string"), cell["number_value"].cast("string"))
         return F.coalesce(cell["text_value"], F.when(F.col("row_no") != _NAME_ROW, typed))
 
-    return _read(decoded_rows.withColumn("cells", F.transform("cells", as_text)), UPLOAD)
+    return decoded_rows.withColumn("cells", F.transform("cells", as_text))
 
 
 def _read(rows: DataFrame, workbook: Sequence[str]) -> SeriesSheets:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -15,9 +16,15 @@ from panelmill.sources.tables import SCHEMAS
 
 
 class Expected:
-    """A DuckDB database over a folder of raw tables. Each defined table is computed once, when first needed."""
+    """A DuckDB database over a folder of raw tables. Each defined table is computed once, when first needed.
 
-    def __init__(self, folder: str | Path) -> None:
+    Args:
+        rewrite: Adapts the text of each definition, to try other settings.
+    """
+
+    def __init__(self, folder: str, rewrite: Callable[[str], str] = str) -> None:
+        self.folder = folder
+        self._rewrite = rewrite
         self.db = duckdb.connect()
         self._ready: set[str] = set()
         for name in SCHEMAS:
@@ -38,14 +45,11 @@ class Expected:
             self._create(name)
         return self.db.sql(statement).to_arrow_table()
 
-    def definition(self, name: str) -> str:
-        return sql.definitions()[name]
-
     def _create(self, name: str) -> None:
         if name not in self._ready:
             for needed in sql.inputs(name):
                 self._create(needed)
-            self.db.execute(f"CREATE TABLE {name} AS {self.definition(name)}")
+            self.db.execute(f"CREATE TABLE {name} AS {self._rewrite(sql.definitions()[name])}")
             self._ready.add(name)
 
 
