@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import cached_property
 from typing import Any
 
@@ -20,10 +19,16 @@ def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
 
 
 class once(cached_property):
-    """A cached property that is computed a single time even when several threads ask for it."""
+    """A cached property that is computed a single time. Threads that ask meanwhile share its result or its error."""
 
     def __get__(self, instance: Any, owner: type | None = None) -> Any:
         if instance is None:
             return self
-        with instance.__dict__.setdefault(f"_{self.attrname}_lock", threading.Lock()):
-            return super().__get__(instance, owner)
+        mine: Future = Future()
+        outcome = instance.__dict__.setdefault(f"_{self.attrname}_outcome", mine)
+        if outcome is mine:
+            try:
+                mine.set_result(self.func(instance))
+            except BaseException as error:
+                mine.set_exception(error)
+        return outcome.result()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelmill.storage.scratch import local_table, materialize
 
-# Up to this many distinct values are numbered locally and embedded in the plan.
+# Up to this many distinct values are numbered locally and broadcast.
 FEW_VALUES = 2_000
 
 
@@ -24,7 +24,7 @@ def ordinal_ids(df: DataFrame, column: str, id_column: str, few: int = FEW_VALUE
     found = [value for (value,) in values.take(few + 1)]
     if len(found) <= few:
         numbered = [(value, number) for number, value in enumerate(sorted(found))]
-        return local_table(spark, numbered, f"{column} string, {id_column} bigint"), len(found)
+        return F.broadcast(local_table(spark, numbered, f"{column} string, {id_column} bigint")), len(found)
 
     # Too many for one place: sort them across tasks, count within each task, and add the sizes of the tasks before.
     slots = {"task": F.spark_partition_id(), "slot": F.monotonically_increasing_id()}

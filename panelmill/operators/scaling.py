@@ -99,3 +99,9 @@ def scales_table(spark: SparkSession, scales: Sequence[Scale]) -> DataFrame:
     """One row per feature, numbered in order: (feature, position, kind, n, mean, std)."""
     rows = [(scale.feature, i, scale.kind, scale.n, scale.mean, scale.std) for i, scale in enumerate(scales)]
     return local_table(spark, rows, "feature string, position int, kind string, n bigint, mean double, std double")
+
+
+def read_scales(table: DataFrame) -> tuple[Scale, ...]:
+    """Undo `scales_table`."""
+    rows = sorted(table.collect(), key=lambda row: row.position)
+    return tuple(Scale(row.feature, row.kind, row.n, row.mean, row.std) for row in rows)

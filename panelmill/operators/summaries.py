@@ -74,7 +74,7 @@ def histogram(values: DataFrame, ranges: DataFrame, by: str) -> DataFrame:
 
     Args:
         values: (by, value, weight).
-        ranges: (by, bins, lo, hi), as a materialised table. Groups with an empty range get no bins.
+        ranges: (by, bins, lo, hi). It is read twice. Groups with an empty range get no bins.
     """
     ranges = ranges.select(by, "bins", "lo", "hi").where("lo < hi")
     position = f"try_divide(value - lo, hi - lo) * bins + {_EDGE_SLACK}D"

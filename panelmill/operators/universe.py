@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelmill.functions.dates import day
 from panelmill.functions.numeric import share
 from panelmill.functions.text import company_base
+from panelmill.operators.joins import join_for_reuse
 from panelmill.settings import Settings
 
 
@@ -68,5 +69,5 @@ def primary_listings(screened: DataFrame) -> DataFrame:
 def restrict_to_universe(observations: DataFrame, universe: DataFrame, settings: Settings) -> DataFrame:
     """The study period's rows of the universe, with each ticker's span added and invalid closes set to null."""
     in_study = observations.where(F.col("date") >= day(settings.first_date))
-    listed = in_study.join(universe.select("ticker", "first_date", "last_date"), "ticker")
+    listed = join_for_reuse(in_study, universe.select("ticker", "first_date", "last_date"), "ticker")
     return listed.withColumn("close", F.expr("IF(close > 0, close, NULL)"))

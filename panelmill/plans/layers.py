@@ -136,8 +136,8 @@ class Layers:
 
     @once
     def unclipped_days(self) -> DataFrame:
-        """`filled`, for jobs that read it more than once."""
-        return materialize(self.filled)
+        """`filled`, for jobs that read it more than once. Without metrics there is nothing to fill."""
+        return materialize(self.filled if self.settings.metrics else self.returns)
 
     @once
     def days(self) -> DataFrame:

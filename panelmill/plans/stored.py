@@ -27,6 +27,10 @@ class StoredDataset:
     def bounds(self) -> dict[str, Quantiles]:
         return {metric: tuple(bounds) for metric, *bounds in self.store.read(tables.BOUNDS).collect()}
 
+    @property
+    def universe(self) -> DataFrame:
+        return self.store.read(tables.UNIVERSE)
+
     @property
     def static(self) -> DataFrame:
         return self.store.read(tables.X_STATIC)

@@ -1,4 +1,4 @@
-"""Names of the tables that one job stores and another reads."""
+"""Names of the tables that several jobs share, or that a model reads."""
 
 OBSERVATIONS = "raw/observations"
 OBSERVATION_PANEL = "raw/observation_panel"
@@ -6,6 +6,11 @@ EXPORT_CELLS = "raw/export_cells"
 SERIES_LEVELS = "raw/series_levels"
 CLASSIFICATIONS = "raw/classifications"
 
+KEYLESS_ROWS = "quarantine/keyless_rows"
+REJECTED_LINES = "quarantine/export_lines"
+REJECTED_SERIES_WORKBOOKS = "quarantine/series_workbooks"
+REJECTED_SECTOR_WORKBOOKS = "quarantine/sector_workbooks"
+
 PRICES = "cleaned/prices"
 METRICS = "cleaned/metrics"
 MARKET_SERIES = "cleaned/market_series"

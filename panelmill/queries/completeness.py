@@ -8,10 +8,12 @@ from panelmill.concurrency import in_parallel
 from panelmill.operators.temporal import null_runs
 from panelmill.plans.layers import Layers
 from panelmill.plans.ratios import RATIOS
+from panelmill.plans.series import series_returns
 from panelmill.reports import missingness, raw_data, staleness
 from panelmill.settings import DEFAULTS, Settings
 from panelmill.sources.observations import QUOTE_METRICS, REPORT_METRICS, delivered_cells
 from panelmill.sources.tables import RawTables
+from panelmill.storage.scratch import materialize
 
 _RAW_METRICS = (*QUOTE_METRICS, *REPORT_METRICS)
 
@@ -37,16 +39,17 @@ def first_week_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekend_dates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The weekend dates that reach each derived table."""
-    layers = Layers.of(spark, data_dir, settings)
-    matrix = layers.matrix
+    """The weekend dates that reach each derived table. Metrics add no dates, so they are not parsed."""
+    layers = Layers.of(spark, data_dir, settings.only())
+    days, levels = in_parallel(spark, lambda: materialize(layers.filled), lambda: materialize(layers.market_series))
+    returns = days.dropna(subset="return")
     tables = {
-        "clean_prices": layers.prices,
-        "clean_market_series": layers.market_series,
-        "daily_metrics": layers.daily_metrics,
-        "log_returns": layers.panel_keys,
-        "series_returns": layers.series_vectors,
-        "assemble_features": matrix.rows,
+        "clean_prices": layers.calendar,
+        "clean_market_series": levels,
+        "daily_metrics": days,
+        "log_returns": returns,
+        "series_returns": series_returns(levels),
+        "assemble_features": returns,
     }
     return raw_data.weekend_dates(tables)
 
@@ -81,6 +84,11 @@ def missing_rates_in_window(spark: SparkSession, data_dir: str, settings: Settin
     return missingness.missing_rates_in_window(layers.listed, days, returns, layers.calendar, settings)
 
 
+def series_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The share of dates on which each market series has a level after interpolation."""
+    return missingness.series_coverage(Layers.of(spark, data_dir, settings).market_series)
+
+
 def series_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every gap that interpolation leaves in a market series, with its dates."""
     return null_runs(Layers.of(spark, data_dir, settings).market_series, "level", "series")
@@ -125,6 +133,13 @@ def zero_heavy_entities(spark: SparkSession, data_dir: str, settings: Settings =
     return missingness.zero_heavy_entities(Layers.of(spark, data_dir, settings).feature_rows, settings.metrics)
 
 
+def report_alignment(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """For every quarterly figure of the universe, the trading date it is moved to and whether it is used or lost."""
+    metrics = settings.quarterly_metrics
+    layers = Layers.of(spark, data_dir, settings.only(*metrics))
+    return staleness.report_alignment(layers.listed, layers.calendar, metrics)
+
+
 def report_staleness(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For every ticker and trading day, the age of its latest report of each quarterly metric."""
     metrics = settings.quarterly_metrics

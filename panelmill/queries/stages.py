@@ -13,6 +13,7 @@ from panelmill.operators.scaling import scales_table
 from panelmill.plans import manifest, publish, tables
 from panelmill.plans.layers import Layers
 from panelmill.plans.matrix import pack_market
+from panelmill.plans.ratios import RATIOS
 from panelmill.settings import DEFAULTS, Settings
 from panelmill.storage.store import Store
 
@@ -34,6 +35,14 @@ def clean_metrics(
     return to_long(stored, ["date", "ticker"], settings.metrics).select("metric", "date", "ticker", "value")
 
 
+def metric_bounds(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The exact training quantiles at which each metric, and each input of the cash-flow ratios, is clipped."""
+    with Store(spark, output) as store:
+        return publish.store_bounds(Layers.of(spark, data_dir, settings, RATIOS), store)
+
+
 def clean_market_series(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

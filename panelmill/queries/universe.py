@@ -96,6 +96,12 @@ def eligible_per_date(spark: SparkSession, data_dir: str, settings: Settings = D
     return lifecycle.eligible_per_date(Layers.of(spark, data_dir, settings.only()).returns, settings)
 
 
+def active_per_date(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The trading calendar, with the tickers that are listed and that are priced on each date."""
+    layers = Layers.of(spark, data_dir, settings.only())
+    return lifecycle.active_per_date(layers.listed.where("close IS NOT NULL"))
+
+
 def calendar_holes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The trading days on which a listed ticker has no valid price."""
     layers = Layers.of(spark, data_dir, settings.only())

@@ -146,7 +146,7 @@ def audit_histograms(
     ]
     values = union_all(subject.toDF("subject", "bins", "value", "weight") for subject in subjects)
     ranges = materialize(values.groupBy("subject", "bins").agg(F.min("value").alias("lo"), F.max("value").alias("hi")))
-    return histogram(values, ranges, "subject")
+    return histogram(values, F.broadcast(ranges), "subject")
 
 
 def _run_suite(

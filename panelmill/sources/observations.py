@@ -8,7 +8,7 @@ ticker has at most one row per calendar day, which is what makes the later windo
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,11 +77,15 @@ def newest(cells: DataFrame, keys: Sequence[str], precedence: Sequence[str] = ("
     return cells.groupBy(*keys).agg(F.max(F.struct(*precedence)).alias("winner")).select(*keys, "winner.*")
 
 
-def load_observations(raw: RawTables) -> DataFrame:
-    """The winning number of every cell of the history: (metric, date, ticker, value, exported_at)."""
-    quotes = _winning_cells(quote_cells(raw.read("daily_quotes")), QUOTE_METRICS)
+def load_observations(raw: RawTables, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """The winning number of every cell of the history: (metric, date, ticker, value, exported_at).
+
+    Args:
+        arrange: Repartitions the rows for writing, before each day's quotes are split into a row per metric.
+    """
+    quotes = arrange(_winning_cells(quote_cells(raw.read("daily_quotes")), QUOTE_METRICS))
     daily = to_long(quotes, ["date", "ticker"], QUOTE_METRICS, "metric", "winner").select(*KEY, "winner.*")
-    quarterly = newest(report_cells(raw.read("quarterly_reports")), KEY)
+    quarterly = arrange(newest(report_cells(raw.read("quarterly_reports")), KEY))
     return daily.unionByName(quarterly).select(*KEY, "value", "exported_at")
 
 

@@ -5,14 +5,18 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.storage.scratch import materialize
 from panelmill.storage.store import Store
 
-# Up to this many changed keys are broadcast, which spares the stored rows a shuffle.
-BROADCAST_KEYS = 1_000_000
+# The 8-byte hashes of up to this many changed keys are broadcast, which spares all other stored rows a shuffle.
+BROADCAST_KEYS = 4_000_000
+
+# Takes a key's stored and offered columns as two structs, either of which may be null, and gives the struct to
+# store. A null result deletes the key. `F.greatest` is one: it compares the columns in their order.
+Resolve = Callable[[Column, Column], Column]
 
 
 class Upserted(NamedTuple):
@@ -23,65 +27,57 @@ class Upserted(NamedTuple):
     after: DataFrame
 
 
+def gather_years(rows: DataFrame, date_column: str = "date") -> DataFrame:
+    """Bring each year's rows together so that tasks write few, large files. Spark splits years that are too big."""
+    return rows.withColumn("_year", F.year(date_column)).hint("rebalance", "_year").drop("_year")
+
+
 def write_by_year(store: Store, name: str, rows: DataFrame, date_column: str = "date") -> DataFrame:
-    """Replace a table, laid out so that `upsert` and `apply_changes` can maintain it."""
-    return store.write(name, _gather_years(rows, date_column), F.year(date_column))
+    """Replace a table, laid out so that `upsert` can maintain it."""
+    return store.write(name, gather_years(rows, date_column), F.year(date_column))
 
 
 def upsert(
-    store: Store,
-    name: str,
-    changes: DataFrame,
-    keys: Sequence[str],
-    resolve: Callable[[DataFrame], DataFrame],
-    date_column: str = "date",
+    store: Store, name: str, changes: DataFrame, keys: Sequence[str], resolve: Resolve, date_column: str = "date"
 ) -> Upserted:
-    """Merge `changes`, which has one row per key, into a table. The table is created if it is new.
+    """Merge `changes`, which has one row per key, into a table. The table is created if it is new."""
+    values = F.struct(*[column for column in changes.columns if column not in keys])
+
+    def resolved(pairs: DataFrame) -> DataFrame:
+        # Expanding a one-element array keeps Spark from evaluating `resolve` again for the filter.
+        kept = pairs.select(*keys, F.explode(F.array(resolve(F.col("old"), F.col("new")))).alias("kept"))
+        return kept.where("kept IS NOT NULL").select(*keys, "kept.*").select(changes.columns)
+
+    def merged(stored: DataFrame) -> DataFrame:
+        old, new = stored.select(*keys, values.alias("old")), changes.select(*keys, values.alias("new"))
+        return gather_years(resolved(old.join(new, list(keys), "full")), date_column)
 
-    Args:
-        resolve: Reduces stored and changed rows together to one row per key.
-    """
     if not store.has(name):
-        created = write_by_year(store, name, changes, date_column)
+        pairs = changes.select(*keys, F.when(F.lit(False), values).alias("old"), values.alias("new"))
+        created = write_by_year(store, name, resolved(pairs), date_column)
         return Upserted(created, created.limit(0), created)
+
     changes = materialize(changes)
-    years, few = _touched_years(changes, date_column)
-    before = store.read(name, years)
-    if few:
-        changed_keys = F.broadcast(changes.select(*keys))
-        merged = resolve(before.join(changed_keys, list(keys), "left_semi").unionByName(changes))
-        rows = before.join(changed_keys, list(keys), "left_anti").unionByName(_gather_years(merged, date_column))
+    changes_by_year = dict(changes.groupBy(F.year(date_column).cast("string")).count().collect())
+    before = store.read(name, changes_by_year)
+    if sum(changes_by_year.values()) <= BROADCAST_KEYS:
+        # A stored key that merely shares a changed key's hash finds no partner in `merged`, and stays as it is.
+        key_hash = F.xxhash64(*keys)
+        hashes = F.broadcast(changes.select(key_hash.alias("_hash")))
+        touched, untouched = (before.join(hashes, key_hash == F.col("_hash"), how) for how in ("semi", "anti"))
+        rows = untouched.unionByName(merged(touched))
     else:
-        rows = _gather_years(resolve(before.unionByName(changes)), date_column)
-    store.replace_partitions(name, rows.select(before.columns), F.year(date_column), years)
-    return Upserted(changes, before, store.read(name, years))
+        rows = merged(before)
+    store.replace_partitions(name, rows.select(before.columns), F.year(date_column), changes_by_year)
+    return Upserted(changes, before, store.read(name, changes_by_year))
 
 
 def insert_new(store: Store, name: str, rows: DataFrame, date_column: str = "date") -> DataFrame:
     """Add distinct `rows` to a table that is a set, and return those that it did not hold yet."""
-    offered, before, _ = upsert(store, name, rows, rows.columns, lambda merged: merged.distinct(), date_column)
+    offered, before, _ = upsert(store, name, rows, rows.columns, F.coalesce, date_column)
     return offered.join(before, rows.columns, "left_anti")
 
 
-def apply_changes(store: Store, name: str, changes: DataFrame, keys: Sequence[str], value: str) -> None:
-    """Insert or overwrite the rows of `changes` by key. A change whose `value` is null deletes its key."""
-    if not store.has(name):
-        write_by_year(store, name, changes.dropna(subset=[value]))
-        return
-    changes = materialize(changes)
-    years, few = _touched_years(changes, "date")
-    before = store.read(name, years)
-    kept = before.join(changes.select(*keys).hint("broadcast" if few else "merge"), list(keys), "left_anti")
-    rows = kept.unionByName(_gather_years(changes.dropna(subset=[value]), "date"))
-    store.replace_partitions(name, rows.select(before.columns), F.year("date"), years)
-
-
-def _touched_years(changes: DataFrame, date_column: str) -> tuple[set[str], bool]:
-    """The years that `changes` touches, and whether its keys are few enough to broadcast."""
-    counts = dict(changes.groupBy(F.year(date_column)).count().collect())
-    return {str(year) for year in counts}, sum(counts.values()) <= BROADCAST_KEYS
-
-
-def _gather_years(rows: DataFrame, date_column: str) -> DataFrame:
-    """Bring each year's rows together so that tasks write few, large files. Spark splits years that are too big."""
-    return rows.withColumn("_year", F.year(date_column)).hint("rebalance", "_year").drop("_year")
+def overwrite_or_delete(value: str) -> Resolve:
+    """An offered row replaces the stored one, or deletes it if its `value` is null."""
+    return lambda old, new: F.when(new.isNull(), old).when(new[value].isNotNull(), new)

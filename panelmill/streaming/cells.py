@@ -22,14 +22,12 @@ LATEST_VALUES = "live/latest_values"
 def export_ingest(files: DataFrame) -> StreamJob:
     """The newest value of every cell of a stream of wide CSV files. Ties go to the greater value, then file id."""
 
-    def resolve(cells: DataFrame) -> DataFrame:
-        return newest(cells, KEY, ["exported_at", "value", "file_id"])
-
     def merge(batch: DataFrame, store: Store) -> None:
         batch = spread_out(batch)
+        cells = newest(export_cells(batch), KEY, ["exported_at", "value", "file_id"])
         in_parallel(
             store.spark,
-            lambda: upsert(store, EXPORT_CELLS, resolve(export_cells(batch)), KEY, resolve),
+            lambda: upsert(store, EXPORT_CELLS, cells, KEY, F.greatest),
             lambda: store.append(EXPORT_REJECTS, export_rejects(batch)),
         )
 

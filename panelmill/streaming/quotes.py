@@ -31,7 +31,7 @@ def metric_stream(quotes: DataFrame, metric: str) -> DataFrame:
 def upsert_metric(batch: DataFrame, store: Store, table: str) -> Upserted:
     """Merge a micro-batch of a `metric_stream` into the table of its winning values."""
     key = ["ticker", "date"]
-    return upsert(store, table, newest(batch.where("value IS NOT NULL"), key), key, lambda rows: newest(rows, key))
+    return upsert(store, table, newest(batch.where("value IS NOT NULL"), key), key, F.greatest)
 
 
 def liquidity_screen(quotes: DataFrame, settings: Settings) -> StreamJob:

@@ -12,7 +12,7 @@ from panelmill.operators.universe import is_valid_price
 from panelmill.settings import Settings
 from panelmill.storage.scratch import materialize
 from panelmill.storage.store import Store
-from panelmill.storage.upsert import apply_changes
+from panelmill.storage.upsert import overwrite_or_delete, upsert
 from panelmill.streaming.job import StreamJob
 from panelmill.streaming.quotes import metric_stream, upsert_metric
 
@@ -48,7 +48,7 @@ def log_returns(quotes: DataFrame, settings: Settings) -> StreamJob:
         returns = linked.select("date", "ticker", F.col("previous.date").alias("prev_date"), value.alias("return"))
         in_parallel(
             store.spark,
-            lambda: apply_changes(store, RETURNS, returns, ["date", "ticker"], "return"),
+            lambda: upsert(store, RETURNS, returns, ["date", "ticker"], overwrite_or_delete("return")),
             lambda: store.write(_YEAR_ENDS, other_ends.unionByName(_year_ends(touched.where(valid)))),
         )
 

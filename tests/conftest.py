@@ -14,14 +14,16 @@ from tests.support.market import write_odd_market
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption("--tables", default="sf0.01", help="the folder under TEST_DATA_DIR to check the queries on")
     parser.addoption("--all-inputs", action="store_true", help="check every query on odd and on empty tables too")
+    parser.addoption("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting to test under")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+def spark(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     config = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        **dict(setting.split("=", 1) for setting in request.config.getoption("--conf")),
     }
     session = build_session("local[*]", config)
     session.sparkContext.setLogLevel("ERROR")

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from panelmill.operators import joins
 from panelmill.plans import tables
 from panelmill.plans.dataset import build_dataset, built_with, summarize_stages
 from panelmill.plans.layers import Layers
@@ -149,7 +150,9 @@ def test_files_can_be_merged_in_any_batches_and_twice(spark, odd_market, tmp_pat
     assert_same_rows(merged, expected.table(name) if name == "merge_exports" else getattr(brute_force, name)(expected))
 
 
-def test_refreshed_returns_equal_a_rebuild(spark, odd_market, tmp_path):
+@pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 0])
+def test_refreshed_returns_equal_a_rebuild(spark, odd_market, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     changes = dataset.refresh_returns(spark, odd_market, str(tmp_path))
     assert set(rows_of(changes, "action")) == {("insert",), ("update",), ("delete",)}
     assert dataset.refresh_returns(spark, odd_market, str(tmp_path)).isEmpty()

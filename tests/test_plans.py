@@ -9,10 +9,12 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from panelmill.operators import joins
 from panelmill.plans import samples
 from panelmill.plans.layers import Layers
 from panelmill.sources.observations import delivered_cells, observation_panel
 from panelmill.sources.wide_csv import export_cells
+from tests.support.expected import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -43,10 +45,13 @@ def test_returns_and_all_fills_share_one_shuffle(layers):
     assert shuffle_keys(layers.filled) == [["ticker"]]
 
 
-def test_a_universe_too_large_to_broadcast_adds_no_shuffle_of_the_observations(spark, odd_market):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    assert shuffle_keys(Layers.of(session, odd_market).filled) == [["ticker"], ["ticker"]]
+def test_a_universe_too_large_to_broadcast_is_joined_only_once(spark, layers, odd_market, monkeypatch):
+    broadcast = layers.prices
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    written = Layers.of(spark, odd_market).prices
+    assert "BroadcastHashJoin" in plan_of(broadcast)
+    assert "Exchange" not in plan_of(written)
+    assert_same_rows(written, broadcast)
 
 
 def test_the_wide_matrix_is_never_shuffled(layers):

@@ -69,15 +69,15 @@ def test_changes_rewrite_only_the_years_they_touch(spark, tmp_path, monkeypatch,
     monkeypatch.setattr(upsert, "BROADCAST_KEYS", broadcast_keys)
     store = Store(spark, tmp_path)
 
-    def greatest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("date").agg(F.max("value").alias("value"))
+    def offer(values: dict[int, float | None], resolve: upsert.Resolve) -> upsert.Upserted:
+        return upsert.upsert(store, "t", yearly(spark, values), ["date"], resolve)
 
-    upsert.upsert(store, "t", yearly(spark, {2001: 1.0, 2002: 2.0, 2003: 3.0}), ["date"], greatest)
+    offer({2001: 1.0, 2002: 2.0, 2003: 3.0}, F.greatest)
     untouched = store.folders("t", ["2001"])
-    _, before, after = upsert.upsert(store, "t", yearly(spark, {2002: 9.0, 2003: 0.0, 2004: 4.0}), ["date"], greatest)
+    _, before, after = offer({2002: 9.0, 2003: 0.0, 2004: 4.0}, F.greatest)
     assert (by_year(before), by_year(after)) == ({2002: 2.0, 2003: 3.0}, {2002: 9.0, 2003: 3.0, 2004: 4.0})
 
-    upsert.apply_changes(store, "t", yearly(spark, {2002: None, 2003: 0.0, 2005: 5.0, 2006: None}), ["date"], "value")
+    offer({2002: None, 2003: 0.0, 2005: 5.0, 2006: None}, upsert.overwrite_or_delete("value"))
     assert by_year(store.read("t")) == {2001: 1.0, 2003: 0.0, 2004: 4.0, 2005: 5.0}
     assert store.folders("t", ["2001"]) == untouched
 
