@@ -37,7 +37,7 @@ def ordinal_ids(df: DataFrame, column: str, id_column: str, few: int = FEW_VALUE
 
 
 def one_hot(position: Column, width: int) -> Column:
-    """`width` doubles: 1 at `position` and 0 elsewhere."""
-    before = position.cast("int")
-    zero = F.lit(0.0)
-    return F.concat(F.array_repeat(zero, before), F.array(F.lit(1.0)), F.array_repeat(zero, width - 1 - before))
+    """`width` doubles: 1 at `position`, unless that is null, and 0 elsewhere."""
+    before, zero = position.cast("int"), F.lit(0.0)
+    vector = F.concat(F.array_repeat(zero, before), F.array(F.lit(1.0)), F.array_repeat(zero, width - 1 - before))
+    return F.coalesce(vector, F.array_repeat(zero, width))

@@ -6,7 +6,7 @@ import math
 from collections.abc import Hashable, Mapping, Sequence
 from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelmill.functions.numeric import clip
@@ -65,6 +65,17 @@ def winsorize(df: DataFrame, bounds: Mapping[str, Quantiles]) -> DataFrame:
     return df.withColumns({name: clip(F.col(name), *pair) for name, pair in bounds.items() if name in present})
 
 
+def bounds_table(spark: SparkSession, bounds: Mapping[str, Quantiles]) -> DataFrame:
+    """Clipping bounds as (metric, lower_bound, upper_bound)."""
+    rows = [(metric, *pair) for metric, pair in bounds.items()]
+    return local_table(spark, rows, "metric string, lower_bound double, upper_bound double")
+
+
+def read_bounds(table: DataFrame) -> dict[str, Quantiles]:
+    """Undo `bounds_table`."""
+    return {metric: (lower, upper) for metric, lower, upper in table.collect()}
+
+
 def _count_cells(values: DataFrame, cell: Column, *carried: str) -> DataFrame:
     """Count `values` per cell. `skipped` is the number of values below the range that is being divided."""
     return values.groupBy("column_no", "skipped", *carried, cell.alias("cell")).agg(

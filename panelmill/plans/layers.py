@@ -18,7 +18,7 @@ from panelmill.operators.temporal import log_returns, with_log_return
 from panelmill.operators.universe import primary_listings, restrict_to_universe, screen_tickers
 from panelmill.plans import sectors, series
 from panelmill.plans.matrix import FeatureMatrix
-from panelmill.plans.ratios import RATIO_INPUTS, RATIOS, cash_flow_ratios
+from panelmill.plans.ratios import RATIO_INPUTS, RATIOS, fit_ratio_bounds, unclipped_ratios
 from panelmill.settings import DEFAULTS, Settings
 from panelmill.sources.observations import delivered_cells, observation_panel
 from panelmill.sources.series_sheets import SeriesSheets, history_sheets, uploaded_sheets
@@ -149,10 +149,20 @@ class Layers:
         """(date, ticker, *metrics) on every trading date of each ticker's span."""
         return self.days.drop("return")
 
+    @once
+    def unclipped_ratios(self) -> DataFrame:
+        """The ratios of the clipped inputs, before they are clipped themselves."""
+        return materialize(unclipped_ratios(winsorize(self.listed, self.bounds), self.ratio_names))
+
+    @once
+    def ratio_bounds(self) -> dict[str, Quantiles]:
+        return fit_ratio_bounds(self.unclipped_ratios, self.ratio_names, self.settings) if self.ratio_names else {}
+
     @once
     def ratios(self) -> DataFrame:
         """(date, ticker, *ratios) for every price."""
-        return cash_flow_ratios(winsorize(self.listed, self.bounds), self.ratio_names, self.settings)
+        priced = self.unclipped_ratios.where("priced").select("date", "ticker", *self.ratio_names)
+        return winsorize(priced, self.ratio_bounds)
 
     # Market series and sectors
 

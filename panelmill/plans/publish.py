@@ -1,6 +1,6 @@
 """Writing the layers to a store, each with the small reports that go with it.
 
-Every function replaces its tables and returns the main one as stored. The caller commits.
+Every function replaces its tables, and those for one stage return its table as stored. The caller commits.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.concurrency import in_parallel
+from panelmill.operators.quantiles import bounds_table
 from panelmill.operators.reshape import from_wide, to_wide
 from panelmill.operators.scaling import scales_table
 from panelmill.operators.summaries import column_coverage
@@ -23,7 +24,6 @@ from panelmill.plans.series import RETURN_SUFFIX
 from panelmill.reports.missingness import feature_coverage, series_coverage
 from panelmill.reports.universe import classified_share, universe_funnel
 from panelmill.sources.sector_sheets import incomplete_workbooks
-from panelmill.storage.scratch import local_table
 from panelmill.storage.store import Store
 from panelmill.storage.upsert import write_by_year
 
@@ -56,25 +56,14 @@ def store_missing(layers: Layers, store: Store, names: Collection[str]) -> None:
 
 def store_prices(layers: Layers, store: Store) -> DataFrame:
     """Cleaned prices by date and ticker, and the ticker counts after each screen."""
-    return in_parallel(
-        store.spark,
-        lambda: store.write(tables.PRICES, layers.prices.orderBy("date", "ticker")),
-        lambda: store.write("reports/universe_funnel", universe_funnel(layers.screened)),
-    )[0]
+    prices, funnel = layers.prices.orderBy("date", "ticker"), universe_funnel(layers.screened)
+    return store.write_all({tables.PRICES: prices, "reports/universe_funnel": funnel})[tables.PRICES]
 
 
 def store_metrics(layers: Layers, store: Store) -> DataFrame:
     """The cleaned metrics, one column each, and their clipping bounds."""
-    return in_parallel(
-        store.spark, lambda: store.write(tables.METRICS, layers.metrics), lambda: store_bounds(layers, store)
-    )[0]
-
-
-def store_bounds(layers: Layers, store: Store) -> DataFrame:
-    """(metric, lower_bound, upper_bound)."""
-    rows = [(metric, *bounds) for metric, bounds in layers.bounds.items()]
-    table = local_table(store.spark, rows, "metric string, lower_bound double, upper_bound double")
-    return store.write(tables.BOUNDS, table.coalesce(1))
+    frames = {tables.METRICS: layers.metrics, "reports/metric_bounds": bounds_table(store.spark, layers.bounds)}
+    return store.write_all(frames)[tables.METRICS]
 
 
 def store_market_series(layers: Layers, store: Store) -> DataFrame:
@@ -127,20 +116,25 @@ def store_daily_metrics(layers: Layers, store: Store) -> DataFrame:
 
 def store_scales(layers: Layers, store: Store) -> DataFrame:
     """The fitted statistics as a table."""
-    return store.write(tables.SCALES, scales_table(store.spark, layers.scales).coalesce(1))
+    return store.write(tables.SCALES, scales_table(store.spark, layers.scales))
 
 
-def store_matrix(layers: Layers, store: Store) -> DataFrame:
-    """x_ts and its market part, the manifest, the universe, a copy of prices, and each feature's observed share."""
-    return in_parallel(
+def store_matrix(layers: Layers, store: Store) -> None:
+    """x_ts with all that belongs to it.
+
+    That is its market part, the manifest, a copy of prices, each feature's observed share, and the universe and
+    bounds with which later days can be added.
+    """
+    in_parallel(
         store.spark,
         lambda: store.write(tables.X_TS, layers.matrix.named()),
         lambda: store.write(tables.X_TS_MACRO, layers.matrix.named_market()),
         lambda: store_manifest(layers.panel_keys, layers.scales, layers.settings, store),
-        lambda: store.write(tables.UNIVERSE, layers.universe),
         lambda: store.write(tables.FINAL_PRICES, layers.prices),
         lambda: store.write("reports/feature_coverage", feature_coverage(layers.matrix)),
-    )[0]
+        lambda: store.write(tables.UNIVERSE, layers.universe),
+        lambda: store.write(tables.BOUNDS, bounds_table(store.spark, layers.bounds | layers.ratio_bounds)),
+    )
 
 
 def ticker_subsets(matrix: FeatureMatrix) -> dict[str, DataFrame]:

@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.functions.dates import in_training
-from panelmill.operators.quantiles import exact_quantiles, winsorize
+from panelmill.operators.quantiles import Quantiles, exact_quantiles
 from panelmill.operators.temporal import forward_fill
 from panelmill.settings import Settings
-from panelmill.storage.scratch import materialize
 
 # Each ratio with the metrics that it is made from.
 RATIO_INPUTS = {"fcf_divida": ("fcf", "divida_total"), "fcf_yield": ("fcf", "mktcap")}
@@ -20,12 +19,12 @@ RATIOS = tuple(RATIO_INPUTS)
 MIN_DEBT = 1.0
 
 
-def cash_flow_ratios(listed: DataFrame, ratios: Sequence[str], settings: Settings) -> DataFrame:
-    """(date, ticker, *ratios) for every price, each ratio clipped at its training quantiles.
+def unclipped_ratios(listed: DataFrame, ratios: Sequence[str]) -> DataFrame:
+    """(date, ticker, priced, *ratios), with the ratios set on the rows that have a price.
 
-    `fcf_divida` is formed on report dates, where its bounds are fitted, and then carried forward. `fcf_yield`
-    carries the cash flow first and divides by each day's own market value, so its bounds are fitted on daily
-    values. Only a report dated on a day when the ticker has a price is carried, but then for any length of time.
+    `fcf_divida` is formed on report dates, where it is also given as `reported_ratio`, and then carried forward.
+    `fcf_yield` carries the cash flow first and divides by each day's own market value. Only a report dated on a day
+    when the ticker has a price is carried, but then for any length of time.
 
     Args:
         listed: The universe's observations with `close` and the clipped `RATIO_INPUTS`.
@@ -35,15 +34,16 @@ def cash_flow_ratios(listed: DataFrame, ratios: Sequence[str], settings: Setting
     def carried(value: Column) -> Column:
         return F.when(priced, forward_fill(F.when(priced, value)))
 
-    columns, fitted_on = {}, {}
+    columns = {"priced": priced}
     if "fcf_divida" in ratios:
         reported = F.when(F.abs("divida_total") >= MIN_DEBT, F.try_divide("fcf", "divida_total"))
         columns |= {"reported_ratio": reported, "fcf_divida": carried(reported)}
-        fitted_on["fcf_divida"] = F.col("reported_ratio")
     if "fcf_yield" in ratios:
         columns["fcf_yield"] = F.when(F.col("mktcap") > 0, F.try_divide(carried(F.col("fcf")), "mktcap"))
-        fitted_on["fcf_yield"] = F.col("fcf_yield")
+    return listed.withColumns(columns).select("date", "ticker", *columns)
 
-    unclipped = materialize(listed.withColumns(columns).select("date", "ticker", priced.alias("priced"), *columns))
-    bounds = exact_quantiles(unclipped.where(in_training(settings)), fitted_on, settings.winsor_quantiles)
-    return winsorize(unclipped.where("priced").select("date", "ticker", *ratios), bounds)
+
+def fit_ratio_bounds(unclipped: DataFrame, ratios: Sequence[str], settings: Settings) -> dict[str, Quantiles]:
+    """Each ratio's clipping bounds: over the training period's reports for `fcf_divida`, and its days for the yield."""
+    fitted_on = {ratio: F.col("reported_ratio" if ratio == "fcf_divida" else ratio) for ratio in ratios}
+    return exact_quantiles(unclipped.where(in_training(settings)), fitted_on, settings.winsor_quantiles)

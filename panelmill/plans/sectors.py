@@ -70,6 +70,10 @@ def static_features(tickers: DataFrame, sectors: DataFrame) -> StaticFeatures:
     """A one-hot subsector vector for each of `tickers`, over the subsectors that they have."""
     classified = materialize(classify(tickers, sectors))
     categories, width = ordinal_ids(classified, "subsetor", "position")
+    return StaticFeatures(encode(classified, categories, width), categories.select("position", "subsetor"))
+
+
+def encode(classified: DataFrame, categories: DataFrame, width: int) -> DataFrame:
+    """Add the `one_hot` vector over `width` given categories. It is all zeros for a subsector outside them."""
     vector = one_hot(F.col("position"), width).alias("one_hot")
-    vectors = classified.join(categories, "subsetor").select(*classified.columns, vector)
-    return StaticFeatures(vectors, categories.select("position", "subsetor"))
+    return classified.join(categories, "subsetor", "left").select(*classified.columns, vector)

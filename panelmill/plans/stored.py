@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row
 
 from panelmill.concurrency import once
-from panelmill.operators.quantiles import Quantiles
+from panelmill.operators.quantiles import Quantiles, read_bounds
 from panelmill.operators.scaling import SERIES
 from panelmill.plans import tables
 from panelmill.plans.manifest import saved_scales
@@ -25,7 +25,7 @@ class StoredDataset:
 
     @once
     def bounds(self) -> dict[str, Quantiles]:
-        return {metric: tuple(bounds) for metric, *bounds in self.store.read(tables.BOUNDS).collect()}
+        return read_bounds(self.store.read(tables.BOUNDS))
 
     @property
     def universe(self) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmill.functions.dates import period
+from panelmill.operators.quantiles import bounds_table
 from panelmill.operators.reshape import to_long
 from panelmill.operators.scaling import scales_table
 from panelmill.plans import manifest, publish, tables
@@ -21,38 +22,50 @@ from panelmill.storage.store import Store
 def clean_prices(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The valid closes of each company's most traded liquid listing. They define the universe and the calendar."""
+    """The valid closes of each company's most traded liquid listing. They define the universe and the calendar.
+
+    Columns: date, ticker, close.
+    """
     with Store(spark, output) as store:
-        return publish.store_prices(Layers.of(spark, data_dir, settings.only()), store)
+        return publish.store_prices(Layers.of(spark, data_dir, settings.prices_only()), store)
 
 
 def clean_metrics(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The universe's metrics, clipped at bounds fitted on the training period."""
+    """The universe's metrics, clipped at bounds fitted on the training period.
+
+    Columns: metric, date, ticker, value.
+    """
     with Store(spark, output) as store:
         stored = publish.store_metrics(Layers.of(spark, data_dir, settings), store)
     return to_long(stored, ["date", "ticker"], settings.metrics).select("metric", "date", "ticker", "value")
 
 
-def metric_bounds(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """The exact training quantiles at which each metric, and each input of the cash-flow ratios, is clipped."""
-    with Store(spark, output) as store:
-        return publish.store_bounds(Layers.of(spark, data_dir, settings, RATIOS), store)
+def metric_bounds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The exact training quantiles at which each metric, and each input of the cash-flow ratios, is clipped.
+
+    Columns: metric, lower_bound, upper_bound.
+    """
+    return bounds_table(spark, Layers.of(spark, data_dir, settings, RATIOS).bounds)
 
 
 def clean_market_series(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The market series over the study period, with the start of each gap interpolated."""
+    """The market series over the study period, with the start of each gap interpolated.
+
+    Columns: date, series, level.
+    """
     with Store(spark, output) as store:
         return publish.store_market_series(Layers.of(spark, data_dir, settings), store)
 
 
 def clean_sectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """One sector and subsector per ticker, with integer ids."""
+    """One sector and subsector per ticker, with integer ids.
+
+    Columns: ticker, setor_economico, subsetor, sector_id, subsetor_id.
+    """
     with Store(spark, output) as store:
         return publish.store_sectors(Layers.of(spark, data_dir), store)
 
@@ -60,15 +73,21 @@ def clean_sectors(spark: SparkSession, data_dir: str, output: str | None = None)
 def log_returns(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The daily log return of every universe ticker."""
+    """The daily log return of every universe ticker.
+
+    Columns: date, ticker, return.
+    """
     with Store(spark, output) as store:
-        return publish.store_returns(Layers.of(spark, data_dir, settings.only()).returns, store)
+        return publish.store_returns(Layers.of(spark, data_dir, settings.prices_only()).returns, store)
 
 
 def series_returns(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The daily log return of every market series."""
+    """The daily log return of every market series.
+
+    Columns: date, feature, return.
+    """
     with Store(spark, output) as store:
         return publish.store_series_returns(Layers.of(spark, data_dir, settings), store)
 
@@ -76,23 +95,34 @@ def series_returns(
 def fcf_to_debt(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Free cash flow over debt, from the latest report, for every price."""
+    """Free cash flow over debt, from the latest report, for every price.
+
+    Columns: date, ticker, fcf_divida.
+    """
+    layers = Layers.of(spark, data_dir, settings.prices_only(), ["fcf_divida"])
     with Store(spark, output) as store:
-        return publish.store_ratio(Layers.of(spark, data_dir, settings.only(), ["fcf_divida"]), store, "fcf_divida")
+        return publish.store_ratio(layers, store, "fcf_divida")
 
 
 def fcf_yield(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The latest free cash flow over the day's market value, for every price."""
+    """The latest free cash flow over the day's market value, for every price.
+
+    Columns: date, ticker, fcf_yield.
+    """
+    layers = Layers.of(spark, data_dir, settings.prices_only(), ["fcf_yield"])
     with Store(spark, output) as store:
-        return publish.store_ratio(Layers.of(spark, data_dir, settings.only(), ["fcf_yield"]), store, "fcf_yield")
+        return publish.store_ratio(layers, store, "fcf_yield")
 
 
 def daily_metrics(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """All metrics on each ticker's trading days, carried forward for a limited time."""
+    """All metrics on each ticker's trading days, carried forward for a limited time.
+
+    Columns: date, ticker, roa, roe, margem_bruta, divida_bruta_ativo, divida_liq_pl, pvpa, preco_lucro, volume.
+    """
     with Store(spark, output) as store:
         return publish.store_daily_metrics(Layers.of(spark, data_dir, settings), store)
 
@@ -100,7 +130,10 @@ def daily_metrics(
 def fit_scaler(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The order of the features, and the training mean and deviation of each."""
+    """The order of the features, and the training mean and deviation of each.
+
+    Columns: feature, position, kind, n, mean, std.
+    """
     with Store(spark, output) as store:
         return publish.store_scales(Layers.of(spark, data_dir, settings), store)
 
@@ -108,7 +141,12 @@ def fit_scaler(
 def assemble_features(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The standardised feature matrix with its masks. It is stored with a column per series, and returned packed."""
+    """The standardised feature matrix with its masks. It is stored with a column per series, and returned packed.
+
+    Columns: date, ticker, return, roa, roe, margem_bruta, divida_bruta_ativo, divida_liq_pl, pvpa, preco_lucro, volume,
+    series_values, roa_obs, roe_obs, margem_bruta_obs, divida_bruta_ativo_obs, divida_liq_pl_obs, pvpa_obs,
+    preco_lucro_obs, volume_obs, series_obs.
+    """
     layers = Layers.of(spark, data_dir, settings)
     with Store(spark, output) as store:
         publish.store_matrix(layers, store)
@@ -118,7 +156,11 @@ def assemble_features(
 def stats_manifest(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The JSON manifest of the feature matrix, as read back."""
+    """The JSON manifest of the feature matrix, as read back.
+
+    Columns: train_start, train_end, feature_order, means, stds, returns_std, mask_order, excluded, n_indices, d_ts,
+    d_masks, d_total, n_tickers_total, n_tickers_train.
+    """
     layers = Layers.of(spark, data_dir, settings)
     scales = layers.scales
     with Store(spark, output) as store:
@@ -128,7 +170,10 @@ def stats_manifest(
 def feature_subsets(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store the return, metric and market parts of the matrix apart, and return the market part in long form."""
+    """Store the return, metric and market parts of the matrix apart, and return the market part in long form.
+
+    Columns: date, feature, value, observed.
+    """
     matrix = Layers.of(spark, data_dir, settings).matrix
     with Store(spark, output) as store:
         store.write_all({**publish.ticker_subsets(matrix), tables.X_TS_MACRO: matrix.named_market()})
@@ -140,22 +185,31 @@ def feature_subsets(
 def assemble_static(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """A one-hot subsector vector for every ticker of the feature matrix."""
+    """A one-hot subsector vector for every ticker of the feature matrix.
+
+    Columns: ticker, subsetor, subsetor_id, one_hot.
+    """
     with Store(spark, output) as store:
-        return publish.store_static(Layers.of(spark, data_dir, settings.only()), store)
+        return publish.store_static(Layers.of(spark, data_dir, settings.prices_only()), store)
 
 
 def ratio_features(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The two cash-flow ratios as standardised features with masks: the columns that `with_ratios` adds to x_ts."""
-    layers = Layers.of(spark, data_dir, replace(settings.only(), with_ratios=True))
+    """The two cash-flow ratios as standardised features with masks: the columns that `with_ratios` adds to x_ts.
+
+    Columns: date, ticker, fcf_divida, fcf_yield, fcf_divida_obs, fcf_yield_obs.
+    """
+    layers = Layers.of(spark, data_dir, replace(settings.prices_only(), with_ratios=True))
     with Store(spark, output) as store:
-        store.write("fitted/ratio_scales", scales_table(spark, layers.own_scales[1:]).coalesce(1))
+        store.write("fitted/ratio_scales", scales_table(spark, layers.own_scales[1:]))
     return layers.feature_rows.drop("return")
 
 
 def scaled_returns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The returns-only dataset: daily returns of the universe in training deviations, labelled by period."""
-    rows = Layers.of(spark, data_dir, settings.only()).feature_rows
+    """The returns-only dataset: daily returns of the universe in training deviations, labelled by period.
+
+    Columns: date, ticker, period, return.
+    """
+    rows = Layers.of(spark, data_dir, settings.prices_only()).feature_rows
     return rows.select("date", "ticker", period(F.col("date"), settings).alias("period"), "return")

@@ -13,13 +13,19 @@ from panelmill.streaming import cells, quotes, returns
 
 
 def stream_export_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The newest value of every cell in the wide CSV files, and the file it came from."""
+    """The newest value of every cell in the wide CSV files, and the file it came from.
+
+    Columns: metric, date, ticker, value, file_id.
+    """
     job = cells.export_ingest(RawTables(spark, data_dir).stream("export_files"))
     return job.catch_up(output).select("metric", "date", "ticker", "value", "file_id")
 
 
 def stream_latest_values(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every ticker's most recent value of each daily and quarterly metric."""
+    """Every ticker's most recent value of each daily and quarterly metric.
+
+    Columns: ticker, metric, date, value.
+    """
     raw = RawTables(spark, data_dir)
     job = cells.latest_values(raw.stream("daily_quotes"), raw.stream("quarterly_reports"))
     return job.catch_up(output).drop("exported_at")
@@ -28,22 +34,34 @@ def stream_latest_values(spark: SparkSession, data_dir: str, output: str | None
 def stream_liquidity_screen(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Every ticker's current liquidity verdict."""
+    """Every ticker's current liquidity verdict.
+
+    Columns: ticker, traded_days, days_above, liquid.
+    """
     return quotes.liquidity_screen(RawTables(spark, data_dir).stream("daily_quotes"), settings).catch_up(output)
 
 
 def stream_log_returns(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The daily returns of all tickers, repaired as late and corrected prices come in."""
+    """The daily returns of all tickers, repaired as late and corrected prices come in.
+
+    Columns: date, ticker, prev_date, return.
+    """
     return returns.log_returns(RawTables(spark, data_dir).stream("daily_quotes"), settings).catch_up(output)
 
 
 def stream_monthly_tickers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The feed's rows, unpriced rows and priced tickers by month of quote."""
+    """The feed's rows, unpriced rows and priced tickers by month of quote.
+
+    Columns: month, n_rows, n_unpriced, n_tickers.
+    """
     return quotes.monthly_tickers(RawTables(spark, data_dir).stream("daily_quotes")).catch_up(output)
 
 
 def stream_trading_spells(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each ticker's unbroken trading spells."""
+    """Each ticker's unbroken trading spells.
+
+    Columns: ticker, first_date, last_date, n_days.
+    """
     return quotes.trading_spells(RawTables(spark, data_dir).stream("daily_quotes")).catch_up(output)

@@ -81,6 +81,10 @@ class Settings:
             with_ratios=False,
         )
 
+    def prices_only(self) -> Settings:
+        """The same settings without any metric, for jobs that need just the universe and its prices."""
+        return self.only()
+
     def to_json(self) -> str:
         return json.dumps(asdict(self), default=date.isoformat)
 

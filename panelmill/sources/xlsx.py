@@ -38,6 +38,7 @@ _UNREADABLE = (
     EOFError,
     LookupError,
     OSError,
+    OverflowError,
     RuntimeError,
     TypeError,
     ValueError,

@@ -133,6 +133,9 @@ class Store:
 
     def _write_parquet(self, name: str, df: DataFrame, partition: Column | None) -> dict[str, str]:
         folder = self._new_folder(name)
+        if df.isLocal():
+            # A few fitted values would otherwise be spread over a file per core.
+            df = df.coalesce(1)
         if partition is None:
             df.write.parquet(f"{self.root}/{folder}")
             written = {folder: folder}

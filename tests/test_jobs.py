@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelmill.operators import joins
-from panelmill.plans import tables
+from panelmill.plans import incremental, tables
 from panelmill.plans.dataset import build_dataset, built_with, summarize_stages
 from panelmill.plans.layers import Layers
 from panelmill.plans.samples import day_samples
@@ -27,7 +27,7 @@ from panelmill.storage.store import Store
 from tests.support import brute_force
 from tests.support.expected import Expected, assert_same_rows
 from tests.support.market import DAYS, NEW_DAYS
-from tests.support.tables import rows_of, write_raw_tables
+from tests.support.tables import moment, rows_of, write_raw_tables
 
 SETTINGS = replace(DEFAULTS, lookback=5, min_eligible=1)
 
@@ -84,6 +84,17 @@ def test_a_second_build_reuses_the_resolved_cells_and_stores_the_same(spark, odd
     assert_same_rows(summarize_stages(after), summarize_stages(before))
 
 
+def test_a_build_on_changed_input_resolves_the_cells_again(spark, tmp_path):
+    def prices_after(*closes: str) -> list[tuple]:
+        quotes = [("AAAA3", day, close, *["5000"] * 4, moment(0)) for day, close in zip(NEW_DAYS, closes, strict=False)]
+        store = Store(spark, tmp_path / "output")
+        build_dataset(RawTables(spark, write_raw_tables(tmp_path / "raw", daily_quotes=quotes)), store)
+        return rows_of(store.read(tables.PRICES), "close")
+
+    assert prices_after("1") == [(1,)]
+    assert prices_after("2", "3") == [(2,), (3,)]
+
+
 def test_each_check_notices_its_own_kind_of_damage(spark, built):
     store = Store(spark, built)
     failed_before = set(rows_of(store.read(tables.VALIDATION).where("NOT passed"), "check_name", "subject"))
@@ -170,6 +181,21 @@ def test_appending_again_adds_nothing_and_keeps_the_earlier_files(spark, odd_mar
     assert twice.read(tables.X_TS).count() == Expected(odd_market).table("log_returns").num_rows + added.num_rows
 
 
+def test_appending_to_a_full_build_with_ratios_keeps_the_final_layer_whole(spark, odd_market, tmp_path):
+    def with_files(folder: str, *file_ids: int) -> RawTables:
+        changes = {"export_files": lambda files: [file for file in files if file[0] in file_ids]}
+        return RawTables(spark, variant(odd_market, tmp_path / folder, **changes))
+
+    # File 0 brings only new days, so a rebuild fits the same statistics and must give the same rows.
+    settings, store, later = replace(SETTINGS, with_ratios=True), Store(spark), with_files("later", 0)
+    build_dataset(with_files("earlier"), store, settings, strict=False)
+    added = incremental.append_new_days(later, store, settings)
+    assert ("ONCE3",) in rows_of(added.rows, "ticker")
+    rebuilt = Layers(later, settings, with_files=True).matrix.where(F.col("date") >= NEW_DAYS[0])
+    assert_same_rows(added.packed(), rebuilt.packed())
+    assert {check.check_name for check in validate(store, settings)} == {"std"}
+
+
 def test_the_exported_parts_make_up_one_csv_file(spark, odd_market, tmp_path):
     dataset.export_wide_csv(spark, odd_market, str(tmp_path), metric="pvpa")
     text = "".join(file.read_text() for file in files_of(Store(spark, tmp_path), "exports/pvpa"))
