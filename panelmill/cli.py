@@ -93,7 +93,7 @@ def parser() -> argparse.ArgumentParser:
 
     sample = command("sample", _sample, reads_raw=False)
     sample.add_argument("dates", nargs="+", type=date.fromisoformat, metavar="DATE")
-    sample.add_argument("--ticker", help="only this ticker")
+    sample.add_argument("--ticker", action="append", default=[], help="only this ticker; may be repeated")
     _add_result_options(sample)
     _add_store_options(sample)
 

@@ -17,7 +17,7 @@ def join_for_reuse(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """
     if lookup.count() <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), key)
-    return materialize(rows.join(lookup, key))
+    return materialize(rows.join(lookup.hint("merge"), key))
 
 
 class KeyFilter:

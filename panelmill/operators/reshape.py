@@ -61,22 +61,28 @@ def aggregate_each(
     return df.groupBy(*by).agg(stack(name, aggregates).alias("records")).select(*by, F.inline("records"))
 
 
-def to_wide(df: DataFrame, key: str, name: str, value: str, order: Sequence[str]) -> DataFrame:
-    """One row per `key` and one column per name in `order`. `df` has at most one row per key and name."""
+def to_arrays(df: DataFrame, keys: Sequence[str], name: str, values: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key, in which each of `values` is an array with a double or null for each name in `order`.
+
+    `df` has at most one row per key and name.
+    """
     placed = df.withColumn("_place", F.array_position(F.lit(list(order)).cast("array<string>"), F.col(name)) - 1)
-    cells = [F.expr(f"max(IF(_place = {place}, {quoted(value)}, NULL))") for place in range(len(order))]
-    rows = placed.groupBy(key).agg(*cells) if cells else placed.select(key).distinct()
-    return rows.toDF(*distinct_names([key, *order]))
+
+    def gathered(value: str) -> Column:
+        entries = [f"max(IF(_place = {place}, {quoted(value)}, NULL))" for place in range(len(order))]
+        return F.expr(array_sql(entries)).alias(value)
+
+    return placed.groupBy(*keys).agg(*map(gathered, values))
 
 
-def to_arrays(df: DataFrame, key: str, name: str, value: str, order: Sequence[str]) -> DataFrame:
-    """`to_wide` with the columns packed into one array of doubles called `value`."""
-    wide = to_wide(df, key, name, value, order)
-    return wide.selectExpr(key, f"{array_sql(map(quoted, wide.columns[1:]))} AS {quoted(value)}")
+def to_wide(df: DataFrame, key: str, array: str, names: Sequence[str]) -> DataFrame:
+    """`key`, and the entries of an array as columns called `names`."""
+    entries = [f"{quoted(array)}[{place}]" for place in range(len(names))]
+    return df.selectExpr(key, *entries).toDF(*distinct_names([key, *names]))
 
 
 def from_wide(df: DataFrame, name: str, value: str, order: Sequence[str] | None = None) -> DataFrame:
-    """Undo `to_wide` for doubles, keeping null cells. The names are the columns' own unless `order` gives them."""
+    """A `to_wide` table in long form, null cells included. The names are the columns' unless `order` gives them."""
     key, *columns = df.columns
     names = F.lit(list(columns if order is None else order)).cast("array<string>")
     values = F.expr(array_sql(map(quoted, columns)))

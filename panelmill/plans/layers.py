@@ -12,7 +12,7 @@ from panelmill.functions.dates import in_training
 from panelmill.operators import scaling
 from panelmill.operators.calendar import carry_to_calendar, limit_age, trading_calendar
 from panelmill.operators.quantiles import Quantiles, exact_quantiles, winsorize
-from panelmill.operators.reshape import to_arrays
+from panelmill.operators.reshape import array_sql, to_arrays
 from panelmill.operators.scaling import Moments, Scale
 from panelmill.operators.temporal import log_returns, with_log_return
 from panelmill.operators.universe import primary_listings, restrict_to_universe, screen_tickers
@@ -68,7 +68,7 @@ class Layers:
 
     def cells(self) -> DataFrame:
         """Every delivery of the metrics in use."""
-        exports = export_cells(self.raw.read_files("export_files")) if self.with_files else None
+        exports = export_cells(self.raw.csv_files()) if self.with_files else None
         return delivered_cells(self.raw, self.parsed_metrics, exports)
 
     @once
@@ -175,7 +175,7 @@ class Layers:
 
     @once
     def series_uploads(self) -> DataFrame:
-        return materialize(decode_rows(self.raw.read_files("workbook_files"), "series"))
+        return materialize(decode_rows(self.raw.read("workbook_files"), "series"))
 
     @once
     def series_names(self) -> list[str]:
@@ -186,10 +186,16 @@ class Layers:
         """(date, series, level) with short gaps filled."""
         return series.clean_market_series(self.series_sheets.grid(), self.settings)
 
+    @once
+    def series_days(self) -> DataFrame:
+        """(date, prev_date, level, return): `market_series` and its returns as arrays over the `series_names`."""
+        rows = series.with_series_returns(self.market_series)
+        return materialize(to_arrays(rows, ["date", "prev_date"], "series", ["level", "return"], self.series_names))
+
     @once
     def series_returns(self) -> DataFrame:
-        """(date, feature, return) for all series."""
-        return series.series_returns(self.market_series)
+        """(date, return) from `series_days`, for every date but the first."""
+        return self.series_days.where("prev_date IS NOT NULL").select("date", "return")
 
     @once
     def series_features(self) -> list[str]:
@@ -200,11 +206,13 @@ class Layers:
     @once
     def series_vectors(self) -> DataFrame:
         """(date, return), with an array of the `series_features`."""
-        return materialize(to_arrays(self.series_returns, "date", "feature", "return", self.series_features))
+        entries = {name + series.RETURN_SUFFIX: f"`return`[{i}]" for i, name in enumerate(self.series_names)}
+        chosen = array_sql(entries.get(feature, "NULL") for feature in self.series_features)
+        return self.series_returns.withColumn("return", F.expr(chosen))
 
     @once
     def sector_uploads(self) -> DataFrame:
-        return materialize(decode_rows(self.raw.read_files("workbook_files"), "sectors"))
+        return materialize(decode_rows(self.raw.read("workbook_files"), "sectors"))
 
     @once
     def sectors(self) -> DataFrame:

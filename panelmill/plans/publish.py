@@ -69,7 +69,7 @@ def store_metrics(layers: Layers, store: Store) -> DataFrame:
 def store_market_series(layers: Layers, store: Store) -> DataFrame:
     """The cleaned series with a column each, and their coverage. They are returned in long form."""
     names = layers.series_names
-    wide = store.write(tables.MARKET_SERIES, to_wide(layers.market_series, "date", "series", "level", names))
+    wide = store.write(tables.MARKET_SERIES, to_wide(layers.series_days, "date", "level", names))
     levels = from_wide(wide, "series", "level", names)
     store.write("reports/series_coverage", series_coverage(levels))
     return levels
@@ -93,7 +93,7 @@ def store_returns(returns: DataFrame, store: Store) -> DataFrame:
 def store_series_returns(layers: Layers, store: Store) -> DataFrame:
     """The series returns with a column each. They are returned in long form."""
     features = [name + RETURN_SUFFIX for name in layers.series_names]
-    wide = store.write(tables.SERIES_RETURNS, to_wide(layers.series_returns, "date", "feature", "return", features))
+    wide = store.write(tables.SERIES_RETURNS, to_wide(layers.series_returns, "date", "return", features))
     return from_wide(wide, "feature", "return", features)
 
 

@@ -65,13 +65,8 @@ def clean_market_series(grid: DataFrame, settings: Settings) -> DataFrame:
     return interpolate_linear(in_study, "level", settings.interpolation_limit, "series")
 
 
-def series_returns(levels: DataFrame) -> DataFrame:
-    """(date, feature, return) from one date to the next. A gap is not bridged: it gives null returns."""
+def with_series_returns(levels: DataFrame) -> DataFrame:
+    """Add `prev_date` and the log `return` since then. A gap is not bridged: it gives null returns."""
     order = history("series")
-    returns = levels.select(
-        "date",
-        F.concat("series", F.lit(RETURN_SUFFIX)).alias("feature"),
-        log_ratio(F.col("level"), F.lag("level").over(order)).alias("return"),
-        F.lag("date").over(order).alias("prev_date"),
-    )
-    return returns.where("prev_date IS NOT NULL").drop("prev_date")
+    value = log_ratio(F.col("level"), F.lag("level").over(order))
+    return levels.withColumns({"prev_date": F.lag("date").over(order), "return": value})

@@ -8,7 +8,6 @@ from panelmill.concurrency import in_parallel
 from panelmill.operators.temporal import null_runs
 from panelmill.plans.layers import Layers
 from panelmill.plans.ratios import RATIOS
-from panelmill.plans.series import series_returns
 from panelmill.reports import missingness, raw_data, staleness
 from panelmill.settings import DEFAULTS, Settings
 from panelmill.sources.observations import QUOTE_METRICS, REPORT_METRICS, delivered_cells
@@ -56,14 +55,14 @@ def weekend_dates(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     Columns: table_name, n_dates, n_weekend, first_weekends.
     """
     layers = Layers.of(spark, data_dir, settings.prices_only())
-    days, levels = in_parallel(spark, lambda: materialize(layers.filled), lambda: materialize(layers.market_series))
+    days, levels = in_parallel(spark, lambda: materialize(layers.filled), lambda: layers.series_days)
     returns = days.dropna(subset="return")
     tables = {
         "clean_prices": layers.calendar,
         "clean_market_series": levels,
         "daily_metrics": days,
         "log_returns": returns,
-        "series_returns": series_returns(levels),
+        "series_returns": layers.series_returns,
         "assemble_features": returns,
     }
     return raw_data.weekend_dates(tables)

@@ -20,7 +20,7 @@ def universe_decisions(spark: SparkSession, data_dir: str, settings: Settings =
 
     Columns: ticker, base, suffix, traded_days, liquid_share, mean_volume, first_date, decision, kept_ticker.
     """
-    return universe.universe_decisions(Layers.of(spark, data_dir, settings.prices_only()).screened)
+    return universe.universe_decisions(_screened(spark, data_dir, settings))
 
 
 def universe_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -28,7 +28,7 @@ def universe_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
     Columns: screen, n_before, n_after.
     """
-    return universe.universe_funnel(Layers.of(spark, data_dir, settings.prices_only()).screened)
+    return universe.universe_funnel(_screened(spark, data_dir, settings))
 
 
 def liquidity_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -54,7 +54,7 @@ def share_class_groups(spark: SparkSession, data_dir: str, settings: Settings =
 
     Columns: base, tickers, n_classes, total_surplus.
     """
-    return universe.share_class_groups(Layers.of(spark, data_dir, settings.prices_only()).screened)
+    return universe.share_class_groups(_screened(spark, data_dir, settings))
 
 
 def sibling_correlation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -165,3 +165,8 @@ def price_gap_report(spark: SparkSession, data_dir: str, settings: Settings = DE
     Columns: ticker, date, prev_date, gap_days, longest, n_events, n_tickers.
     """
     return lifecycle.price_gap_report(Layers.of(spark, data_dir, settings.prices_only()).prices)
+
+
+def _screened(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The evidence on every ticker. It reads the observations once, so they are not written down first."""
+    return Layers(RawTables(spark, data_dir), settings.prices_only(), keep=lambda rows: rows).screened

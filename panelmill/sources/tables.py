@@ -18,9 +18,9 @@ SCHEMAS = {
 
 
 def spread_out(files: DataFrame) -> DataFrame:
-    """Whole files compress well and are costly to parse, so deal them out by id if they fill too few splits."""
+    """CSV files compress well and are costly to parse, so deal them out by id if they fill too few splits."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, files.columns[0])
+    return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, "file_id")
 
 
 class RawTables:
@@ -36,9 +36,9 @@ class RawTables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def read_files(self, name: str) -> DataFrame:
-        """A table of whole files, ready to be parsed on all cores."""
-        return spread_out(self.read(name))
+    def csv_files(self) -> DataFrame:
+        """`export_files`, ready to be parsed on all cores."""
+        return spread_out(self.read("export_files"))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that picks up each of its files once."""

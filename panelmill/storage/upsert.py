@@ -27,14 +27,9 @@ class Upserted(NamedTuple):
     after: DataFrame
 
 
-def gather_years(rows: DataFrame, date_column: str = "date") -> DataFrame:
-    """Bring each year's rows together so that tasks write few, large files. Spark splits years that are too big."""
-    return rows.withColumn("_year", F.year(date_column)).hint("rebalance", "_year").drop("_year")
-
-
 def write_by_year(store: Store, name: str, rows: DataFrame, date_column: str = "date") -> DataFrame:
-    """Replace a table, laid out so that `upsert` can maintain it."""
-    return store.write(name, gather_years(rows, date_column), F.year(date_column))
+    """Replace a table, laid out for `upsert`. Each task writes its own rows of every year, so no year is hot."""
+    return store.write(name, rows, F.year(date_column))
 
 
 def upsert(
@@ -50,7 +45,7 @@ def upsert(
 
     def merged(stored: DataFrame) -> DataFrame:
         old, new = stored.select(*keys, values.alias("old")), changes.select(*keys, values.alias("new"))
-        return gather_years(resolved(old.join(new, list(keys), "full")), date_column)
+        return resolved(old.join(new, list(keys), "full"))
 
     if not store.has(name):
         pairs = changes.select(*keys, F.when(F.lit(False), values).alias("old"), values.alias("new"))
@@ -75,7 +70,7 @@ def upsert(
 def insert_new(store: Store, name: str, rows: DataFrame, date_column: str = "date") -> DataFrame:
     """Add distinct `rows` to a table that is a set, and return those that it did not hold yet."""
     offered, before, _ = upsert(store, name, rows, rows.columns, F.coalesce, date_column)
-    return offered.join(before, rows.columns, "left_anti")
+    return offered.join(before.hint("merge"), rows.columns, "left_anti")
 
 
 def overwrite_or_delete(value: str) -> Resolve:

@@ -132,7 +132,7 @@ def test_samples_of_several_days_hold_each_tickers_latest_rows(spark, built):
         assert sample.history_len == len(history)
         window = history[-5:] if len(history) >= 5 else np.zeros((5, len(matrix.features)))
         np.testing.assert_allclose(sample.s, window, rtol=1e-6)
-    one_ticker = day_samples(matrix, saved.static, dates, 5, "GAMA11").collect()
+    one_ticker = day_samples(matrix, saved.static, dates, 5, ["GAMA11"]).collect()
     assert sorted(one_ticker) == sorted(sample for sample in samples if sample.ticker == "GAMA11")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.operators import calendar, temporal
-from panelmill.plans.series import series_returns
+from panelmill.plans.series import with_series_returns
 from panelmill.storage.scratch import local_table
 from tests.support.tables import by_date, day, rows_of, series
 
@@ -42,7 +42,8 @@ def test_log_returns_span_gaps_and_drop_what_is_not_finite(spark):
 
 def test_series_returns_do_not_bridge_gaps(spark):
     levels = series(spark, [1.0, 0.0, 2.0, _, 4.0, 8.0, -1.0, -2.0], "level").withColumnRenamed("ticker", "series")
-    assert by_date(series_returns(levels), "return") == pytest.approx([_, _, _, _, math.log(2), _, math.log(2)])
+    returns = with_series_returns(levels).where("prev_date IS NOT NULL")
+    assert by_date(returns, "return") == pytest.approx([_, _, _, _, math.log(2), _, math.log(2)])
 
 
 def test_cumulative_returns_start_as_null(spark):
