@@ -48,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("panelmill").setLevel(logging.INFO)
-    spark = build_session()
+    spark = build_session(config=dict(setting.split("=", 1) for setting in args.conf))
     try:
         return run(spark, args)
     finally:
@@ -72,6 +72,7 @@ def parser() -> argparse.ArgumentParser:
     def command(name: str, function: Callable, reads_raw: bool = True) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         options.set_defaults(command=function)
+        options.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         if reads_raw:
             options.add_argument("--input", required=True, help="the folder of raw tables")
         return options

@@ -48,7 +48,7 @@ def parse_number(cell: Column) -> Column:
     starts_like_number = (cell >= "+") & (cell < ":")
     ends_in_digit = F.contains(F.lit("0123456789"), F.substring(cell, -1, 1))
     plain = starts_like_number & ends_in_digit & ~(cell.contains("x") | cell.contains("X"))
-    digits = F.when(plain, cell).when(cell != MISSING, _padded(cell, _DECIMAL))
+    digits = F.when(cell == MISSING, None).when(plain, cell).otherwise(_padded(cell, _DECIMAL))
     return finite_or_null(digits.try_cast("double"))
 
 

@@ -61,18 +61,10 @@ def aggregate_each(
     return df.groupBy(*by).agg(stack(name, aggregates).alias("records")).select(*by, F.inline("records"))
 
 
-def to_arrays(df: DataFrame, keys: Sequence[str], name: str, values: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per key, in which each of `values` is an array with a double or null for each name in `order`.
-
-    `df` has at most one row per key and name.
-    """
-    placed = df.withColumn("_place", F.array_position(F.lit(list(order)).cast("array<string>"), F.col(name)) - 1)
-
-    def gathered(value: str) -> Column:
-        entries = [f"max(IF(_place = {place}, {quoted(value)}, NULL))" for place in range(len(order))]
-        return F.expr(array_sql(entries)).alias(value)
-
-    return placed.groupBy(*keys).agg(*map(gathered, values))
+def to_arrays(df: DataFrame, keys: Sequence[str], place: str, values: Sequence[str]) -> DataFrame:
+    """One row per key, with each of `values` as an array in the order of `place`. For few places only."""
+    rows = df.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(place, *values))).alias("entries"))
+    return rows.select(*keys, *[F.col("entries")[value].alias(value) for value in values])
 
 
 def to_wide(df: DataFrame, key: str, array: str, names: Sequence[str]) -> DataFrame:

@@ -183,14 +183,14 @@ class Layers:
 
     @once
     def market_series(self) -> DataFrame:
-        """(date, series, level) with short gaps filled."""
+        """(date, series, series_no, level) with short gaps filled."""
         return series.clean_market_series(self.series_sheets.grid(), self.settings)
 
     @once
     def series_days(self) -> DataFrame:
         """(date, prev_date, level, return): `market_series` and its returns as arrays over the `series_names`."""
         rows = series.with_series_returns(self.market_series)
-        return materialize(to_arrays(rows, ["date", "prev_date"], "series", ["level", "return"], self.series_names))
+        return materialize(to_arrays(rows, ["date", "prev_date"], "series_no", ["level", "return"]))
 
     @once
     def series_returns(self) -> DataFrame:

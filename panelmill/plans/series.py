@@ -60,8 +60,8 @@ def ordered_names(sheets: SeriesSheets) -> list[str]:
 
 
 def clean_market_series(grid: DataFrame, settings: Settings) -> DataFrame:
-    """(date, series, level) over the study period, with the start of each gap interpolated."""
-    in_study = grid.where(F.col("date") >= day(settings.first_date)).select("date", "series", "level")
+    """(date, series, series_no, level) over the study period, with the start of each gap interpolated."""
+    in_study = grid.where(F.col("date") >= day(settings.first_date)).select("date", "series", "series_no", "level")
     return interpolate_linear(in_study, "level", settings.interpolation_limit, "series")
 
 

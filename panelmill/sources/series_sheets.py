@@ -37,8 +37,7 @@ class SeriesSheets(NamedTuple):
         calendar = self.dates.distinct().agg(F.collect_list("date")).scalar()
         slots = self.names.select("*", F.explode(calendar).alias("date"))
         # Spread by series, the rows already lie as the windows over each series need them.
-        cores = slots.sparkSession.sparkContext.defaultParallelism
-        rows = slots.unionByName(self.levels, allowMissingColumns=True).repartition(cores, "series")
+        rows = slots.unionByName(self.levels, allowMissingColumns=True).repartition("series")
         merged = [F.max(column).alias(column) for column in rows.columns if column not in ("series", "date")]
         return rows.groupBy("series", "date").agg(*merged)
 

@@ -16,12 +16,15 @@ _FIRST_TICKER_POSITION = 2
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_IN_QUOTES}")?+[^,\n]*+'
+_ALL_MISSING = r'\A[^",]*+,[^",]*+[-,\r]*+\z'
 _FILE = ("file_id", "metric", "exported_at")
 
 
 def export_cells(files: DataFrame) -> DataFrame:
     """Every number on a line with a valid date: (file_id, metric, date, ticker, value, exported_at)."""
-    lines = _lines(files).dropna(subset=["date"]).withColumn("fields", _fields(F.col("line")))
+    line = F.col("line")
+    # Every calendar day has a line, so most lines of a quarterly file hold nothing and need not be split.
+    lines = _lines(files).where(F.isnotnull("date") & ~line.rlike(_ALL_MISSING)).withColumn("fields", _fields(line))
     cells = lines.select(*_FILE, "date", "fields", F.inline_outer("columns"))
     value = parse_number(F.get("fields", "position")).alias("value")
     return cells.select("file_id", "metric", "date", "ticker", value, "exported_at").where("value IS NOT NULL")

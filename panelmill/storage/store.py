@@ -10,6 +10,7 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelmill.concurrency import in_parallel
@@ -17,6 +18,8 @@ from panelmill.storage.filesystem import FileSystem
 from panelmill.storage.scratch import local_table, scratch_folder
 
 _PARTITION = "partition"
+# The label under which the catalog lists a table that was written without partitions.
+_WHOLE = ""
 
 
 class Store:
@@ -62,6 +65,8 @@ class Store:
         if not self.has(name):
             raise LookupError(f"{self.root} has no table {name}")
         held = self._tables[name]["folders"]
+        if partitions is not None and _WHOLE in held:
+            raise ValueError(f"{name} is not divided into partitions")
         return [f"{self.root}/{folder}" for label, folder in held.items() if partitions is None or label in partitions]
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
@@ -91,13 +96,14 @@ class Store:
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to a table without partitions, or start one. Its earlier files are not touched."""
         earlier = self._tables[name]["folders"] if self.has(name) else {}
-        self._register(name, df.schema, earlier | self._write_parquet(name, df, None))
+        # Written as a partition of its own, an addition without rows leaves no entry in the catalog.
+        self._register(name, df.schema, earlier | self._write_parquet(name, df, F.lit(uuid.uuid4().hex)))
 
     def write_lines(self, name: str, lines: DataFrame) -> DataFrame:
         """Replace a text table by the single string column of `lines`."""
         folder = self._new_folder(name)
         lines.write.text(f"{self.root}/{folder}")
-        self._register(name, lines.schema, {folder: folder}, "text")
+        self._register(name, lines.schema, {_WHOLE: folder}, "text")
         return self.read(name)
 
     def write_document(self, name: str, document: Mapping[str, Any], schema: StructType) -> DataFrame:
@@ -105,7 +111,7 @@ class Store:
         folder = self._new_folder(name)
         text = json.dumps(document, indent=2, ensure_ascii=False, default=str)
         self._files.create_text(f"{self.root}/{folder}/{name.rpartition('/')[2]}.json", text)
-        self._register(name, schema, {folder: folder}, "json", multiLine="true")
+        self._register(name, schema, {_WHOLE: folder}, "json", multiLine="true")
         return self.read(name)
 
     def commit(self, notes: Mapping[str, Any] | None = None) -> None:
@@ -138,7 +144,7 @@ class Store:
             df = df.coalesce(1)
         if partition is None:
             df.write.parquet(f"{self.root}/{folder}")
-            written = {folder: folder}
+            written = {_WHOLE: folder}
         else:
             df.withColumn(_PARTITION, partition).write.partitionBy(_PARTITION).parquet(f"{self.root}/{folder}")
             parts = self._files.names(f"{self.root}/{folder}/{_PARTITION}=*")

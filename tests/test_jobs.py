@@ -177,7 +177,7 @@ def test_appending_again_adds_nothing_and_keeps_the_earlier_files(spark, odd_mar
     once = Store(spark, tmp_path)
     assert_same_rows(dataset.append_new_days(spark, odd_market, str(tmp_path)), added)
     twice = Store(spark, tmp_path)
-    assert set(once.folders(tables.X_TS)) <= set(twice.folders(tables.X_TS))
+    assert once.folders(tables.X_TS) == twice.folders(tables.X_TS)
     assert twice.read(tables.X_TS).count() == Expected(odd_market).table("log_returns").num_rows + added.num_rows
 
 

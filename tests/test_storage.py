@@ -82,6 +82,16 @@ def test_changes_rewrite_only_the_years_they_touch(spark, tmp_path, monkeypatch,
     assert store.folders("t", ["2001"]) == untouched
 
 
+def test_a_table_without_partitions_can_be_appended_to_but_not_upserted(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    store.write("t", yearly(spark, {2001: 1.0}))
+    store.append("t", yearly(spark, {2002: 2.0}))
+    store.append("t", yearly(spark, {}))
+    assert (by_year(store.read("t")), len(store.folders("t"))) == ({2001: 1.0, 2002: 2.0}, 2)
+    with pytest.raises(ValueError, match="not divided"):
+        upsert.upsert(store, "t", yearly(spark, {2001: 9.0}), ["date"], F.greatest)
+
+
 def test_insert_new_returns_only_unseen_rows(spark, tmp_path):
     store = Store(spark, tmp_path)
     assert by_year(upsert.insert_new(store, "t", yearly(spark, {2001: 1.0}))) == {2001: 1.0}
