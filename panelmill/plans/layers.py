@@ -33,7 +33,7 @@ class Layers:
 
     A job pays only for what it touches, and tables with several readers are computed once. The large data is
     shuffled twice on the way to the feature matrix: by ticker and date to resolve repeats, and by ticker for all
-    the windows.
+    the windows. A universe too large to broadcast adds a third shuffle.
 
     Args:
         ratios: The cash-flow ratios to make available, beyond those that `settings` puts in the matrix.
