@@ -66,15 +66,15 @@ class Layers:
 
     # Prices and the universe
 
-    def cells(self) -> DataFrame:
+    def cells(self) -> list[DataFrame]:
         """Every delivery of the metrics in use."""
         exports = export_cells(self.raw.csv_files()) if self.with_files else None
         return delivered_cells(self.raw, self.parsed_metrics, exports)
 
     @once
     def observations(self) -> DataFrame:
-        """(date, ticker, *metrics) for all tickers, with repeats resolved."""
-        return self._keep(observation_panel(self.cells(), self.parsed_metrics))
+        """(ticker, date, *metrics) for all tickers, with repeats resolved."""
+        return self._keep(observation_panel(self.cells()))
 
     @once
     def screened(self) -> DataFrame:

@@ -115,7 +115,7 @@ def store_daily_metrics(layers: Layers, store: Store) -> DataFrame:
 
 
 def store_scales(layers: Layers, store: Store) -> DataFrame:
-    """The fitted statistics as a table."""
+    """The fitted statistics as a table, which `scaling.read_scales` turns back into scales for new rows."""
     return store.write(tables.SCALES, scales_table(store.spark, layers.scales))
 
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelmill.concurrency import in_parallel
+from panelmill.operators.reshape import union_all
 from panelmill.operators.temporal import null_runs
 from panelmill.plans.layers import Layers
 from panelmill.plans.ratios import RATIOS
 from panelmill.reports import missingness, raw_data, staleness
 from panelmill.settings import DEFAULTS, Settings
-from panelmill.sources.observations import QUOTE_METRICS, REPORT_METRICS, delivered_cells
+from panelmill.sources.observations import QUOTE_METRICS, REPORT_METRICS, delivered_cells, metrics_in
 from panelmill.sources.tables import RawTables
 from panelmill.storage.scratch import materialize
 
@@ -22,7 +23,8 @@ def source_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
     Columns: metric, period, n_rows, n_tickers, n_dates, first_date, last_date.
     """
-    return raw_data.source_profile(delivered_cells(RawTables(spark, data_dir), _RAW_METRICS), _RAW_METRICS, settings)
+    tables = delivered_cells(RawTables(spark, data_dir), _RAW_METRICS)
+    return union_all(raw_data.source_profile(cells, metrics_in(cells), settings) for cells in tables)
 
 
 def approx_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +32,8 @@ def approx_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: metric, year, n_cells, approx_tickers, approx_dates, approx_keys.
     """
-    return raw_data.approx_source_profile(delivered_cells(RawTables(spark, data_dir), _RAW_METRICS), _RAW_METRICS)
+    tables = delivered_cells(RawTables(spark, data_dir), _RAW_METRICS)
+    return union_all(raw_data.approx_source_profile(cells, metrics_in(cells)) for cells in tables)
 
 
 def non_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def rolling_liquidity_screen(spark: SparkSession, data_dir: str, settings: Setti
 
     Columns: ticker, n_windows, n_above, rolling_passed, current_passed.
     """
-    volumes = observation_panel(delivered_cells(RawTables(spark, data_dir), ["volume"]), ["volume"])
+    volumes = observation_panel(delivered_cells(RawTables(spark, data_dir), ["volume"]))
     return universe.rolling_liquidity_screen(volumes, settings)
 
 

@@ -8,7 +8,8 @@ ticker has at most one row per calendar day, which is what makes the later windo
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,28 +86,42 @@ def load_observations(raw: RawTables) -> DataFrame:
     return daily.unionByName(quarterly).select(*KEY, "value", "exported_at")
 
 
-def delivered_cells(raw: RawTables, metrics: Sequence[str], exports: DataFrame | None = None) -> DataFrame:
-    """Every delivery of `metrics`, repeats included: (date, ticker, exported_at, *metrics).
+def delivered_cells(raw: RawTables, metrics: Sequence[str], exports: DataFrame | None = None) -> list[DataFrame]:
+    """Every delivery of `metrics`, repeats included, as tables of (date, ticker, exported_at, *some metrics).
+
+    Quoted and reported metrics get a table each, so that the many quotes do not carry empty columns for the reports.
 
     Args:
         exports: Further cells as (metric, date, ticker, value, exported_at).
     """
-    parts = [quote_cells(raw.read("daily_quotes"), [metric for metric in metrics if metric in QUOTE_COLUMNS])]
-    reported = [metric for metric in metrics if metric not in QUOTE_COLUMNS]
-    if reported:
-        parts.append(report_columns(raw.read("quarterly_reports"), reported))
-    if exports is not None:
-        parts.append(_metric_columns(exports.where(F.col("metric").isin(*metrics)), metrics))
-    return union_all(parts, fill_missing=True)
+    tables = []
+    if quoted := [metric for metric in metrics if metric in QUOTE_COLUMNS]:
+        tables.append(quote_cells(raw.read("daily_quotes"), quoted))
+    if reported := [metric for metric in metrics if metric not in QUOTE_COLUMNS]:
+        tables.append(report_columns(raw.read("quarterly_reports"), reported))
+    if exports is None:
+        return tables
+    return [cells.unionByName(_metric_columns(exports, metrics_in(cells))) for cells in tables]
+
+
+def metrics_in(cells: DataFrame) -> list[str]:
+    """The metrics of one table of `delivered_cells`."""
+    return [column for column in cells.columns if column not in ("date", "ticker", "exported_at")]
 
 
-def observation_panel(cells: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """The winning numbers among `delivered_cells`, one row per ticker and day: (date, ticker, *metrics).
+def observation_panel(tables: Iterable[DataFrame]) -> DataFrame:
+    """The winning numbers among `delivered_cells`, one row per ticker and day: (ticker, date, *metrics).
 
-    Keeping the metrics side by side lets all later stages share one shuffle by ticker, with no join between them.
+    The tables leave their aggregations partitioned and sorted alike, so joining them moves nothing. With the metrics
+    side by side, all later stages share one shuffle by ticker.
     """
-    winners = _winning_cells(cells, metrics).dropna(how="all", subset=list(metrics))
-    return winners.selectExpr("date", "ticker", *[f"`{metric}`.value AS `{metric}`" for metric in metrics])
+
+    def resolved(cells: DataFrame) -> DataFrame:
+        metrics = metrics_in(cells)
+        winners = _winning_cells(cells, metrics).dropna(how="all", subset=metrics)
+        return winners.selectExpr("ticker", "date", *[f"`{metric}`.value AS `{metric}`" for metric in metrics])
+
+    return reduce(lambda a, b: a.join(b, ["ticker", "date"], "full"), map(resolved, tables))
 
 
 def _winning_cells(cells: DataFrame, metrics: Sequence[str]) -> DataFrame:
@@ -119,6 +134,6 @@ def _winning_cells(cells: DataFrame, metrics: Sequence[str]) -> DataFrame:
 
 
 def _metric_columns(cells: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """Long cells with each value moved to its metric's own column."""
+    """The long cells of `metrics`, with each value moved to its metric's own column."""
     values = [f"IF(metric = '{metric}', value, NULL) AS `{metric}`" for metric in metrics]
-    return cells.selectExpr("date", "ticker", "exported_at", *values)
+    return cells.where(F.col("metric").isin(*metrics)).selectExpr("date", "ticker", "exported_at", *values)

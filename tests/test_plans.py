@@ -35,12 +35,18 @@ def shuffle_keys(df: DataFrame) -> list[list[str]]:
 
 
 def test_repeats_are_combined_before_one_shuffle_that_includes_the_date(layers):
-    resolved = observation_panel(delivered_cells(layers.raw, ["close"]), ["close"])
+    resolved = observation_panel(delivered_cells(layers.raw, ["close"]))
     assert shuffle_keys(resolved) == [["ticker", "date"]]
     assert "partial_max" in plan_of(resolved)
     assert "mktcap" not in plan_of(resolved)
 
 
+def test_quotes_and_reports_meet_without_a_further_shuffle_or_sort(layers):
+    resolved = observation_panel(layers.cells())
+    assert shuffle_keys(resolved) == [["ticker", "date"]] * 2
+    assert plan_of(resolved).count("Sort [") == 4
+
+
 def test_returns_and_all_fills_share_one_shuffle(layers):
     assert shuffle_keys(layers.filled) == [["ticker"]]
 
