@@ -17,6 +17,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """An absolute path with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def names(self, pattern: str) -> list[str]:
         """Names of the entries that match a glob, in ascending order."""
         return [entry.getPath().getName() for entry in self._fs.globStatus(self._path(pattern)) or ()]
