@@ -14,8 +14,6 @@ from panelmill.sources.observations import newest
 from panelmill.sources.series_sheets import SeriesSheets
 
 RETURN_SUFFIX = "_ret"
-# Each series becomes columns of the wide tables, and so part of their schema.
-MAX_SERIES = 10_000
 
 
 def as_mergeable(sheets: SeriesSheets) -> SeriesSheets:
@@ -52,11 +50,8 @@ def merge_series(stored: SeriesSheets, uploads: SeriesSheets) -> SeriesSheets:
 
 
 def ordered_names(sheets: SeriesSheets) -> list[str]:
-    """The names of the series by `series_no`."""
-    names = [row.series for row in sheets.names.orderBy("series_no").take(MAX_SERIES + 1)]
-    if len(names) > MAX_SERIES:
-        raise ValueError(f"more than {MAX_SERIES} market series cannot be laid out as columns")
-    return names
+    """The names of the series by `series_no`. They become columns of the wide tables, and so are their schema."""
+    return [row.series for row in sorted(sheets.names.select("series_no", "series").collect())]
 
 
 def clean_market_series(grid: DataFrame, settings: Settings) -> DataFrame:

@@ -171,6 +171,15 @@ def test_refreshed_returns_equal_a_rebuild(spark, odd_market, tmp_path, monkeypa
     assert_same_rows(Store(spark, tmp_path).read(tables.RETURNS), rebuilt)
 
 
+def test_a_refresh_takes_up_a_corrected_close_of_a_company_without_files(spark, odd_market, tmp_path):
+    output, correction = str(tmp_path / "output"), ("DELT4", DAYS[300], "77", None, None, None, None, moment(50))
+    dataset.refresh_returns(spark, odd_market, output)
+    corrected = variant(odd_market, tmp_path / "raw", daily_quotes=lambda quotes: [*quotes, correction])
+    assert rows_of(dataset.refresh_returns(spark, corrected, output), "ticker", "action") == [("DELT4", "update")] * 2
+    rebuilt = brute_force.with_files_merged(Expected(corrected)).table("log_returns")
+    assert_same_rows(Store(spark, output).read(tables.RETURNS), rebuilt)
+
+
 def test_appending_again_adds_nothing_and_keeps_the_earlier_files(spark, odd_market, tmp_path):
     added = dataset.append_new_days(spark, odd_market, str(tmp_path)).toArrow()
     assert set(added["date"].to_pylist()) == set(NEW_DAYS)
