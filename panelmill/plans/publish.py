@@ -25,7 +25,7 @@ from panelmill.reports.missingness import feature_coverage, series_coverage
 from panelmill.reports.universe import classified_share, universe_funnel
 from panelmill.sources.sector_sheets import incomplete_workbooks
 from panelmill.storage.store import Store
-from panelmill.storage.upsert import write_by_year
+from panelmill.storage.upsert import write_divided
 
 # What a model's loader reads.
 FINAL_LAYER = (tables.X_TS, tables.X_STATIC)
@@ -86,8 +86,8 @@ def store_sectors(layers: Layers, store: Store) -> DataFrame:
 
 
 def store_returns(returns: DataFrame, store: Store) -> DataFrame:
-    """The log returns, divided by year so that a refresh rewrites only the years that change."""
-    return write_by_year(store, tables.RETURNS, returns.select("date", "ticker", "return").dropna())
+    """The log returns, divided by month so that a refresh rewrites only the months that change."""
+    return write_divided(store, tables.RETURNS, returns.select("date", "ticker", "return").dropna())
 
 
 def store_series_returns(layers: Layers, store: Store) -> DataFrame:

@@ -12,6 +12,8 @@ TUNING = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A table has a folder per month. Listing a few hundred of them is quicker than starting a job to do so.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # A build compiles several hundred classes, and the default cache holds only 100.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column operation makes wide plans slow to build.

@@ -20,6 +20,8 @@ from panelmill.storage.scratch import local_table, scratch_folder
 _PARTITION = "partition"
 # The label under which the catalog lists a table that was written without partitions.
 _WHOLE = ""
+# An addition to a partition is listed under the partition's label, followed by this and a unique tail.
+_ADDED = "+"
 
 
 class Store:
@@ -67,7 +69,12 @@ class Store:
         held = self._tables[name]["folders"]
         if partitions is not None and _WHOLE in held:
             raise ValueError(f"{name} is not divided into partitions")
-        return [f"{self.root}/{folder}" for label, folder in held.items() if partitions is None or label in partitions]
+        wanted = [label for label in held if partitions is None or _partition_of(label) in partitions]
+        return [f"{self.root}/{held[label]}" for label in wanted]
+
+    def columns(self, name: str) -> list[str]:
+        """A table's column names, from the catalog alone."""
+        return StructType.fromJson(self._tables[name]["schema"]).names
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table, or some of its partitions, with this store's uncommitted writes included."""
@@ -78,9 +85,15 @@ class Store:
             return local_table(self.spark, [], schema)
         return self.spark.read.load(folders, table["format"], schema, **table["options"])
 
-    def write(self, name: str, df: DataFrame, partition: Column | None = None) -> DataFrame:
-        """Replace a table and return it as stored. `partition` gives each row a label that is safe in a path."""
-        self._register(name, df.schema, self._write_parquet(name, df, partition))
+    def write(self, name: str, df: DataFrame, partition: Column | None = None, gather: bool = False) -> DataFrame:
+        """Replace a table and return it as stored.
+
+        Args:
+            partition: Gives each row a label of letters, digits, hyphens and underscores.
+            gather: Whether to bring each partition's rows together first, so that there is not a file per task and
+                partition. Spark still spreads a large partition over several tasks.
+        """
+        self._register(name, df.schema, self._write_parquet(name, df, partition, gather))
         return self.read(name)
 
     def write_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -89,15 +102,17 @@ class Store:
         return dict(zip(frames, stored, strict=True))
 
     def replace_partitions(self, name: str, df: DataFrame, partition: Column, labels: Collection[str]) -> None:
-        """Replace the partitions `labels` of a table by the rows of `df`, and leave the others as they are."""
-        kept = {label: folder for label, folder in self._tables[name]["folders"].items() if label not in labels}
-        self._register(name, df.schema, kept | self._write_parquet(name, df, partition))
-
-    def append(self, name: str, df: DataFrame) -> None:
-        """Add rows to a table without partitions, or start one. Its earlier files are not touched."""
-        earlier = self._tables[name]["folders"] if self.has(name) else {}
+        """Take the partitions `labels` out of a table, and add the rows of `df` to theirs. No other file is touched."""
+        held = self._tables[name]["folders"] if self.has(name) else {}
+        folders = {label: folder for label, folder in held.items() if _partition_of(label) not in labels}
+        for label, folder in self._write_parquet(name, df, partition, gather=True).items():
+            folders[f"{label}{_ADDED}{uuid.uuid4().hex}" if label in folders else label] = folder
+        self._register(name, df.schema, folders)
+
+    def append(self, name: str, df: DataFrame, partition: Column | None = None) -> None:
+        """Add rows to a table, or start one. Its earlier files are not touched."""
         # Written as a partition of its own, an addition without rows leaves no entry in the catalog.
-        self._register(name, df.schema, earlier | self._write_parquet(name, df, F.lit(uuid.uuid4().hex)))
+        self.replace_partitions(name, df, F.lit("appended") if partition is None else partition, ())
 
     def write_lines(self, name: str, lines: DataFrame) -> DataFrame:
         """Replace a text table by the single string column of `lines`."""
@@ -137,7 +152,7 @@ class Store:
     def _new_folder(self, name: str) -> str:
         return f"{name}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
-    def _write_parquet(self, name: str, df: DataFrame, partition: Column | None) -> dict[str, str]:
+    def _write_parquet(self, name: str, df: DataFrame, partition: Column | None, gather: bool) -> dict[str, str]:
         folder = self._new_folder(name)
         if df.isLocal():
             # A few fitted values would otherwise be spread over a file per core.
@@ -146,7 +161,9 @@ class Store:
             df.write.parquet(f"{self.root}/{folder}")
             written = {_WHOLE: folder}
         else:
-            df.withColumn(_PARTITION, partition).write.partitionBy(_PARTITION).parquet(f"{self.root}/{folder}")
+            labelled = df.withColumn(_PARTITION, partition)
+            labelled = labelled.hint("rebalance", _PARTITION) if gather else labelled
+            labelled.write.partitionBy(_PARTITION).parquet(f"{self.root}/{folder}")
             parts = self._files.names(f"{self.root}/{folder}/{_PARTITION}=*")
             written = {part.partition("=")[2]: f"{folder}/{part}" for part in parts}
         self._made.update(written.values())
@@ -162,3 +179,7 @@ class Store:
             "schema": schema.jsonValue(),
             "folders": folders,
         }
+
+
+def _partition_of(label: str) -> str:
+    return label.partition(_ADDED)[0]

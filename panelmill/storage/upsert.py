@@ -1,4 +1,7 @@
-"""Keyed changes to stored tables. Such tables are divided by year, and only the years that change are rewritten."""
+"""Keyed changes to stored tables.
+
+Such tables are divided by month. New keys are appended, and only a month in which a stored row changes is rewritten.
+"""
 
 from __future__ import annotations
 
@@ -11,68 +14,76 @@ from pyspark.sql import functions as F
 from panelmill.storage.scratch import materialize
 from panelmill.storage.store import Store
 
-# The 8-byte hashes of up to this many changed keys are broadcast, which spares all other stored rows a shuffle.
-BROADCAST_KEYS = 4_000_000
+# Up to this many offered keys are broadcast, which spares all other stored rows a shuffle.
+BROADCAST_KEYS = 1_000_000
 
-# Takes a key's stored and offered columns as two structs, either of which may be null, and gives the struct to
-# store. A null result deletes the key. `F.greatest` is one: it compares the columns in their order.
+# Takes a key's stored and offered columns as two structs, of which the first is null for a new key, and gives the
+# struct to store. A null result deletes the key. `F.greatest` is one: it compares the columns in their order.
 Resolve = Callable[[Column, Column], Column]
 
 
 class Upserted(NamedTuple):
-    """The rows offered to a table, and the years they fall in as those were before and are after."""
+    """What an upsert changed: the rows that it `removed` and those that it `added`. An updated key is in both."""
+
+    removed: DataFrame
+    added: DataFrame
 
-    changes: DataFrame
-    before: DataFrame
-    after: DataFrame
 
+def month_of(date_column: str = "date") -> Column:
+    """The partition of a row's month, such as 2024-05-01."""
+    return F.trunc(date_column, "month")
 
-def write_by_year(store: Store, name: str, rows: DataFrame, date_column: str = "date") -> DataFrame:
-    """Replace a table, laid out for `upsert`. Each task writes its own rows of every year, so no year is hot."""
-    return store.write(name, rows, F.year(date_column))
+
+def write_divided(store: Store, name: str, rows: DataFrame, partition: Column | None = None) -> DataFrame:
+    """Replace a table, laid out for `upsert`: by month, unless another `partition` is given."""
+    partition = month_of() if partition is None else partition
+    return store.write(name, rows, partition, gather=True)
 
 
 def upsert(
-    store: Store, name: str, changes: DataFrame, keys: Sequence[str], resolve: Resolve, date_column: str = "date"
+    store: Store, name: str, offered: DataFrame, keys: Sequence[str], resolve: Resolve, partition: Column | None = None
 ) -> Upserted:
-    """Merge `changes`, which has one row per key, into a table. The table is created if it is new."""
-    values = F.struct(*[column for column in changes.columns if column not in keys])
+    """Merge `offered`, which has one row per key, into a table that is created if it is new.
+
+    `partition` must follow from the keys and be that of the stored table; by default it is the month of `date`.
+    """
+    keys, partition = list(keys), month_of() if partition is None else partition
+    values = F.struct(*[column for column in offered.columns if column not in keys] or [F.lit(True).alias("present")])
 
     def resolved(pairs: DataFrame) -> DataFrame:
         # Expanding a one-element array keeps Spark from evaluating `resolve` again for the filter.
-        kept = pairs.select(*keys, F.explode(F.array(resolve(F.col("old"), F.col("new")))).alias("kept"))
-        return kept.where("kept IS NOT NULL").select(*keys, "kept.*").select(changes.columns)
+        outcomes = pairs.select(*keys, "old", F.explode(F.array(resolve(F.col("old"), F.col("new")))).alias("new"))
+        return outcomes.where("old IS DISTINCT FROM new")
 
-    def merged(stored: DataFrame) -> DataFrame:
-        old, new = stored.select(*keys, values.alias("old")), changes.select(*keys, values.alias("new"))
-        return resolved(old.join(new, list(keys), "full"))
+    def rows_of(outcomes: DataFrame, side: str) -> DataFrame:
+        return outcomes.where(F.isnotnull(side)).select(*keys, f"{side}.*").select(offered.columns)
 
     if not store.has(name):
-        pairs = changes.select(*keys, F.when(F.lit(False), values).alias("old"), values.alias("new"))
-        created = write_by_year(store, name, resolved(pairs), date_column)
-        return Upserted(created, created.limit(0), created)
-
-    changes = materialize(changes)
-    changes_by_year = dict(changes.groupBy(F.year(date_column).cast("string")).count().collect())
-    before = store.read(name, changes_by_year)
-    if sum(changes_by_year.values()) <= BROADCAST_KEYS:
-        # A stored key that merely shares a changed key's hash finds no partner in `merged`, and stays as it is.
-        key_hash = F.xxhash64(*keys)
-        hashes = F.broadcast(changes.select(key_hash.alias("_hash")))
-        touched, untouched = (before.join(hashes, key_hash == F.col("_hash"), how) for how in ("semi", "anti"))
-        rows = untouched.unionByName(merged(touched))
-    else:
-        rows = merged(before)
-    store.replace_partitions(name, rows.select(before.columns), F.year(date_column), changes_by_year)
-    return Upserted(changes, before, store.read(name, changes_by_year))
-
-
-def insert_new(store: Store, name: str, rows: DataFrame, date_column: str = "date") -> DataFrame:
+        pairs = offered.select(*keys, F.when(F.lit(False), values).alias("old"), values.alias("new"))
+        created = write_divided(store, name, rows_of(resolved(pairs), "new"), partition)
+        return Upserted(created.limit(0), created)
+
+    new = materialize(offered.select(*keys, values.alias("new")))
+    n_offered = dict(new.groupBy(partition.cast("string")).count().collect())
+    few = sum(n_offered.values()) <= BROADCAST_KEYS
+    old = store.read(name, n_offered).select(*keys, values.alias("old"))
+    if few:
+        old = old.join(F.broadcast(new.select(keys)), keys, "semi")
+    changes = materialize(resolved(new.join(old, keys, "left")))
+    removed, added = rows_of(changes, "old"), rows_of(changes, "new")
+
+    rewritten = [label for (label,) in removed.select(partition.cast("string")).distinct().collect()]
+    gone = removed.select(keys)
+    kept = store.read(name, rewritten).join(F.broadcast(gone) if few else gone, keys, "anti")
+    store.replace_partitions(name, kept.unionByName(added).select(store.columns(name)), partition, rewritten)
+    return Upserted(removed, added)
+
+
+def insert_new(store: Store, name: str, rows: DataFrame, partition: Column | None = None) -> DataFrame:
     """Add distinct `rows` to a table that is a set, and return those that it did not hold yet."""
-    offered, before, _ = upsert(store, name, rows, rows.columns, F.coalesce, date_column)
-    return offered.join(before.hint("merge"), rows.columns, "left_anti")
+    return upsert(store, name, rows, rows.columns, F.coalesce, partition).added
 
 
 def overwrite_or_delete(value: str) -> Resolve:
     """An offered row replaces the stored one, or deletes it if its `value` is null."""
-    return lambda old, new: F.when(new.isNull(), old).when(new[value].isNotNull(), new)
+    return lambda _, new: F.when(new[value].isNotNull(), new)

@@ -41,9 +41,9 @@ def liquidity_screen(quotes: DataFrame, settings: Settings) -> StreamJob:
         return volumes.groupBy("ticker").agg(*liquidity_counts(settings, "value"))
 
     def merge(batch: DataFrame, store: Store) -> None:
-        _, before, after = upsert_metric(batch, store, _VOLUMES)
-        withdrawn = counts(before).selectExpr("ticker", "-traded_days AS traded_days", "-days_above AS days_above")
-        totals = _add_to_stored(store, LIQUIDITY, "ticker", withdrawn.unionByName(counts(after)))
+        removed, added = upsert_metric(batch, store, _VOLUMES)
+        withdrawn = counts(removed).selectExpr("ticker", "-traded_days AS traded_days", "-days_above AS days_above")
+        totals = _add_to_stored(store, LIQUIDITY, "ticker", withdrawn.unionByName(counts(added)))
         store.write(LIQUIDITY, totals.withColumn("liquid", is_liquid(settings)))
 
     return StreamJob(LIQUIDITY, metric_stream(quotes, "volume"), merge)
@@ -55,7 +55,8 @@ def monthly_tickers(quotes: DataFrame) -> StreamJob:
     def merge(batch: DataFrame, store: Store) -> None:
         by_ticker = batch.groupBy(F.trunc("date", "month").alias("month"), "ticker")
         rows = materialize(by_ticker.agg(F.expr("count(*) AS n_rows"), F.expr("count_if(value > 0) AS n_priced")))
-        first_seen = insert_new(store, _PRICED_MONTHS, rows.where("n_priced > 0").select("month", "ticker"), "month")
+        priced = rows.where("n_priced > 0").select("month", "ticker")
+        first_seen = insert_new(store, _PRICED_MONTHS, priced, F.year("month"))
         additions = [
             rows.selectExpr("month", "n_rows", "n_rows - n_priced AS n_unpriced", "0L AS n_tickers"),
             first_seen.selectExpr("month", "0L AS n_rows", "0L AS n_unpriced", "1L AS n_tickers"),
@@ -70,9 +71,12 @@ def trading_spells(quotes: DataFrame, max_gap_days: int = 7) -> StreamJob:
 
     def merge(batch: DataFrame, store: Store) -> None:
         new_days = insert_new(store, _QUOTED_DAYS, batch.distinct())
-        spells = [new_days.selectExpr("ticker", "date AS first_date", "date AS last_date", "1L AS n_days")]
-        spells += [store.read(TRADING_SPELLS)] if store.has(TRADING_SPELLS) else []
-        store.write(TRADING_SPELLS, merge_spells(union_all(spells), max_gap_days))
+        spells = new_days.selectExpr("ticker", "date AS first_date", "date AS last_date", "1L AS n_days")
+        touched = others = spells.limit(0)
+        if store.has(TRADING_SPELLS):
+            tickers = materialize(new_days.select("ticker").distinct())
+            touched, others = (store.read(TRADING_SPELLS).join(tickers, "ticker", how) for how in ("semi", "anti"))
+        store.write(TRADING_SPELLS, merge_spells(spells.unionByName(touched), max_gap_days).unionByName(others))
 
     return StreamJob(TRADING_SPELLS, metric_stream(quotes, "close").where("value > 0").select("date", "ticker"), merge)
 

@@ -12,14 +12,14 @@ from panelmill.operators.universe import is_valid_price
 from panelmill.settings import Settings
 from panelmill.storage.scratch import materialize
 from panelmill.storage.store import Store
-from panelmill.storage.upsert import overwrite_or_delete, upsert
+from panelmill.storage.upsert import month_of, overwrite_or_delete, upsert
 from panelmill.streaming.job import StreamJob
 from panelmill.streaming.quotes import metric_stream, upsert_metric
 
 RETURNS = "live/returns"
 _CLOSES = "state/closes"
-_YEAR_ENDS = "state/year_ends"
-_TICKER_YEAR = ["ticker", "year"]
+_MONTH_ENDS = "state/month_ends"
+_TICKER_MONTH = ["ticker", "month"]
 
 
 def log_returns(quotes: DataFrame, settings: Settings) -> StreamJob:
@@ -27,35 +27,36 @@ def log_returns(quotes: DataFrame, settings: Settings) -> StreamJob:
 
     A changed close alters its own return and that of the next price, however far off that is. To find the
     neighbours without reading whole histories, the job keeps the first and last valid price of each ticker and
-    year. A batch recomputes only the ticker-years that it touches, with these ends standing in for the others.
+    month. A batch recomputes only the ticker-months that it changes, with these ends standing in for the others.
     """
     valid = is_valid_price(settings, "value")
+    price = F.when(valid, F.struct("date", "value"))
 
     def merge(batch: DataFrame, store: Store) -> None:
-        changes, _, closes = upsert_metric(batch, store, _CLOSES)
-        touched = closes.select("ticker", F.year("date").alias("year"), "date", "value")
-        other_ends = touched.limit(0)
-        if store.has(_YEAR_ENDS):
-            ticker_years = materialize(changes.select("ticker", F.year("date").alias("year")).distinct())
-            touched = touched.join(ticker_years, _TICKER_YEAR, "left_semi")
-            other_ends = store.read(_YEAR_ENDS).join(ticker_years, _TICKER_YEAR, "left_anti")
-
-        rows = touched.withColumn("touched", F.lit(True)).unionByName(other_ends.withColumn("touched", F.lit(False)))
+        closes = upsert_metric(batch, store, _CLOSES).added.select("ticker", month_of().alias("month"), "date", "value")
+        other_ends = closes.limit(0)
+        if store.has(_MONTH_ENDS):
+            closes, other_ends = _surroundings(materialize(closes.select(_TICKER_MONTH).distinct()), store)
+
+        rows = closes.withColumn("touched", F.lit(True)).unionByName(other_ends.withColumn("touched", F.lit(False)))
         affected = F.col("touched") | F.lag("touched").over(history())
-        previous = previous_value(F.when(valid, F.struct("date", "value")))
-        linked = rows.withColumns({"affected": affected, "previous": previous}).where("affected")
+        linked = rows.withColumns({"affected": affected, "previous": previous_value(price)}).where("affected")
         value = F.when(valid, log_ratio(F.col("value"), F.col("previous.value")))
         returns = linked.select("date", "ticker", F.col("previous.date").alias("prev_date"), value.alias("return"))
+        ends = closes.groupBy(_TICKER_MONTH).agg(F.min(price).alias("first"), F.max(price).alias("last"))
         in_parallel(
             store.spark,
             lambda: upsert(store, RETURNS, returns, ["date", "ticker"], overwrite_or_delete("return")),
-            lambda: store.write(_YEAR_ENDS, other_ends.unionByName(_year_ends(touched.where(valid)))),
+            lambda: upsert(store, _MONTH_ENDS, ends, _TICKER_MONTH, overwrite_or_delete("first"), F.year("month")),
         )
 
     return StreamJob(RETURNS, metric_stream(quotes, "close"), merge)
 
 
-def _year_ends(prices: DataFrame) -> DataFrame:
-    """The first and the last of each ticker's prices in each year."""
-    ends = F.expr("array_distinct(array(min(struct(date, value)), max(struct(date, value)))) AS ends")
-    return prices.groupBy(_TICKER_YEAR).agg(ends).select(*_TICKER_YEAR, F.inline("ends"))
+def _surroundings(changed: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """All closes of the `changed` ticker-months, and the ends of those tickers' other months."""
+    months = [str(month) for (month,) in changed.select("month").distinct().collect()]
+    closes = store.read(_CLOSES, months).select("ticker", month_of().alias("month"), "date", "value")
+    ends = store.read(_MONTH_ENDS).join(changed, "ticker", "semi").join(changed, _TICKER_MONTH, "anti")
+    prices = F.inline(F.array_distinct(F.array("first", "last")))
+    return closes.join(changed, _TICKER_MONTH, "semi"), ends.select(*_TICKER_MONTH, prices)

@@ -65,7 +65,7 @@ def test_only_versions_written_by_the_same_run_are_discarded(spark, tmp_path):
 
 
 @pytest.mark.parametrize("broadcast_keys", [upsert.BROADCAST_KEYS, 0])
-def test_changes_rewrite_only_the_years_they_touch(spark, tmp_path, monkeypatch, broadcast_keys):
+def test_changes_rewrite_only_the_months_in_which_a_row_changes(spark, tmp_path, monkeypatch, broadcast_keys):
     monkeypatch.setattr(upsert, "BROADCAST_KEYS", broadcast_keys)
     store = Store(spark, tmp_path)
 
@@ -73,13 +73,27 @@ def test_changes_rewrite_only_the_years_they_touch(spark, tmp_path, monkeypatch,
         return upsert.upsert(store, "t", yearly(spark, values), ["date"], resolve)
 
     offer({2001: 1.0, 2002: 2.0, 2003: 3.0}, F.greatest)
-    untouched = store.folders("t", ["2001"])
-    _, before, after = offer({2002: 9.0, 2003: 0.0, 2004: 4.0}, F.greatest)
-    assert (by_year(before), by_year(after)) == ({2002: 2.0, 2003: 3.0}, {2002: 9.0, 2003: 3.0, 2004: 4.0})
+    untouched, outbid = store.folders("t", ["2001-06-01", "2003-06-01"])
+    removed, added = offer({2002: 9.0, 2003: 0.0, 2004: 4.0}, F.greatest)
+    assert (by_year(removed), by_year(added)) == ({2002: 2.0}, {2002: 9.0, 2004: 4.0})
+    assert by_year(store.read("t")) == {2001: 1.0, 2002: 9.0, 2003: 3.0, 2004: 4.0}
+    assert store.folders("t", ["2003-06-01"]) == [outbid]
 
     offer({2002: None, 2003: 0.0, 2005: 5.0, 2006: None}, upsert.overwrite_or_delete("value"))
     assert by_year(store.read("t")) == {2001: 1.0, 2003: 0.0, 2004: 4.0, 2005: 5.0}
-    assert store.folders("t", ["2001"]) == untouched
+    assert store.folders("t", ["2001-06-01"]) == [untouched]
+
+
+def test_new_keys_are_appended_to_their_month_until_a_correction_rewrites_it(spark, tmp_path):
+    def offer(day: int, value: float) -> list[str]:
+        rows = local_table(spark, [(date(2020, 5, day), value)], "date date, value double")
+        upsert.upsert(store, "t", rows, ["date"], F.greatest)
+        return store.folders("t", ["2020-05-01"])
+
+    store = Store(spark, tmp_path)
+    (first,), (still_first, second), (rewritten,) = offer(4, 1.0), offer(5, 2.0), offer(4, 3.0)
+    assert first == still_first and rewritten not in (first, second)
+    assert rows_of(store.read("t"), "value") == [(2.0,), (3.0,)]
 
 
 def test_a_table_without_partitions_can_be_appended_to_but_not_upserted(spark, tmp_path):

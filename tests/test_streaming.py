@@ -20,6 +20,7 @@ from panelmill.sources.tables import SCHEMAS, RawTables
 from panelmill.storage.store import Store
 from panelmill.streaming import returns
 from tests.support.expected import Expected, assert_same_rows
+from tests.support.market import weekdays
 from tests.support.tables import arrow_table, moment, rows_of
 
 
@@ -73,8 +74,31 @@ def test_a_corrected_close_repairs_its_neighbours_in_other_years(spark, tmp_path
     a, b, c, d, e, f = (date(year, month, 1) for year, month in months)
     unbroken = [(b, a, 2), (d, b, 4), (e, d, 2), (f, e, 2)]
     assert after(1, {a: "1", b: "2", d: "8", e: "16", f: "32"}) == unbroken
-    untouched = Store(spark, output).folders(returns.RETURNS, ["2010", "2016"])
+    unchanged_months = [str(b), str(e), str(f)]
+    untouched = Store(spark, output).folders(returns.RETURNS, unchanged_months)
+    assert len(untouched) == 3
     assert after(1, {c: "1"}) == [(b, a, 2), (c, b, 0.5), (d, c, 8), (e, d, 2), (f, e, 2)]
     assert after(2, {c: "0"}) == unbroken
     assert after(0, {c: "5"}) == unbroken
-    assert Store(spark, output).folders(returns.RETURNS, ["2010", "2016"]) == untouched
+    assert Store(spark, output).folders(returns.RETURNS, unchanged_months) == untouched
+
+
+def test_a_batch_writes_only_around_what_it_changes(spark, tmp_path):
+    output, seen = tmp_path / "output", set()
+
+    def rows_written(hours: int, closes: list[tuple[str, date, float]]) -> int:
+        rows = [(ticker, day, str(close), None, None, None, None, moment(hours)) for ticker, day, close in closes]
+        deliver(tmp_path, "daily_quotes", arrow_table(rows, SCHEMAS["daily_quotes"]))
+        returns.log_returns(RawTables(spark, tmp_path).stream("daily_quotes"), DEFAULTS).catch_up(str(output))
+        new_files = set(output.rglob("*.parquet")) - seen
+        seen.update(new_files)
+        return sum(pq.read_metadata(file).num_rows for file in new_files)
+
+    tickers, days = ["AAAA3", "BBBB3", "CCCC3"], weekdays(date(2020, 1, 1), date(2022, 12, 14))
+    stored = rows_written(0, [(ticker, day, 10 + day.day) for ticker in tickers for day in days])
+    assert rows_written(1, [("AAAA3", date(year, 6, 15), 99) for year in (2020, 2021, 2022)]) < 0.1 * stored
+
+    before = Store(spark, output).folders(returns.RETURNS)
+    # A close and a return per ticker, and the twelve month ends of its year.
+    assert rows_written(1, [(ticker, date(2022, 12, 15), 5) for ticker in tickers]) == len(tickers) * (2 + 12)
+    assert Store(spark, output).folders(returns.RETURNS)[:-1] == before
