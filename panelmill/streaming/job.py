@@ -6,16 +6,25 @@ jobs therefore keep their state in stored tables, and each micro-batch merges in
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from panelmill.storage.filesystem import FileSystem
 from panelmill.storage.scratch import local_table
 from panelmill.storage.store import Store
 
 
+class CheckpointMismatch(Exception):
+    """A stream's checkpoint and its stored tables do not belong together, so going on would lose or repeat rows."""
+
+    def __init__(self, table: str, problem: str) -> None:
+        super().__init__(f"{table}: {problem}. Restore the two together, or start again in a new output folder.")
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, and how one of its micro-batches changes a store.
@@ -31,18 +40,27 @@ class StreamJob:
     merge: Callable[[DataFrame, Store], None]
 
     def start(self, output: str, interval: str | None = None) -> StreamingQuery:
-        """Resume from where the last run on `output` stopped. Without an `interval`, stop once caught up."""
+        """Resume from where the last run on `output` stopped. Without an `interval`, stop once caught up.
+
+        Raises:
+            CheckpointMismatch: If the checkpoint is lost, is another stream's, or is older than the stored tables.
+        """
         store = Store(self.stream.sparkSession, output)
+        self._verify_checkpoint(store)
         writer = self.stream.writeStream.foreachBatch(lambda batch, batch_id: self.apply(batch, batch_id, store))
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{store.root}/_streams/{self.table}").start()
+        return writer.option("checkpointLocation", self._checkpoint(store)).start()
 
     def apply(self, batch: DataFrame, batch_id: int, store: Store) -> None:
         """Merge a micro-batch. Its id is committed with its changes, so a batch that Spark replays is skipped."""
-        if batch_id > store.note(self.table, -1):
-            store.discard_replaced()
-            self.merge(batch, store)
-            store.commit({self.table: batch_id})
+        last = store.note(self.table, -1)
+        if batch_id == last:
+            return
+        if batch_id != last + 1:
+            raise CheckpointMismatch(self.table, f"the checkpoint is at batch {batch_id}, the store awaits {last + 1}")
+        store.discard_replaced()
+        self.merge(batch, store)
+        store.commit({self.table: batch_id, f"{self.table}:stream": self._stream_id(store)})
 
     def catch_up(self, output: str | None = None) -> DataFrame:
         """Process everything that has arrived so far, and return the result."""
@@ -54,3 +72,20 @@ class StreamJob:
             self.merge(local_table(spark, [], self.stream.schema), store)
             store.commit()
         return store.read(self.table)
+
+    def _checkpoint(self, store: Store) -> str:
+        return f"{store.root}/_streams/{self.table}"
+
+    def _stream_id(self, store: Store) -> str:
+        """The id that Spark gave the stream when it created the checkpoint."""
+        return json.loads(FileSystem(store.spark, store.root).read_text(f"{self._checkpoint(store)}/metadata"))["id"]
+
+    def _verify_checkpoint(self, store: Store) -> None:
+        """Batch ids mean something only within one checkpoint: a new one counts from 0 again."""
+        last, stream_id = store.note(self.table), store.note(f"{self.table}:stream")
+        if last is None:
+            return
+        if not FileSystem(store.spark, store.root).exists(f"{self._checkpoint(store)}/offsets/{last}"):
+            raise CheckpointMismatch(self.table, f"the checkpoint has no record of batch {last}, which is stored")
+        if stream_id != self._stream_id(store):
+            raise CheckpointMismatch(self.table, "the checkpoint is not that of the stream that wrote the table")

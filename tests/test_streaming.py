@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import shutil
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -19,6 +20,7 @@ from panelmill.settings import DEFAULTS
 from panelmill.sources.tables import SCHEMAS, RawTables
 from panelmill.storage.store import Store
 from panelmill.streaming import returns
+from panelmill.streaming.job import CheckpointMismatch
 from tests.support.expected import Expected, assert_same_rows
 from tests.support.market import weekdays
 from tests.support.tables import arrow_table, moment, rows_of
@@ -102,3 +104,27 @@ def test_a_batch_writes_only_around_what_it_changes(spark, tmp_path):
     # A close and a return per ticker, and the twelve month ends of its year.
     assert rows_written(1, [(ticker, date(2022, 12, 15), 5) for ticker in tickers]) == len(tickers) * (2 + 12)
     assert Store(spark, output).folders(returns.RETURNS)[:-1] == before
+
+
+def test_a_checkpoint_that_does_not_belong_to_the_store_is_refused(spark, tmp_path):
+    def quote(ticker: str) -> None:
+        row = (ticker, date(2020, 1, 2), "1", "5000", None, None, None, moment(0))
+        deliver(tmp_path, "daily_quotes", arrow_table([row], SCHEMAS["daily_quotes"]))
+
+    def copy_of(output: str, without: str, to: str) -> str:
+        ignored = shutil.ignore_patterns(without)
+        return str(shutil.copytree(tmp_path / output, tmp_path / to, ignore=ignored, dirs_exist_ok=True))
+
+    quote("AAAA3")
+    job = STREAMS["liquidity_screen"](RawTables(spark, tmp_path).stream, DEFAULTS)
+    for output in ("one", "other"):
+        job.catch_up(str(tmp_path / output))
+    quote("BBBB3")
+
+    with pytest.raises(CheckpointMismatch, match="no record of batch 0"):
+        job.catch_up(copy_of("one", without="_streams", to="mixed"))
+    with pytest.raises(CheckpointMismatch, match="not that of the stream"):
+        job.catch_up(copy_of("other", without="_catalog", to="mixed"))
+    with pytest.raises(StreamingQueryException, match="the store awaits 0"):
+        job.catch_up(copy_of("one", without="_catalog", to="emptied"))
+    assert rows_of(job.catch_up(str(tmp_path / "one")), "ticker") == [("AAAA3",), ("BBBB3",)]
