@@ -11,9 +11,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelmill.plans.dataset import build_dataset, built_with
+from panelmill.plans.dataset import build_dataset
 from panelmill.plans.samples import day_samples
-from panelmill.plans.stored import StoredDataset
+from panelmill.plans.stored import StoredDataset, built_with
 from panelmill.plans.validation import ValidationFailed
 from panelmill.queries import completeness, dataset, distributions, ingest, model_input, stages, suites, universe
 from panelmill.session import build_session
@@ -103,6 +103,8 @@ def parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help="keep running with a batch this often, such as '5 minutes'")
     stream.add_argument("--files-per-batch", type=int, help="the most input files that one batch takes")
     _add_store_options(stream)
+
+    command("unused", _unused, reads_raw=False).add_argument("--output", required=True, help="the folder of tables")
     return top
 
 
@@ -127,9 +129,13 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one stage, report or maintenance job."""
     query = QUERIES[args.name]
-    offered = {"output": args.output, "settings": _settings(spark, args), "metric": args.metric}
-    taken = {name: value for name, value in offered.items() if value and name in inspect.signature(query).parameters}
-    _deliver(query(spark, args.input, **taken), args)
+    accepted = inspect.signature(query).parameters
+    given = {name: value for name in ("output", "metric") if (value := getattr(args, name))}
+    if refused := [f"--{name}" for name in given if name not in accepted]:
+        raise SystemExit(f"{args.name} does not take {' or '.join(refused)}")
+    if "settings" in accepted:
+        given["settings"] = _settings(spark, args)
+    _deliver(query(spark, args.input, **given), args)
 
 
 def _sample(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -145,6 +151,12 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job.start(args.output, args.interval).awaitTermination()
 
 
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of replaced table versions, which may be deleted once no older job is reading them."""
+    for folder in Store(spark, args.output).unused_folders():
+        print(folder)
+
+
 def _add_result_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet to this new folder")
     options.add_argument("--rows", type=int, default=40, help="how many rows to print otherwise")

@@ -73,9 +73,15 @@ def to_wide(df: DataFrame, key: str, array: str, names: Sequence[str]) -> DataFr
     return df.selectExpr(key, *entries).toDF(*distinct_names([key, *names]))
 
 
-def from_wide(df: DataFrame, name: str, value: str, order: Sequence[str] | None = None) -> DataFrame:
-    """A `to_wide` table in long form, null cells included. The names are the columns' unless `order` gives them."""
+def from_wide(
+    df: DataFrame, name: str, value: str, order: Sequence[str] | None = None, place: str | None = None
+) -> DataFrame:
+    """A `to_wide` table in long form, null cells included, and with each cell's `place` if that is named.
+
+    The names are the columns' unless `order` gives them.
+    """
     key, *columns = df.columns
     names = F.lit(list(columns if order is None else order)).cast("array<string>")
-    values = F.expr(array_sql(map(quoted, columns)))
-    return df.select(key, F.inline(F.arrays_zip(names, values)).alias(name, value))
+    cells = df.select(key, F.posexplode(F.expr(array_sql(map(quoted, columns)))).alias("_place", value))
+    places = [F.col("_place").alias(place)] if place else []
+    return cells.select(key, F.get(names, "_place").alias(name), *places, value)

@@ -20,7 +20,7 @@ from panelmill.plans import sectors, series
 from panelmill.plans.matrix import FeatureMatrix
 from panelmill.plans.ratios import RATIO_INPUTS, RATIOS, fit_ratio_bounds, unclipped_ratios
 from panelmill.settings import DEFAULTS, Settings
-from panelmill.sources.observations import delivered_cells, observation_panel
+from panelmill.sources.observations import delivered_cells, observation_panel, with_exports
 from panelmill.sources.series_sheets import SeriesSheets, history_sheets, uploaded_sheets
 from panelmill.sources.tables import RawTables
 from panelmill.sources.wide_csv import export_cells
@@ -66,10 +66,17 @@ class Layers:
 
     # Prices and the universe
 
+    def history_cells(self) -> list[DataFrame]:
+        """The history's deliveries of the metrics in use."""
+        return delivered_cells(self.raw, self.parsed_metrics)
+
+    def file_cells(self) -> DataFrame:
+        """The numbers in the delivered CSV files."""
+        return export_cells(self.raw.csv_files())
+
     def cells(self) -> list[DataFrame]:
         """Every delivery of the metrics in use."""
-        exports = export_cells(self.raw.csv_files()) if self.with_files else None
-        return delivered_cells(self.raw, self.parsed_metrics, exports)
+        return with_exports(self.history_cells(), self.file_cells()) if self.with_files else self.history_cells()
 
     @once
     def observations(self) -> DataFrame:
@@ -119,6 +126,11 @@ class Layers:
         names = list(self.settings.metrics)
         return winsorize(self.listed.select("date", "ticker", *names).dropna(how="all", subset=names), self.bounds)
 
+    @once
+    def observed_metrics(self) -> DataFrame:
+        """Has the rows and the nulls of `metrics`, for reports that need no values and so no bounds."""
+        return self.listed
+
     def rows_to_carry(self) -> DataFrame:
         """The observations that the daily tables are built from."""
         return self.listed
@@ -149,6 +161,11 @@ class Layers:
         """(date, ticker, *metrics) on every trading date of each ticker's span."""
         return self.days.drop("return")
 
+    @once
+    def filled_metrics(self) -> DataFrame:
+        """Has the rows and the nulls of `daily_metrics`, for reports that need no values and so no bounds."""
+        return self.filled
+
     @once
     def unclipped_ratios(self) -> DataFrame:
         """The ratios of the clipped inputs, before they are clipped themselves."""
@@ -158,11 +175,15 @@ class Layers:
     def ratio_bounds(self) -> dict[str, Quantiles]:
         return fit_ratio_bounds(self.unclipped_ratios, self.ratio_names, self.settings) if self.ratio_names else {}
 
+    @once
+    def priced_ratios(self) -> DataFrame:
+        """Has the rows and the nulls of `ratios`, for reports that need no values and so no bounds."""
+        return self.unclipped_ratios.where("priced").select("date", "ticker", *self.ratio_names)
+
     @once
     def ratios(self) -> DataFrame:
         """(date, ticker, *ratios) for every price."""
-        priced = self.unclipped_ratios.where("priced").select("date", "ticker", *self.ratio_names)
-        return winsorize(priced, self.ratio_bounds)
+        return winsorize(self.priced_ratios, self.ratio_bounds)
 
     # Market series and sectors
 
@@ -269,6 +290,11 @@ class Layers:
         """(date, ticker, *features, *masks) for the per-ticker features."""
         return scaling.scale_columns(self.panel, ["date", "ticker"], self.own_scales)
 
+    @once
+    def scaled_metrics(self) -> tuple[DataFrame, tuple[Scale, ...]]:
+        """The matrix's per-ticker rows and the scales of its metrics, neither of which waits for the market series."""
+        return self.feature_rows, tuple(scale for scale in self.own_scales if scale.kind == scaling.METRIC)
+
     @once
     def market_features(self) -> DataFrame:
         """(date, series_values, series_obs)."""
@@ -278,7 +304,7 @@ class Layers:
     @once
     def matrix(self) -> FeatureMatrix:
         rows, market = in_parallel(self.spark, lambda: self.feature_rows, lambda: self.market_features)
-        return FeatureMatrix(rows, market, self.own_scales, self.shared_scales)
+        return FeatureMatrix(rows, market, self.prices, self.own_scales, self.shared_scales)
 
     @once
     def static(self) -> sectors.StaticFeatures:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelmill.concurrency import once
 from panelmill.operators.reshape import array_sql, distinct_names, quoted
 from panelmill.operators.scaling import Scale
+from panelmill.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -21,12 +24,14 @@ class FeatureMatrix:
     Attributes:
         rows: (date, ticker, *own features, *their masks).
         market: (date, series_values, series_obs) for exactly the dates of `rows`.
+        prices: (date, ticker, close), from which the returns were taken.
         own: The scales of the per-ticker features in order, starting with the return.
         shared: The scales of the market series in order.
     """
 
     rows: DataFrame
     market: DataFrame
+    prices: DataFrame
     own: tuple[Scale, ...]
     shared: tuple[Scale, ...]
 
@@ -48,7 +53,15 @@ class FeatureMatrix:
 
     def where(self, on_date: Column) -> FeatureMatrix:
         """The matrix over the dates that satisfy a condition."""
-        return replace(self, rows=self.rows.where(on_date), market=self.market.where(on_date))
+        return FeatureMatrix(self.rows.where(on_date), self.market.where(on_date), self.prices, self.own, self.shared)
+
+    def year_counts(self) -> DataFrame:
+        """(ticker, year, n_rows), which tells how far back a window of so many rows reaches."""
+        return self.rows.groupBy("ticker", F.year("date").alias("year")).agg(F.count("*").alias("n_rows"))
+
+    def rows_of(self, years: Collection[int]) -> DataFrame:
+        """The `rows` of some years."""
+        return self.rows.where(F.year("date").isin(list(years)))
 
     def feature_name(self, position: Column | str) -> Column:
         """The name of the feature at a position."""
@@ -89,9 +102,10 @@ class FeatureMatrix:
         taken = self.rows.columns
         return self.market.selectExpr("date", *entries).toDF("date", *distinct_names(taken + names)[len(taken) :])
 
+    @once
     def weighted_market(self) -> DataFrame:
-        """`market` with the number of tickers on each date as `weight`."""
-        return self.with_market(self.rows.groupBy("date").agg(F.count("*").alias("weight")))
+        """`market` with the number of tickers on each date as `weight`. The rows are counted a single time."""
+        return materialize(self.with_market(self.rows.groupBy("date").agg(F.count("*").alias("weight"))))
 
     def own_values(self) -> DataFrame:
         """The per-ticker features in long form: (date, weight, position, value), with weight 1."""
@@ -100,7 +114,7 @@ class FeatureMatrix:
 
     def shared_values(self) -> DataFrame:
         """The market series in long form: (date, weight, position, value), one row for all tickers of a date."""
-        entries = self.weighted_market().selectExpr("date", "weight", "posexplode(series_values) AS (position, value)")
+        entries = self.weighted_market.selectExpr("date", "weight", "posexplode(series_values) AS (position, value)")
         return entries.withColumn("position", F.col("position") + len(self.own))
 
 

@@ -1,6 +1,6 @@
 """Writing the layers to a store, each with the small reports that go with it.
 
-Every function replaces its tables, and those for one stage return its table as stored. The caller commits.
+Every function replaces its tables. The caller commits.
 """
 
 from __future__ import annotations
@@ -20,10 +20,12 @@ from panelmill.plans import tables
 from panelmill.plans.layers import Layers
 from panelmill.plans.manifest import store_manifest
 from panelmill.plans.matrix import FeatureMatrix
+from panelmill.plans.samples import training_samples
 from panelmill.plans.series import RETURN_SUFFIX
 from panelmill.reports.missingness import feature_coverage, series_coverage
 from panelmill.reports.universe import classified_share, universe_funnel
 from panelmill.sources.sector_sheets import incomplete_workbooks
+from panelmill.storage.scratch import local_table
 from panelmill.storage.store import Store
 from panelmill.storage.upsert import write_divided
 
@@ -32,11 +34,12 @@ FINAL_LAYER = (tables.X_TS, tables.X_STATIC)
 
 
 def store_tables(layers: Layers, store: Store, names: Collection[str] | None = None) -> None:
-    """Write the named tables, or all of them, side by side."""
+    """Write the named tables, or all layers, side by side. A new matrix unlists what was made from the old one."""
     writers = {
-        tables.X_TS: lambda: store_matrix(layers, store),
+        tables.X_TS: lambda: _store_matrix(layers, store),
         tables.X_TS_RETURNS: lambda: store.write_all(ticker_subsets(layers.matrix)),
         tables.X_STATIC: lambda: store_static(layers, store),
+        tables.SAMPLES: lambda: _store_samples(layers, store),
         tables.PRICES: lambda: store_prices(layers, store),
         tables.METRICS: lambda: store_metrics(layers, store),
         tables.MARKET_SERIES: lambda: store_market_series(layers, store),
@@ -46,72 +49,69 @@ def store_tables(layers: Layers, store: Store, names: Collection[str] | None = N
         tables.SERIES_RETURNS: lambda: store_series_returns(layers, store),
         **{table: partial(store_ratio, layers, store, ratio) for ratio, table in tables.RATIOS.items()},
     }
-    in_parallel(store.spark, *[write for name, write in writers.items() if names is None or name in names])
+    names = writers.keys() - {tables.SAMPLES} if names is None else names
+    if tables.X_TS in names:
+        store.drop(*tables.MADE_FROM_MATRIX)
+    in_parallel(store.spark, *[write for name, write in writers.items() if name in names])
 
 
 def store_missing(layers: Layers, store: Store, names: Collection[str]) -> None:
     """Write those of the named tables that the store does not hold yet."""
+    if tables.X_TS in names and not store.has(tables.X_TS):
+        store.drop(*tables.MADE_FROM_MATRIX)
     store_tables(layers, store, [name for name in names if not store.has(name)])
 
 
-def store_prices(layers: Layers, store: Store) -> DataFrame:
+def store_prices(layers: Layers, store: Store) -> None:
     """Cleaned prices by date and ticker, and the ticker counts after each screen."""
     prices, funnel = layers.prices.orderBy("date", "ticker"), universe_funnel(layers.screened)
-    return store.write_all({tables.PRICES: prices, "reports/universe_funnel": funnel})[tables.PRICES]
+    store.write_all({tables.PRICES: prices, "reports/universe_funnel": funnel})
 
 
-def store_metrics(layers: Layers, store: Store) -> DataFrame:
+def store_metrics(layers: Layers, store: Store) -> None:
     """The cleaned metrics, one column each, and their clipping bounds."""
-    frames = {tables.METRICS: layers.metrics, "reports/metric_bounds": bounds_table(store.spark, layers.bounds)}
-    return store.write_all(frames)[tables.METRICS]
+    store.write_all({tables.METRICS: layers.metrics, "reports/metric_bounds": bounds_table(store.spark, layers.bounds)})
 
 
-def store_market_series(layers: Layers, store: Store) -> DataFrame:
-    """The cleaned series with a column each, and their coverage. They are returned in long form."""
+def store_market_series(layers: Layers, store: Store) -> None:
+    """The cleaned series with a column each, their names and their coverage."""
     names = layers.series_names
     wide = store.write(tables.MARKET_SERIES, to_wide(layers.series_days, "date", "level", names))
     levels = from_wide(wide, "series", "level", names)
-    store.write("reports/series_coverage", series_coverage(levels))
-    return levels
+    listed = local_table(store.spark, enumerate(names), "series_no int, series string")
+    store.write_all({tables.SERIES_NAMES: listed, "reports/series_coverage": series_coverage(levels)})
 
 
-def store_sectors(layers: Layers, store: Store) -> DataFrame:
+def store_sectors(layers: Layers, store: Store) -> None:
     """The sectors by ticker, and the stored workbooks that had to be skipped."""
     skipped = incomplete_workbooks(layers.raw.read("sector_rows"), "workbook_id")
-    return in_parallel(
-        store.spark,
-        lambda: store.write(tables.SECTORS, layers.sectors.orderBy("ticker")),
-        lambda: store.write("reports/skipped_sector_workbooks", skipped),
-    )[0]
+    store.write_all({tables.SECTORS: layers.sectors.orderBy("ticker"), "reports/skipped_sector_workbooks": skipped})
 
 
-def store_returns(returns: DataFrame, store: Store) -> DataFrame:
+def store_returns(returns: DataFrame, store: Store) -> None:
     """The log returns, divided by month so that a refresh rewrites only the months that change."""
-    return write_divided(store, tables.RETURNS, returns.select("date", "ticker", "return").dropna())
+    write_divided(store, tables.RETURNS, returns.select("date", "ticker", "return").dropna())
 
 
-def store_series_returns(layers: Layers, store: Store) -> DataFrame:
-    """The series returns with a column each. They are returned in long form."""
+def store_series_returns(layers: Layers, store: Store) -> None:
+    """The series returns with a column each."""
     features = [name + RETURN_SUFFIX for name in layers.series_names]
-    wide = store.write(tables.SERIES_RETURNS, to_wide(layers.series_returns, "date", "return", features))
-    return from_wide(wide, "feature", "return", features)
+    store.write(tables.SERIES_RETURNS, to_wide(layers.series_returns, "date", "return", features))
 
 
-def store_ratio(layers: Layers, store: Store, ratio: str) -> DataFrame:
+def store_ratio(layers: Layers, store: Store, ratio: str) -> None:
     """One cash-flow ratio and its coverage."""
     stored = store.write(tables.RATIOS[ratio], layers.ratios.select("date", "ticker", ratio))
     store.write(f"reports/{ratio}_coverage", column_coverage(stored, [ratio]))
-    return stored
 
 
-def store_daily_metrics(layers: Layers, store: Store) -> DataFrame:
+def store_daily_metrics(layers: Layers, store: Store) -> None:
     """The daily metrics, the filled share of each, and the number of unpriced rows that the calendar added."""
     stored, n_prices = in_parallel(
         store.spark, lambda: store.write(tables.DAILY_METRICS, layers.daily_metrics), lambda: layers.prices.count()
     )
     coverage = column_coverage(stored, layers.settings.metrics)
     store.write("reports/daily_metrics_coverage", coverage.withColumn("n_unpriced", F.col("n_rows") - n_prices))
-    return stored
 
 
 def store_scales(layers: Layers, store: Store) -> DataFrame:
@@ -119,15 +119,16 @@ def store_scales(layers: Layers, store: Store) -> DataFrame:
     return store.write(tables.SCALES, scales_table(store.spark, layers.scales))
 
 
-def store_matrix(layers: Layers, store: Store) -> None:
-    """x_ts with all that belongs to it.
+def _store_matrix(layers: Layers, store: Store) -> None:
+    """x_ts, divided by year, with all that belongs to it.
 
-    That is its market part, the manifest, a copy of prices, each feature's observed share, and the universe and
-    bounds with which later days can be added.
+    That is its market part, each ticker's rows per year, the manifest, a copy of prices, each feature's observed
+    share, and the universe and bounds with which later days can be added.
     """
     in_parallel(
         store.spark,
-        lambda: store.write(tables.X_TS, layers.matrix.named()),
+        lambda: store.write(tables.X_TS, layers.matrix.named(), F.year("date")),
+        lambda: store.write(tables.X_TS_YEARS, layers.matrix.year_counts()),
         lambda: store.write(tables.X_TS_MACRO, layers.matrix.named_market()),
         lambda: store_manifest(layers.panel_keys, layers.scales, layers.settings, store),
         lambda: store.write(tables.FINAL_PRICES, layers.prices),
@@ -137,6 +138,11 @@ def store_matrix(layers: Layers, store: Store) -> None:
     )
 
 
+def _store_samples(layers: Layers, store: Store) -> None:
+    matrix, static = in_parallel(store.spark, lambda: layers.matrix, lambda: layers.static.vectors)
+    store.write(tables.SAMPLES, training_samples(matrix, static, layers.settings), F.col("period"))
+
+
 def ticker_subsets(matrix: FeatureMatrix) -> dict[str, DataFrame]:
     """The matrix's two narrower per-ticker views by table name: the return alone, and the rest with masks."""
     return {
@@ -145,13 +151,13 @@ def ticker_subsets(matrix: FeatureMatrix) -> dict[str, DataFrame]:
     }
 
 
-def store_static(layers: Layers, store: Store) -> DataFrame:
+def store_static(layers: Layers, store: Store) -> None:
     """x_static by ticker, the category behind each position, and the share of tickers that are classified."""
     static = layers.static
-    return store.write_all(
+    store.write_all(
         {
             tables.X_STATIC: static.vectors.orderBy("ticker"),
             tables.X_STATIC_CATEGORIES: static.categories.orderBy("position"),
             "reports/static_coverage": classified_share(static.vectors),
         }
-    )[tables.X_STATIC]
+    )

@@ -2,16 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
+from functools import reduce, wraps
+from typing import Any
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from panelmill.concurrency import once
 from panelmill.operators.quantiles import Quantiles, read_bounds
-from panelmill.operators.scaling import SERIES
+from panelmill.operators.reshape import from_wide
+from panelmill.operators.scaling import SERIES, Scale
 from panelmill.plans import tables
+from panelmill.plans.layers import Layers
 from panelmill.plans.manifest import saved_scales
 from panelmill.plans.matrix import FeatureMatrix, pack_market
+from panelmill.plans.sectors import StaticFeatures
+from panelmill.settings import DEFAULTS, Settings
+from panelmill.sources.tables import RawTables
 from panelmill.storage.store import Store
 
+SETTINGS_NOTE = "settings"
+# The settings that are worked into the stored layers, and that only another build can change.
+_BUILT_IN = (
+    "first_date",
+    "train_end",
+    "min_volume",
+    "min_liquid_share",
+    "company_pattern",
+    "winsor_quantiles",
+    "fill_limit",
+    "interpolation_limit",
+    "excluded_series",
+)
+
+
+def is_built(store: Store) -> bool:
+    """Whether the store holds a full build, with all layers."""
+    return store.note(SETTINGS_NOTE) is not None
+
+
+def built_with(store: Store) -> Settings:
+    """The settings of the store's last build, which later jobs on it should share; the defaults if there is none."""
+    return Settings.from_json(store.note(SETTINGS_NOTE, "{}"))
+
+
+def open_layers(
+    spark: SparkSession, data_dir: str, output: str | None, settings: Settings = DEFAULTS, ratios: Sequence[str] = ()
+) -> Layers:
+    """The layers of the dataset in `output`, or, as far as it holds none, those of the history in `data_dir`."""
+    raw = RawTables(spark, data_dir)
+    return StoredLayers(raw, Store(spark, output), settings, ratios) if output else Layers(raw, settings, ratios)
+
 
 class StoredDataset:
     """The final layer of a store, and what was fitted to make it."""
@@ -38,8 +81,131 @@ class StoredDataset:
     @property
     def matrix(self) -> FeatureMatrix:
         """The per-ticker columns of x_ts, with the market series taken from their much smaller table."""
-        scales = saved_scales(self.manifest)
+        scales, read = saved_scales(self.manifest), self.store.read
         own = tuple(scale for scale in scales if scale.kind != SERIES)
         columns = [scale.feature for scale in own] + [scale.mask for scale in own if scale.mask]
-        rows = self.store.read(tables.X_TS).select("date", "ticker", *columns)
-        return FeatureMatrix(rows, pack_market(self.store.read(tables.X_TS_MACRO)), own, scales[len(own) :])
+        rows, market = read(tables.X_TS).select("date", "ticker", *columns), pack_market(read(tables.X_TS_MACRO))
+        return _StoredMatrix(rows, market, read(tables.FINAL_PRICES), own, scales[len(own) :], self.store)
+
+
+@dataclass(frozen=True)
+class _StoredMatrix(FeatureMatrix):
+    """A matrix whose years lie in folders of their own, and have been counted already."""
+
+    store: Store
+
+    def year_counts(self) -> DataFrame:
+        return self.store.read(tables.X_TS_YEARS).groupBy("ticker", "year").agg(F.sum("n_rows").alias("n_rows"))
+
+    def rows_of(self, years: Collection[int]) -> DataFrame:
+        return self.store.read(tables.X_TS, [str(year) for year in years]).select(self.rows.columns)
+
+
+def _read_from(*names: str) -> Callable[[Callable], once]:
+    """Make a method of the named tables a layer of `StoredLayers`. Where one is not stored, the layer is derived."""
+
+    def decorate(read: Callable) -> once:
+        @wraps(read)
+        def layer(self: StoredLayers) -> Any:
+            if all(map(self.holds, names)):
+                return read(self, *map(self.store.read, names))
+            return getattr(Layers, read.__name__).func(self)
+
+        return once(layer)
+
+    return decorate
+
+
+class StoredLayers(Layers):
+    """Layers that are read from a store instead of being derived again, so they include what vendor files brought.
+
+    A full build supplies all of them. Of any other store only the final layer counts, whose tables are always replaced
+    together: single stages may have been stored from different inputs.
+
+    Raises:
+        ValueError: If `settings` contradict those that a full build was made with.
+    """
+
+    def __init__(self, raw: RawTables, store: Store, settings: Settings, ratios: Sequence[str] = ()) -> None:
+        super().__init__(raw, settings, ratios, with_files=is_built(store))
+        self.store = store
+        built = built_with(store) if is_built(store) else settings
+        if differing := [name for name in _BUILT_IN if getattr(settings, name) != getattr(built, name)]:
+            raise ValueError(f"{store.root} was built with another {', '.join(differing)}: use `built_with` or rebuild")
+
+    def holds(self, table: str) -> bool:
+        """Whether the store has a table that belongs with the others."""
+        of_the_matrix = table.startswith("final/") and self.store.has(tables.X_TS)
+        return self.store.has(table) and (of_the_matrix or is_built(self.store))
+
+    @_read_from(tables.OBSERVATION_PANEL)
+    def observations(self, table: DataFrame) -> DataFrame:
+        return table
+
+    @_read_from(tables.UNIVERSE)
+    def universe(self, table: DataFrame) -> DataFrame:
+        return table
+
+    @_read_from(tables.PRICES)
+    def prices(self, table: DataFrame) -> DataFrame:
+        return table
+
+    @_read_from(tables.RETURNS)
+    def returns(self, table: DataFrame) -> DataFrame:
+        return table
+
+    @_read_from(tables.BOUNDS)
+    def bounds(self, table: DataFrame) -> dict[str, Quantiles]:
+        return {name: bounds for name, bounds in read_bounds(table).items() if name in self.clipped_metrics}
+
+    @_read_from(tables.METRICS)
+    def observed_metrics(self, table: DataFrame) -> DataFrame:
+        return table
+
+    @_read_from(tables.DAILY_METRICS)
+    def daily_metrics(self, table: DataFrame) -> DataFrame:
+        return table
+
+    @_read_from(tables.DAILY_METRICS)
+    def filled_metrics(self, table: DataFrame) -> DataFrame:
+        return table
+
+    @_read_from(*tables.RATIOS.values())
+    def ratios(self, *each: DataFrame) -> DataFrame:
+        return reduce(lambda a, b: a.join(b, ["date", "ticker"]), each).select("date", "ticker", *self.ratio_names)
+
+    @_read_from(*tables.RATIOS.values())
+    def priced_ratios(self, *_: DataFrame) -> DataFrame:
+        return self.ratios
+
+    @_read_from(tables.SERIES_NAMES)
+    def series_names(self, table: DataFrame) -> list[str]:
+        return [row.series for row in sorted(table.collect())]
+
+    @_read_from(tables.MARKET_SERIES)
+    def market_series(self, table: DataFrame) -> DataFrame:
+        return from_wide(table, "series", "level", self.series_names, place="series_no")
+
+    @_read_from(tables.SECTORS)
+    def sectors(self, table: DataFrame) -> DataFrame:
+        return table
+
+    @_read_from(tables.X_TS)
+    def panel_keys(self, table: DataFrame) -> DataFrame:
+        return table.select("date", "ticker")
+
+    @_read_from(tables.MANIFEST)
+    def matrix(self, _: DataFrame) -> FeatureMatrix:
+        return StoredDataset(self.store).matrix
+
+    @_read_from(tables.MANIFEST)
+    def scales(self, _: DataFrame) -> tuple[Scale, ...]:
+        return self.matrix.scales
+
+    @_read_from(tables.MANIFEST)
+    def scaled_metrics(self, _: DataFrame) -> tuple[DataFrame, tuple[Scale, ...]]:
+        return self.matrix.rows, tuple(scale for scale in self.matrix.own if scale.feature in self.settings.metrics)
+
+    @_read_from(tables.X_STATIC, tables.X_STATIC_CATEGORIES)
+    def static(self, vectors: DataFrame, categories: DataFrame) -> StaticFeatures:
+        return StaticFeatures(vectors, categories)

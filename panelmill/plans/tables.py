@@ -2,6 +2,7 @@
 
 OBSERVATIONS = "raw/observations"
 OBSERVATION_PANEL = "raw/observation_panel"
+RESOLVED_HISTORY = "raw/resolved_history"
 EXPORT_CELLS = "raw/export_cells"
 SERIES_LEVELS = "raw/series_levels"
 CLASSIFICATIONS = "raw/classifications"
@@ -14,6 +15,7 @@ REJECTED_SECTOR_WORKBOOKS = "quarantine/sector_workbooks"
 PRICES = "cleaned/prices"
 METRICS = "cleaned/metrics"
 MARKET_SERIES = "cleaned/market_series"
+SERIES_NAMES = "cleaned/series_names"
 SECTORS = "cleaned/sectors"
 
 RETURNS = "features/returns"
@@ -22,6 +24,7 @@ SERIES_RETURNS = "features/series_returns"
 RATIOS = {"fcf_divida": "features/fcf_to_debt", "fcf_yield": "features/fcf_yield"}
 
 X_TS = "final/x_ts"
+X_TS_YEARS = "final/x_ts_years"
 X_TS_RETURNS = "final/x_ts_returns"
 X_TS_FUNDAMENTALS = "final/x_ts_fundamentals"
 X_TS_MACRO = "final/x_ts_macro"
@@ -37,5 +40,21 @@ SCALES = "fitted/scales"
 COMPONENTS = "fitted/principal_components"
 BASELINE_WEIGHTS = "fitted/baseline_weights"
 
+BASELINE_ERRORS = "reports/baseline_errors"
 VALIDATION = "reports/validation"
 VERDICT = "reports/validation_verdict"
+
+# What is made from a stored feature matrix, and is out of date once that is replaced.
+MADE_FROM_MATRIX = (
+    X_TS_RETURNS,
+    X_TS_FUNDAMENTALS,
+    X_STATIC,
+    X_STATIC_CATEGORIES,
+    SAMPLES,
+    SCALES,
+    COMPONENTS,
+    BASELINE_WEIGHTS,
+    BASELINE_ERRORS,
+    VALIDATION,
+    VERDICT,
+)

@@ -9,6 +9,7 @@ from panelmill.operators.reshape import union_all
 from panelmill.operators.temporal import null_runs
 from panelmill.plans.layers import Layers
 from panelmill.plans.ratios import RATIOS
+from panelmill.plans.stored import open_layers
 from panelmill.reports import missingness, raw_data, staleness
 from panelmill.settings import DEFAULTS, Settings
 from panelmill.sources.observations import QUOTE_METRICS, REPORT_METRICS, delivered_cells, metrics_in
@@ -52,12 +53,14 @@ def first_week_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_data.first_week_status(raw_data.raw_days(RawTables(spark, data_dir).read("daily_quotes")))
 
 
-def weekend_dates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def weekend_dates(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The weekend dates that reach each derived table. Metrics add no dates, so they are not parsed.
 
     Columns: table_name, n_dates, n_weekend, first_weekends.
     """
-    layers = Layers.of(spark, data_dir, settings.prices_only())
+    layers = open_layers(spark, data_dir, output, settings.prices_only())
     days, levels = in_parallel(spark, lambda: materialize(layers.filled), lambda: layers.series_days)
     returns = days.dropna(subset="return")
     tables = {
@@ -71,12 +74,14 @@ def weekend_dates(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return raw_data.weekend_dates(tables)
 
 
-def duplicate_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def duplicate_keys(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Repeated keys in the raw tables, and the proof that the derived tables have none.
 
     Columns: table_name, n_rows, n_duplicates, duplicate_pct.
     """
-    layers = Layers.of(spark, data_dir, settings, RATIOS)
+    layers = open_layers(spark, data_dir, output, settings, RATIOS)
     matrix, ratios = in_parallel(spark, lambda: layers.matrix, lambda: layers.ratios)
     derived = {
         "clean_prices": layers.prices,
@@ -90,139 +95,171 @@ def duplicate_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return raw_data.duplicate_keys(keys)
 
 
-def missing_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def missing_rates(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How much of each series is missing against the price calendar.
 
     Columns: series, kind, n_calendar, n_missing, missing_pct, flagged.
     """
-    layers = Layers.of(spark, data_dir, settings)
+    layers = open_layers(spark, data_dir, output, settings)
     quotes = layers.listed.where("close IS NOT NULL")
     return missingness.missing_rates(quotes, layers.unclipped_days, layers.panel_keys, settings)
 
 
-def missing_rates_in_window(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def missing_rates_in_window(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How much of each series is missing between each ticker's first and last value.
 
     Columns: series, kind, n_window, n_missing, missing_pct, flagged.
     """
-    layers = Layers.of(spark, data_dir, settings)
+    layers = open_layers(spark, data_dir, output, settings)
     days, returns = layers.unclipped_days, layers.unclipped_days.select("return")
     return missingness.missing_rates_in_window(layers.listed, days, returns, layers.calendar, settings)
 
 
-def series_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def series_coverage(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The share of dates on which each market series has a level after interpolation.
 
     Columns: series, n_rows, n_values, coverage_pct.
     """
-    return missingness.series_coverage(Layers.of(spark, data_dir, settings).market_series)
+    return missingness.series_coverage(open_layers(spark, data_dir, output, settings).market_series)
 
 
-def series_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def series_gaps(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every gap that interpolation leaves in a market series, with its dates.
 
     Columns: series, first_date, last_date, n_rows.
     """
-    return null_runs(Layers.of(spark, data_dir, settings).market_series, "level", "series")
+    return null_runs(open_layers(spark, data_dir, output, settings).market_series, "level", "series")
 
 
-def series_gap_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def series_gap_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The number and length of the gaps that remain in each market series.
 
     Columns: series, n_null, null_pct, n_gaps, longest_gap, gaps_over_3.
     """
-    return missingness.series_gap_report(Layers.of(spark, data_dir, settings).market_series)
+    return missingness.series_gap_report(open_layers(spark, data_dir, output, settings).market_series)
 
 
-def coverage_by_year(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def coverage_by_year(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The yearly non-null share of the cash-flow ratios and the filled metrics.
 
     Columns: feature, year, n_rows, n_values, coverage.
     """
-    layers = Layers.of(spark, data_dir, settings, RATIOS)
-    ratios, metrics = in_parallel(spark, lambda: layers.unclipped_ratios.where("priced"), lambda: layers.filled)
+    layers = open_layers(spark, data_dir, output, settings, RATIOS)
+    ratios, metrics = in_parallel(spark, lambda: layers.priced_ratios, lambda: layers.filled_metrics)
     return missingness.coverage_by_year(ratios, RATIOS).union(missingness.coverage_by_year(metrics, settings.metrics))
 
 
-def fill_limit_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def fill_limit_sweep(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Coverage against staleness for several limits on carrying metrics forward.
 
     Columns: metric, fill_limit, n_rows, n_filled, mean_age, max_age.
     """
-    return missingness.fill_limit_sweep(Layers.of(spark, data_dir, settings).carried, settings.metrics)
+    return missingness.fill_limit_sweep(open_layers(spark, data_dir, output, settings).carried, settings.metrics)
 
 
-def feature_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def feature_coverage(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The observed and the zero-filled cells of every masked feature in the matrix.
 
     Columns: feature, n_rows, n_observed, observed_pct, n_zero_filled.
     """
-    return missingness.feature_coverage(Layers.of(spark, data_dir, settings).matrix)
+    return missingness.feature_coverage(open_layers(spark, data_dir, output, settings).matrix)
 
 
-def zero_fill_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def zero_fill_audit(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How many zeros in the feature matrix are really missing values.
 
     Columns: metric, null_pct, n_zeros, zero_pct, zeros_from_null, from_null_pct.
     """
-    layers = Layers.of(spark, data_dir, settings.only(*settings.metrics))
-    return missingness.zero_fill_audit(layers.daily_metrics, layers.feature_rows, layers.own_scales[1:])
+    layers = open_layers(spark, data_dir, output, settings.only(*settings.metrics))
+    return missingness.zero_fill_audit(layers.daily_metrics, *layers.scaled_metrics)
 
 
-def zero_rate_by_year(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def zero_rate_by_year(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The yearly share of zeros in the matrix's quarterly metrics.
 
     Columns: year, metric, n_rows, zero_share.
     """
     metrics = settings.quarterly_metrics
-    return missingness.zero_rate_by_year(Layers.of(spark, data_dir, settings.only(*metrics)).feature_rows, metrics)
+    rows, _ = open_layers(spark, data_dir, output, settings.only(*metrics)).scaled_metrics
+    return missingness.zero_rate_by_year(rows, metrics)
 
 
-def zero_heavy_entities(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def zero_heavy_entities(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The tickers whose metrics in the feature matrix are most often zero.
 
     Columns: ticker, n_rows, zero_share, n_flagged.
     """
-    return missingness.zero_heavy_entities(Layers.of(spark, data_dir, settings).feature_rows, settings.metrics)
+    rows, _ = open_layers(spark, data_dir, output, settings).scaled_metrics
+    return missingness.zero_heavy_entities(rows, settings.metrics)
 
 
-def report_alignment(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def report_alignment(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """For every quarterly figure of the universe, the trading date it is moved to and whether it is used or lost.
 
     Columns: metric, date, ticker, trading_date, outcome.
     """
     metrics = settings.quarterly_metrics
-    layers = Layers.of(spark, data_dir, settings.only(*metrics))
+    layers = open_layers(spark, data_dir, output, settings.only(*metrics))
     return staleness.report_alignment(layers.listed, layers.calendar, metrics)
 
 
-def report_staleness(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def report_staleness(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """For every ticker and trading day, the age of its latest report of each quarterly metric.
 
     Columns: date, ticker, roa_days, roe_days, margem_bruta_days, divida_bruta_ativo_days, divida_liq_pl_days.
     """
     metrics = settings.quarterly_metrics
-    aged = _aged(Layers.of(spark, data_dir, settings.only(*metrics)))
+    aged = _aged(open_layers(spark, data_dir, output, settings.only(*metrics)))
     return aged.select("date", "ticker", *[f"{metric}_days" for metric in metrics])
 
 
-def staleness_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def staleness_summary(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How old the carried quarterly values are.
 
     Columns: metric, n, median_days, p90_days, max_days, over_90_pct, over_180_pct, over_365_pct.
     """
     metrics = settings.quarterly_metrics
-    aged = _aged(Layers.of(spark, data_dir, settings.only(*metrics)))
+    aged = _aged(open_layers(spark, data_dir, output, settings.only(*metrics)))
     return staleness.staleness_summary(staleness.carried_age_counts(aged, metrics))
 
 
-def stale_entities(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, metric: str = "roa") -> DataFrame:
+def stale_entities(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS, metric: str = "roa"
+) -> DataFrame:
     """The tickers whose latest report of a metric is most often more than a year old.
 
     Columns: ticker, n_days, stale_share, n_flagged.
     """
-    return staleness.stale_entities(_aged(Layers.of(spark, data_dir, settings.only(metric))), metric)
+    return staleness.stale_entities(_aged(open_layers(spark, data_dir, output, settings.only(metric))), metric)
 
 
 def _aged(layers: Layers) -> DataFrame:
-    return staleness.with_report_ages(layers.filled, layers.listed, layers.settings.metrics)
+    return staleness.with_report_ages(layers.filled_metrics, layers.observed_metrics, layers.settings.metrics)

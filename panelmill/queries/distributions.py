@@ -10,111 +10,138 @@ from pyspark.sql import DataFrame, SparkSession
 from panelmill.concurrency import in_parallel
 from panelmill.operators import temporal
 from panelmill.operators.reshape import union_all
-from panelmill.plans.layers import Layers
 from panelmill.plans.ratios import RATIOS
+from panelmill.plans.stored import open_layers
 from panelmill.reports import drift, redundancy, returns, tails
 from panelmill.settings import DEFAULTS, Settings
 from panelmill.storage.scratch import materialize
 
 
-def return_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def return_summary(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The distribution of all raw returns, with its far tails.
 
     Columns: n, mean, std, min_value, max_value, p001, median, p999.
     """
-    return returns.return_summary(materialize(_returns(spark, data_dir, settings)))
+    return returns.return_summary(materialize(_returns(spark, data_dir, output, settings)))
 
 
-def cross_section_moments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def cross_section_moments(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The moments of returns across tickers on twelve evenly spaced dates.
 
     Columns: date, period, n, mean, std, skewness, excess_kurtosis.
     """
-    return returns.cross_section_moments(_returns(spark, data_dir, settings), settings)
+    return returns.cross_section_moments(_returns(spark, data_dir, output, settings), settings)
 
 
-def return_histogram(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def return_histogram(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Histograms of all returns and of those twelve dates.
 
     Columns: scope, bin, bin_start, bin_end, n, density.
     """
-    return returns.return_histogram(materialize(_returns(spark, data_dir, settings)))
+    return returns.return_histogram(materialize(_returns(spark, data_dir, output, settings)))
 
 
-def normal_fit_curves(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def normal_fit_curves(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The fitted normal curve to set against each return histogram.
 
     Columns: scope, point, x, density.
     """
-    return returns.normal_fit_curves(materialize(_returns(spark, data_dir, settings)))
+    return returns.normal_fit_curves(materialize(_returns(spark, data_dir, output, settings)))
 
 
-def outlier_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def outlier_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The returns beyond 3, 5, 10 and 20 deviations in each period.
 
     Columns: period, k, n, n_outliers, outlier_pct.
     """
-    return returns.outlier_counts(materialize(_returns(spark, data_dir, settings)), settings)
+    return returns.outlier_counts(materialize(_returns(spark, data_dir, output, settings)), settings)
 
 
-def extreme_returns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def extreme_returns(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The twenty most extreme returns.
 
     Columns: date, ticker, return, period.
     """
-    return returns.extreme_returns(_returns(spark, data_dir, settings), settings)
+    return returns.extreme_returns(_returns(spark, data_dir, output, settings), settings)
 
 
-def cross_section_volatility(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def cross_section_volatility(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The daily dispersion of returns across tickers, and its quarterly moving average.
 
     Columns: date, n, std, rolling_mean.
     """
-    return returns.cross_section_volatility(_returns(spark, data_dir, settings))
+    return returns.cross_section_volatility(_returns(spark, data_dir, output, settings))
 
 
-def cumulative_returns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def cumulative_returns(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each ticker's simple returns, and the growth of one unit held since its first price.
 
     Columns: date, ticker, simple_return, cumulative.
     """
-    return temporal.cumulative_returns(Layers.of(spark, data_dir, settings.prices_only()).prices)
+    return temporal.cumulative_returns(open_layers(spark, data_dir, output, settings.prices_only()).prices)
 
 
-def ratio_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def ratio_profile(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The coverage, spread and tails of the two cash-flow ratios.
 
     Columns: feature, n_rows, n_values, coverage_pct, min_value, max_value, mean, std, median, full_p1, full_p99,
     train_p1, train_p99.
     """
-    return tails.ratio_profile(Layers.of(spark, data_dir, settings.prices_only(), RATIOS).ratios, RATIOS, settings)
+    layers = open_layers(spark, data_dir, output, settings.prices_only(), RATIOS)
+    return tails.ratio_profile(layers.ratios, RATIOS, settings)
 
 
-def winsor_leakage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def winsor_leakage(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How far clipping bounds fitted on all data would differ from the training bounds.
 
     Columns: metric, n_train, train_p1, train_p99, full_p1, full_p99, shift_p1_pct, shift_p99_pct, flagged, n_excess,
     excess_pct.
     """
-    return tails.winsor_leakage(Layers.of(spark, data_dir, settings).listed, settings)
+    return tails.winsor_leakage(open_layers(spark, data_dir, output, settings).listed, settings)
 
 
-def approx_winsor_bounds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def approx_winsor_bounds(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each metric's clipping bounds, estimated in one pass.
 
     Columns: metric, n, lower_bound, upper_bound.
     """
-    return tails.approx_winsor_bounds(Layers.of(spark, data_dir, settings).listed, settings)
+    return tails.approx_winsor_bounds(open_layers(spark, data_dir, output, settings).listed, settings)
 
 
 def train_end_sweep(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, train_ends: Sequence[date] = tails.TRAIN_ENDS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+    train_ends: Sequence[date] = tails.TRAIN_ENDS,
 ) -> DataFrame:
     """The clipping bounds and scales refitted for several ends of the training period.
 
     Columns: train_end, feature, lower_bound, upper_bound, n, mean, std.
     """
-    layers = Layers.of(spark, data_dir, settings)
+    layers = open_layers(spark, data_dir, output, settings)
 
     def own() -> DataFrame:
         bounds = tails.sweep_bounds(layers.listed, settings, train_ends)
@@ -126,45 +153,55 @@ def train_end_sweep(
     return union_all(in_parallel(spark, own, shared))
 
 
-def distribution_shift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def distribution_shift(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """A test of every feature for drift between the training and the test period.
 
     Columns: feature, train_mean, val_mean, test_mean, train_std, val_std, test_std, ks_distance, p_value, significant.
     """
-    return drift.distribution_shift(Layers.of(spark, data_dir, settings).matrix, settings)
+    return drift.distribution_shift(open_layers(spark, data_dir, output, settings).matrix, settings)
 
 
-def approx_distribution_shift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def approx_distribution_shift(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each feature's distance from its training distribution, year by year, to within 0.01.
 
     Columns: feature, year, n_train, n_year, ks_distance.
     """
-    return drift.yearly_drift(Layers.of(spark, data_dir, settings).matrix, settings)
+    return drift.yearly_drift(open_layers(spark, data_dir, output, settings).matrix, settings)
 
 
-def correlation_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def correlation_matrix(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The training correlation of every two features.
 
     Columns: feature_a, feature_b, correlation.
     """
-    return redundancy.correlation_matrix(Layers.of(spark, data_dir, settings).matrix, settings)
+    return redundancy.correlation_matrix(open_layers(spark, data_dir, output, settings).matrix, settings)
 
 
-def redundant_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def redundant_features(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The pairs of features so strongly correlated that one adds little.
 
     Columns: feature_a, feature_b, correlation, strength_rank.
     """
-    return redundancy.redundant_features(Layers.of(spark, data_dir, settings).matrix, settings)
+    return redundancy.redundant_features(open_layers(spark, data_dir, output, settings).matrix, settings)
 
 
-def variance_decomposition(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def variance_decomposition(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How much of each feature's variance tells tickers apart, and how much is change over time.
 
     Columns: feature, total_var, cs_var, ts_var, cs_pct, ts_pct, flagged.
     """
-    return redundancy.variance_decomposition(Layers.of(spark, data_dir, settings).matrix, settings)
+    return redundancy.variance_decomposition(open_layers(spark, data_dir, output, settings).matrix, settings)
 
 
-def _returns(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return Layers.of(spark, data_dir, settings.prices_only()).returns
+def _returns(spark: SparkSession, data_dir: str, output: str | None, settings: Settings) -> DataFrame:
+    return open_layers(spark, data_dir, output, settings.prices_only()).returns

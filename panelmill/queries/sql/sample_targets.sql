@@ -4,7 +4,7 @@ WITH days AS (
     SELECT date, ticker, row_number() OVER (PARTITION BY ticker ORDER BY date) AS history_len FROM log_returns
 )
 SELECT h.date, h.ticker, next_date, history_len, history_len >= 256 AND later.close IS NOT NULL AS valid_mask,
-       coalesce(ln(CASE WHEN valid_mask THEN later.close / today.close END)
+       coalesce(CASE WHEN valid_mask THEN ln(later.close) - ln(today.close) END
                     / (SELECT nullif(std, 0) FROM fit_scaler WHERE kind = 'return'), 0) AS target
 FROM histories h
 JOIN days USING (date)

@@ -1,20 +1,28 @@
-"""Queries that each build and store one stage of the dataset from the history."""
+"""Queries that each build and store one stage of the dataset from the history.
+
+They never replace part of a full build, whose layers also hold what vendor files brought. Given one as `output`, they
+return that build's own table.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmill.functions.dates import period
 from panelmill.operators.quantiles import bounds_table
-from panelmill.operators.reshape import to_long
+from panelmill.operators.reshape import from_wide, to_long
 from panelmill.operators.scaling import scales_table
 from panelmill.plans import manifest, publish, tables
 from panelmill.plans.layers import Layers
 from panelmill.plans.matrix import pack_market
 from panelmill.plans.ratios import RATIOS
+from panelmill.plans.series import RETURN_SUFFIX
+from panelmill.plans.stored import is_built, open_layers
 from panelmill.settings import DEFAULTS, Settings
 from panelmill.storage.store import Store
 
@@ -26,8 +34,8 @@ def clean_prices(
 
     Columns: date, ticker, close.
     """
-    with Store(spark, output) as store:
-        return publish.store_prices(Layers.of(spark, data_dir, settings.prices_only()), store)
+    layers = open_layers(spark, data_dir, output, settings.prices_only())
+    return _stage(layers, output, tables.PRICES, publish.store_prices)
 
 
 def clean_metrics(
@@ -37,17 +45,18 @@ def clean_metrics(
 
     Columns: metric, date, ticker, value.
     """
-    with Store(spark, output) as store:
-        stored = publish.store_metrics(Layers.of(spark, data_dir, settings), store)
+    stored = _stage(open_layers(spark, data_dir, output, settings), output, tables.METRICS, publish.store_metrics)
     return to_long(stored, ["date", "ticker"], settings.metrics).select("metric", "date", "ticker", "value")
 
 
-def metric_bounds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def metric_bounds(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The exact training quantiles at which each metric, and each input of the cash-flow ratios, is clipped.
 
     Columns: metric, lower_bound, upper_bound.
     """
-    return bounds_table(spark, Layers.of(spark, data_dir, settings, RATIOS).bounds)
+    return bounds_table(spark, open_layers(spark, data_dir, output, settings, RATIOS).bounds)
 
 
 def clean_market_series(
@@ -57,17 +66,19 @@ def clean_market_series(
 
     Columns: date, series, level.
     """
-    with Store(spark, output) as store:
-        return publish.store_market_series(Layers.of(spark, data_dir, settings), store)
+    layers = open_layers(spark, data_dir, output, settings)
+    wide = _stage(layers, output, tables.MARKET_SERIES, publish.store_market_series)
+    return from_wide(wide, "series", "level", layers.series_names)
 
 
-def clean_sectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def clean_sectors(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """One sector and subsector per ticker, with integer ids.
 
     Columns: ticker, setor_economico, subsetor, sector_id, subsetor_id.
     """
-    with Store(spark, output) as store:
-        return publish.store_sectors(Layers.of(spark, data_dir), store)
+    return _stage(open_layers(spark, data_dir, output, settings), output, tables.SECTORS, publish.store_sectors)
 
 
 def log_returns(
@@ -77,8 +88,8 @@ def log_returns(
 
     Columns: date, ticker, return.
     """
-    with Store(spark, output) as store:
-        return publish.store_returns(Layers.of(spark, data_dir, settings.prices_only()).returns, store)
+    layers = open_layers(spark, data_dir, output, settings.prices_only())
+    return _stage(layers, output, tables.RETURNS, lambda _, store: publish.store_returns(layers.returns, store))
 
 
 def series_returns(
@@ -88,8 +99,9 @@ def series_returns(
 
     Columns: date, feature, return.
     """
-    with Store(spark, output) as store:
-        return publish.store_series_returns(Layers.of(spark, data_dir, settings), store)
+    layers = open_layers(spark, data_dir, output, settings)
+    wide = _stage(layers, output, tables.SERIES_RETURNS, publish.store_series_returns)
+    return from_wide(wide, "feature", "return", [name + RETURN_SUFFIX for name in layers.series_names])
 
 
 def fcf_to_debt(
@@ -99,9 +111,8 @@ def fcf_to_debt(
 
     Columns: date, ticker, fcf_divida.
     """
-    layers = Layers.of(spark, data_dir, settings.prices_only(), ["fcf_divida"])
-    with Store(spark, output) as store:
-        return publish.store_ratio(layers, store, "fcf_divida")
+    layers = open_layers(spark, data_dir, output, settings.prices_only(), ["fcf_divida"])
+    return _stage(layers, output, tables.RATIOS["fcf_divida"], partial(publish.store_ratio, ratio="fcf_divida"))
 
 
 def fcf_yield(
@@ -111,9 +122,8 @@ def fcf_yield(
 
     Columns: date, ticker, fcf_yield.
     """
-    layers = Layers.of(spark, data_dir, settings.prices_only(), ["fcf_yield"])
-    with Store(spark, output) as store:
-        return publish.store_ratio(layers, store, "fcf_yield")
+    layers = open_layers(spark, data_dir, output, settings.prices_only(), ["fcf_yield"])
+    return _stage(layers, output, tables.RATIOS["fcf_yield"], partial(publish.store_ratio, ratio="fcf_yield"))
 
 
 def daily_metrics(
@@ -123,8 +133,8 @@ def daily_metrics(
 
     Columns: date, ticker, roa, roe, margem_bruta, divida_bruta_ativo, divida_liq_pl, pvpa, preco_lucro, volume.
     """
-    with Store(spark, output) as store:
-        return publish.store_daily_metrics(Layers.of(spark, data_dir, settings), store)
+    layers = open_layers(spark, data_dir, output, settings)
+    return _stage(layers, output, tables.DAILY_METRICS, publish.store_daily_metrics)
 
 
 def fit_scaler(
@@ -135,7 +145,7 @@ def fit_scaler(
     Columns: feature, position, kind, n, mean, std.
     """
     with Store(spark, output) as store:
-        return publish.store_scales(Layers.of(spark, data_dir, settings), store)
+        return publish.store_scales(open_layers(spark, data_dir, output, settings), store)
 
 
 def assemble_features(
@@ -147,24 +157,28 @@ def assemble_features(
     series_values, roa_obs, roe_obs, margem_bruta_obs, divida_bruta_ativo_obs, divida_liq_pl_obs, pvpa_obs,
     preco_lucro_obs, volume_obs, series_obs.
     """
-    layers = Layers.of(spark, data_dir, settings)
     with Store(spark, output) as store:
-        publish.store_matrix(layers, store)
+        if is_built(store):
+            return open_layers(spark, data_dir, output, settings).matrix.packed()
+        layers = Layers.of(spark, data_dir, settings)
+        publish.store_tables(layers, store, [tables.X_TS])
     return layers.matrix.packed()
 
 
 def stats_manifest(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The JSON manifest of the feature matrix, as read back.
+    """The JSON manifest of the feature matrix, as read back. A matrix that `output` holds keeps its own.
 
     Columns: train_start, train_end, feature_order, means, stds, returns_std, mask_order, excluded, n_indices, d_ts,
     d_masks, d_total, n_tickers_total, n_tickers_train.
     """
-    layers = Layers.of(spark, data_dir, settings)
-    scales = layers.scales
+    layers = open_layers(spark, data_dir, output, settings)
     with Store(spark, output) as store:
-        return manifest.flatten(manifest.store_manifest(layers.panel_keys, scales, settings, store))
+        if not store.has(tables.X_TS):
+            scales = layers.scales
+            manifest.store_manifest(layers.panel_keys, scales, settings, store)
+    return manifest.flatten(store.read(tables.MANIFEST))
 
 
 def feature_subsets(
@@ -172,11 +186,15 @@ def feature_subsets(
 ) -> DataFrame:
     """Store the return, metric and market parts of the matrix apart, and return the market part in long form.
 
+    The matrix is the one in `output`, or else that of the history.
+
     Columns: date, feature, value, observed.
     """
-    matrix = Layers.of(spark, data_dir, settings).matrix
+    matrix = open_layers(spark, data_dir, output, settings).matrix
     with Store(spark, output) as store:
-        store.write_all({**publish.ticker_subsets(matrix), tables.X_TS_MACRO: matrix.named_market()})
+        parts = {**publish.ticker_subsets(matrix), tables.X_TS_MACRO: matrix.named_market()}
+        current = [name for name in parts if store.has(name) and store.has(tables.X_TS)]
+        store.write_all({name: part for name, part in parts.items() if name not in current})
     names = F.lit([scale.feature for scale in matrix.shared]).cast("array<string>")
     entries = F.inline(F.arrays_zip(names, "series_values", "series_obs")).alias("feature", "value", "observed")
     return pack_market(store.read(tables.X_TS_MACRO)).select("date", entries)
@@ -185,12 +203,14 @@ def feature_subsets(
 def assemble_static(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """A one-hot subsector vector for every ticker of the feature matrix.
+    """A one-hot subsector vector for every ticker of the feature matrix in `output`, or else of that of the history.
 
     Columns: ticker, subsetor, subsetor_id, one_hot.
     """
     with Store(spark, output) as store:
-        return publish.store_static(Layers.of(spark, data_dir, settings.prices_only()), store)
+        if not (store.has(tables.X_TS) and store.has(tables.X_STATIC)):
+            publish.store_static(open_layers(spark, data_dir, output, settings.prices_only()), store)
+    return store.read(tables.X_STATIC)
 
 
 def ratio_features(
@@ -200,16 +220,26 @@ def ratio_features(
 
     Columns: date, ticker, fcf_divida, fcf_yield, fcf_divida_obs, fcf_yield_obs.
     """
-    layers = Layers.of(spark, data_dir, replace(settings.prices_only(), with_ratios=True))
+    layers = open_layers(spark, data_dir, output, replace(settings.prices_only(), with_ratios=True))
     with Store(spark, output) as store:
         store.write("fitted/ratio_scales", scales_table(spark, layers.own_scales[1:]))
     return layers.feature_rows.drop("return")
 
 
-def scaled_returns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def scaled_returns(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The returns-only dataset: daily returns of the universe in training deviations, labelled by period.
 
     Columns: date, ticker, period, return.
     """
-    rows = Layers.of(spark, data_dir, settings.prices_only()).feature_rows
+    rows, _ = open_layers(spark, data_dir, output, settings.prices_only()).scaled_metrics
     return rows.select("date", "ticker", period(F.col("date"), settings).alias("period"), "return")
+
+
+def _stage(layers: Layers, output: str | None, table: str, write: Callable[[Layers, Store], object]) -> DataFrame:
+    """A stage's table as stored: by `write` just now, or by the full build in `output`."""
+    with Store(layers.spark, output) as store:
+        if not is_built(store):
+            write(layers, store)
+    return store.read(table)

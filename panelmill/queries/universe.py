@@ -8,165 +8,203 @@ from panelmill.concurrency import in_parallel
 from panelmill.operators import calendar
 from panelmill.plans.layers import Layers
 from panelmill.plans.sectors import classify
+from panelmill.plans.stored import open_layers
 from panelmill.reports import lifecycle, universe
 from panelmill.settings import DEFAULTS, Settings
-from panelmill.sources.observations import delivered_cells, observation_panel
 from panelmill.sources.tables import RawTables
 from panelmill.storage.scratch import materialize
 
 
-def universe_decisions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def universe_decisions(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Why each priced ticker was kept or dropped.
 
     Columns: ticker, base, suffix, traded_days, liquid_share, mean_volume, first_date, decision, kept_ticker.
     """
-    return universe.universe_decisions(_screened(spark, data_dir, settings))
+    return universe.universe_decisions(_read_once(spark, data_dir, output, settings).screened)
 
 
-def universe_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def universe_funnel(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How many tickers enter and pass each screen.
 
     Columns: screen, n_before, n_after.
     """
-    return universe.universe_funnel(_screened(spark, data_dir, settings))
+    return universe.universe_funnel(_read_once(spark, data_dir, output, settings).screened)
 
 
-def liquidity_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def liquidity_audit(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The liquidity rule rechecked for every universe ticker.
 
     Columns: ticker, traded_days, days_above, liquid_share, passed, weakest.
     """
-    layers = Layers.of(spark, data_dir, settings.prices_only())
+    layers = open_layers(spark, data_dir, output, settings.prices_only())
     return universe.liquidity_audit(layers.observations, layers.universe, settings)
 
 
-def rolling_liquidity_screen(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def rolling_liquidity_screen(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each ticker's liquidity verdict under the current rule and under a rolling median of volume.
 
     Columns: ticker, n_windows, n_above, rolling_passed, current_passed.
     """
-    volumes = observation_panel(delivered_cells(RawTables(spark, data_dir), ["volume"]))
+    volumes = _read_once(spark, data_dir, output, settings).observations.select("ticker", "date", "volume").dropna()
     return universe.rolling_liquidity_screen(volumes, settings)
 
 
-def share_class_groups(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def share_class_groups(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The companies that are listed under several tickers.
 
     Columns: base, tickers, n_classes, total_surplus.
     """
-    return universe.share_class_groups(_screened(spark, data_dir, settings))
+    return universe.share_class_groups(_read_once(spark, data_dir, output, settings).screened)
 
 
-def sibling_correlation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def sibling_correlation(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How closely the share classes of one company move together in the training period.
 
     Columns: base, ticker_a, ticker_b, n_shared, correlation, median_correlation.
     """
-    observations = Layers.of(spark, data_dir, settings.prices_only()).observations
+    observations = open_layers(spark, data_dir, output, settings.prices_only()).observations
     return universe.with_median_correlation(universe.sibling_correlation(observations, settings))
 
 
-def source_match_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def source_match_rates(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How well the tickers of each metric match the universe.
 
     Columns: metric, n_metric_tickers, n_price_tickers, n_matched, only_in_metric, only_in_prices, match_pct.
     """
-    layers = Layers.of(spark, data_dir, settings)
+    layers = open_layers(spark, data_dir, output, settings)
     return universe.source_match_rates(layers.observations, layers.universe, settings)
 
 
-def subsector_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def subsector_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Tickers per subsector, among all classified tickers and among those that the model sees.
 
     Columns: scope, subsetor, n_tickers, classified_pct.
     """
-    layers = Layers.of(spark, data_dir, settings.prices_only())
+    layers = open_layers(spark, data_dir, output, settings.prices_only())
     tickers, sectors = in_parallel(spark, lambda: layers.returns.select("ticker").distinct(), lambda: layers.sectors)
     return universe.subsector_counts({"all": sectors, "model": materialize(classify(tickers, sectors))})
 
 
-def entities_per_month(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def entities_per_month(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The universe tickers priced in each month.
 
     Columns: month, period, n_tickers, tickers_min, tickers_max, tickers_median.
     """
-    return lifecycle.entities_per_month(Layers.of(spark, data_dir, settings.prices_only()).prices, settings)
+    return lifecycle.entities_per_month(open_layers(spark, data_dir, output, settings.prices_only()).prices, settings)
 
 
-def ticker_lifecycles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def ticker_lifecycles(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each universe ticker's first and last day, last price, and whether it has left the market.
 
     Columns: ticker, first_date, last_date, n_prices, last_close, exited.
     """
-    return lifecycle.ticker_lifecycles(Layers.of(spark, data_dir, settings.prices_only()).prices)
+    return lifecycle.ticker_lifecycles(open_layers(spark, data_dir, output, settings.prices_only()).prices)
 
 
-def survivorship(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def survivorship(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How many tickers left the market, and at what price.
 
     Columns: data_end, cutoff, n_tickers, n_active, n_exited, exit_pct, median_exit_close.
     """
-    return lifecycle.survivorship(ticker_lifecycles(spark, data_dir, settings))
+    return lifecycle.survivorship(ticker_lifecycles(spark, data_dir, output, settings))
 
 
-def entries_and_exits(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def entries_and_exits(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The tickers that enter, leave and are active in each year.
 
     Columns: year, n_entries, n_exits, n_active.
     """
-    return lifecycle.entries_and_exits(Layers.of(spark, data_dir, settings.prices_only()).prices)
+    return lifecycle.entries_and_exits(open_layers(spark, data_dir, output, settings.prices_only()).prices)
 
 
-def history_sparsity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def history_sparsity(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How many tickers are too short for each lookback length.
 
     Columns: threshold, n_below, below_pct, n_tickers, mean_days, median_days.
     """
-    return lifecycle.history_sparsity(Layers.of(spark, data_dir, settings.prices_only()).returns)
+    return lifecycle.history_sparsity(open_layers(spark, data_dir, output, settings.prices_only()).returns)
 
 
-def coverage_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def coverage_matrix(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Yearly coverage of the hundred longest histories.
 
     Columns: ticker, year, n_days, coverage.
     """
-    return lifecycle.coverage_matrix(Layers.of(spark, data_dir, settings.prices_only()).returns)
+    return lifecycle.coverage_matrix(open_layers(spark, data_dir, output, settings.prices_only()).returns)
 
 
-def eligible_per_date(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def eligible_per_date(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The tickers with a full lookback window on each day.
 
     Columns: date, n_eligible, below_minimum, min_eligible.
     """
-    return lifecycle.eligible_per_date(Layers.of(spark, data_dir, settings.prices_only()).returns, settings)
+    return lifecycle.eligible_per_date(open_layers(spark, data_dir, output, settings.prices_only()).returns, settings)
 
 
-def active_per_date(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def active_per_date(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The trading calendar, with the tickers that are listed and that are priced on each date.
 
     Columns: date, n_priced, n_active.
     """
-    layers = Layers.of(spark, data_dir, settings.prices_only())
+    layers = open_layers(spark, data_dir, output, settings.prices_only())
     return lifecycle.active_per_date(layers.listed.where("close IS NOT NULL"))
 
 
-def calendar_holes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def calendar_holes(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The trading days on which a listed ticker has no valid price.
 
     Columns: date, ticker.
     """
-    layers = Layers.of(spark, data_dir, settings.prices_only())
+    layers = open_layers(spark, data_dir, output, settings.prices_only())
     return calendar.calendar_holes(layers.prices, layers.calendar)
 
 
-def price_gap_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def price_gap_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Trading suspensions: gaps of more than a week in a ticker's prices.
 
     Columns: ticker, date, prev_date, gap_days, longest, n_events, n_tickers.
     """
-    return lifecycle.price_gap_report(Layers.of(spark, data_dir, settings.prices_only()).prices)
+    return lifecycle.price_gap_report(open_layers(spark, data_dir, output, settings.prices_only()).prices)
 
 
-def _screened(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The evidence on every ticker. It reads the observations once, so they are not written down first."""
-    return Layers(RawTables(spark, data_dir), settings.prices_only(), keep=lambda rows: rows).screened
+def _read_once(spark: SparkSession, data_dir: str, output: str | None, settings: Settings) -> Layers:
+    """The price layers for a report that reads the observations a single time, so they need not be written down."""
+    if output:
+        return open_layers(spark, data_dir, output, settings.prices_only())
+    return Layers(RawTables(spark, data_dir), settings.prices_only(), keep=lambda rows: rows)

@@ -86,21 +86,21 @@ def load_observations(raw: RawTables) -> DataFrame:
     return daily.unionByName(quarterly).select(*KEY, "value", "exported_at")
 
 
-def delivered_cells(raw: RawTables, metrics: Sequence[str], exports: DataFrame | None = None) -> list[DataFrame]:
+def delivered_cells(raw: RawTables, metrics: Sequence[str]) -> list[DataFrame]:
     """Every delivery of `metrics`, repeats included, as tables of (date, ticker, exported_at, *some metrics).
 
     Quoted and reported metrics get a table each, so that the many quotes do not carry empty columns for the reports.
-
-    Args:
-        exports: Further cells as (metric, date, ticker, value, exported_at).
     """
     tables = []
     if quoted := [metric for metric in metrics if metric in QUOTE_COLUMNS]:
         tables.append(quote_cells(raw.read("daily_quotes"), quoted))
     if reported := [metric for metric in metrics if metric not in QUOTE_COLUMNS]:
         tables.append(report_columns(raw.read("quarterly_reports"), reported))
-    if exports is None:
-        return tables
+    return tables
+
+
+def with_exports(tables: Iterable[DataFrame], exports: DataFrame) -> list[DataFrame]:
+    """`delivered_cells` with further cells of (metric, date, ticker, value, exported_at)."""
     return [cells.unionByName(_metric_columns(exports, metrics_in(cells))) for cells in tables]
 
 
@@ -124,6 +124,15 @@ def observation_panel(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.join(b, ["ticker", "date"], "full"), map(resolved, tables))
 
 
+def winning_deliveries(cells: DataFrame) -> DataFrame:
+    """One table of `delivered_cells` without the numbers that lose. Later deliveries compete with it as with all."""
+    metrics = metrics_in(cells)
+    times = F.array_distinct(F.array_compact(F.array(*[F.col(f"`{metric}`.exported_at") for metric in metrics])))
+    values = [f"IF(`{metric}`.exported_at = exported_at, `{metric}`.value, NULL) AS `{metric}`" for metric in metrics]
+    winners = _winning_cells(cells, metrics).withColumn("exported_at", F.explode(times))
+    return winners.selectExpr("date", "ticker", "exported_at", *values)
+
+
 def _winning_cells(cells: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Per ticker and day, each metric's winning (exported_at, value)."""
     winners = [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS = {
     "daily_quotes": (
@@ -40,6 +41,11 @@ class RawTables:
         """`export_files`, ready to be parsed on all cores."""
         return spread_out(self.read("export_files"))
 
+    def version(self, *names: str) -> list[int]:
+        """The number of the tables' files, and a digest of their names, sizes and times. None is opened."""
+        files = self.spark.read.load([self.path(name) for name in names], "binaryFile", recursiveFileLookup=True)
+        return list(files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that picks up each of its files once."""
         reader = self.spark.readStream.schema(SCHEMAS[name])

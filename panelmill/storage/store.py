@@ -17,6 +17,8 @@ from panelmill.concurrency import in_parallel
 from panelmill.storage.filesystem import FileSystem
 from panelmill.storage.scratch import local_table, scratch_folder
 
+# Raised whenever tables are divided differently, since changes to them would then miss the stored rows.
+_LAYOUT = 2
 _PARTITION = "partition"
 # The label under which the catalog lists a table that was written without partitions.
 _WHOLE = ""
@@ -43,7 +45,7 @@ class Store:
         self._made: set[str] = set()
         self._changed = False
         latest = self._files.last_name(f"{self.root}/_catalog/*.json")
-        catalog = json.loads(self._files.read_text(f"{self.root}/_catalog/{latest}")) if latest else {}
+        catalog = self._read_catalog(latest) if latest else {}
         self._version: int = catalog.get("version", 0)
         self._tables: dict[str, dict[str, Any]] = catalog.get("tables", {})
         self._notes: dict[str, Any] = catalog.get("notes", {})
@@ -101,11 +103,13 @@ class Store:
         stored = in_parallel(self.spark, *[partial(self.write, name, df) for name, df in frames.items()])
         return dict(zip(frames, stored, strict=True))
 
-    def replace_partitions(self, name: str, df: DataFrame, partition: Column, labels: Collection[str]) -> None:
+    def replace_partitions(
+        self, name: str, df: DataFrame, partition: Column, labels: Collection[str], gather: bool = False
+    ) -> None:
         """Take the partitions `labels` out of a table, and add the rows of `df` to theirs. No other file is touched."""
         held = self._tables[name]["folders"] if self.has(name) else {}
         folders = {label: folder for label, folder in held.items() if _partition_of(label) not in labels}
-        for label, folder in self._write_parquet(name, df, partition, gather=True).items():
+        for label, folder in self._write_parquet(name, df, partition, gather).items():
             folders[f"{label}{_ADDED}{uuid.uuid4().hex}" if label in folders else label] = folder
         self._register(name, df.schema, folders)
 
@@ -129,12 +133,17 @@ class Store:
         self._register(name, schema, {_WHOLE: folder}, "json", multiLine="true")
         return self.read(name)
 
+    def drop(self, *names: str) -> None:
+        """Take tables out of the catalog, if it has them. Their files stay."""
+        for name in names:
+            self._changed |= self._tables.pop(name, None) is not None
+
     def commit(self, notes: Mapping[str, Any] | None = None) -> None:
         """Publish all writes so far, and `notes`, in one step. Fails if another job has committed meanwhile."""
         if not (self._changed or notes):
             return
         self._notes.update(notes or {})
-        catalog = {"version": self._version + 1, "tables": self._tables, "notes": self._notes}
+        catalog = {"layout": _LAYOUT, "version": self._version + 1, "tables": self._tables, "notes": self._notes}
         self._files.create_text(f"{self.root}/_catalog/{self._version + 1:010d}.json", json.dumps(catalog))
         self._version += 1
         self._changed = False
@@ -149,6 +158,22 @@ class Store:
             self._files.remove(f"{self.root}/{folder}")
         self._made &= current
 
+    def unused_folders(self) -> list[str]:
+        """The folders that earlier commits name and the latest does not, for the storage's retention rules."""
+
+        def named_by(tables: Mapping[str, Any]) -> set[str]:
+            return {f"{self.root}/{folder}" for table in tables.values() for folder in table["folders"].values()}
+
+        catalogs = map(self._read_catalog, self._files.names(f"{self.root}/_catalog/*.json"))
+        replaced = set().union(*[named_by(catalog["tables"]) for catalog in catalogs]) - named_by(self._tables)
+        return sorted(filter(self._files.exists, replaced))
+
+    def _read_catalog(self, name: str) -> dict[str, Any]:
+        catalog = json.loads(self._files.read_text(f"{self.root}/_catalog/{name}"))
+        if catalog.get("layout") != _LAYOUT:
+            raise ValueError(f"{self.root} has its tables divided as an earlier release did; build into a new folder")
+        return catalog
+
     def _new_folder(self, name: str) -> str:
         return f"{name}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 

@@ -75,7 +75,8 @@ def upsert(
     rewritten = [label for (label,) in removed.select(partition.cast("string")).distinct().collect()]
     gone = removed.select(keys)
     kept = store.read(name, rewritten).join(F.broadcast(gone) if few else gone, keys, "anti")
-    store.replace_partitions(name, kept.unionByName(added).select(store.columns(name)), partition, rewritten)
+    rows = kept.unionByName(added).select(store.columns(name))
+    store.replace_partitions(name, rows, partition, rewritten, gather=True)
     return Upserted(removed, added)
 
 

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from panelmill.operators import joins
 from panelmill.plans import incremental, tables
-from panelmill.plans.dataset import build_dataset, built_with, summarize_stages
+from panelmill.plans.dataset import build_dataset, summarize_stages
 from panelmill.plans.layers import Layers
 from panelmill.plans.samples import day_samples
-from panelmill.plans.stored import StoredDataset
+from panelmill.plans.stored import StoredDataset, built_with
 from panelmill.plans.validation import ValidationFailed, validate
 from panelmill.queries import dataset, ingest
 from panelmill.settings import DEFAULTS
