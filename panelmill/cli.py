@@ -15,7 +15,18 @@ from panelmill.plans.dataset import build_dataset
 from panelmill.plans.samples import day_samples
 from panelmill.plans.stored import StoredDataset, built_with
 from panelmill.plans.validation import ValidationFailed
-from panelmill.queries import completeness, dataset, distributions, ingest, model_input, stages, suites, universe
+from panelmill.queries import (
+    built,
+    completeness,
+    dataset,
+    distributions,
+    ingest,
+    model_input,
+    queries_in,
+    stages,
+    suites,
+    universe,
+)
 from panelmill.session import build_session
 from panelmill.settings import DEFAULTS, Settings
 from panelmill.sources import files
@@ -26,12 +37,7 @@ from panelmill.streaming import cells, quotes, returns
 
 log = logging.getLogger(__name__)
 
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (ingest, stages, dataset, model_input, universe, completeness, distributions, suites)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+QUERIES = queries_in(ingest, stages, dataset, built, model_input, universe, completeness, distributions, suites)
 # Each streaming job, made from a function that opens a raw table as a stream and from the settings.
 STREAMS = {
     "export_ingest": lambda stream, _: cells.export_ingest(stream("export_files")),
@@ -89,6 +95,8 @@ def parser() -> argparse.ArgumentParser:
     query = command("query", _query)
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--metric", help="for the queries that are about one metric")
+    query.add_argument("--strict", action="store_true", help="for price_matrix: refuse repeated keys")
+    query.add_argument("--reports", nargs="+", metavar="NAME", help="for dataset_reports: the queries to run")
     _add_result_options(query)
     _add_store_options(query, required=False)
 
@@ -130,7 +138,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one stage, report or maintenance job."""
     query = QUERIES[args.name]
     accepted = inspect.signature(query).parameters
-    given = {name: value for name in ("output", "metric") if (value := getattr(args, name))}
+    given = {name: value for name in ("output", "metric", "strict", "reports") if (value := getattr(args, name))}
     if refused := [f"--{name}" for name in given if name not in accepted]:
         raise SystemExit(f"{args.name} does not take {' or '.join(refused)}")
     if "settings" in accepted:

@@ -41,6 +41,11 @@ def is_blank(text: Column) -> Column:
     return ~text.rlike(r"\P{IsWhite_Space}")
 
 
+def has_content(cells: Column | str) -> Column:
+    """Whether an array of cells has one that is neither null nor blank."""
+    return ~is_blank(F.concat_ws("", cells))
+
+
 def parse_number(cell: Column) -> Column:
     """The finite decimal in a possibly padded cell, or null."""
     # A cast alone would take 'NaN', '1d', hexadecimal floats and outer control characters, and refuse Unicode padding.

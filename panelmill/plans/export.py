@@ -7,12 +7,27 @@ from pyspark.sql import functions as F
 
 from panelmill.functions.numeric import percent
 from panelmill.operators.encoding import ordinal_ids
+from panelmill.storage.scratch import materialize
+
+
+def average_repeats(rows: DataFrame, metric: str, strict: bool = False) -> DataFrame:
+    """One row per date and ticker: the mean of `metric`, and whether the key is `repeated` and `conflicting`.
+
+    Raises:
+        ValueError: If `strict` and a key is repeated, even with equal values.
+    """
+    flags = (F.count("*") > 1).alias("repeated"), (F.min(metric) < F.max(metric)).alias("conflicting")
+    cells = materialize(rows.groupBy("date", "ticker").agg(F.avg(metric).alias(metric), *flags))
+    if strict and (found := cells.where("repeated").orderBy("date", "ticker").first()):
+        raise ValueError(f"{found.ticker} has more than one row on {found.date}")
+    return cells
 
 
 def wide_csv_lines(panel: DataFrame, metric: str) -> DataFrame:
     """The lines of the CSV in order: the header, with tickers in code-point order, and then one line per date.
 
-    Written as text, the part files taken in name order make up one CSV file. `panel` is read several times.
+    Written as text, the part files taken in name order make up one CSV file. `panel` is read several times. Two
+    values of one date and ticker fail the job; `average_repeats` resolves them.
     """
     columns, width = ordinal_ids(panel, "ticker", "column_no")
     # The header is laid out like any other line. Its null date sorts first.
@@ -22,7 +37,8 @@ def wide_csv_lines(panel: DataFrame, metric: str) -> DataFrame:
     cells = titles.union(corner).union(values).repartitionByRange("date")
     entries = F.expr("sort_array(collect_list(IF(text IS NULL, NULL, struct(column_no, text)))) AS entries")
 
-    commas_before = "repeat(',', int(entry.column_no - coalesce(get(entries, i - 1).column_no, -1)))"
+    step = "int(entry.column_no - coalesce(get(entries, i - 1).column_no, -1))"
+    commas_before = f"IF({step} > 0, repeat(',', {step}), raise_error('a ticker has two values on ' || string(date)))"
     filled = f"array_join(transform(entries, (entry, i) -> {commas_before} || entry.text), '')"
     commas_after = f"repeat(',', int({width - 1} - coalesce(try_element_at(entries, -1).column_no, -1)))"
     lines = cells.groupBy("date").agg(entries).sortWithinPartitions("date")

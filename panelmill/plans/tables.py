@@ -7,6 +7,7 @@ EXPORT_CELLS = "raw/export_cells"
 SERIES_LEVELS = "raw/series_levels"
 CLASSIFICATIONS = "raw/classifications"
 
+REJECTIONS = "quarantine/all"
 KEYLESS_ROWS = "quarantine/keyless_rows"
 REJECTED_LINES = "quarantine/export_lines"
 REJECTED_SERIES_WORKBOOKS = "quarantine/series_workbooks"

@@ -1,5 +1,24 @@
-"""Every job as one call from a folder of raw tables to a result: `query(spark, data_dir) -> DataFrame`.
+"""Ready-made jobs. Each takes a session and a folder of raw tables, and returns its result as a DataFrame.
 
-Each query derives only the layers it needs. Those that store tables take an `output` folder, and use scratch space
-without one. The `sql` folder states the results in plain SQL, as a specification that the tests check against.
+Most also take `output`, the folder of a dataset. They read the layers that it holds in place of deriving them from
+the history, and store there what they have to store; without it, that goes to scratch space. Give the dataset's own
+settings along with it: `panelmill.plans.stored.built_with` has them.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from types import ModuleType
+
+from pyspark.sql import DataFrame
+
+
+def queries_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that some modules of this package define, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

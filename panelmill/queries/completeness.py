@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelmill.concurrency import in_parallel
+from panelmill.functions.dates import day
 from panelmill.operators.reshape import union_all
 from panelmill.operators.temporal import null_runs
 from panelmill.plans.layers import Layers
 from panelmill.plans.ratios import RATIOS
 from panelmill.plans.stored import open_layers
-from panelmill.reports import missingness, raw_data, staleness
+from panelmill.reports import missingness, point_in_time, raw_data, staleness
 from panelmill.settings import DEFAULTS, Settings
-from panelmill.sources.observations import QUOTE_METRICS, REPORT_METRICS, delivered_cells, metrics_in
+from panelmill.sources.observations import QUOTE_METRICS, REPORT_METRICS, delivered_cells, metrics_in, report_cells
 from panelmill.sources.tables import RawTables
 from panelmill.storage.scratch import materialize
 
@@ -261,5 +263,17 @@ def stale_entities(
     return staleness.stale_entities(_aged(open_layers(spark, data_dir, output, settings.only(metric))), metric)
 
 
+def point_in_time_reports(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """For every price, each quarterly metric as it was known that morning, and whether the dataset looks ahead there.
+
+    Columns: date, ticker, metric, known_report_date, known_value, status.
+    """
+    layers = open_layers(spark, data_dir, output, settings.prices_only())
+    figures = report_cells(layers.raw.read("quarterly_reports")).where(F.col("date") >= day(settings.first_date))
+    return point_in_time.point_in_time_reports(layers.prices, figures, REPORT_METRICS)
+
+
 def _aged(layers: Layers) -> DataFrame:
     return staleness.with_report_ages(layers.filled_metrics, layers.observed_metrics, layers.settings.metrics)

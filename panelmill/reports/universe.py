@@ -149,3 +149,21 @@ def subsector_counts(scopes: Mapping[str, DataFrame]) -> DataFrame:
     tickers = union_all(table.select(F.lit(scope).alias("scope"), "subsetor") for scope, table in scopes.items())
     counts = tickers.groupBy("scope", "subsetor").agg(F.count("*").alias("n_tickers"))
     return counts.join(F.broadcast(classified_share(tickers, ["scope"]).drop("n_tickers")), "scope")
+
+
+def ticker_alignment(x_ts: DataFrame, x_static: DataFrame) -> DataFrame:
+    """(ticker, status, n_rows, subsetor) for every ticker of either table: in 'both', 'only_x_ts' or 'only_x_static'."""
+    counts = x_ts.groupBy("ticker").agg(F.count("*").alias("n"))
+    both = counts.join(x_static.select("ticker", "subsetor", F.lit(True).alias("static")), "ticker", "full")
+    status = "CASE WHEN n IS NULL THEN 'only_x_static' WHEN static THEN 'both' ELSE 'only_x_ts' END AS status"
+    return both.selectExpr("ticker", status, "coalesce(n, 0) AS n_rows", "subsetor")
+
+
+def alignment_counts(alignment: DataFrame) -> DataFrame:
+    """One row with the tickers of each table of a `ticker_alignment`, and of both differences."""
+    return alignment.selectExpr(
+        "count_if(status != 'only_x_static') AS n_x_ts",
+        "count_if(status != 'only_x_ts') AS n_x_static",
+        "count_if(status = 'only_x_ts') AS n_only_x_ts",
+        "count_if(status = 'only_x_static') AS n_only_x_static",
+    )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.functions.text import MISSING, trimmed
+from panelmill.functions.text import MISSING, has_content, trimmed
 
 HEADER_ROW = 3
 # The category of tickers that have none.
@@ -28,12 +28,14 @@ def sector_listings(rows: DataFrame, workbook: Sequence[str]) -> DataFrame:
     Args:
         rows: (*workbook, row_no, cells). Workbooks that lack one of `HEADERS` give nothing.
     """
-    positions = [_position(pattern).alias(f"{column}_at") for column, pattern in HEADERS.items()]
-    headers = rows.where(F.col("row_no") == HEADER_ROW).select(*workbook, *positions).dropna()
-    data = rows.where(F.col("row_no") > HEADER_ROW).join(headers, list(workbook))
-    cells = data.select(*workbook, "row_no", *[trimmed(F.get("cells", f"{name}_at")).alias(name) for name in HEADERS])
     categories = {level: _or_fallback(F.col(level)) for level in ("setor_economico", "subsetor")}
-    return cells.where("ticker != ''").withColumns(categories)
+    return _data_rows(rows, workbook).drop("cells").where("ticker != ''").withColumns(categories)
+
+
+def tickerless_rows(rows: DataFrame, workbook: Sequence[str]) -> DataFrame:
+    """The data rows that have content, but that `sector_listings` passes over: (*workbook, row_no, cells)."""
+    unlisted = _data_rows(rows, workbook).where("coalesce(ticker, '') = ''").where(has_content("cells"))
+    return unlisted.select(*workbook, "row_no", "cells")
 
 
 def incomplete_workbooks(rows: DataFrame, workbook_id: str) -> DataFrame:
@@ -44,6 +46,15 @@ def incomplete_workbooks(rows: DataFrame, workbook_id: str) -> DataFrame:
     return missing.where("missing != ''").selectExpr(workbook_id, "'no column for ' || missing AS reason")
 
 
+def _data_rows(rows: DataFrame, workbook: Sequence[str]) -> DataFrame:
+    """(*workbook, row_no, cells, *HEADERS) for the rows below a complete header."""
+    positions = [_position(pattern).alias(f"{column}_at") for column, pattern in HEADERS.items()]
+    headers = rows.where(F.col("row_no") == HEADER_ROW).select(*workbook, *positions).dropna()
+    data = rows.where(F.col("row_no") > HEADER_ROW).join(headers, list(workbook))
+    picked = [trimmed(F.get("cells", f"{name}_at")).alias(name) for name in HEADERS]
+    return data.select(*workbook, "row_no", "cells", *picked)
+
+
 def _position(pattern: str) -> Column:
     """Position of the first cell that matches `pattern`, or null."""
     found = F.array_position(F.transform("cells", lambda cell: cell.like(pattern)), True)

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelmill.functions.text import parse_date, parse_number, trimmed
+from panelmill.functions.text import has_content, parse_date, parse_number, trimmed
 from panelmill.sources.workbooks import UPLOAD
 from panelmill.storage.scratch import materialize
 
@@ -64,10 +64,19 @@ def cells_as_text(decoded_rows: DataFrame) -> DataFrame:
     return decoded_rows.withColumn("cells", F.transform("cells", as_text))
 
 
+def undated_rows(rows: DataFrame) -> DataFrame:
+    """The rows below the captions that have content, but are passed over for want of a valid date."""
+    return rows.where((F.col("row_no") >= _FIRST_LEVEL_ROW) & has_content("cells") & F.isnull(_date_of_row()))
+
+
+def _date_of_row() -> Column:
+    return parse_date(F.get("cells", 0))
+
+
 def _read(rows: DataFrame, workbook: Sequence[str]) -> SeriesSheets:
     """Read rows of (*workbook, sheet_no, row_no, cells). Of a date repeated on a sheet, the top row wins whole."""
     names = materialize(_series_columns(rows, workbook))
-    dated = rows.where(F.col("row_no") >= _FIRST_LEVEL_ROW).withColumn("date", parse_date(F.get("cells", 0)))
+    dated = rows.where(F.col("row_no") >= _FIRST_LEVEL_ROW).withColumn("date", _date_of_row())
     dated = dated.dropna(subset=["date"])
     first_rows = dated.groupBy(*workbook, "sheet_no", "date").agg(F.min_by("cells", "row_no").alias("cells"))
     level = parse_number(F.get("cells", "position")).alias("level")

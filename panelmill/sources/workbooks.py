@@ -20,13 +20,13 @@ def decode_rows(files: DataFrame, kind: str | None = None) -> DataFrame:
     """The sheet rows of all workbooks, or those of one `kind`.
 
     Returns:
-        (upload_id, exported_at, sheet_no, sheet_name, row_no, cells, error). Each file also has one row without a
-        sheet, whose `error` says why the file is unreadable, if it is.
+        (upload_id, exported_at, kind, sheet_no, sheet_name, row_no, cells, error). Each file also has one row without
+        a sheet, whose `error` says why the file is unreadable, if it is.
     """
     if kind is not None:
         files = files.where(F.col("kind") == kind)
-    schema = StructType([*files.select(*UPLOAD).schema, *from_arrow_schema(xlsx.SHEET_ROW)])
-    return files.select(*UPLOAD, "file_bytes").mapInArrow(xlsx.decode_batches, schema)
+    schema = StructType([*files.select(*UPLOAD, "kind").schema, *from_arrow_schema(xlsx.SHEET_ROW)])
+    return files.select(*UPLOAD, "kind", "file_bytes").mapInArrow(xlsx.decode_batches, schema)
 
 
 def workbook_cells(rows: DataFrame) -> DataFrame:

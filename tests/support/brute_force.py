@@ -11,10 +11,12 @@ from datetime import date, timedelta
 
 import pyarrow as pa
 
+from panelmill.plans.quarantine import REASONS
 from tests.support.expected import Expected
 from tests.support.tables import arrow_table
 
 Cells = dict[tuple[int, str, int, int], object]
+_SECTOR_HEADERS = (r"\ACódigo\Z", "Setor Econ", "Subsetor")
 
 
 def read_cells(content: bytes | None) -> Cells:
@@ -94,8 +96,8 @@ def merge_sector_workbooks(expected: Expected) -> pa.Table:
         for (sheet, _, row, column), value in sorted(cells.items()):
             if sheet == 0 and isinstance(value, str):
                 rows[row][column] = value
-        wanted = (r"\ACódigo\Z", "Setor Econ", "Subsetor")
-        places = [next((at for at, header in rows[3].items() if re.search(name, header)), None) for name in wanted]
+        headers = rows[3].items()
+        places = [next((at for at, header in headers if re.search(name, header)), None) for name in _SECTOR_HEADERS]
         for row in sorted((row for row in rows if row > 3 and None not in places), reverse=True):
             ticker, *categories = (rows[row].get(place, "").strip() for place in places)
             if ticker:
@@ -110,6 +112,49 @@ def merge_sector_workbooks(expected: Expected) -> pa.Table:
     return arrow_table(table, f"ticker string, {categories}, action string")
 
 
+def quarantined_rows(expected: Expected) -> pa.Table:
+    def rows(statement: str, *tables: str) -> list[tuple]:
+        return [tuple(row.values()) for row in expected.query(statement, *tables).to_pylist()]
+
+    def filled(cells: dict) -> bool:
+        return any(value is not None and str(value).strip() for value in cells.values())
+
+    def count_series(source: str, sheet_rows: list[tuple[int, dict]]) -> None:
+        counts[source, "bad_date"] += sum(n >= 2 and filled(row) and not _as_date(row.get(0)) for n, row in sheet_rows)
+
+    def count_sectors(source: str, sheet: dict[int, dict]) -> None:
+        headers = [(at, header) for at, header in sheet.get(3, {}).items() if header]
+        places = [next((at for at, header in headers if re.search(name, header)), None) for name in _SECTOR_HEADERS]
+        data = [row for n, row in sheet.items() if n > 3 and filled(row) and None not in places]
+        counts[source, "missing_column"] += None in places
+        counts[source, "blank_ticker"] += sum(not (row.get(places[0]) or "").strip() for row in data)
+
+    counts = {(source, reason): 0 for source, reasons in REASONS.items() for reason in reasons}
+    for source, date_column in (("daily_quotes", "quote_date"), ("quarterly_reports", "report_date")):
+        for ticker, undated, n in rows(f"SELECT ticker, {date_column} IS NULL, count(*) FROM {source} GROUP BY ALL"):
+            counts[source, "bad_date" if ticker.strip() else "blank_ticker"] += n * (undated or not ticker.strip())
+    for n_lines, n_rejected in rows("SELECT n_lines, n_rejected FROM export_file_audit", "export_file_audit"):
+        counts["export_files", "bad_date"] += n_rejected
+        counts["export_files", "empty_file"] += n_lines == 0
+
+    count_series("series_rows", [(n, dict(enumerate(row))) for n, row in rows("SELECT row_no, cells FROM series_rows")])
+    for (listed,) in rows("SELECT list({'n': row_no, 'cells': cells}) FROM sector_rows GROUP BY workbook_id"):
+        count_sectors("sector_rows", {row["n"]: dict(enumerate(row["cells"])) for row in listed})
+    for kind, content in rows("SELECT kind, file_bytes FROM workbook_files"):
+        by_row = defaultdict(dict)
+        for (sheet, _, row, column), value in sorted(read_cells(content).items()):
+            if kind == "series" or isinstance(value, str):
+                by_row[sheet, row][column] = value
+        if content is None or not zipfile.is_zipfile(io.BytesIO(content)):
+            counts["workbook_files", "unreadable_file"] += 1
+        elif kind == "series":
+            count_series("workbook_files", [(row, cells) for (_, row), cells in by_row.items()])
+        elif kind == "sectors":
+            count_sectors("workbook_files", {row: cells for (sheet, row), cells in by_row.items() if sheet == 0})
+    assert len(counts) == 13
+    return arrow_table([(*key, n) for key, n in counts.items()], "source string, reason string, n_rejected bigint")
+
+
 def with_files_merged(history: Expected) -> Expected:
     """The SQL definitions applied to the history with all vendor files merged in."""
     merged = Expected(history.folder)

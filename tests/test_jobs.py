@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelmill.operators import joins
-from panelmill.plans import incremental, tables
+from panelmill.plans import export, incremental, tables
 from panelmill.plans.dataset import build_dataset, summarize_stages
 from panelmill.plans.layers import Layers
 from panelmill.plans.samples import day_samples
@@ -27,7 +27,7 @@ from panelmill.storage.store import Store
 from tests.support import brute_force
 from tests.support.expected import Expected, assert_same_rows
 from tests.support.market import DAYS, NEW_DAYS
-from tests.support.tables import moment, rows_of, write_raw_tables
+from tests.support.tables import moment, rows_of, series, write_raw_tables
 
 SETTINGS = replace(DEFAULTS, lookback=5, min_eligible=1)
 
@@ -215,3 +215,48 @@ def test_the_exported_parts_make_up_one_csv_file(spark, odd_market, tmp_path):
     assert header == ["date", *tickers]
     found = [[day, *[float(cell) if cell else None for cell in cells]] for day, *cells in lines]
     assert found == [[day, *[values.get((day, ticker)) for ticker in tickers]] for day in dates]
+
+
+def test_repeated_keys_in_a_wide_table_are_averaged_or_refused(spark, odd_market, tmp_path):
+    with pytest.raises(ValueError, match="ALFA3 has more than one row on 2023-02-13"):
+        ingest.price_matrix(spark, odd_market, str(tmp_path), strict=True)
+    assert not Store(spark, tmp_path).has("exports/all_close")
+    assert rows_of(ingest.price_matrix(spark, odd_market, str(tmp_path), "roa", strict=True), "n_repeated") == [(0,)] * 2
+    text = "".join(file.read_text() for file in files_of(Store(spark, tmp_path), "exports/all_roa"))
+    assert [line[:10] for line in text.splitlines()] == ["date,BETA3", "2023-02-18", "2023-03-31"]
+
+    twice = series(spark, [1.0]).union(series(spark, [2.0]))
+    assert rows_of(export.average_repeats(twice, "value"), "value", "repeated", "conflicting") == [(1.5, True, True)]
+    with pytest.raises(Exception, match="two values on 2019-01-07"):
+        export.wide_csv_lines(twice, "value").collect()
+
+
+def test_alignment_takes_any_two_tables_and_stores_its_totals(spark, odd_market, built, tmp_path):
+    store = Store(spark, built)
+    x_ts = store.read(tables.X_TS).where("ticker != 'BETA3'")
+    x_static = store.read(tables.X_STATIC).where("ticker NOT IN ('beta3', 'DELT4')")
+    alignment = dataset.ticker_alignment(spark, odd_market, str(tmp_path), x_ts=x_ts, x_static=x_static)
+    differences = [("BETA3", "only_x_static"), ("DELT4", "only_x_ts"), ("beta3", "only_x_ts")]
+    assert rows_of(alignment.where("status != 'both'"), "ticker", "status") == differences
+    n_tickers = store.read(tables.X_STATIC).count()
+    totals = Store(spark, tmp_path).read("reports/ticker_alignment_counts")
+    assert rows_of(totals) == [(n_tickers - 1, n_tickers - 2, 2, 1)]
+
+
+def test_whatever_is_rejected_is_stored_with_its_origin(spark, odd_market, built, tmp_path):
+    store = Store(spark, built)
+    keyless = [(table, f"no {key}") for table in ("daily_quotes", "quarterly_reports") for key in ("date", "ticker")]
+    assert rows_of(store.read(tables.KEYLESS_ROWS), "source", "reason") == keyless
+    lines = [(file_id, "empty file" if file_id in (8, 9) else "bad date") for file_id in range(11)]
+    assert rows_of(store.read(tables.REJECTED_LINES), "file_id", "reason") == lines
+    assert rows_of(store.read(tables.REJECTED_SERIES_WORKBOOKS), "upload_id") == [(3,)]
+    assert rows_of(store.read(tables.REJECTED_SECTOR_WORKBOOKS), "upload_id") == [(6,), (7,)]
+    assert rows_of(store.read("reports/skipped_sector_workbooks")) == [(0, "no column for setor_economico")]
+
+    for query in (ingest.ingest_wide_exports, ingest.decode_workbooks, ingest.quarantined_rows):
+        query(spark, odd_market, str(tmp_path))
+    store = Store(spark, tmp_path)
+    assert rows_of(store.read(tables.REJECTED_LINES), "file_id", "reason") == lines
+    assert rows_of(store.read("quarantine/workbooks"), "upload_id") == [(3,), (7,)]
+    undated = rows_of(store.read(tables.REJECTIONS).where("source = 'series_rows'"), "origin")
+    assert [json.loads(origin)["cells"] for (origin,) in undated] == [["fim"], ["2019-02-30", "1"]]
