@@ -18,10 +18,10 @@ SCHEMAS = {
 }
 
 
-def spread_out(files: DataFrame) -> DataFrame:
-    """CSV files compress well and are costly to parse, so deal them out by id if they fill too few splits."""
+def spread_out(files: DataFrame, file_id: str = "file_id") -> DataFrame:
+    """Vendor files compress well and are costly to parse, so deal them out by id if they fill too few splits."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, "file_id")
+    return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, file_id)
 
 
 class RawTables:

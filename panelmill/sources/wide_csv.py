@@ -18,22 +18,34 @@ _IN_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_IN_QUOTES}")?+[^,\n]*+'
 _ALL_MISSING = r'\A[^",]*+,[^",]*+[-,\r]*+\z'
 _FILE = ("file_id", "metric", "exported_at")
+_CELL = ("file_id", "metric", "date", "ticker", "value", "exported_at")
+_REASON = "CASE WHEN is_empty THEN 'empty file' WHEN line_no > 0 AND date IS NULL THEN 'bad date' END"
+
+
+def parse_exports(files: DataFrame) -> DataFrame:
+    """`export_cells` and `export_rejects` in one table, for jobs that need both from a single pass over the files."""
+    lines = _lines(files).withColumn("reason", F.expr(_REASON))
+    parsed = _with_cells(lines.where(F.isnotnull("reason") | _may_hold_numbers()), "reason", "line_no", "line")
+    details = {name: F.when(F.isnotnull("reason"), F.col(name)) for name in ("line_no", "line")}
+    return parsed.where("reason IS NOT NULL OR value IS NOT NULL").withColumns(details)
+
+
+def cells_of(parsed: DataFrame) -> DataFrame:
+    return parsed.where("reason IS NULL").select(*_CELL)
+
+
+def rejects_of(parsed: DataFrame) -> DataFrame:
+    return parsed.where("reason IS NOT NULL").select("file_id", "line_no", "reason", "line")
 
 
 def export_cells(files: DataFrame) -> DataFrame:
     """Every number on a line with a valid date: (file_id, metric, date, ticker, value, exported_at)."""
-    line = F.col("line")
-    # Every calendar day has a line, so most lines of a quarterly file hold nothing and need not be split.
-    lines = _lines(files).where(F.isnotnull("date") & ~line.rlike(_ALL_MISSING)).withColumn("fields", _fields(line))
-    cells = lines.select(*_FILE, "date", "fields", F.inline_outer("columns"))
-    value = parse_number(F.get("fields", "position")).alias("value")
-    return cells.select("file_id", "metric", "date", "ticker", value, "exported_at").where("value IS NOT NULL")
+    return _with_cells(_lines(files).where(_may_hold_numbers())).where("value IS NOT NULL")
 
 
 def export_rejects(files: DataFrame) -> DataFrame:
     """Lines without a valid date, and files without any line to read: (file_id, line_no, reason, line)."""
-    reason = F.expr("CASE WHEN is_empty THEN 'empty file' WHEN line_no > 0 AND date IS NULL THEN 'bad date' END")
-    return _lines(files).select("file_id", "line_no", reason.alias("reason"), "line").dropna(subset=["reason"])
+    return rejects_of(_lines(files).withColumn("reason", F.expr(_REASON)))
 
 
 def audit_exports(files: DataFrame) -> DataFrame:
@@ -53,6 +65,18 @@ def audit_exports(files: DataFrame) -> DataFrame:
     )
 
 
+def _may_hold_numbers() -> Column:
+    """Every calendar day has a line, so most lines of a quarterly file hold nothing and need not be split."""
+    return F.isnotnull("date") & ~F.col("line").rlike(_ALL_MISSING)
+
+
+def _with_cells(lines: DataFrame, *kept: str) -> DataFrame:
+    """A row per ticker of each dated line, with its `value` if it has one. A line without a date stays one row."""
+    columns = F.when(F.isnotnull("date"), F.col("columns"))
+    cells = lines.withColumn("fields", _fields(F.col("line"))).select("*", F.inline_outer(columns))
+    return cells.withColumn("value", parse_number(F.get("fields", "position"))).select(*_CELL, *kept)
+
+
 def _lines(files: DataFrame) -> DataFrame:
     """Each file's header, as line 0, and its lines that are not blank.
 

@@ -1,4 +1,4 @@
-"""Uploaded xlsx workbooks as tables. Files are unpacked in parallel, each in the task that reads it."""
+"""Uploaded xlsx workbooks as tables. Files are unpacked in parallel, each by one task."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from panelmill.sources import xlsx
+from panelmill.sources.tables import spread_out
 
 # The decoder travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -26,7 +27,7 @@ def decode_rows(files: DataFrame, kind: str | None = None) -> DataFrame:
     if kind is not None:
         files = files.where(F.col("kind") == kind)
     schema = StructType([*files.select(*UPLOAD, "kind").schema, *from_arrow_schema(xlsx.SHEET_ROW)])
-    return files.select(*UPLOAD, "kind", "file_bytes").mapInArrow(xlsx.decode_batches, schema)
+    return spread_out(files.select(*UPLOAD, "kind", "file_bytes"), "upload_id").mapInArrow(xlsx.decode_batches, schema)
 
 
 def workbook_cells(rows: DataFrame) -> DataFrame:
