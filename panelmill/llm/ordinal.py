@@ -22,7 +22,7 @@ class OrdinalModel(NamedTuple):
 def fit_ordinal(
     rows: np.ndarray, features: np.ndarray, n_features: int, labels: np.ndarray, l1: float, steps: int = 400
 ) -> OrdinalModel:
-    """Maximise the likelihood of the `labels`, less `l1` times the weights' absolute sum, by proximal AdaGrad.
+    """Maximise the likelihood of the `labels`, less `l1` times the weights' absolute sum, by proximal gradient steps.
 
     Example `rows[i]` has the feature `features[i]`. The thresholds are the first one and the logarithms of the
     distances between them, so they stay in order. Without examples there is one grade, 0.
@@ -36,14 +36,14 @@ def fit_ordinal(
     parameters = np.concatenate([np.zeros(n_features), logits[:1], np.log(np.diff(logits))])
     weights, spacing = parameters[:n_features], parameters[n_features:]
     squares = np.full(len(parameters), 1.0)
-    for _ in range(steps):
+    for step in range(steps):
         scores = np.bincount(rows, weights[features], len(labels))
         by_score, by_threshold = _gradients(scores, _thresholds(spacing), level)
         by_spacing = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.exp(spacing[1:]))
         gradient = np.concatenate([np.bincount(features, by_score[rows], n_features), by_spacing])
         # Old gradients fade, or the large ones of the first steps would hold back the strongest features for good.
         squares = np.maximum(0.95 * squares + gradient**2, 1)
-        rates = 0.5 / np.sqrt(squares)
+        rates = (1 - step / steps) / np.sqrt(squares)
         parameters -= rates * gradient
         weights[:] = np.sign(weights) * np.maximum(np.abs(weights) - l1 * rates[:n_features], 0)
     return OrdinalModel(grades, _thresholds(spacing), weights)
