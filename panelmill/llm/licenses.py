@@ -71,7 +71,8 @@ def find_licenses(
         .where("size(shared) >= needed")
         .withColumns({"n_shared": F.size("shared"), "containment": F.size("shared") / F.size("wanted")})
     )
-    return _best_per_license(_undisputed(verified), shingle_words)
+    # All remaining steps stay within a document, so they share this shuffle.
+    return _best_per_license(_undisputed(verified.drop("wanted").repartition("key")), shingle_words)
 
 
 def _shingles(shingle_words: int) -> Column:
@@ -112,12 +113,17 @@ def _prepare_templates(templates: DataFrame, shingle_words: int, min_containment
 
 
 def _undisputed(verified: DataFrame) -> DataFrame:
-    """Give each shingle of a text to the best match that uses it, and keep the matches that hold on to most of theirs."""
+    """Give each shingle of a text to the best match that claims it, and keep the matches that win most of theirs.
+
+    Where a window has a shingle more than once, a match claims the occurrence that is nearest to its own middle.
+    """
     match = ["key", "template", "window", "license", "containment", "n_shared"]
-    claims = verified.select(*match, F.inline(F.expr("filter(hits, hit -> array_contains(shared, hit.shingle))")))
+    own = verified.withColumn("own", F.expr("sort_array(filter(hits, hit -> array_contains(shared, hit.shingle)))"))
+    occurrences = own.select(*match, F.expr("own[int(size(own) / 2)].at AS middle"), F.inline("own"))
+    claims = occurrences.groupBy(*match, "shingle").agg(F.expr("min_by(at, abs(at - middle + 0.25)) AS at"))
     ranking = [F.desc("containment"), F.desc("n_shared"), "license", "template", "window"]
     won = claims.withColumn("rank", F.row_number().over(Window.partitionBy("key", "at").orderBy(*ranking)))
-    held = [F.size(F.collect_set("shingle")).alias("n_won"), F.min("at").alias("first"), F.max("at").alias("last")]
+    held = [F.count("*").alias("n_won"), F.min("at").alias("first"), F.max("at").alias("last")]
     return won.where("rank = 1").groupBy(*match).agg(*held).where("2 * n_won > n_shared")
 
 
