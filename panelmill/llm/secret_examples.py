@@ -27,6 +27,7 @@ SYLLABLES = [
 # What may stand before a value.
 PROSE = ["", "and then the ", "as it was said. ", "que la ", "und der ", "see\n"]
 ASSIGNMENTS = ["password=", 'token = "', "api_key: ", 'SECRET_KEY="', '"client_secret": "', "Authorization: Bearer "]
+LOGINS = ["postgres://app:", "https://deploy:"]
 CHECKSUMS = ["commit ", "sha256: ", 'checksum = "', "md5=", 'ETag: "', "request id ", "uuid: ", "integrity sha512 "]
 PATHS = [None, "crawl", "config/prod.yaml", ".env", "src/app.py", "docs/setup.md", "tests/test_api.py", "yarn.lock"]
 
@@ -47,7 +48,7 @@ def _runs(*lengths: int, prefix: str = "") -> list[str]:
 
 
 _PROVIDER_KEYS = [*_runs(36, prefix="ghp_"), *_runs(35, prefix="AIza"), *_runs(24, prefix="sk_live_")]
-_SIGNED = [f"eyJ{'?' * 20}.{'?' * 60}.{'?' * 43}", f"-----BEGIN PRIVATE KEY-----\n{'?' * 128}\n-----END PRIVATE KEY-----"]
+_SIGNED = ["eyJ" + ".".join(_runs(20, 60, 43)), f"-----BEGIN PRIVATE KEY-----\n{'?' * 128}\n-----END PRIVATE KEY-----"]
 _PLACEHOLDERS = ["your_?_here", "<?-?-?>", "${?_?}", "os.environ[", "changeme", "x" * 24, "*" * 8, "[REDACTED]"]
 
 SHAPES = [
@@ -56,7 +57,8 @@ SHAPES = [
     Shape(True, _PROVIDER_KEYS + _SIGNED, BASE62, PROSE + ASSIGNMENTS),
     Shape(True, _runs(10, 16, 20, 32, 40, 64), HEX, ASSIGNMENTS),
     Shape(True, _runs(10, 16, 20, 32, 40, 64), HEX.upper(), ASSIGNMENTS),
-    Shape(True, _runs(8, 12, 16, 24, 40), BASE62 + "!#%+/", ASSIGNMENTS + ["postgres://app:"]),
+    Shape(True, _runs(8, 12, 16, 24, 40), BASE62 + "!#%+/", ASSIGNMENTS + LOGINS),
+    Shape(True, _runs(10, 14, 20, 32), string.ascii_letters, ASSIGNMENTS + LOGINS),
     Shape(True, ["?2024!", "?_?77", "?19?", "4?#?1"], DICTIONARY, ASSIGNMENTS),
     Shape(True, _runs(32, 40, 48), BASE62, PROSE),
     Shape(False, _runs(32, 40, 64), HEX, PROSE + CHECKSUMS),
