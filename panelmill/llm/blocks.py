@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -88,6 +88,15 @@ def blocks_of(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice
     return bounded_slices(offsets_of(pc.binary_length(texts).fill_null(0).to_numpy()), block_bytes)
 
 
+def blocks_by(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[pa.Scalar, pa.Array]]:
+    """Blocks of the batches' `text` that each have a single value of another column, with that value."""
+    for batch in batches:
+        for value in batch[column].unique():
+            texts = batch["text"].filter(pc.equal(batch[column], value))
+            for rows in blocks_of(texts):
+                yield value, texts[rows]
+
+
 def map_texts(
     text: Column, function: Callable[[pa.Array], pa.Array], schema: str, block_bytes: int = BLOCK_BYTES
 ) -> Column:

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelmill.llm.blocks import blocks_of, count_bits, letter_words, map_texts, owners
+from panelmill.llm.blocks import blocks_by, count_bits, letter_words, map_texts, owners
 from panelmill.storage.scratch import materialize
 
 UNDETERMINED = "und"
@@ -110,13 +110,10 @@ def _hash(packed: np.ndarray) -> np.ndarray:
 
 
 def _count_ngrams(orders: Sequence[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for lang in batch["lang"].unique():
-            texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            for rows in blocks_of(texts):
-                for packed, _ in _ngrams(texts[rows], orders):
-                    distinct, counts = np.unique(packed, return_counts=True)
-                    yield pa.record_batch({"lang": pa.repeat(lang, len(counts)), "ngram": _hash(distinct), "n": counts})
+    for lang, texts in blocks_by(batches, "lang"):
+        for packed, _ in _ngrams(texts, orders):
+            distinct, counts = np.unique(packed, return_counts=True)
+            yield pa.record_batch({"lang": pa.repeat(lang, len(counts)), "ngram": _hash(distinct), "n": counts})
 
 
 def _identify(filters: LanguageFilters, texts: pa.Array) -> pa.Array:

@@ -20,32 +20,39 @@ class OrdinalModel(NamedTuple):
 
 
 def fit_ordinal(
-    rows: np.ndarray, features: np.ndarray, n_features: int, labels: np.ndarray, l1: float, steps: int = 400
+    rows: np.ndarray,
+    features: np.ndarray,
+    labels: np.ndarray,
+    prior_means: np.ndarray,
+    prior_deviations: np.ndarray,
+    steps: int = 300,
 ) -> OrdinalModel:
-    """Maximise the likelihood of the `labels`, less `l1` times the weights' absolute sum, by proximal gradient steps.
+    """The most probable model of the `labels`, under a normal prior for each feature's weight.
 
-    Example `rows[i]` has the feature `features[i]`. The thresholds are the first one and the logarithms of the
-    distances between them, so they stay in order. Without examples there is one grade, 0.
+    Example `rows[i]` has the feature `features[i]`. The thresholds are fitted as the first one and the logarithms of
+    the distances between them, so they stay in order. Without examples there is one grade, 0.
     """
+    n_features = len(prior_means)
     grades, level, counts = np.unique(labels, return_inverse=True, return_counts=True)
     if len(grades) < 2:
         return OrdinalModel(grades if len(grades) else np.zeros(1, int), np.empty(0), np.zeros(n_features))
 
+    # A weight may have to carry an example across all thresholds, so its prior widens with their number.
+    variances = (prior_deviations * (len(grades) - 1)) ** 2
     at_most = np.cumsum(counts)[:-1]
     logits = np.log(at_most / (len(labels) - at_most))
-    parameters = np.concatenate([np.zeros(n_features), logits[:1], np.log(np.diff(logits))])
+    parameters = np.concatenate([prior_means, logits[:1], np.log(np.diff(logits))])
     weights, spacing = parameters[:n_features], parameters[n_features:]
     squares = np.full(len(parameters), 1.0)
     for step in range(steps):
         scores = np.bincount(rows, weights[features], len(labels))
         by_score, by_threshold = _gradients(scores, _thresholds(spacing), level)
         by_spacing = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.exp(spacing[1:]))
-        gradient = np.concatenate([np.bincount(features, by_score[rows], n_features), by_spacing])
-        # Old gradients fade, or the large ones of the first steps would hold back the strongest features for good.
+        by_weight = np.bincount(features, by_score[rows], n_features) + (weights - prior_means) / variances
+        gradient = np.concatenate([by_weight, by_spacing])
+        # Each step is scaled by the parameter's recent gradients, so rare features move as fast as frequent ones.
         squares = np.maximum(0.95 * squares + gradient**2, 1)
-        rates = (1 - step / steps) / np.sqrt(squares)
-        parameters -= rates * gradient
-        weights[:] = np.sign(weights) * np.maximum(np.abs(weights) - l1 * rates[:n_features], 0)
+        parameters -= (1 - step / steps) * gradient / np.sqrt(squares)
     return OrdinalModel(grades, _thresholds(spacing), weights)
 
 

@@ -13,16 +13,19 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.llm.blocks import blocks_of, letter_words, map_texts, owners
+from panelmill.llm.blocks import blocks_by, letter_words, map_texts, owners
 from panelmill.llm.columns import text_or_empty
 from panelmill.llm.joins import labelled_sample
 from panelmill.llm.ordinal import OrdinalModel, fit_ordinal
 from panelmill.storage.scratch import materialize
 
-STEM_LETTERS = 5
+# The numbers of first letters that count as stems.
+STEMS = (4, 6)
+# How much a term must raise the odds of a higher grade to be selected, and to be presumed toxic, as logarithms.
+MIN_LOG_RATIO, STRONG_LOG_RATIO = 0.5, 3.0
 
 
 class SeverityModel(NamedTuple):
@@ -39,36 +42,31 @@ def fit_severity_model(
     max_labelled: int = 50_000,
     max_terms: int = 4096,
     min_z: float = 3.0,
-    l1: float = 0.5,
 ) -> SeverityModel:
     """Learn from labelled documents, each distinct text once and with the greatest of its grades.
 
+    Each weight's prior comes from its term's own odds ratio, after Wang and Manning's "Baselines and Bigrams". So an
+    insult counts in full even if it was seen only beside others, and weakly related words cannot add up in long texts.
+
     Args:
         labels: `doc_id` and the integer column `grade`, whose least value means harmless. There may be any number of
             grades, and flags of 0 and 1 are the case of two. Null grades are ignored. With a single grade every text
             gets that one, and without any it gets 0.
         max_labelled: The most documents to learn from. Only the numbers of their selected terms are collected.
-        max_terms: The most terms to select, by how many standard errors their documents' mean grade is above that of
-            all. Terms below `min_z` of these are never selected.
-        l1: The penalty that sets the weights of needless terms to zero.
+        max_terms: The most terms to select, by how many standard errors more often than usual their documents
+            exceed some grade. Terms below `min_z` of these are never selected.
     """
     sample = labelled_sample(docs, labels, grade, max_labelled).select("label", text_or_empty().alias("text"))
     sample = materialize(sample.groupBy("text").agg(F.max("label").alias("label")))
-    mean, deviation = sample.agg(F.avg("label"), F.stddev_pop("label")).first()
-
-    usage = sample.mapInArrow(_term_usage, "term string, n long, total double").groupBy("term")
-    z = (F.sum("total") - F.sum("n") * (mean or 0.0)) / F.sqrt(F.sum("n")) / (deviation or 1.0)
-    telling = usage.agg(z.alias("z")).where(F.col("z") >= min_z).orderBy(F.desc("z"), "term").limit(max_terms)
-    terms = telling.toArrow()["term"].combine_chunks().cast(pa.large_string())
+    terms, log_ratios = _telling_terms(sample, max_terms, min_z)
 
     present = map_texts(F.col("text"), partial(_term_lists, terms), "array<int>")
     examples = sample.select(F.xxhash64("text").alias("order"), "label", present.alias("terms"))
     examples = examples.orderBy("order").limit(max_labelled).toArrow()
     lists = examples["terms"].combine_chunks()
     rows, features = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
-    regression = fit_ordinal(rows, features, len(terms), examples["label"].to_numpy(), l1)
-    used = np.flatnonzero(regression.weights)
-    return SeverityModel(terms.take(used), regression._replace(weights=regression.weights[used]))
+    prior = 1.5 * np.maximum(log_ratios - STRONG_LOG_RATIO, 0), (log_ratios / STRONG_LOG_RATIO) ** 2
+    return SeverityModel(terms, fit_ordinal(rows, features, examples["label"].to_numpy(), *prior))
 
 
 def score_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
@@ -83,13 +81,34 @@ def score_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     return docs.select("doc_id", graded.alias("graded")).select("doc_id", "graded.*")
 
 
+def _telling_terms(sample: DataFrame, max_terms: int, min_z: float) -> tuple[pa.Array, np.ndarray]:
+    """The terms whose texts most clearly exceed some grade more often than all do, and their log odds ratios."""
+    grades, counts = np.array(sorted(sample.groupBy("label").count().collect()), int).reshape(-1, 2).T
+    shares = 1 - np.cumsum(counts)[:-1] / counts.sum()
+
+    def evidence(grade: int, share: float) -> Column:
+        n, above = F.sum("n"), F.sum(F.when(F.col("label") > grade, F.col("n")))
+        z = (above - n * share) / F.sqrt(n * share * (1 - share))
+        # Two imagined texts with the usual share keep the odds of a rare term finite.
+        odds = (above + 2 * share) / (n - above + 2 * (1 - share))
+        return F.struct(z.alias("z"), F.log(odds * (1 - share) / share).alias("log_ratio"))
+
+    by_grade = F.array(*map(evidence, grades.tolist(), shares.tolist())).cast("array<struct<z double, log_ratio double>>")
+    usage = sample.mapInArrow(_term_usage, "term string, label int, n long")
+    rated = usage.groupBy("term").agg(F.array_max(by_grade).alias("best")).select("term", "best.*")
+    telling = rated.where((F.col("z") >= min_z) & (F.col("log_ratio") >= MIN_LOG_RATIO))
+    found = telling.orderBy(F.desc("z"), "term").limit(max_terms).toArrow()
+    return found["term"].combine_chunks().cast(pa.large_string()), found["log_ratio"].to_numpy()
+
+
 def _occurrences(texts: pa.Array, terms: pa.Array | None = None) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The given terms, or else all, and the distinct pairs of a text's and a term's number in ascending order."""
     words = letter_words(texts)
     numbered = words.values.view(pa.large_string()).dictionary_encode()
     distinct = numbered.dictionary
-    stems = pc.utf8_replace_slice(distinct, STEM_LETTERS, 1 << 31, "-")
-    forms = [distinct, pc.if_else(pc.greater(pc.utf8_length(distinct), STEM_LETTERS), stems, None)]
+    lengths = pc.utf8_length(distinct)
+    stems = [pc.if_else(pc.greater(lengths, n), pc.utf8_replace_slice(distinct, n, 1 << 31, "-"), None) for n in STEMS]
+    forms = [distinct, *stems]
     if terms is None:
         terms = pa.concat_arrays(forms).drop_null().unique()
 
@@ -102,11 +121,10 @@ def _occurrences(texts: pa.Array, terms: pa.Array | None = None) -> tuple[pa.Arr
 
 
 def _term_usage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in blocks_of(batch["text"]):
-            terms, text_of, term_of = _occurrences(batch["text"][rows])
-            total = np.bincount(term_of, batch["label"][rows].to_numpy()[text_of]).astype(float)
-            yield pa.record_batch({"term": terms.cast(pa.string()), "n": np.bincount(term_of), "total": total})
+    for label, texts in blocks_by(batches, "label"):
+        terms, _, term_of = _occurrences(texts)
+        labels = pa.repeat(label, len(terms))
+        yield pa.record_batch({"term": terms.cast(pa.string()), "label": labels, "n": np.bincount(term_of)})
 
 
 def _term_lists(terms: pa.Array, texts: pa.Array) -> pa.Array:
