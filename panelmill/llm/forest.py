@@ -33,8 +33,8 @@ class Forest:
 def fit_forest(examples: DataFrame, features: Sequence[str], label: str, n_trees: int, max_depth: int) -> Forest:
     """Fit on numeric columns without nulls, and a label of 0 or 1."""
     vectors = VectorAssembler(inputCols=list(features), outputCol="_vector").transform(examples)
-    learner = RandomForestClassifier(featuresCol="_vector", labelCol=label, numTrees=n_trees, maxDepth=max_depth, seed=0)
-    descriptions = [tree.toDebugString for tree in learner.fit(vectors).trees]
+    learner = RandomForestClassifier(featuresCol="_vector", labelCol=label, numTrees=n_trees, maxDepth=max_depth)
+    descriptions = [tree.toDebugString for tree in learner.setSeed(0).fit(vectors).trees]
     node = re.compile(r"If \(feature (?P<feature>\d+) <= (?P<threshold>\S+)\)|Predict: (?P<vote>\d)")
     return Forest(tuple(_read_tree(node.finditer(description), features) for description in descriptions))
 

@@ -63,7 +63,8 @@ def fit_language_filters(
     if totals:
         rates = counts.withColumn("number", (F.array_position(F.lit(list(totals)), F.col("lang")) - 1).cast("int"))
         rates = rates.withColumn("rate", F.col("n") / F.lit(list(totals.values()))[F.col("number")])
-        rates = rates.where(F.col("rate") >= min_rate).withColumn("top", F.max("rate").over(Window.partitionBy("ngram")))
+        rates = rates.where(F.col("rate") >= min_rate)
+        rates = rates.withColumn("top", F.max("rate").over(Window.partitionBy("ngram")))
         slots = F.array(*[F.shiftrightunsigned("ngram", shift).bitwiseAND(n_slots - 1) for shift in _PROBE_SHIFTS])
         bits = rates.where(F.col("rate") >= min_relative_rate * F.col("top")).withColumn("slot", F.explode(slots))
         masks = bits.groupBy(F.expr("number div 8"), "slot").agg(F.expr("bit_or(shiftleft(1, number % 8))"))

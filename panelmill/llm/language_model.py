@@ -109,21 +109,23 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         an add-one unigram model, to compare with), `score` (that under the hidden Markov model) and `perplexity`.
     """
     score_block = partial(_score_block, model.hmm, model.lexicon, model.symbol_weights)
-    scored = docs.select("doc_id", blocks.map_texts(F.col("text"), score_block, _PARTLY_SCORED, _BLOCK_BYTES).alias("x"))
+    partly = blocks.map_texts(F.col("text"), score_block, _PARTLY_SCORED, _BLOCK_BYTES)
+    scored = docs.select("doc_id", partly.alias("partly"))
     # Row numbers are stable once they are written down.
-    scored = materialize(scored.select("doc_id", "x.*", F.monotonically_increasing_id().alias("row")))
+    scored = materialize(scored.select("doc_id", "partly.*", F.monotonically_increasing_id().alias("row")))
 
     rare = scored.select("row", F.explode("rare").alias("word")).join(model.rare_words, "word")
     rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare"))
-    log_total = math.log10(model.n_tokens + model.n_distinct + 1)
+    log_total, score = math.log10(model.n_tokens + model.n_distinct + 1), F.expr("log_probability + log_rare")
     whole = scored.join(rare, "row", "left").fillna(0, ["n_rare", "log_rare"])
     return whole.select(
         "doc_id",
         "n_tokens",
         F.expr("n_common + n_rare").alias("n_known"),
         (F.expr("log_counts + log_rare") - F.col("n_tokens") * log_total).alias("base_score"),
-        F.expr("log_probability + log_rare").alias("score"),
-    ).withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
+        score.alias("score"),
+        F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
+    )
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -191,7 +193,8 @@ def _count_partition(hmm: Hmm, states: list[str], batches: Iterator[pa.RecordBat
     for batch in batches:
         for rows in blocks.blocks_of(batch["symbols"], _BLOCK_TOKENS * symbol_type.itemsize):
             data, offsets = blocks.to_bytes(batch["symbols"][rows])
-            table += np.vstack(expected_counts(hmm, data.view(symbol_type).astype(int), offsets // symbol_type.itemsize))
+            symbols = data.view(symbol_type).astype(int)
+            table += np.vstack(expected_counts(hmm, symbols, offsets // symbol_type.itemsize))
     used = np.flatnonzero(table.any(axis=1))
     yield pa.record_batch([used, *table[used].T], ["row", *states])
 
@@ -211,12 +214,12 @@ def _score_block(hmm: Hmm, lexicon: Lexicon, weights: np.ndarray, texts: pa.Arra
     text_of, is_rare = blocks.owners(tokens.offsets), places == len(lexicon.words)
     log_counts = np.bincount(text_of, np.log10(np.append(lexicon.counts, 0) + 1)[places])
     within_symbols = log_counts - np.bincount(text_of, np.log10(weights)[symbols])
-    rare_offsets = blocks.offsets_of(is_rare)[tokens.offsets]
+    rare_offsets = blocks.offsets_of(is_rare)[tokens.offsets].astype(np.int32)
     named = {
         "n_tokens": np.diff(tokens.offsets),
         "n_common": np.diff(tokens.offsets - rare_offsets),
         "log_counts": log_counts,
         "log_probability": log10_likelihoods(hmm, symbols, tokens.offsets) + within_symbols,
-        "rare": pa.ListArray.from_arrays(rare_offsets.astype(np.int32), tokens.values.filter(is_rare).cast(pa.binary())),
+        "rare": pa.ListArray.from_arrays(rare_offsets, tokens.values.filter(is_rare).cast(pa.binary())),
     }
     return pa.record_batch(named).to_struct_array()

@@ -52,10 +52,11 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every candidate for a secret, with the forest's verdict. Its digest stands in for it, so nothing leaks."""
+    """Every candidate for a secret, with the forest's verdict. Its digest stands in for its text."""
     classifier = fit_secret_classifier(starter_findings(spark))
     findings = scan_secrets(read_table(spark, data_dir, "documents"), classifier, path="source")
-    return findings.select("doc_id", "start", "length", F.sha2("value", 256).alias("value_sha256"), "score", "is_secret")
+    digest = F.sha2("value", 256).alias("value_sha256")
+    return findings.select("doc_id", "start", "length", digest, "score", "is_secret")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +92,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     model = fit_language_model(docs.where(~held_out(7)))
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
-    scores = score_documents(docs, model)
-    return scores.select("doc_id", held_out(7), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity")
+    counts, scores = ["n_tokens", "n_known", train_tokens], ["base_score", "score", "perplexity"]
+    return score_documents(docs, model).select("doc_id", held_out(7), *counts, *scores)
 
 
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:

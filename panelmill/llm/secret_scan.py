@@ -74,7 +74,8 @@ def fit_secret_classifier(
     label are ignored. If none remain, every candidate counts as a secret.
     """
     finding = F.struct("value", "before", "after", "path")
-    picked = findings.dropna(subset=["value", "is_secret"]).orderBy(F.xxhash64(finding), "is_secret").limit(max_findings)
+    labelled = findings.dropna(subset=["value", "is_secret"])
+    picked = labelled.orderBy(F.xxhash64(finding), "is_secret").limit(max_findings)
     examples = materialize(picked.select(F.col("is_secret").cast("int"), fields_of(_features(finding, dictionary))))
     if examples.isEmpty():
         return SecretClassifier(Forest((1,)), tuple(dictionary))
@@ -91,10 +92,10 @@ def scan_secrets(docs: DataFrame, classifier: SecretClassifier, path: str | None
     """
     document = F.struct(document_key().alias("key"), _path(path).alias("path"))
     scored = _scored(docs, document, classifier, path).select("row", F.posexplode("scored").alias("n", "one"))
-    candidates = scored.select("row", "n", F.length("one.gap").alias("skipped"), "one.finding.*", "one.score").distinct()
+    candidates = scored.select("row", "n", F.length("one.gap").alias("skipped"), "one.finding.*", "one.score")
     length = F.length("value").cast("long")
     end = F.sum(F.col("skipped") + length).over(Window.partitionBy("row").orderBy("n"))
-    return candidates.select(
+    return candidates.distinct().select(
         "row.key.doc_id",
         (end - length).alias("start"),
         length.alias("length"),

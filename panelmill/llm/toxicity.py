@@ -93,9 +93,10 @@ def _telling_terms(sample: DataFrame, max_terms: int, min_z: float) -> tuple[pa.
         odds = (above + 2 * share) / (n - above + 2 * (1 - share))
         return F.struct(z.alias("z"), F.log(odds * (1 - share) / share).alias("log_ratio"))
 
-    by_grade = F.array(*map(evidence, grades.tolist(), shares.tolist())).cast("array<struct<z double, log_ratio double>>")
+    by_grade = F.array(*map(evidence, grades.tolist(), shares.tolist()))
+    best = F.array_max(by_grade.cast("array<struct<z double, log_ratio double>>"))
     usage = sample.mapInArrow(_term_usage, "term string, label int, n long")
-    rated = usage.groupBy("term").agg(F.array_max(by_grade).alias("best")).select("term", "best.*")
+    rated = usage.groupBy("term").agg(best.alias("best")).select("term", "best.*")
     telling = rated.where((F.col("z") >= min_z) & (F.col("log_ratio") >= MIN_LOG_RATIO))
     found = telling.orderBy(F.desc("z"), "term").limit(max_terms).toArrow()
     return found["term"].combine_chunks().cast(pa.large_string()), found["log_ratio"].to_numpy()

@@ -29,6 +29,7 @@ from panelmill.storage.filesystem import FileSystem
 from panelmill.storage.scratch import materialize
 
 _BUFFER_BYTES, _BATCH_BYTES, _BATCH_RECORDS = 1 << 20, 8 << 20, 2048
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _RECORD = pa.schema(
     {
         "path": pa.string(),
@@ -159,8 +160,7 @@ def _encode_page(page: dict[str, Any], date: str, level: int) -> bytes:
         fields["Page-ID"] = page["page_id"]
     if page["original"] is not None:
         fields |= {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": _record_id(page["original"], page["digest"])}
-    head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {page['payload_bytes']}\r\n\r\n"
-    return encode_record(fields, head.encode() + (page["payload"] or b""), level)
+    return encode_record(fields, _HTTP_HEAD % page["payload_bytes"] + (page["payload"] or b""), level)
 
 
 def _write_archive(prefix: str, date: str, level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

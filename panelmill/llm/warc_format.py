@@ -24,7 +24,8 @@ class BadRecord(Exception):
 
 def encode_record(fields: Mapping[str, str], block: bytes, level: int) -> bytes:
     """One gzip member with a record of `block`. Its length and digest are added to the header `fields`."""
-    fields = {**fields, "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
+    digest = hashlib.sha256(block).hexdigest()
+    fields = {**fields, "WARC-Block-Digest": f"sha256:{digest}", "Content-Length": len(block)}
     header = "WARC/1.1\r\n" + "".join(f"{name}: {value}\r\n" for name, value in fields.items()) + "\r\n"
     return zlib.compress(header.encode() + block + _RECORD_END, level, _GZIP)
 

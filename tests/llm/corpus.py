@@ -53,7 +53,8 @@ def documents(spark: SparkSession, texts: Iterable[str | None], ids: Sequence[in
 
 def odd_documents(spark: SparkSession) -> tuple[DataFrame, list[tuple[int | None, str | None]]]:
     """The odd texts, a row that is repeated, an id with two texts, and two rows without an id."""
-    rows = [*enumerate(ODD_TEXTS), *[(50, prose(50))] * 2, (51, prose(51)), (51, prose(52)), (None, prose(53)), (None, None)]
+    rows = [*enumerate(ODD_TEXTS), *[(50, prose(50))] * 2, (51, prose(51)), (51, prose(52))]
+    rows += [(None, prose(53)), (None, None)]
     return documents(spark, [text for _, text in rows], [doc_id for doc_id, _ in rows]), rows
 
 

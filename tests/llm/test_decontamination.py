@@ -60,8 +60,8 @@ def test_overlapping_matches_equal_brute_force_however_the_benchmark_is_divided(
 
 def test_odd_documents_and_odd_items(spark):
     docs, rows = odd_documents(spark)
-    items = [(1, None), (2, ""), (3, "?!"), (10, "two, words"), (9, "TWO"), (9, "TWO"), (None, "one"), (4, "echo " * 40)]
-    items += [(5, LONG_TEXT[-400:]), (6, prose(50)[:150]), (7, "漢字 🙂🙂"), (8, "àé")]
+    items = [(1, None), (2, ""), (3, "?!"), (10, "two, words"), (9, "TWO"), (9, "TWO"), (None, "one")]
+    items += [(4, "echo " * 40), (5, LONG_TEXT[-400:]), (6, prose(50)[:150]), (7, "漢字 🙂🙂"), (8, "àé")]
     assert summary(find_overlap(docs, benchmark(spark, items))) == expected_summary(rows, items)
     kept = drop_contaminated(docs, benchmark(spark, items))
     assert kept.columns == docs.columns

@@ -30,7 +30,7 @@ def test_decisions_and_scores_equal_those_of_exact_sets(spark, monkeypatch):
     monkeypatch.setattr(language_id, "_POSITIONS_AT_ONCE", 997)
     filters = fitted(spark, TRAINING, min_relative_rate=0)
     sets = {lang: {ngram for text, own in TRAINING if own == lang for ngram in ngrams(text)} for lang in SYLLABLES}
-    texts = [f"«{prose(n, 1 + n % 7, 'aa')}» {prose(n, n % 5, 'bb').upper()}—{prose(n, n % 3, 'cc')}" for n in range(90)]
+    texts = [f"«{prose(n, 1 + n % 7)}» {prose(n, n % 5, 'bb').upper()}—{prose(n, n % 3, 'cc')}" for n in range(90)]
     for doc_id, lang, score in identify_languages(documents(spark, texts), filters).collect():
         hits = {own: sum(ngram in known for ngram in ngrams(texts[doc_id])) for own, known in sets.items()}
         assert (hits[lang], score) == (max(hits.values()), pytest.approx(hits[lang] / sum(hits.values()), abs=1e-4))
@@ -58,7 +58,8 @@ def test_odd_rows_in_training_and_in_prediction(spark):
     docs, rows = odd_documents(spark)
     found = identify_languages(docs, filters).collect()
     assert len(found) == len(rows) and all(0 <= row.score <= 1 for row in found)
-    assert Counter(tuple(row) for row in found if row.lang_pred == "und") == {(n, "und", 0): 1 for n in (0, 1, 2, 6, None)}
+    undetermined = Counter(tuple(row) for row in found if row.lang_pred == "und")
+    assert undetermined == {(n, "und", 0): 1 for n in (0, 1, 2, 6, None)}
     assert {row.lang_pred for row in found if row.doc_id in (10, 50, 51)} == {"aa"}
     assert [tuple(row) for row in found if row.doc_id == 9] == [(9, "cc", 0)]
 

@@ -9,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from panelmill.llm import language_model
 from panelmill.llm.blocks import offsets_of
 from panelmill.llm.hmm import Hmm, expected_counts, log10_likelihoods
 from panelmill.llm.language_model import WORD_CLASSES, LanguageModel, fit_language_model, score_documents
@@ -32,10 +31,8 @@ def test_likelihoods_and_expected_counts_equal_sums_over_all_paths():
     likelihoods, counts = [], Hmm(*map(np.zeros_like, hmm))
     for symbols in sequences:
         paths = list(product(range(3), repeat=len(symbols)))
-        weights = [
-            hmm.start[path[0]] * hmm.emissions[symbols, path].prod() * math.prod(hmm.transitions[m] for m in pairwise(path))
-            for path in paths
-        ]
+        chances = [hmm.start[path[0]] * math.prod(hmm.transitions[move] for move in pairwise(path)) for path in paths]
+        weights = np.multiply(chances, [hmm.emissions[symbols, path].prod() for path in paths])
         likelihoods.append(math.log10(sum(weights)))
         for path, share in zip(paths, np.divide(weights, sum(weights)), strict=True):
             counts.start[path[0]] += share
@@ -68,14 +65,16 @@ def test_a_score_is_the_forward_probability_of_symbols_times_that_of_words_in_th
     tokens = [word.encode() for word in [*brute_force.lower_words(text), ""]]
     states = model.hmm.start
     for token, symbol in zip(tokens, model.lexicon.look_up(pa.array(tokens, pa.large_binary()))[1], strict=True):
-        states = (states * model.hmm.emissions[symbol] * (counts.get(token, 0) + 1) / shares[symbol]) @ model.hmm.transitions
+        emitted = model.hmm.emissions[symbol] * (counts.get(token, 0) + 1) / shares[symbol]
+        states = (states * emitted) @ model.hmm.transitions
     assert score_documents(documents(spark, [text]), model).first().score == pytest.approx(math.log10(states.sum()))
 
 
 def test_states_learn_what_a_unigram_model_cannot(spark, model):
     unseen = [prose(n, 150, lang) for n, lang in enumerate(SYLLABLES)]
     interleaved = " ".join(word for words in zip(*map(str.split, unseen), strict=True) for word in words)
-    *single, in_turn, mixed = sorted(score_documents(documents(spark, [*unseen, " ".join(unseen), interleaved]), model).collect())
+    docs = documents(spark, [*unseen, " ".join(unseen), interleaved])
+    *single, in_turn, mixed = sorted(score_documents(docs, model).collect())
     assert all(row.score > row.base_score + 0.1 * row.n_tokens for row in single)
     assert in_turn.base_score == pytest.approx(mixed.base_score) and in_turn.score > mixed.score + 100
 

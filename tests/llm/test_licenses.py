@@ -56,8 +56,10 @@ def test_odd_rows_several_licenses_and_odd_templates(spark):
     scattered = f"licensed under the {prose(1, 50)} under the MIT {prose(2, 50)} the MIT license"
     texts = [both, both, f"{LONG_TEXT} {dict(STANDARD_TEXTS)['ISC']}", "All rights reserved. " * 200, scattered]
     docs = odd_documents(spark)[0].union(documents(spark, texts, [70, 70, None, 71, 72]))
-    given = common_notices(spark).union(templates(spark, [(None, "echo echo echo"), ("A", None), ("B", "two words")] * 2))
-    expected = [(70, "MIT", 0, 5), (70, "Apache-2.0", 5, 8), (None, "ISC", 60_000, 20), (71, "All-Rights-Reserved", 0, 3)]
+    unusable = [(None, "echo echo echo"), ("A", None), ("B", "two words")]
+    given = common_notices(spark).union(templates(spark, unusable * 2))
+    expected = [(70, "MIT", 0, 5), (70, "Apache-2.0", 5, 8), (None, "ISC", 60_000, 20)]
+    expected += [(71, "All-Rights-Reserved", 0, 3)]
     assert bag(find_licenses(docs, given), "doc_id", "license", "first_word", "n_words") == Counter(expected)
 
 

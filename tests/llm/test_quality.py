@@ -42,7 +42,8 @@ def test_sequential_covering_recovers_two_rules_from_noisy_labels():
         return (rows["a"] > 0.9) | (rows["b"] <= 0.3) & (rows["c"] > 0.6)
 
     rules = learn_rules(sample, truth(sample) ^ (rng.random(4000) < 0.03))
-    assert sorted(sorted({condition.statistic for condition in rule.conditions}) for rule in rules) == [["a"], ["b", "c"]]
+    tested = [sorted({condition.statistic for condition in rule.conditions}) for rule in rules]
+    assert sorted(tested) == [["a"], ["b", "c"]]
     assert np.mean(np.any([rule.covers(unseen) for rule in rules], axis=0) == truth(unseen)) > 0.99
 
 
@@ -50,7 +51,8 @@ def test_nothing_is_learned_from_noise_from_ties_or_from_one_kind():
     rng = np.random.default_rng(2)
     assert learn_rules({name: rng.random(2000) for name in "abc"}, rng.random(2000) < 0.1) == []
     assert learn_rules({"a": np.ones(50)}, np.arange(50) < 20) == []
-    assert learn_rules({"a": np.arange(9.0)}, np.ones(9, bool)) == learn_rules({"a": np.empty(0)}, np.empty(0, bool)) == []
+    assert learn_rules({"a": np.arange(9.0)}, np.ones(9, bool)) == []
+    assert learn_rules({"a": np.empty(0)}, np.empty(0, bool)) == []
 
 
 def test_the_first_rule_that_holds_is_reported(spark):

@@ -49,7 +49,8 @@ def test_a_record_of_another_writer_is_verified_by_its_base_32_sha_1():
     block = b"HTTP/1.1 200 OK\r\nVary: a\r\nVary: b\r\nX-Long: one\r\n two\r\n\r\n" + body
     head = b"WARC/1.0\r\nwarc-type: response\r\nContent-Type: application/http\r\nWARC-Payload-Digest: sha1:%s\r\n"
     record = head % base64.b32encode(hashlib.sha1(body).digest()) + b"Content-Length: %d\r\n\r\n" % len(block) + block
-    sound, tampered = read(*[gzip.compress(data + b"\r\n\r\n") for data in (record, record.replace(b"hello", b"jello"))])
+    record += b"\r\n\r\n"
+    sound, tampered = read(gzip.compress(record), gzip.compress(record.replace(b"hello", b"jello")))
     assert (sound["payload"], sound["http_headers"]) == (body, {"vary": "a, b", "x-long": "one two"})
     assert tampered["error"] == "the payload does not match its digest"
 
