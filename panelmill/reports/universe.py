@@ -152,7 +152,7 @@ def subsector_counts(scopes: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def ticker_alignment(x_ts: DataFrame, x_static: DataFrame) -> DataFrame:
-    """(ticker, status, n_rows, subsetor) for every ticker of either table: in 'both', 'only_x_ts' or 'only_x_static'."""
+    """(ticker, status, n_rows, subsetor) per ticker of either table: in 'both', 'only_x_ts' or 'only_x_static'."""
     counts = x_ts.groupBy("ticker").agg(F.count("*").alias("n"))
     both = counts.join(x_static.select("ticker", "subsetor", F.lit(True).alias("static")), "ticker", "full")
     status = "CASE WHEN n IS NULL THEN 'only_x_static' WHEN static THEN 'both' ELSE 'only_x_ts' END AS status"

@@ -75,9 +75,10 @@ def write_raw_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
-def workbook(sheets: Mapping[str, Sequence[Sequence]], inline: bool = False) -> bytes:
+def workbook(sheets: Mapping[str, Sequence[Sequence]], inline: bool = False, from_1904: bool = False) -> bytes:
     """An xlsx file. Text that starts with '#' is an error cell, and the sheet files are numbered against tab order."""
     strings: list[str] = []
+    day_zero, options = (date(1904, 1, 1), '<workbookPr date1904="1"/>') if from_1904 else (date(1899, 12, 30), "")
 
     def cell(value: object, row_no: int, col_no: int) -> str:
         letters = (chr(64 + col_no // 26) if col_no >= 26 else "") + chr(65 + col_no % 26)
@@ -85,7 +86,7 @@ def workbook(sheets: Mapping[str, Sequence[Sequence]], inline: bool = False) ->
         if isinstance(value, bool):
             return f'{start} t="b"><v>{int(value)}</v></c>'
         if isinstance(value, date):
-            return f'{start} s="{1 + row_no % 2}"><v>{(value - date(1899, 12, 30)).days}.75</v></c>'
+            return f'{start} s="{1 + row_no % 2}"><v>{(value - day_zero).days}.75</v></c>'
         if not isinstance(value, str):
             return f'{start} s="{3 * (row_no % 2)}"><v>{value!r}</v></c>'
         if value.startswith("#"):
@@ -113,12 +114,13 @@ def workbook(sheets: Mapping[str, Sequence[Sequence]], inline: bool = False) ->
 
     parts = {f"xl/worksheets/sheet{len(sheets) - i}.xml": sheet(rows) for i, rows in enumerate(sheets.values())}
     tabs = "".join(f'<sheet name={quoteattr(name)} r:id="r{i}"/>' for i, name in enumerate(sheets))
+    contents = f"{options}<sheets>{tabs}</sheets>"
     targets = [("worksheet", f"/{path}") for path in parts]
     targets += [("sharedStrings", "strings.xml"), ("styles", "styles.xml")]
     parts |= {
         "_rels/.rels": relations([("officeDocument", "xl/workbook.xml")]),
         "xl/_rels/workbook.xml.rels": relations(targets),
-        "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_RELATION}"><sheets>{tabs}</sheets></workbook>',
+        "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_RELATION}">{contents}</workbook>',
         "xl/strings.xml": f'<sst xmlns="{_MAIN}">{"".join(strings)}</sst>',
         "xl/styles.xml": _STYLES,
     }

@@ -221,7 +221,8 @@ def test_repeated_keys_in_a_wide_table_are_averaged_or_refused(spark, odd_market
     with pytest.raises(ValueError, match="ALFA3 has more than one row on 2023-02-13"):
         ingest.price_matrix(spark, odd_market, str(tmp_path), strict=True)
     assert not Store(spark, tmp_path).has("exports/all_close")
-    assert rows_of(ingest.price_matrix(spark, odd_market, str(tmp_path), "roa", strict=True), "n_repeated") == [(0,)] * 2
+    unrepeated = ingest.price_matrix(spark, odd_market, str(tmp_path), "roa", strict=True)
+    assert rows_of(unrepeated, "n_repeated") == [(0,)] * 2
     text = "".join(file.read_text() for file in files_of(Store(spark, tmp_path), "exports/all_roa"))
     assert [line[:10] for line in text.splitlines()] == ["date,BETA3", "2023-02-18", "2023-03-31"]
 

@@ -116,6 +116,14 @@ def test_workbook_cells_keep_their_place_and_type(spark):
     assert rows_of(workbooks.unreadable_workbooks(decoded), "upload_id") == [(2,), (3,), (4,)]
 
 
+def test_a_workbook_that_counts_days_from_1904_shows_the_same_dates(spark):
+    sheets = {"tab": [[date(2020, 1, 1)]]}
+    files = [(number, "x.xlsx", "any", moment(0), workbook(sheets, from_1904=bool(number))) for number in (0, 1)]
+    decoded = workbooks.decode_rows(local_table(spark, files, SCHEMAS["workbook_files"]).coalesce(1))
+    assert rows_of(workbooks.workbook_cells(decoded), "date_value") == [(date(2020, 1, 1),)] * 2
+    assert decoded.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_series_names_bind_by_position_and_copies_are_dropped(spark):
     sheets = [
         [
