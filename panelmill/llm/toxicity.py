@@ -65,7 +65,7 @@ def fit_severity_model(
     examples = examples.orderBy("order").limit(max_labelled).toArrow()
     lists = examples["terms"].combine_chunks()
     rows, features = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
-    prior = 1.5 * np.maximum(log_ratios - STRONG_LOG_RATIO, 0), (log_ratios / STRONG_LOG_RATIO) ** 2
+    prior = 1.5 * np.maximum(log_ratios - STRONG_LOG_RATIO, 0), 3 * (log_ratios / STRONG_LOG_RATIO) ** 3
     return SeverityModel(terms, fit_ordinal(rows, features, examples["label"].to_numpy(), *prior))
 
 
