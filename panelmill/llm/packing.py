@@ -12,7 +12,6 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,7 +101,8 @@ def pack_documents(
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     n_shards = max(1, -(-texts.count() // shard_documents))
     mixed = F.xxhash64("doc_id", "text")
-    shards = texts.repartition(n_shards, mixed).sortWithinPartitions(mixed, "doc_id")
+    dealt = texts.withColumn("shard", F.pmod(mixed, F.lit(n_shards)).cast("int"))
+    shards = dealt.repartitionById(n_shards, "shard").sortWithinPartitions(mixed, "doc_id")
     pack = partial(_pack_shard, BlockTokenizer(tokenizer_path), window, end_id)
     return shards.mapInArrow(pack, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {_PIECE_COLUMNS}")
 
@@ -131,7 +131,7 @@ def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -
 def _pack_shard(
     tokenizer: BlockTokenizer, window: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    next_sequence = TaskContext.get().partitionId() * _SEQUENCES_PER_SHARD
+    next_sequence = 0
     pool: list[_Piece] = []
 
     def placed(pieces: list[_Piece]) -> Iterator[pa.RecordBatch]:
@@ -145,6 +145,7 @@ def _pack_shard(
 
     for batch in batches:
         id_type = batch["doc_id"].type
+        next_sequence = max(next_sequence, batch["shard"][0].as_py() * _SEQUENCES_PER_SHARD)
         for rows in blocks_of(batch["text"], _TOKENIZED_BYTES):
             documents = zip(batch["doc_id"][rows].to_pylist(), tokenizer.encode(batch["text"][rows]), strict=True)
             pieces = list(_cut(documents, window, end_id))

@@ -63,7 +63,7 @@ def test_every_token_of_odd_rows_lies_in_one_place_of_a_gapless_sequence(spark,
     monkeypatch.setattr(packing, "POOL_TOKENS", 100)
     monkeypatch.setattr(packing, "_TOKENIZED_BYTES", 1000)
     docs, rows = odd_documents(spark)
-    pieces = pack_documents(docs, default_tokenizer(), window=500, shard_documents=8).collect()
+    pieces = pack_documents(docs, default_tokenizer(), window=500, shard_documents=8).coalesce(1).collect()
     expected = Counter()
     for doc_id, text in rows:
         ids = [*exact.encode(text or "", add_special_tokens=False).ids, 1]
