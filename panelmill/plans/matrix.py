@@ -13,6 +13,9 @@ from panelmill.operators.reshape import array_sql, distinct_names, quoted
 from panelmill.operators.scaling import Scale
 from panelmill.storage.scratch import materialize
 
+# With up to this many series, a year of their values and masks takes under two megabytes.
+BROADCAST_SERIES = 256
+
 
 @dataclass(frozen=True)
 class FeatureMatrix:
@@ -93,6 +96,8 @@ class FeatureMatrix:
         market = self.named_market()
         series, masks = market.columns[1 : 1 + len(self.shared)], market.columns[1 + len(self.shared) :]
         columns = ["date", "ticker", *self.own_features, *series, *self.own_masks, *masks]
+        # Spark overestimates a table that is widened from arrays, and would shuffle all rows to join it.
+        market = F.broadcast(market) if len(self.shared) <= BROADCAST_SERIES else market
         return self.rows.join(market, "date", "left").selectExpr(*map(quoted, columns))
 
     def named_market(self) -> DataFrame:

@@ -53,7 +53,7 @@ def materialize(df: DataFrame) -> DataFrame:
     broadcasts it in a join if it is under the session's threshold and shuffles it otherwise.
     """
     folder = scratch_folder(df.sparkSession)
-    df.write.parquet(folder)
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
