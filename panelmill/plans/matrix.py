@@ -58,6 +58,11 @@ class FeatureMatrix:
         """The matrix over the dates that satisfy a condition."""
         return FeatureMatrix(self.rows.where(on_date), self.market.where(on_date), self.prices, self.own, self.shared)
 
+    def gathered_by_year(self) -> FeatureMatrix:
+        """The matrix with each year's rows brought together while they are narrow. A large year gets several tasks."""
+        rows = self.rows.withColumn("_year", F.year("date")).hint("rebalance", "_year").drop("_year")
+        return FeatureMatrix(rows, self.market, self.prices, self.own, self.shared)
+
     def year_counts(self) -> DataFrame:
         """(ticker, year, n_rows), which tells how far back a window of so many rows reaches."""
         return self.rows.groupBy("ticker", F.year("date").alias("year")).agg(F.count("*").alias("n_rows"))

@@ -123,11 +123,12 @@ def _store_matrix(layers: Layers, store: Store) -> None:
     """x_ts, divided by year, with all that belongs to it.
 
     That is its market part, each ticker's rows per year, the manifest, a copy of prices, each feature's observed
-    share, and the universe and bounds with which later days can be added.
+    share, and the universe and bounds with which later days can be added. In date order, the market columns are runs
+    of equal values that take almost no space, and a reader of some days skips the others.
     """
     in_parallel(
         store.spark,
-        lambda: store.write(tables.X_TS, layers.matrix.named(), F.year("date")),
+        lambda: store.write(tables.X_TS, layers.matrix.gathered_by_year().named(), F.year("date"), order=["date"]),
         lambda: store.write(tables.X_TS_YEARS, layers.matrix.year_counts()),
         lambda: store.write(tables.X_TS_MACRO, layers.matrix.named_market()),
         lambda: store_manifest(layers.panel_keys, layers.scales, layers.settings, store),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
 from typing import Any
@@ -87,15 +87,18 @@ class Store:
             return local_table(self.spark, [], schema)
         return self.spark.read.load(folders, table["format"], schema, **table["options"])
 
-    def write(self, name: str, df: DataFrame, partition: Column | None = None, gather: bool = False) -> DataFrame:
+    def write(
+        self, name: str, df: DataFrame, partition: Column | None = None, gather: bool = False, order: Sequence[str] = ()
+    ) -> DataFrame:
         """Replace a table and return it as stored.
 
         Args:
             partition: Gives each row a label of letters, digits, hyphens and underscores.
             gather: Whether to bring each partition's rows together first, so that there is not a file per task and
                 partition. Spark still spreads a large partition over several tasks.
+            order: The columns by which each file of a partition is sorted.
         """
-        self._register(name, df.schema, self._write_parquet(name, df, partition, gather))
+        self._register(name, df.schema, self._write_parquet(name, df, partition, gather, order))
         return self.read(name)
 
     def write_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -177,7 +180,9 @@ class Store:
     def _new_folder(self, name: str) -> str:
         return f"{name}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
-    def _write_parquet(self, name: str, df: DataFrame, partition: Column | None, gather: bool) -> dict[str, str]:
+    def _write_parquet(
+        self, name: str, df: DataFrame, partition: Column | None, gather: bool, order: Sequence[str] = ()
+    ) -> dict[str, str]:
         folder = self._new_folder(name)
         if df.isLocal():
             # A few fitted values would otherwise be spread over a file per core.
@@ -188,6 +193,7 @@ class Store:
         else:
             labelled = df.withColumn(_PARTITION, partition)
             labelled = labelled.hint("rebalance", _PARTITION) if gather else labelled
+            labelled = labelled.sortWithinPartitions(_PARTITION, *order) if order else labelled
             labelled.write.partitionBy(_PARTITION).parquet(f"{self.root}/{folder}")
             parts = self._files.names(f"{self.root}/{folder}/{_PARTITION}=*")
             written = {part.partition("=")[2]: f"{folder}/{part}" for part in parts}

@@ -64,6 +64,12 @@ def test_the_wide_matrix_is_never_shuffled(layers):
     assert shuffle_keys(layers.matrix.named()) == []
 
 
+def test_the_matrix_is_gathered_by_year_before_it_is_widened(layers):
+    named = layers.matrix.gathered_by_year().named()
+    assert shuffle_keys(named) == [["_year"]]
+    assert plan_of(named).index("BroadcastHashJoin") < plan_of(named).index("Exchange hashpartitioning")
+
+
 def test_the_sample_index_needs_one_shuffle(layers):
     assert shuffle_keys(samples.training_samples(layers.matrix, layers.static.vectors, layers.settings)) == [["ticker"]]
 
