@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from panelmill.functions.numeric import add_up, percent
-from panelmill.operators.reshape import quoted, stack
+from panelmill.operators.reshape import quoted, stack, union_all
 from panelmill.storage.scratch import materialize
 
 # Rounding can leave a value that lies on a bin's edge a hair short of it, in units of bin widths.
@@ -43,28 +43,45 @@ def column_coverage(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (
     return totals.select(*by, "feature", "n_rows", "n_values", percent("n_values", "n_rows").alias("coverage_pct"))
 
 
-def table_profile(df: DataFrame) -> DataFrame:
-    """One row that describes a table: (n_rows, n_tickers, n_dates, first_date, last_date, abs_sum).
+def table_profiles(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """One row that describes each table: (`label`, n_rows, n_tickers, n_dates, first_date, last_date, abs_sum).
 
     `abs_sum` adds the absolute values of all doubles, also those in arrays, as a checksum of the contents. Figures
-    about a `ticker` or `date` column that the table lacks are null.
+    about a `ticker` or `date` column that a table lacks are null. All tables share one aggregation.
     """
+    names = list(tables)
+    spark = tables[names[0]].sparkSession
+    # A row that counts for nothing keeps an empty table in the result.
+    blanks = spark.range(0, len(names), 1, 1).selectExpr("int(id) AS table_no")
+    parts = [_profiled_rows(table).withColumn("table_no", F.lit(n)) for n, table in enumerate(tables.values())]
+    rows = union_all(parts).unionByName(blanks, allowMissingColumns=True)
+
+    def n_distinct(column: str) -> Column:
+        has_column = F.lit([column in table.columns for table in tables.values()])
+        return F.when(F.get(has_column, "table_no"), F.count_distinct(column))
+
+    profiles = rows.groupBy("table_no").agg(
+        F.count("magnitude").alias("n_rows"),
+        n_distinct("ticker").alias("n_tickers"),
+        n_distinct("date").alias("n_dates"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.coalesce(F.sum("magnitude"), F.lit(0.0)).alias("abs_sum"),
+    )
+    return profiles.select(F.get(F.lit(names), "table_no").alias(label), *profiles.columns[1:])
+
+
+def _profiled_rows(df: DataFrame) -> DataFrame:
+    """(ticker, date, magnitude) for each row, the last never null."""
     magnitudes = [F.lit(0.0)]
     for field in df.schema:
         if isinstance(field.dataType, DoubleType):
             magnitudes.append(F.expr(f"coalesce(abs({quoted(field.name)}), 0D)"))
         elif isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, DoubleType):
             magnitudes.append(F.expr(f"coalesce(reduce({quoted(field.name)}, 0D, (s, x) -> s + abs(nvl(x, 0D))), 0D)"))
-    has_ticker, has_date = "ticker" in df.columns, "date" in df.columns
-    no_count, date = F.lit(None).cast("bigint"), F.col("date") if has_date else F.lit(None).cast("date")
-    return df.agg(
-        F.count("*").alias("n_rows"),
-        (F.count_distinct("ticker") if has_ticker else no_count).alias("n_tickers"),
-        (F.count_distinct("date") if has_date else no_count).alias("n_dates"),
-        F.min(date).alias("first_date"),
-        F.max(date).alias("last_date"),
-        F.coalesce(F.sum(add_up(magnitudes)), F.lit(0.0)).alias("abs_sum"),
-    )
+    kinds = {"ticker": "string", "date": "date"}
+    keys = [name if name in df.columns else F.lit(None).cast(kind).alias(name) for name, kind in kinds.items()]
+    return df.select(*keys, add_up(magnitudes).alias("magnitude"))
 
 
 def histogram(values: DataFrame, ranges: DataFrame, by: str) -> DataFrame:

@@ -8,11 +8,9 @@ from functools import partial
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelmill.concurrency import in_parallel
-from panelmill.operators.reshape import union_all
-from panelmill.operators.summaries import table_profile
+from panelmill.operators.summaries import table_profiles
 from panelmill.plans import tables
 from panelmill.plans.dataset import build_dataset
 from panelmill.plans.stored import built_with, is_built
@@ -69,8 +67,8 @@ def dataset_reports(
         latest.write_all({f"results/{name}": result for name, result in results})
 
     stored = {name: f"results/{name}" for name in reports} | {"assemble_features": tables.X_TS}
-    profiles = (table_profile(latest.read(table)).withColumn("report", F.lit(name)) for name, table in stored.items())
-    return union_all(profile.select("report", "n_rows", "last_date", "abs_sum") for profile in profiles)
+    profiles = table_profiles({name: latest.read(table) for name, table in stored.items()}, "report")
+    return profiles.select("report", "n_rows", "last_date", "abs_sum")
 
 
 def _on_layers(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
