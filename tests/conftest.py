@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from panelmill.session import build_session
+from panelmill.session import SHORT_LOCAL_JOBS, build_session
 from tests.support.market import write_odd_market
 
 
@@ -20,6 +20,7 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 @pytest.fixture(scope="session")
 def spark(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     config = {
+        **SHORT_LOCAL_JOBS,
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
