@@ -22,12 +22,6 @@ TUNING = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# For jobs of a few minutes on one machine. Their stages end before the JVM's optimising compiler has paid for itself,
-# so only its quick compiler runs. Long jobs need the optimising one: do not use this for them, or on a cluster.
-SHORT_LOCAL_JOBS = {
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-}
-
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave `master` unset under spark-submit."""
