@@ -25,7 +25,8 @@ def spark(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFacto
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         **dict(setting.split("=", 1) for setting in request.config.getoption("--conf")),
     }
-    session = build_session("local[*]", config)
+    # A task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", config)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
