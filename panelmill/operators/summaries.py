@@ -56,17 +56,35 @@ def table_profiles(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     parts = [_profiled_rows(table).withColumn("table_no", F.lit(n)) for n, table in enumerate(tables.values())]
     rows = union_all(parts).unionByName(blanks, allowMissingColumns=True)
 
-    def n_distinct(column: str) -> Column:
-        has_column = F.lit([column in table.columns for table in tables.values()])
-        return F.when(F.get(has_column, "table_no"), F.count_distinct(column))
-
-    profiles = rows.groupBy("table_no").agg(
-        F.count("magnitude").alias("n_rows"),
-        n_distinct("ticker").alias("n_tickers"),
-        n_distinct("date").alias("n_dates"),
+    # A ticker's dates are first folded into one bit each, so the distinct counts handle a row per 64 days.
+    spans = rows.groupBy("table_no", "ticker", F.expr("shiftright(unix_date(date), 6) AS span")).agg(
+        F.expr("bit_or(shiftleft(1L, unix_date(date) & 63)) AS days"),
+        F.count("magnitude").alias("n"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
-        F.coalesce(F.sum("magnitude"), F.lit(0.0)).alias("abs_sum"),
+        F.sum("magnitude").alias("magnitude"),
+    )
+    dates = [F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")]
+    margins = spans.groupingSets([["table_no", "ticker"], ["table_no", "span"]], "table_no", "ticker", "span").agg(
+        F.grouping("ticker").alias("by_span"),
+        F.bit_count(F.bit_or("days")).alias("n_days"),
+        F.sum("n").alias("n"),
+        F.sum("magnitude").alias("magnitude"),
+        *dates,
+    )
+
+    def total(column: str) -> Column:
+        return F.expr(f"coalesce(sum({column}) FILTER (WHERE by_span = 1), 0)")
+
+    def if_present(column: str, figure: Column) -> Column:
+        return F.when(F.get(F.lit([column in table.columns for table in tables.values()]), "table_no"), figure)
+
+    profiles = margins.groupBy("table_no").agg(
+        total("n").alias("n_rows"),
+        if_present("ticker", F.count("ticker")).alias("n_tickers"),
+        if_present("date", total("n_days")).alias("n_dates"),
+        *dates,
+        total("magnitude").alias("abs_sum"),
     )
     return profiles.select(F.get(F.lit(names), "table_no").alias(label), *profiles.columns[1:])
 
