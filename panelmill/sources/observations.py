@@ -62,12 +62,16 @@ def report_columns(reports: DataFrame, metrics: Sequence[str]) -> DataFrame:
 
 
 def keyless_rows(raw: RawTables) -> DataFrame:
-    """The quotes and reports that lack a ticker or a date, each whole as JSON: (source, reason, record)."""
+    """The quotes and reports that lack a ticker or a date, each whole as JSON: (source, reason, record).
+
+    The scan is given a filter that Parquet can test on its statistics, so it skips row groups and pages without any.
+    """
 
     def rejected(table: str, date_column: str) -> DataFrame:
         reason = F.when(trimmed(F.col("ticker")) != "", F.when(F.isnull(date_column), "no date")).otherwise("no ticker")
         record = F.to_json(F.struct("*"))
-        rows = raw.read(table).select(F.lit(table).alias("source"), reason.alias("reason"), record.alias("record"))
+        suspects = raw.read(table).where(f"{date_column} IS NULL OR ticker IS NULL OR ticker < '!' OR ticker > '~'")
+        rows = suspects.select(F.lit(table).alias("source"), reason.alias("reason"), record.alias("record"))
         return rows.dropna(subset=["reason"])
 
     return union_all([rejected("daily_quotes", "quote_date"), rejected("quarterly_reports", "report_date")])
