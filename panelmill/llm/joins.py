@@ -10,6 +10,8 @@ from panelmill.storage.scratch import materialize
 # The tables in question have a few columns of fixed width, so this many rows take some tens of megabytes at most.
 BROADCAST_ROWS = 200_000
 SALTS = 1024
+# The 64-bit words of the Bloom filter in `screened_join`, and the bits that a key sets in one of them.
+FILTER_WORDS, FILTER_BITS = 1 << 20, 4
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -21,15 +23,47 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def lookup(rows: DataFrame, table: DataFrame, key: str, spread: Column | str) -> DataFrame:
     """A left join with a table of one narrow row per key, in which no task gets all rows of a frequent key.
 
-    A small table is broadcast. Otherwise the rows of each key are dealt out over salts by their `spread` column, and
-    the key's row of the table is copied to just those salts that occur.
+    A small table is broadcast, and a larger one takes a `salted_join`.
     """
     table = materialize(table)
     if table.count() <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table), key, "left")
+    return salted_join(rows, table, key, spread, "left")
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, spread: Column | str, how: str = "inner") -> DataFrame:
+    """Deal the rows of each key out over salts by `spread`, and copy the table's rows to just the salts that occur.
+
+    `rows` is read twice.
+    """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(SALTS)))
     copies = salted.select(key, "_salt").distinct().join(table, key)
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def screened_join(
+    rows: DataFrame, table: DataFrame, key: str, spread: Column | str, broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
+    """An inner join of very many rows, few of which have a partner in a table of narrow rows. `rows` is read once.
+
+    A small table is broadcast. Otherwise only the rows that pass `screen` are shuffled, in a `salted_join`.
+    """
+    table = materialize(table)
+    if table.count() <= broadcast_rows:
+        return rows.join(F.broadcast(table), key)
+    return salted_join(materialize(screen(rows, table, key)), table, key, spread)
+
+
+def screen(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """All rows whose key is in the table, and a few others, found without a shuffle of `rows`.
+
+    The table's keys become a blocked Bloom filter, which has at most `FILTER_WORDS` rows and so can be broadcast.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS))
+    places = [f"int(shiftright(xxhash64(`{key}`), {58 - 6 * n}) & 63)" for n in range(FILTER_BITS)]
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    words = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.expr("~_bits")) == 0), "semi")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_labelled: int) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmill.llm.columns import document_key, let, text_or_empty, word_windows
-from panelmill.llm.joins import BROADCAST_ROWS, broadcast_if_small
+from panelmill.llm.joins import BROADCAST_ROWS, salted_join, screened_join
 from panelmill.storage.scratch import materialize
 
 WORD = r"[\p{L}\p{N}]+"
@@ -31,7 +31,12 @@ def bands_needed(jaccard: Column, recall: float) -> Column:
 
 
 def find_licenses(
-    docs: DataFrame, templates: DataFrame, shingle_words: int = 3, min_containment: float = 0.8, recall: float = 0.999
+    docs: DataFrame,
+    templates: DataFrame,
+    shingle_words: int = 3,
+    min_containment: float = 0.8,
+    recall: float = 0.999,
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Match whole documents against templates (license, text), of which a license may have several.
 
@@ -43,6 +48,9 @@ def find_licenses(
     Null and empty texts have no match. Templates without a license or shorter than a shingle are ignored. Repeated
     rows are reported once, and null ids stay null.
 
+    Templates with up to `broadcast_rows` shingles in all are broadcast. A larger catalog gives the same result: a
+    Bloom filter of fixed size keeps ordinary prose out of the shuffle, and a common license is spread over many tasks.
+
     Returns:
         One row per document and license, for its best match: `doc_id`, `license`, `containment`, and the `first_word`
         (from 0) and the `n_words` of the passage.
@@ -51,11 +59,9 @@ def find_licenses(
     template_shingles = prepared.select("stride", "n_bands", "fewest", F.explode("shingles").alias("shingle"))
     template_bands = prepared.select("template", F.explode(_bands(F.col("shingles"))).alias("band"))
     contents = prepared.selectExpr("template", "license", "needed", "shingles AS wanted")
-    if template_shingles.count() <= BROADCAST_ROWS:
-        contents = F.broadcast(contents)
 
     shingles = docs.select(document_key().alias("key"), F.posexplode(_shingles(shingle_words)).alias("at", "shingle"))
-    hits = shingles.join(broadcast_if_small(template_shingles.distinct()), "shingle")
+    hits = screened_join(shingles, template_shingles.distinct(), "shingle", "key", broadcast_rows)
     windows = (
         hits.withColumn("window", F.explode(F.expr("array(at div stride, at div stride + 1)")))
         .groupBy("key", "stride", "window", "n_bands", "fewest")
@@ -63,11 +69,14 @@ def find_licenses(
         .where("size(hits) >= fewest")
     )
     banded = windows.select("key", "window", "hits", F.explode(_bands(F.col("hits.shingle"))).alias("band"))
-    retrieved = banded.join(broadcast_if_small(template_bands), "band").drop("band").distinct()
+    retrieved = screened_join(banded, template_bands, "band", "key", broadcast_rows).drop("band").distinct()
+    if template_shingles.count() <= broadcast_rows:
+        candidates = retrieved.join(F.broadcast(contents), "template")
+    else:
+        candidates = salted_join(materialize(retrieved), contents, "template", "key")
 
     verified = (
-        retrieved.join(contents, "template")
-        .withColumn("shared", F.array_intersect("hits.shingle", "wanted"))
+        candidates.withColumn("shared", F.array_intersect("hits.shingle", "wanted"))
         .where("size(shared) >= needed")
         .withColumns({"n_shared": F.size("shared"), "containment": F.size("shared") / F.size("wanted")})
     )

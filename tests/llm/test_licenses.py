@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from panelmill.llm.joins import BROADCAST_ROWS
 from panelmill.llm.license_notices import STANDARD_TEXTS, common_notices
 from panelmill.llm.licenses import BAND_ROWS, bands_needed, find_licenses
 from panelmill.storage.scratch import local_table
@@ -51,7 +52,8 @@ def test_edited_notices_match_exactly_if_enough_of_their_shingles_remain(spark):
     assert found == pytest.approx(expected) and 30 < len(expected) < 90 and min(expected.values()) < 0.85
 
 
-def test_odd_rows_several_licenses_and_odd_templates(spark):
+@pytest.mark.parametrize("broadcast_rows", [BROADCAST_ROWS, 0])
+def test_odd_rows_several_licenses_and_odd_templates(spark, broadcast_rows):
     both = "Licensed under the MIT License. Licensed under the Apache License, Version 2.0."
     scattered = f"licensed under the {prose(1, 50)} under the MIT {prose(2, 50)} the MIT license"
     texts = [both, both, f"{LONG_TEXT} {dict(STANDARD_TEXTS)['ISC']}", "All rights reserved. " * 200, scattered]
@@ -60,7 +62,8 @@ def test_odd_rows_several_licenses_and_odd_templates(spark):
     given = common_notices(spark).union(templates(spark, unusable * 2))
     expected = [(70, "MIT", 0, 5), (70, "Apache-2.0", 5, 8), (None, "ISC", 60_000, 20)]
     expected += [(71, "All-Rights-Reserved", 0, 3)]
-    assert bag(find_licenses(docs, given), "doc_id", "license", "first_word", "n_words") == Counter(expected)
+    found = find_licenses(docs, given, broadcast_rows=broadcast_rows)
+    assert bag(found, "doc_id", "license", "first_word", "n_words") == Counter(expected)
 
 
 def test_empty_tables(spark):
