@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from panelmill.llm.blocks import blocks_of
 from panelmill.llm.columns import text_or_empty
+from panelmill.llm.joins import broadcast_if_small
 from panelmill.llm.tokenizer import BlockTokenizer
 
 # A task packs the pieces that it holds, and starts afresh, once they have this many tokens.
@@ -90,7 +91,8 @@ def pack_documents(
     A document is its token ids followed by `end_id`, so a null or empty text is that id alone. It is cut into full
     windows and a remainder. Documents are dealt by hash into shards of about `shard_documents`, which mixes sources
     and copies, and each shard's remainders are packed by best-fit decreasing. The result does not depend on the
-    order or the partitioning of the input. Repeated rows are packed as often as they occur, and null ids stay null.
+    order or the partitioning of the input. Null ids stay null. Repeated rows are packed as often as they occur, and
+    a row that is repeated more than a shard holds is spread over several.
 
     Returns:
         One row per piece: `doc_id`, `start` (the document's tokens before it), `length`, `doc_tokens`, `token_ids`
@@ -100,9 +102,10 @@ def pack_documents(
         raise ValueError("window must be positive")
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     n_shards = max(1, -(-texts.count() // shard_documents))
-    mixed = F.xxhash64("doc_id", "text")
-    dealt = texts.withColumn("shard", F.pmod(mixed, F.lit(n_shards)).cast("int"))
+    mixed = F.xxhash64("doc_id", "text", "bundle")
+    dealt = _bundle_repeats(texts, shard_documents).withColumn("shard", F.pmod(mixed, F.lit(n_shards)).cast("int"))
     shards = dealt.repartitionById(n_shards, "shard").sortWithinPartitions(mixed, "doc_id")
+    shards = shards.selectExpr("doc_id", "text", "shard", "explode(sequence(1, copies)) AS copy")
     pack = partial(_pack_shard, BlockTokenizer(tokenizer_path), window, end_id)
     return shards.mapInArrow(pack, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {_PIECE_COLUMNS}")
 
@@ -128,6 +131,23 @@ def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -
     )
 
 
+def _bundle_repeats(texts: DataFrame, size: int) -> DataFrame:
+    """(doc_id, text, bundle, copies): equal rows in numbered bundles of up to `size`, which a hash can tell apart.
+
+    Only the rows of an id with more than `size` rows are compared. Every other row is one copy without a number.
+    """
+    singles = texts.selectExpr("*", "bigint(NULL) AS bundle", "1L AS copies")
+    ids = texts.groupBy(F.col("doc_id").alias("frequent_id")).agg(F.count("*").alias("n"))
+    frequent = broadcast_if_small(ids.where(F.col("n") > size).drop("n"))
+    if frequent.isEmpty():
+        return singles
+    same_id = F.expr("doc_id <=> frequent_id")
+    counted = texts.join(frequent, same_id, "semi").groupBy("doc_id", "text").agg(F.count("*").alias("n"))
+    bundles = counted.selectExpr("*", f"explode(sequence(0, (n - 1) DIV {size})) AS bundle")
+    bundles = bundles.selectExpr("doc_id", "text", "bundle", f"least(n - bundle * {size}, {size}) AS copies")
+    return singles.join(frequent, same_id, "anti").union(bundles)
+
+
 def _pack_shard(
     tokenizer: BlockTokenizer, window: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

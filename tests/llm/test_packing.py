@@ -94,3 +94,15 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, exact
 
 def test_an_empty_table_gives_no_pieces(spark):
     assert pack_documents(documents(spark, []), default_tokenizer()).isEmpty()
+
+
+def test_a_row_that_fills_a_third_of_the_table_is_spread_over_shards(spark):
+    ids, texts = [*range(200), *[None] * 205, *[7] * 195], [*map(prose, range(200)), *[None] * 205, *["a b"] * 195]
+    docs = documents(spark, texts, ids)
+    pieces = pack_documents(docs, default_tokenizer(), shard_documents=40).collect()
+    repeats = [piece for piece in pieces if piece.doc_tokens <= 3]
+    assert Counter(piece.doc_id for piece in pieces) == Counter(ids)
+    assert Counter((piece.doc_id, piece.length) for piece in repeats) == {(None, 1): 205, (7, 3): 195}
+    assert max(Counter((piece.doc_id, piece.sequence_id >> 32) for piece in repeats).values()) <= 120
+    assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == len(pieces)
+    assert bag(pack_documents(docs.repartition(5), default_tokenizer(), shard_documents=40)) == Counter(pieces)
