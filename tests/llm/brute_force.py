@@ -9,8 +9,12 @@ import string
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 
+import numpy as np
+import pyarrow as pa
 import xxhash
 
+from tests.support.tables import arrow_table
+
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _BENCHMARK_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -99,3 +103,41 @@ def archived_pages(pages: Iterable[tuple[int, str | None]]) -> list[tuple]:
         kind = ("response", None) if original == page_id else ("revisit", original)
         rows.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind))
     return rows
+
+
+def bm25_rankings(docs: Iterable[tuple], items: Iterable[tuple], top_k: int = 10) -> Counter:
+    """The (item_id, rank, doc_id, score) that scoring every (doc_id, text) for every (item_id, text) gives."""
+
+    def terms(text: str | None) -> Counter:
+        return Counter(_BENCHMARK_WORD.findall((text or "").translate(_LOWER)))
+
+    counted = [(doc_id, own, own.total()) for doc_id, text in docs if (own := terms(text))]
+    n_docs, n_terms = len(counted), sum(length for *_, length in counted)
+    frequencies, rows = Counter(term for _, own, _ in counted for term in own), Counter()
+    weights = {term: math.floor(1000 * math.log((2 * n_docs + 2) / (2 * df + 1))) for term, df in frequencies.items()}
+    for item_id, text in set(items):
+        asked, hits = terms(text), []
+        for doc_id, own, length in counted:
+            norm = 25 + 75 * length * n_docs // n_terms
+            gains = (asked[t] * weights[t] * (10**9 * own[t] // (1000 * own[t] + 8 * norm)) for t in asked.keys() & own)
+            hits.append((doc_id, sum(gains)))
+        hits.sort(key=lambda hit: (-hit[1], hit[0] is None, hit[0] or 0))
+        rows.update((item_id, rank, *hit) for rank, hit in enumerate(hits[:top_k], 1) if hit[1] > 0)
+    return rows
+
+
+def whitened(embeddings: dict[int, list | None]) -> pa.Table:
+    """The rows of the whitening query, by Python's integers and a singular value decomposition."""
+    finite = {n: own for n, own in embeddings.items() if own and all(c is not None and math.isfinite(c) for c in own)}
+    x = np.array([[math.floor(1024 * c) + 100_000 for c in own] for own in finite.values()], object)
+    deviations = ((len(x) * x - x.sum(axis=0)) ** 2).sum(axis=1)
+    left, spreads, axes = np.linalg.svd((x - x.sum(axis=0) / len(x)).astype(float), full_matrices=False)
+    scores = left * math.sqrt(len(x)) * [np.sign(axis[np.abs(axis).argmax()]) for axis in axes]
+    shares = spreads**2 / (spreads**2).sum()
+    rows = [
+        (vec_id, place + 1, len(x), deviations[row], scores[row, place], shares[place], 0.0)
+        for row, vec_id in enumerate(finite)
+        for place in range(min(8, (shares > 1e-15).sum()))
+    ]
+    measures = "whitened double, explained double, identity_error double"
+    return arrow_table(rows, f"vec_id bigint, component int, n bigint, deviation bigint, {measures}")
