@@ -1,7 +1,7 @@
 """Each corpus operator applied to a whole table, as a function of (spark, data_dir).
 
 The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality, toxic), `benchmark`
-(item_id, text) and `pages` (page_id, url, html), each as `<name>.parquet`.
+(item_id, text), `pages` (page_id, url, html) and `embeddings` (vec_id, embedding), each as `<name>.parquet`.
 """
 
 from __future__ import annotations
@@ -15,18 +15,23 @@ from pyspark.sql import functions as F
 from panelmill.llm.decontamination import find_overlap
 from panelmill.llm.language_id import fit_language_filters, identify_languages
 from panelmill.llm.language_model import fit_language_model, score_documents
+from panelmill.llm.lexical_search import build_index, search
 from panelmill.llm.license_notices import common_notices
 from panelmill.llm.licenses import find_licenses
 from panelmill.llm.packing import pack_documents
 from panelmill.llm.quality import fit_quality_rules, judge_quality
+from panelmill.llm.quality_classifier import describe_documents, fit_quality_model, score_quality
 from panelmill.llm.secret_examples import starter_findings
 from panelmill.llm.secret_scan import fit_secret_classifier, scan_secrets
 from panelmill.llm.simhash import near_duplicate_groups
 from panelmill.llm.toxicity import fit_severity_model, score_toxicity
 from panelmill.llm.warc import page_index, read_warc, write_warc
-from panelmill.storage.scratch import scratch_folder
+from panelmill.llm.whitening import fit_whitening, identity_error, whiten
+from panelmill.storage.scratch import materialize, scratch_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+# An embedding in fixed point, in which sums are exact. An entry that is not finite or fits no long becomes null.
+_FIXED_POINT = "transform(embedding, c -> IF(abs(c) < 9e15, floor(1024 * double(c)) + 100000, NULL))"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -113,3 +118,39 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     n_items = F.size("item_ids").cast("long").alias("n_items")
     digest = F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256")
     return overlap.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated", "longest_match")
+
+
+def benchmark_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that BM25 ranks highest for each benchmark item: the likely sources of its wording."""
+    return search(build_index(read_table(spark, data_dir, "documents")), read_table(spark, data_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each finite embedding, in fixed point, on each of the eight leading components, with figures to verify them by.
+
+    `deviation` is the exact squared distance of n times the vector from the sum of all, or null if no long holds it.
+    `identity_error` is measured on the whitened vectors themselves.
+    """
+    fixed = materialize(read_table(spark, data_dir, "embeddings").selectExpr("vec_id", f"{_FIXED_POINT} AS x"))
+    model = fit_whitening(fixed, column="x")
+    n, sums = F.lit(model.moments.n).cast("long"), F.lit(model.moments.sums).cast("array<long>")
+    gaps = F.zip_with("x", sums, lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    rows = materialize(whiten(fixed, model, "x").select("vec_id", deviation.alias("deviation"), "whitened"))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(identity_error(rows)).alias("identity_error"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is good. The model trusts the good labels of two thirds; the rest is `held_out`."""
+    described, unseen = describe_documents(read_table(spark, data_dir, "documents")), held_out(3, fold=1)
+    trusted = read_table(spark, data_dir, "labels").where((F.col("quality") == 1) & ~unseen)
+    scores = score_quality(described, fit_quality_model(described, trusted))
+    return scores.select("doc_id", unseen, "score", "predicted")

@@ -1,4 +1,4 @@
-"""What two of the queries return, stated in plain DuckDB SQL. The library never runs it; the tests compare with it."""
+"""What some of the queries return, in plain DuckDB SQL. The library never runs it; the tests compare with it."""
 
 # Holds for urls that need no percent-encoding.
 WARC_ROUND_TRIP = """
@@ -48,3 +48,26 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(
        coalesce(longest, 0) AS longest_match
 FROM texts LEFT JOIN hits USING (doc_id)
 """
+
+BENCHMARK_RANKINGS = f"""
+WITH texts AS (
+    SELECT doc_id, {_WORDS} AS terms FROM documents
+), corpus AS (
+    SELECT count_if(len(terms) > 0)::BIGINT AS n_docs, sum(len(terms))::BIGINT AS n_terms FROM texts
+), postings AS (
+    SELECT doc_id, term, count(*) AS tf,
+           25 + 75 * n * (SELECT n_docs FROM corpus) // (SELECT n_terms FROM corpus) AS norm
+    FROM (SELECT doc_id, len(terms) AS n, unnest(terms) AS term FROM texts) GROUP BY doc_id, term, n
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * (SELECT n_docs FROM corpus) + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM postings GROUP BY term
+), asked AS (
+    SELECT item_no, item_id, unnest({_WORDS}) AS term
+    FROM (SELECT *, row_number() OVER () AS item_no FROM (SELECT DISTINCT item_id, text FROM benchmark))
+), scores AS (
+    SELECT item_no, item_id, doc_id, sum(weight * (1000000000 * tf // (1000 * tf + 8 * norm)))::BIGINT AS score
+    FROM asked JOIN weights USING (term) JOIN postings USING (term) GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_no ORDER BY score DESC, doc_id)::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

@@ -35,6 +35,9 @@ QUERIES = [
     queries.language_model_scores,
     queries.license_matches,
     queries.toxicity_scores,
+    queries.benchmark_rankings,
+    queries.whitened_embeddings,
+    queries.quality_scores,
 ]
 NATIVE = [queries.secret_findings, queries.quality_verdicts, queries.license_matches]
 PLANTED_SECRET = re.compile(r'(?i)(?<=token = ")[0-9a-f]{40}|(?<=password=)[0-9a-f]{18}|AKIA[A-Z0-9]{16}')
@@ -67,8 +70,8 @@ def by_id(table: pa.Table, *columns: str) -> dict:
     return dict(zip(table[0].to_pylist(), values[0] if len(columns) == 1 else zip(*values, strict=True), strict=True))
 
 
-def in_fold(doc_id: int, folds: int) -> bool:
-    return zlib.crc32(str(doc_id).encode()) % folds == 2
+def in_fold(doc_id: int, folds: int, fold: int = 2) -> bool:
+    return zlib.crc32(str(doc_id).encode()) % folds == fold
 
 
 def assert_packed(pieces: pa.Table, texts: dict[int, str | None]) -> None:
@@ -85,8 +88,12 @@ def assert_packed(pieces: pa.Table, texts: dict[int, str | None]) -> None:
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.warc_round_trip, sql.WARC_ROUND_TRIP), (queries.benchmark_overlap, sql.BENCHMARK_OVERLAP)],
-    ids=["warc_round_trip", "benchmark_overlap"],
+    [
+        (queries.warc_round_trip, sql.WARC_ROUND_TRIP),
+        (queries.benchmark_overlap, sql.BENCHMARK_OVERLAP),
+        (queries.benchmark_rankings, sql.BENCHMARK_RANKINGS),
+    ],
+    ids=["warc_round_trip", "benchmark_overlap", "benchmark_rankings"],
 )
 def test_a_query_equals_its_sql(result, data_dir, query, statement):
     db = duckdb.connect()
@@ -160,6 +167,18 @@ def test_toxicity_agrees_with_the_labels(result, given):
     assert outcomes[1, True] > 4 * outcomes[1, False] and outcomes[0, False] > 100 * outcomes[0, True]
 
 
+def test_whitened_embeddings_equal_a_dense_decomposition(result, given):
+    assert_same_rows(result(queries.whitened_embeddings), brute_force.whitened(given("embeddings", "embedding")), 1e-7)
+
+
+def test_held_out_quality_is_recognised_from_positives_alone(result, given):
+    found = by_id(result(queries.quality_scores), "held_out", "score", "predicted")
+    assert {n: row[0] for n, row in found.items()} == {n: in_fold(n, 3, 1) for n in given("documents", "text")}
+    assert all(0 <= score <= 1 and predicted == (score >= 0.5) for _, score, predicted in found.values())
+    outcomes = Counter((label, found[n][2]) for n, label in given("labels", "quality").items() if found[n][0])
+    assert outcomes[1, 1] > 20 * outcomes[1, 0] and outcomes[0, 0] > 10 * outcomes[0, 1]
+
+
 def test_the_pipeline_packs_what_its_stages_keep_one_after_another(result, given):
     good = by_id(result(queries.quality_verdicts), "kept")
     texts = {doc_id: text for doc_id, text in given("documents", "text").items() if good[doc_id]}
