@@ -10,6 +10,7 @@ from panelmill.storage.scratch import materialize
 # The tables in question have a few columns of fixed width, so this many rows take some tens of megabytes at most.
 BROADCAST_ROWS = 200_000
 SALTS = 1024
+HOT_KEYS = 16_384
 # The 64-bit words of the Bloom filter in `screened_join`, and the bits that a key sets in one of them.
 FILTER_WORDS, FILTER_BITS = 1 << 20, 4
 
@@ -41,6 +42,19 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, spread: Column | st
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def split_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """An inner join with a large table of one narrow row per key. `rows` is read three times.
+
+    The table's rows for the `HOT_KEYS` commonest keys are broadcast. Only the other rows are shuffled, and among those
+    no key can have more than one in `HOT_KEYS` of all.
+    """
+    counts = rows.groupBy(F.hash(key).alias("_hot")).count()
+    hot = F.broadcast(materialize(counts.orderBy(F.desc("count")).limit(HOT_KEYS).select("_hot")))
+    is_hot = F.hash(key) == F.col("_hot")
+    frequent = rows.join(F.broadcast(table.join(hot, is_hot, "semi")), key)
+    return frequent.union(rows.join(hot, is_hot, "anti").join(table, key))
+
+
 def screened_join(
     rows: DataFrame, table: DataFrame, key: str, spread: Column | str, broadcast_rows: int = BROADCAST_ROWS
 ) -> DataFrame:

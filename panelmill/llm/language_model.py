@@ -1,10 +1,10 @@
 """Score documents by their probability under a hidden Markov language model that is trained on the corpus.
 
 Tokens are words separated by ASCII white space, with A-Z in lower case, followed by one end token. A null or empty
-text is that end token alone. The model's vocabulary is every training token, and stays a distributed table. A state
-emits the commonest words directly. For any other word it emits a class, found from the word's last letters, and the
-class emits the word in proportion to its count plus one, with one more share for all unknown words. So the model is
-a proper distribution over an open vocabulary, and the part of it that is sent to tasks has a fixed size.
+text is that end token alone. The model's vocabulary is every training token, and stays a distributed table. Every word
+is emitted in the same two steps. A state emits a class, found from the word's last letters and its length, and the
+class emits the word in proportion to its count plus one, with one more share for all unknown words. So the model is a
+proper distribution over an open vocabulary, and the part of it that is sent to tasks has a fixed size.
 """
 
 from __future__ import annotations
@@ -25,30 +25,26 @@ from panelmill.llm import blocks
 from panelmill.llm.blocks import NOT_SPACE, Words
 from panelmill.llm.columns import text_or_empty
 from panelmill.llm.hmm import Hmm, expected_counts, log10_likelihoods
+from panelmill.llm.joins import split_join
 from panelmill.storage.scratch import materialize
 
-WORD_CLASSES = 1021
+WORD_CLASSES = 4093
 
+_SYMBOL = np.dtype("<u2")
 _BLOCK_BYTES, _BLOCK_TOKENS = 3 << 20, 1 << 19
 _PARTLY_SCORED = "n_tokens long, n_common long, log_counts double, log_probability double, rare array<binary>"
 
 
 class Lexicon(NamedTuple):
-    """The commonest words, in descending order of their counts. The first `n_emitted` are symbols of their own."""
+    """The commonest words and their counts. Which words these are changes no score, only what is shuffled."""
 
     words: pa.Array
     counts: np.ndarray
-    n_emitted: int
-
-    def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's place in `words`, or the place after the last, and its symbol. Classes are the first symbols."""
-        places = pc.index_in(tokens, self.words).fill_null(len(self.words)).to_numpy()
-        return places, np.where(places < self.n_emitted, WORD_CLASSES + places, _word_classes(tokens))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`symbol_weights` sums the counts plus one of each symbol's words. `rare_words` (word, n) are not in `lexicon`."""
+    """`symbol_weights` sums the counts plus one of each class's words. `rare_words` (word, n) are not in `lexicon`."""
 
     hmm: Hmm
     lexicon: Lexicon
@@ -59,22 +55,14 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame,
-    n_states: int = 8,
-    iterations: int = 6,
-    emitted_words: int = 16_384,
-    lexicon_words: int = 262_144,
-    stretch_tokens: int = 512,
+    docs: DataFrame, n_states: int = 8, iterations: int = 6, lexicon_words: int = 262_144
 ) -> LanguageModel:
-    """Train on every token of every row by Baum-Welch. With no rows, all words are unknown and equally likely.
+    """Train by Baum-Welch, each row's whole text as one sequence. With no rows, all words are equally likely.
 
-    In each iteration the tasks compute expected counts, Spark sums them by symbol, and only the sums are collected.
+    In each iteration the tasks compute expected counts, Spark sums them by class, and only the sums are collected.
 
     Args:
-        emitted_words: How many of the commonest words get emission probabilities of their own.
         lexicon_words: The most words whose counts are sent to every task. The others are looked up by a join.
-        stretch_tokens: Training takes a longer text as consecutive stretches of this length, which bounds the memory
-            of the backward pass. Scoring always runs over whole texts.
     """
     texts = docs.select(text_or_empty().alias("text"))
     counted = texts.mapInArrow(_count_tokens, "word binary, word_class int, n long")
@@ -83,16 +71,15 @@ def fit_language_model(
     # N tokens have fewer than sqrt(2N) different counts. Words that tie at the lexicon's edge all stay out of it.
     counts, n_words = np.array(vocabulary.groupBy("n").count().orderBy(F.desc("n")).collect(), int).reshape(-1, 2).T
     is_rare = F.col("n") <= int(counts[np.cumsum(n_words) > lexicon_words].max(initial=0))
-    common = vocabulary.where(~is_rare).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    emitted = common[:emitted_words]
-    lexicon = Lexicon(common["word"].combine_chunks().cast(pa.large_binary()), common["n"].to_numpy(), len(emitted))
+    common = vocabulary.where(~is_rare).select("word", "n").toArrow()
+    lexicon = Lexicon(common["word"].combine_chunks().cast(pa.large_binary()), common["n"].to_numpy())
 
-    weights = np.concatenate([np.ones(WORD_CLASSES), emitted["n"].to_numpy() + 1])
+    weights = np.ones(WORD_CLASSES)
     for word_class, weight in vocabulary.groupBy("word_class").agg(F.sum(F.col("n") + 1)).collect():
         weights[word_class] += weight
-    np.subtract.at(weights, emitted["word_class"].to_numpy(), weights[WORD_CLASSES:])
 
-    encoded = materialize(texts.mapInArrow(partial(_encode_stretches, lexicon, stretch_tokens), "symbols binary"))
+    # A block of texts takes as many steps as its longest has tokens, so those of similar length are put together.
+    encoded = materialize(texts.mapInArrow(_encode_texts, "symbols binary").sortWithinPartitions(F.length("symbols")))
     hmm = _initial_hmm(weights, n_states)
     for _ in range(iterations):
         hmm = _reestimate(_summed_counts(encoded, hmm), weights)
@@ -102,7 +89,7 @@ def fit_language_model(
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per input row, repeated rows and those with a null id included.
 
-    Only words outside the lexicon are shuffled to find their counts, so the frequent ones cannot skew that join.
+    Words are shuffled to find their counts only if they are rare both in training and here, so none can skew that join.
 
     Returns:
         `doc_id`, `n_tokens`, `n_known` (tokens seen in training), `base_score` (the text's log10 probability under
@@ -114,7 +101,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     # Row numbers are stable once they are written down.
     scored = materialize(scored.select("doc_id", "partly.*", F.monotonically_increasing_id().alias("row")))
 
-    rare = scored.select("row", F.explode("rare").alias("word")).join(model.rare_words, "word")
+    rare = split_join(scored.select("row", F.explode("rare").alias("word")), model.rare_words, "word")
     rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare"))
     log_total, score = math.log10(model.n_tokens + model.n_distinct + 1), F.expr("log_probability + log_rare")
     whole = scored.join(rare, "row", "left").fillna(0, ["n_rare", "log_rare"])
@@ -136,12 +123,12 @@ def _tokens(texts: pa.Array) -> Words:
     return Words(with_ends, words.offsets + np.arange(len(words.offsets)))
 
 
-def _word_classes(words: pa.Array) -> np.ndarray:
-    """A hash of each word's last three bytes."""
+def word_classes(words: pa.Array) -> np.ndarray:
+    """A hash of each word's last three bytes and of whether it has more, which sets short words apart."""
     data, offsets = blocks.to_bytes(words)
     four_before = np.ndarray(len(data) + 1, ">u4", bytes(4) + data.tobytes(), strides=1)
     endings = four_before[offsets[1:]] & (1 << 8 * np.diff(offsets).clip(max=3)) - 1
-    return (endings % WORD_CLASSES).astype(np.int32)
+    return ((2 * endings + (np.diff(offsets) > 3)) % WORD_CLASSES).astype(np.int32)
 
 
 def _token_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
@@ -153,19 +140,13 @@ def _token_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for tokens in _token_blocks(batches):
         words, counts = pc.value_counts(tokens.values).flatten()
-        yield pa.record_batch({"word": words.cast(pa.binary()), "word_class": _word_classes(words), "n": counts})
-
-
-def _symbol_type(n_symbols: int) -> np.dtype:
-    return np.min_scalar_type(n_symbols).newbyteorder("<")
+        yield pa.record_batch({"word": words.cast(pa.binary()), "word_class": word_classes(words), "n": counts})
 
 
-def _encode_stretches(lexicon: Lexicon, length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for tokens in _token_blocks(batches):
-        symbols = lexicon.look_up(tokens.values)[1].astype(_symbol_type(WORD_CLASSES + lexicon.n_emitted))
-        place_in_text = np.arange(len(symbols)) - tokens.offsets[blocks.owners(tokens.offsets)]
-        offsets = np.append(np.flatnonzero(place_in_text % length == 0), len(symbols))
-        yield pa.record_batch({"symbols": blocks.from_bytes(symbols, offsets * symbols.itemsize).cast(pa.binary())})
+        symbols, offsets = word_classes(tokens.values).astype(_SYMBOL), tokens.offsets * _SYMBOL.itemsize
+        yield pa.record_batch({"symbols": blocks.from_bytes(symbols, offsets).cast(pa.binary())})
 
 
 def _initial_hmm(weights: np.ndarray, n_states: int) -> Hmm:
@@ -189,12 +170,12 @@ def _summed_counts(encoded: DataFrame, hmm: Hmm) -> Hmm:
 
 
 def _count_partition(hmm: Hmm, states: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    table, symbol_type = np.zeros(np.vstack(hmm).shape), _symbol_type(len(hmm.emissions))
+    table = np.zeros(np.vstack(hmm).shape)
     for batch in batches:
-        for rows in blocks.blocks_of(batch["symbols"], _BLOCK_TOKENS * symbol_type.itemsize):
+        for rows in blocks.blocks_of(batch["symbols"], _BLOCK_TOKENS * _SYMBOL.itemsize):
             data, offsets = blocks.to_bytes(batch["symbols"][rows])
-            symbols = data.view(symbol_type).astype(int)
-            table += np.vstack(expected_counts(hmm, symbols, offsets // symbol_type.itemsize))
+            symbols = data.view(_SYMBOL).astype(int)
+            table += np.vstack(expected_counts(hmm, symbols, offsets // _SYMBOL.itemsize))
     used = np.flatnonzero(table.any(axis=1))
     yield pa.record_batch([used, *table[used].T], ["row", *states])
 
@@ -210,7 +191,8 @@ def _reestimate(counts: Hmm, weights: np.ndarray) -> Hmm:
 def _score_block(hmm: Hmm, lexicon: Lexicon, weights: np.ndarray, texts: pa.Array) -> pa.Array:
     """Scores in which each word outside the lexicon has the count zero, and those words."""
     tokens = _tokens(texts)
-    places, symbols = lexicon.look_up(tokens.values)
+    symbols = word_classes(tokens.values)
+    places = pc.index_in(tokens.values, lexicon.words).fill_null(len(lexicon.words)).to_numpy()
     text_of, is_rare = blocks.owners(tokens.offsets), places == len(lexicon.words)
     log_counts = np.bincount(text_of, np.log10(np.append(lexicon.counts, 0) + 1)[places])
     within_symbols = log_counts - np.bincount(text_of, np.log10(weights)[symbols])

@@ -9,9 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from panelmill.llm import joins
 from panelmill.llm.blocks import offsets_of
 from panelmill.llm.hmm import Hmm, expected_counts, log10_likelihoods
-from panelmill.llm.language_model import WORD_CLASSES, LanguageModel, fit_language_model, score_documents
+from panelmill.llm.language_model import WORD_CLASSES, LanguageModel, fit_language_model, score_documents, word_classes
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, odd_documents, prose
 
@@ -21,7 +22,7 @@ TRAINING = [prose(n, 150, lang) for n in range(100, 140) for lang in SYLLABLES]
 @pytest.fixture(scope="module")
 def model(spark) -> LanguageModel:
     """Its lexicon is so small that most words are looked up by the join."""
-    return fit_language_model(documents(spark, TRAINING), 4, 5, emitted_words=60, lexicon_words=300, stretch_tokens=100)
+    return fit_language_model(documents(spark, TRAINING), 4, 5, lexicon_words=300)
 
 
 def test_likelihoods_and_expected_counts_equal_sums_over_all_paths():
@@ -44,7 +45,9 @@ def test_likelihoods_and_expected_counts_equal_sums_over_all_paths():
     np.testing.assert_allclose(np.vstack(expected_counts(hmm, *laid_out)), np.vstack(counts))
 
 
-def test_counts_and_base_scores_of_odd_rows_equal_brute_force(spark, model):
+def test_counts_and_base_scores_of_odd_rows_equal_brute_force(spark, model, monkeypatch):
+    # The commonest words, of which `echo` is unknown, are looked up by broadcast, and the others by a shuffle.
+    monkeypatch.setattr(joins, "HOT_KEYS", 40)
     docs, rows = odd_documents(spark)
     found = sorted(score_documents(docs, model).collect(), key=lambda row: (str(row.doc_id), row.base_score))
     scores = brute_force.unigram_scores(TRAINING, [text for _, text in rows])
@@ -57,19 +60,27 @@ def test_a_score_is_the_forward_probability_of_symbols_times_that_of_words_in_th
     text = f"{prose(5, 40, 'bb')} never-seen"
     counts = {bytes(word): n for word, _, n in model.rare_words.collect()}
     counts |= dict(zip(model.lexicon.words.to_pylist(), model.lexicon.counts, strict=True))
-    _, all_symbols = model.lexicon.look_up(pa.array(list(counts), pa.large_binary()))
-    shares = np.bincount(all_symbols, np.array(list(counts.values())) + 1)
-    shares[:WORD_CLASSES] += 1
+    shares = 1 + np.bincount(word_classes(pa.array(list(counts))), np.array(list(counts.values())) + 1, WORD_CLASSES)
     np.testing.assert_allclose([*model.hmm.emissions.sum(axis=0), *model.hmm.transitions.sum(axis=1)], 1)
 
     tokens = [word.encode() for word in [*brute_force.lower_words(text), ""]]
     states = model.hmm.start
-    for token, symbol in zip(tokens, model.lexicon.look_up(pa.array(tokens, pa.large_binary()))[1], strict=True):
+    for token, symbol in zip(tokens, word_classes(pa.array(tokens)), strict=True):
         emitted = model.hmm.emissions[symbol] * (counts.get(token, 0) + 1) / shares[symbol]
         states = (states * emitted) @ model.hmm.transitions
     assert score_documents(documents(spark, [text]), model).first().score == pytest.approx(math.log10(states.sum()))
 
 
+def test_training_counts_one_start_and_every_transition_of_a_long_text(spark):
+    texts = [prose(1, 3000), prose(2, 20)]
+    before, after = (fit_language_model(documents(spark, texts), 3, iterations).hmm for iterations in (0, 1))
+    tokens = [[word.encode() for word in [*brute_force.lower_words(text), ""]] for text in texts]
+    counts = expected_counts(before, word_classes(pa.array(tokens[0] + tokens[1])), np.array([0, 3001, 3022]))
+    np.testing.assert_allclose(after.start, (counts.start + 1) / (2 + 3), rtol=1e-3)
+    moves = counts.transitions + 1
+    np.testing.assert_allclose(after.transitions, moves / moves.sum(axis=1, keepdims=True), rtol=1e-4)
+
+
 def test_states_learn_what_a_unigram_model_cannot(spark, model):
     unseen = [prose(n, 150, lang) for n, lang in enumerate(SYLLABLES)]
     interleaved = " ".join(word for words in zip(*map(str.split, unseen), strict=True) for word in words)
