@@ -9,6 +9,7 @@ N-grams are taken from the UTF-8 bytes of a whole text's words of letters, in lo
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -20,59 +21,69 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmill.llm.blocks import blocks_by, count_bits, letter_words, map_texts, owners
+from panelmill.llm.side_table import SideTable
 from panelmill.storage.scratch import materialize
 
 UNDETERMINED = "und"
-# The table that goes to every task is never larger. With hundreds of languages it has fewer slots instead.
-TABLE_BYTES = 32 << 20
+# The filters grow with their n-grams. These are divided by hash, so that a task holds this much of the table at a time.
+PART_BYTES = 64 << 20
 
-# A 64-bit hash is cut into three probes of 21 bits, of which a table uses as many as it has slots for.
-_PROBE_SHIFTS, _MAX_SLOT_BITS = (0, 21, 42), 20
+_PROBES = 3
 _POSITIONS_AT_ONCE = 1 << 19
 
 
-class LanguageFilters(NamedTuple):
-    """The languages, those with most text first, and their filters: bit `n % 8` of `table[n // 8, slot]` is for `n`."""
+class FilterPart(NamedTuple):
+    """The filters for a share of all n-grams: bit `n % 8` of `table[n // 8, slot]` is for language `n`."""
 
-    languages: tuple[str, ...]
     table: np.ndarray
     false_positive_rates: np.ndarray
+
+
+class LanguageFilters(NamedTuple):
+    """The languages, those with most text first, and their filters."""
+
+    languages: tuple[str, ...]
+    parts: SideTable[FilterPart]
     orders: tuple[int, ...]
 
 
 def fit_language_filters(
-    docs: DataFrame, orders: Sequence[int] = (3, 5), min_rate: float = 2e-6, min_relative_rate: float = 0.25
+    docs: DataFrame, orders: Sequence[int] = (3, 5), false_positive_rate: float = 0.01, min_relative_rate: float = 0.25
 ) -> LanguageFilters:
     """Build filters from every row of (text, lang). Rows without a language or without letters are ignored.
 
     Args:
         orders: The lengths of n-grams, in bytes, from 1 to 8.
-        min_rate: An n-gram enters a language's filter only if it makes up this share of the language's n-grams.
-            That bounds the entries of a filter, whatever the size of the corpus.
-        min_relative_rate: It must also have this share of its rate in the language that uses it most, so that
-            quotations and boilerplate in other languages stay out.
+        false_positive_rate: The filters get enough slots for this rate in the language with most distinct n-grams.
+        min_relative_rate: An n-gram enters a language's filter, however rare it is, if it has this share of its rate
+            in the language that uses it most. That keeps out quotations and boilerplate in other languages.
     """
     labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
     counts = labelled.mapInArrow(partial(_count_ngrams, orders), "lang string, ngram long, n long")
     counts = materialize(counts.groupBy("lang", "ngram").agg(F.sum("n").alias("n")))
-    totals = dict(counts.groupBy("lang").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang").collect())
-
-    n_planes = max(1, -(-len(totals) // 8))
-    n_slots = 1 << min(_MAX_SLOT_BITS, (TABLE_BYTES // n_planes).bit_length() - 1)
-    table = np.zeros((n_planes, n_slots), np.uint8)
-    if totals:
-        rates = counts.withColumn("number", (F.array_position(F.lit(list(totals)), F.col("lang")) - 1).cast("int"))
-        rates = rates.withColumn("rate", F.col("n") / F.lit(list(totals.values()))[F.col("number")])
-        rates = rates.where(F.col("rate") >= min_rate)
-        rates = rates.withColumn("top", F.max("rate").over(Window.partitionBy("ngram")))
-        slots = F.array(*[F.shiftrightunsigned("ngram", shift).bitwiseAND(n_slots - 1) for shift in _PROBE_SHIFTS])
-        bits = rates.where(F.col("rate") >= min_relative_rate * F.col("top")).withColumn("slot", F.explode(slots))
-        masks = bits.groupBy(F.expr("number div 8"), "slot").agg(F.expr("bit_or(shiftleft(1, number % 8))"))
-        plane, slot, mask = (column.to_numpy() for column in masks.toArrow().columns)
-        table[plane, slot] = mask
-
-    filled = np.array([np.mean(table[n // 8] >> n % 8 & 1) for n in range(len(totals))])
-    return LanguageFilters(tuple(totals), table, filled ** len(_PROBE_SHIFTS), tuple(orders))
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("n"), F.count("*").alias("n_distinct"))
+    totals = totals.orderBy(F.desc("n"), "lang").collect()
+    languages, n_planes = [row.lang for row in totals], max(1, -(-len(totals) // 8))
+
+    entries = max((row.n_distinct for row in totals), default=0)
+    needed = max(8, math.ceil(-_PROBES * entries / math.log1p(-(false_positive_rate ** (1 / _PROBES)))))
+    n_slots = 1 << min((needed - 1).bit_length(), max(3, (PART_BYTES // n_planes).bit_length() - 1))
+    # An odd number of parts leaves an n-gram's part independent of its slots.
+    n_parts = -(-needed // n_slots) | 1
+
+    number = (F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1).cast("int")
+    rates = counts.withColumn("number", number)
+    rates = rates.withColumn("rate", F.col("n") / F.get(F.lit([row.n for row in totals]).cast("array<long>"), "number"))
+    rates = rates.withColumn("top", F.max("rate").over(Window.partitionBy("ngram")))
+    slots = [f"((ngram & {n_slots - 1}) + {n} * (shiftright(ngram, 32) | 1)) & {n_slots - 1}" for n in range(_PROBES)]
+    bits = rates.where(F.col("rate") >= min_relative_rate * F.col("top")).selectExpr(
+        f"pmod(ngram, {n_parts}) AS part", "number", f"explode(array({', '.join(slots)})) AS slot"
+    )
+    words = bits.groupBy("part", F.expr(f"(number div 8 * {n_slots} + slot) div 8 AS word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(slot % 8) * 8 + number % 8)) AS bits")
+    )
+    parts = SideTable(words, n_parts, partial(_unpack, len(languages), (n_planes, n_slots)))
+    return LanguageFilters(tuple(languages), parts, tuple(orders))
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -117,22 +128,37 @@ def _count_ngrams(orders: Sequence[int], batches: Iterator[pa.RecordBatch]) -> I
             yield pa.record_batch({"lang": pa.repeat(lang, len(counts)), "ngram": _hash(distinct), "n": counts})
 
 
-def _identify(filters: LanguageFilters, texts: pa.Array) -> pa.Array:
-    n_planes, n_slots = filters.table.shape
+def _unpack(n_languages: int, shape: tuple[int, int], words: pa.Table) -> FilterPart:
+    """The table travels as those of its 64-bit words that are not zero."""
+    table = np.zeros(shape, np.uint8)
+    table.ravel().view("<i8")[words["word"].to_numpy()] = words["bits"].to_numpy()
+    filled = np.array([np.count_nonzero(table[n // 8] & 1 << n % 8) / shape[1] for n in range(n_languages)])
+    return FilterPart(table, filled**_PROBES)
+
+
+def _true_hits(filters: LanguageFilters, number: int, part: FilterPart, texts: pa.Array) -> np.ndarray:
+    """For each text and language, the estimated number of a part's n-grams that both have."""
+    n_planes, n_slots = part.table.shape
     hits, n_ngrams = np.zeros((len(texts), n_planes, 8)), np.zeros(len(texts))
     for packed, text_of in _ngrams(texts, filters.orders):
         hashes = _hash(packed)
-        slots = [hashes >> shift & n_slots - 1 for shift in _PROBE_SHIFTS]
+        if filters.parts.n_parts > 1:
+            own = hashes % filters.parts.n_parts == number
+            hashes, text_of = hashes[own], text_of[own]
+        strides = hashes >> 32 | 1
+        slots = [hashes + probe * strides & n_slots - 1 for probe in range(_PROBES)]
         n_ngrams += np.diff(np.searchsorted(text_of, np.arange(len(texts) + 1)))
-        for number, plane in enumerate(filters.table):
+        for place, plane in enumerate(part.table):
             masks = np.bitwise_and.reduce([plane.take(slot) for slot in slots])
-            hits[:, number] += count_bits(masks, text_of, len(texts))
+            hits[:, place] += count_bits(masks, text_of, len(texts))
 
     # With t true hits among n n-grams, a filter of false-positive rate f is expected to report t + (n - t) f.
-    chance = filters.false_positive_rates
-    hits = hits.reshape(len(texts), -1)[:, : len(chance)]
-    corrected = np.maximum(hits - np.outer(n_ngrams, chance), 0) / np.maximum(1 - chance, 1e-9)
+    chance = part.false_positive_rates
+    return (hits.reshape(len(texts), -1)[:, : len(chance)] - np.outer(n_ngrams, chance)) / np.maximum(1 - chance, 1e-9)
+
 
+def _identify(filters: LanguageFilters, texts: pa.Array) -> pa.Array:
+    corrected = sum(_true_hits(filters, *numbered, texts) for numbered in enumerate(filters.parts)).clip(min=0)
     decided = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False) & bool(filters.languages)
     winners = np.where(decided, corrected.argmax(axis=1) if filters.languages else 0, len(filters.languages))
     scores = decided * corrected.max(axis=1, initial=0) / np.maximum(corrected.sum(axis=1), 1e-9)

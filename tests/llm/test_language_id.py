@@ -26,25 +26,37 @@ def ngrams(text: str | None) -> list[bytes]:
     return [data[start : start + order] for order in (3, 5) for start in range(len(data) - order + 1)]
 
 
-def test_decisions_and_scores_equal_those_of_exact_sets(spark, monkeypatch):
+@pytest.mark.parametrize(("relative_rate", "part_bytes"), [(0, 1 << 18), (0.25, language_id.PART_BYTES)])
+def test_decisions_and_scores_equal_those_of_exact_sets(spark, monkeypatch, relative_rate, part_bytes):
     monkeypatch.setattr(language_id, "_POSITIONS_AT_ONCE", 997)
-    filters = fitted(spark, TRAINING, min_relative_rate=0)
-    sets = {lang: {ngram for text, own in TRAINING if own == lang for ngram in ngrams(text)} for lang in SYLLABLES}
+    monkeypatch.setattr(language_id, "PART_BYTES", part_bytes)
+    # The last text makes the other n-grams of its language rarer than one in a million.
+    training = [*TRAINING, ("xq " * 200_000, "bb")]
+    filters = fitted(spark, training, false_positive_rate=1e-7, min_relative_rate=relative_rate)
+    assert (filters.parts.n_parts > 1) == (part_bytes == 1 << 18)
+    counts = {lang: Counter(n for text, own in training if own == lang for n in ngrams(text)) for lang in SYLLABLES}
+    totals = {lang: own.total() for lang, own in counts.items()}
+
+    def belongs(ngram: bytes, lang: str) -> bool:
+        rates = {other: own[ngram] / totals[other] for other, own in counts.items()}
+        return rates[lang] >= relative_rate * max(rates.values())
+
+    sets = {lang: {ngram for ngram in own if belongs(ngram, lang)} for lang, own in counts.items()}
     texts = [f"«{prose(n, 1 + n % 7)}» {prose(n, n % 5, 'bb').upper()}—{prose(n, n % 3, 'cc')}" for n in range(90)]
     for doc_id, lang, score in identify_languages(documents(spark, texts), filters).collect():
         hits = {own: sum(ngram in known for ngram in ngrams(texts[doc_id])) for own, known in sets.items()}
         assert (hits[lang], score) == (max(hits.values()), pytest.approx(hits[lang] / sum(hits.values()), abs=1e-4))
 
 
-def test_crowded_filters_of_many_languages_are_corrected_for_false_positives(spark, monkeypatch):
+def test_crowded_filters_of_many_languages_are_corrected_for_false_positives(spark):
     def text(lang: int, seed: int, n_words: int) -> str:
         rng = random.Random(lang)
         vocabulary = ["".join(rng.choices("abcdefghijklmnop", k=5)) for _ in range(900 if lang == 0 else 15)]
         return " ".join(random.Random(seed).choices(vocabulary, k=n_words))
 
-    monkeypatch.setattr(language_id, "TABLE_BYTES", 1 << 14)
-    filters = fitted(spark, [(text(lang, 0, 3000 - lang), f"l{lang}") for lang in range(11)])
-    assert filters.table.shape == (2, 1 << 13) and filters.false_positive_rates[0] > 0.5
+    filters = fitted(spark, [(text(lang, 0, 3000 - lang), f"l{lang}") for lang in range(11)], false_positive_rate=0.9)
+    (part,) = filters.parts
+    assert len(part.table) == 2 and 0.5 < part.false_positive_rates[0] <= 0.9
     # Most words are unknown, so the fullest filter reports more raw hits than the right one.
     texts = [f"{text(lang, 1, 60)} {' '.join(text(other, 1, 1) for other in range(50, 150))}" for lang in range(11)]
     found = bag(identify_languages(documents(spark, texts), filters), "doc_id", "lang_pred")
