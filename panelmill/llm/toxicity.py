@@ -40,7 +40,6 @@ def fit_severity_model(
     labels: DataFrame,
     grade: str = "toxic",
     max_labelled: int = 50_000,
-    max_terms: int = 4096,
     min_z: float = 3.0,
 ) -> SeverityModel:
     """Learn from labelled documents, each distinct text once and with the greatest of its grades.
@@ -53,12 +52,12 @@ def fit_severity_model(
             grades, and flags of 0 and 1 are the case of two. Null grades are ignored. With a single grade every text
             gets that one, and without any it gets 0.
         max_labelled: The most documents to learn from. Only the numbers of their selected terms are collected.
-        max_terms: The most terms to select, by how many standard errors more often than usual their documents
-            exceed some grade. Terms below `min_z` of these are never selected.
+        min_z: Every term is selected whose documents exceed some grade this many standard errors more often than
+            usual, however many such terms there are.
     """
     sample = labelled_sample(docs, labels, grade, max_labelled).select("label", text_or_empty().alias("text"))
     sample = materialize(sample.groupBy("text").agg(F.max("label").alias("label")))
-    terms, log_ratios = _telling_terms(sample, max_terms, min_z)
+    terms, log_ratios = _telling_terms(sample, min_z)
 
     present = map_texts(F.col("text"), partial(_term_lists, terms), "array<int>")
     examples = sample.select(F.xxhash64("text").alias("order"), "label", present.alias("terms"))
@@ -72,6 +71,8 @@ def fit_severity_model(
 def score_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """One row per input row, repeated rows and those with a null id included. A null text is empty and has no terms.
 
+    The whole text counts, however long it is. An empty table gives no rows.
+
     Returns:
         `doc_id`, `expected_severity` (the mean of the predicted grades), `grade` (their median), `toxic_probability`
         (of any grade above the least) and `toxic` (that probability exceeds a half).
@@ -81,7 +82,7 @@ def score_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     return docs.select("doc_id", graded.alias("graded")).select("doc_id", "graded.*")
 
 
-def _telling_terms(sample: DataFrame, max_terms: int, min_z: float) -> tuple[pa.Array, np.ndarray]:
+def _telling_terms(sample: DataFrame, min_z: float) -> tuple[pa.Array, np.ndarray]:
     """The terms whose texts most clearly exceed some grade more often than all do, and their log odds ratios."""
     grades, counts = np.array(sorted(sample.groupBy("label").count().collect()), int).reshape(-1, 2).T
     shares = 1 - np.cumsum(counts)[:-1] / counts.sum()
@@ -98,7 +99,7 @@ def _telling_terms(sample: DataFrame, max_terms: int, min_z: float) -> tuple[pa.
     usage = sample.mapInArrow(_term_usage, "term string, label int, n long")
     rated = usage.groupBy("term").agg(best.alias("best")).select("term", "best.*")
     telling = rated.where((F.col("z") >= min_z) & (F.col("log_ratio") >= MIN_LOG_RATIO))
-    found = telling.orderBy(F.desc("z"), "term").limit(max_terms).toArrow()
+    found = telling.toArrow().sort_by("term")
     return found["term"].combine_chunks().cast(pa.large_string()), found["log_ratio"].to_numpy()
 
 

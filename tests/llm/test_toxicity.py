@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import product
 
 import numpy as np
+import pytest
+import regex
 
 from panelmill.llm.ordinal import fit_ordinal
 from panelmill.llm.toxicity import fit_severity_model, score_toxicity
@@ -36,6 +39,20 @@ def test_unlabelled_documents_get_their_grades(spark):
     assert flags == Counter([*[(doc_id, False) for doc_id, _ in rows], (99, True)])
 
 
+def test_any_number_of_telling_terms_is_kept_and_scores_equal_the_plain_formula(spark):
+    insults = ["".join(letters) for letters in product("bcdfgjlpq", repeat=4)][:5000]
+    texts = [" ".join(insults[n % 50 :: 50]) if n < 200 else prose(n, 20) for n in range(1000)]
+    given = labels(spark, [(n, int(n < 200)) for n in range(1000)], "toxic")
+    model = fit_severity_model(documents(spark, texts), given)
+    weights = dict(zip(model.terms.to_pylist(), model.regression.weights, strict=True))
+    assert weights.keys() == set(insults)
+
+    unseen = [f"{prose(n, 9)} {', '.join(insults[-1 - n : -1] * 2).upper()}!" for n in range(6)]
+    for row in score_toxicity(documents(spark, unseen), model).collect():
+        score = sum(weights.get(word, 0) for word in set(regex.findall(r"\p{L}+", unseen[row.doc_id].lower())))
+        assert row.expected_severity == pytest.approx(1 / (1 + np.exp(model.regression.thresholds[0] - score)))
+
+
 def test_one_grade_no_grades_and_no_documents(spark):
     docs = documents(spark, ["a", None])
     for given, grade in (([(0, 3), (1, 3)], 3), ([], 0)):
