@@ -20,9 +20,6 @@ from panelmill.llm.columns import text_or_empty
 from panelmill.llm.joins import broadcast_if_small
 from panelmill.llm.tokenizer import BlockTokenizer
 
-# A task packs the pieces that it holds, and starts afresh, once they have this many tokens.
-POOL_TOKENS = 16 << 20
-
 _TOKENIZED_BYTES = 6 << 20
 _SEQUENCES_PER_SHARD = 1 << 32
 _PIECE_COLUMNS = "start long, length long, doc_tokens long, token_ids binary, sequence_id long, offset long"
@@ -84,15 +81,21 @@ def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> list[tuple[int
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str | Path, window: int = 2048, end_id: int = 1, shard_documents: int = 8192
+    docs: DataFrame,
+    tokenizer_path: str | Path,
+    window: int = 2048,
+    end_id: int = 1,
+    shard_documents: int = 8192,
+    shard_bytes: int = 32 << 20,
 ) -> DataFrame:
     """Assign every token of every document to one place in a sequence of at most `window` tokens.
 
     A document is its token ids followed by `end_id`, so a null or empty text is that id alone. It is cut into full
-    windows and a remainder. Documents are dealt by hash into shards of about `shard_documents`, which mixes sources
-    and copies, and each shard's remainders are packed by best-fit decreasing. The result does not depend on the
-    order or the partitioning of the input. Null ids stay null. Repeated rows are packed as often as they occur, and
-    a row that is repeated more than a shard holds is spread over several.
+    windows and a remainder. Documents are dealt by hash into shards of at most about `shard_documents` and
+    `shard_bytes` of text, which mixes sources and copies, and all of a shard's remainders are packed together by
+    best-fit decreasing. The result does not depend on the order or the partitioning of the input. Null ids stay null.
+    Repeated rows are packed as often as they occur, and a row that is repeated more than a shard holds is spread over
+    several. An empty table gives no pieces.
 
     Returns:
         One row per piece: `doc_id`, `start` (the document's tokens before it), `length`, `doc_tokens`, `token_ids`
@@ -101,7 +104,9 @@ def pack_documents(
     if window < 1:
         raise ValueError("window must be positive")
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    n_shards = max(1, -(-texts.count() // shard_documents))
+    n_documents, n_bytes = texts.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
+    shard_documents = max(1, min(shard_documents, shard_bytes * n_documents // max(n_bytes, 1)))
+    n_shards = max(1, -(-n_documents // shard_documents))
     mixed = F.xxhash64("doc_id", "text", "bundle")
     dealt = _bundle_repeats(texts, shard_documents).withColumn("shard", F.pmod(mixed, F.lit(n_shards)).cast("int"))
     shards = dealt.repartitionById(n_shards, "shard").sortWithinPartitions(mixed, "doc_id")
@@ -171,9 +176,6 @@ def _pack_shard(
             pieces = list(_cut(documents, window, end_id))
             yield from placed([piece for piece in pieces if piece.length == window])
             pool += [piece for piece in pieces if piece.length < window]
-            if sum(piece.length for piece in pool) >= POOL_TOKENS:
-                yield from placed(pool)
-                pool = []
     yield from placed(pool)
 
 

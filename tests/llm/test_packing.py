@@ -60,7 +60,6 @@ def test_the_segment_tree_picks_the_window_that_a_linear_search_would(case):
 
 
 def test_every_token_of_odd_rows_lies_in_one_place_of_a_gapless_sequence(spark, exact, monkeypatch):
-    monkeypatch.setattr(packing, "POOL_TOKENS", 100)
     monkeypatch.setattr(packing, "_TOKENIZED_BYTES", 1000)
     docs, rows = odd_documents(spark)
     pieces = pack_documents(docs, default_tokenizer(), window=500, shard_documents=8).coalesce(1).collect()
@@ -77,6 +76,14 @@ def test_every_token_of_odd_rows_lies_in_one_place_of_a_gapless_sequence(spark,
     assert max(filled.values()) == 500
 
 
+def test_shards_follow_the_bytes_of_the_text_and_each_is_packed_whole(spark, monkeypatch):
+    monkeypatch.setattr(packing, "_TOKENIZED_BYTES", 1000)
+    texts = [prose(n, 100) for n in range(120)]
+    shard_bytes = sum(map(len, texts)) // 3 + 1
+    pieces = pack_documents(documents(spark, texts), default_tokenizer(), 1 << 16, shard_bytes=shard_bytes)
+    assert sorted(bag(pieces, "sequence_id")) == [(shard << 32,) for shard in range(3)]
+
+
 def test_packing_wastes_little_and_ignores_the_order_of_the_input(spark):
     docs = documents(spark, [prose(n, n % 90) for n in range(600)])
     pieces, shuffled = (bag(pack_documents(rows, default_tokenizer(), 256)) for rows in (docs, docs.repartition(5)))
