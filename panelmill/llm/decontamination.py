@@ -1,16 +1,18 @@
 """Benchmark decontamination: find test items that are quoted in the training corpus, and remove those documents.
 
 Each task cuts its documents into shards, builds a suffix array over a shard's words, and binary-searches every suffix
-of every test item in it. The corpus is never shuffled, so passages that many documents share cost nothing extra.
+of every test item in it. The corpus is read once and never shuffled, whatever the size of the benchmark. Positions are
+never paired with items, so memory stays in proportion to the shard however long and repetitive texts and items are.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. A null or empty text has no
 words: as a document it is clean, and as an item it matches nothing. Repeated documents and documents with a null id
-are judged like any other. Repeated items count once. An item with a null id contaminates, but is not listed.
+are judged like any other. Repeated items count once. An item with a null id contaminates, but is not listed. Without
+documents there are no rows, and without items all are clean.
 """
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,17 +21,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.llm.blocks import ALPHANUMERIC, Words, bounded_slices, map_texts, offsets_of, ranges, split_words
-from panelmill.llm.columns import document_key
-from panelmill.llm.suffix_array import find_ranges, sort_suffixes
-from panelmill.storage.scratch import materialize
+from panelmill.llm import blocks
+from panelmill.llm.blocks import bounded_slices, offsets_of, owners, ranges
+from panelmill.llm.side_table import SideTable
+from panelmill.llm.suffix_array import NearestSuffixes, find_ranges, sort_suffixes
 
 SHARD_BYTES = 4 << 20
-# The benchmark is sent to the tasks in parts of about this much text. Each part takes one scan of the corpus.
+# A task holds about this much of the benchmark's text at a time.
 PART_BYTES = 8 << 20
 
-_OCCURRENCES_AT_ONCE = 1 << 20
-_SEARCHED = "n_words long, matches array<struct<start long, length long, item_id string, item_start long>>"
+_PAIRS_AT_ONCE = 1 << 20
+_MATCH = "struct<start long, length long, item_id string, item_start long>"
 # Words are numbered from 0. These two numbers end texts, and differ so that no match runs across an end.
 _CORPUS_BREAK, _ITEM_BREAK = -1, -2
 
@@ -45,24 +47,34 @@ class _Items(NamedTuple):
     needed: np.ndarray
 
 
+class _Hits(NamedTuple):
+    """Where windows occur in some words: each occurrence's start and its window's number, and the words `covered`."""
+
+    symbols: np.ndarray
+    starts: np.ndarray
+    windows: np.ndarray
+    covered: np.ndarray
+
+
 def find_overlap(docs: DataFrame, benchmark: DataFrame, min_words: int = 10, part_bytes: int = PART_BYTES) -> DataFrame:
     """Locate the passages that documents share with the items (item_id, text) of a benchmark.
 
-    A match is a run of equal words that cannot be extended at either end. It must have `min_words` words, or be the
-    whole of a shorter item.
+    A match is a run of equal words. It must have `min_words` words, or be the whole of a shorter item.
 
     Returns:
         One row per input row: `doc_id`, `n_words`, `matches` (start, length, item_id, item_start, in words from 0),
         `longest_match`, `n_hit` (words in any match), `item_ids` (distinct, as sorted strings) and `contaminated`.
+        `matches` has each item's longest; of equally long ones the first in the item, and then in the document.
     """
-    return _searched(docs, F.col("doc_id"), benchmark, min_words, part_bytes).select(
-        F.col("row").alias("doc_id"),
-        "n_words",
-        "matches",
-        F.coalesce(F.array_max("matches.length"), F.lit(0)).alias("longest_match"),
-        _covered_words(F.col("matches")).alias("n_hit"),
-        F.sort_array(F.array_distinct(F.array_compact("matches.item_id"))).alias("item_ids"),
-        (F.size("matches") > 0).alias("contaminated"),
+    found = docs.select("doc_id", _searched(benchmark, min_words, part_bytes, locate=True).alias("found"))
+    return found.select(
+        "doc_id",
+        "found.n_words",
+        F.sort_array("found.matches").alias("matches"),
+        F.coalesce(F.array_max("found.matches.length"), F.lit(0)).alias("longest_match"),
+        "found.n_hit",
+        F.sort_array(F.array_distinct(F.array_compact("found.matches.item_id"))).alias("item_ids"),
+        (F.col("found.n_hit") > 0).alias("contaminated"),
     )
 
 
@@ -70,94 +82,108 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, min_words: int = 10, part_bytes: int = PART_BYTES
 ) -> DataFrame:
     """The rows in which `find_overlap` finds no match, with all their columns."""
-    return _searched(docs, F.struct("*"), benchmark, min_words, part_bytes).where("size(matches) = 0").select("row.*")
+    return docs.where(_searched(benchmark, min_words, part_bytes, locate=False)["n_hit"] == 0)
 
 
-def _searched(docs: DataFrame, row: Column, benchmark: DataFrame, min_words: int, part_bytes: int) -> DataFrame:
-    """(row, n_words, matches) per input row, with the matches in order."""
+def _searched(benchmark: DataFrame, min_words: int, part_bytes: int, locate: bool) -> Column:
+    """The `n_words` and `n_hit` of a row's text, and its `matches` if they are to be located."""
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).where("text != ''")
-    items = items.distinct()
     n_parts = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes
-
-    def scan(part: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part).toArrow()
-        found = map_texts(F.col("text"), partial(_search_shard, _number_items(own, min_words)), _SEARCHED, SHARD_BYTES)
-        rows = docs.select(row.alias("row"), document_key().alias("key"), found.alias("found"))
-        return rows.select("row", "key", "found.*")
-
-    searched = scan(0)
-    if n_parts > 1:
-        hits = [materialize(scan(part).select("key", F.explode("matches").alias("hit"))) for part in range(1, n_parts)]
-        further = materialize(reduce(DataFrame.union, hits).groupBy("key").agg(F.collect_set("hit").alias("further")))
-        matches = F.coalesce(F.concat("matches", "further"), "matches")
-        searched = searched.join(further, "key", "left").withColumn("matches", matches)
-    return searched.select("row", "n_words", F.sort_array("matches").alias("matches"))
-
-
-def _covered_words(matches: Column) -> Column:
-    def extend(so_far: Column, match: Column) -> Column:
-        end = F.greatest(so_far["end"], match["start"] + match["length"])
-        words = so_far["words"] + end - F.greatest(so_far["end"], match["start"])
-        return F.struct(words.alias("words"), end.alias("end"))
-
-    return F.aggregate(matches, F.expr("named_struct('words', 0L, 'end', 0L)"), extend)["words"]
+    divided = items.distinct().withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)))
+    search = partial(_search_shard, SideTable(divided, n_parts, partial(_number_items, min_words)), locate)
+    return blocks.map_texts(F.col("text"), search, f"n_words long, n_hit long, matches array<{_MATCH}>", SHARD_BYTES)
 
 
-def _words(texts: pa.Array) -> Words:
-    return split_words(pc.ascii_lower(texts), ALPHANUMERIC)
-
-
-def _with_breaks(numbers: pa.Array, offsets: np.ndarray, mark: int) -> tuple[np.ndarray, np.ndarray]:
-    """Word numbers with `mark` after each text and for each unknown word, and the texts' offsets in them."""
-    return np.insert(numbers.fill_null(mark).to_numpy(), offsets[1:], mark), offsets + np.arange(len(offsets))
+def _numbered_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words, all words' numbers with -1 after each text, and the texts' offsets in those."""
+    words = blocks.split_words(pc.ascii_lower(texts), blocks.ALPHANUMERIC)
+    numbered = words.values.dictionary_encode()
+    numbers = np.insert(numbered.indices.to_numpy(), words.offsets[1:], -1)
+    return numbered.dictionary, numbers, words.offsets + np.arange(len(words.offsets))
 
 
-def _number_items(items: pa.Table, min_words: int) -> _Items:
-    words = _words(items["text"].combine_chunks())
-    numbered = words.values.dictionary_encode()
-    symbols, offsets = _with_breaks(numbered.indices, words.offsets, _ITEM_BREAK)
-    n_words = np.diff(words.offsets)
+def _number_items(min_words: int, items: pa.Table) -> _Items:
+    vocabulary, symbols, offsets = _numbered_words(items["text"].combine_chunks())
+    n_words = np.diff(offsets) - 1
     n_suffixes = np.maximum(n_words - min_words + 1, n_words > 0)
     suffixes, needed = ranges(offsets[:-1], n_suffixes), np.repeat(np.minimum(n_words, min_words), n_suffixes)
-    return _Items(items["item_id"].combine_chunks(), numbered.dictionary, symbols, offsets, suffixes, needed)
-
-
-def _search_shard(items: _Items, texts: pa.Array) -> pa.Array:
-    words = _words(texts)
-    symbols, offsets = _with_breaks(pc.index_in(words.values, items.vocabulary), words.offsets, _CORPUS_BREAK)
-
-    # A stretch between two breaks that is shorter than every pattern cannot match, and need not be indexed.
-    breaks = np.flatnonzero(symbols == _CORPUS_BREAK)
+    return _Items(items["item_id"].combine_chunks(), vocabulary, symbols, offsets, suffixes, needed)
+
+
+def _search_shard(parts: SideTable[_Items], locate: bool, texts: pa.Array) -> pa.Array:
+    vocabulary, numbers, offsets = _numbered_words(texts)
+    indexed, symbols = _worth_indexing(vocabulary, numbers, parts)
+    order, text_of = sort_suffixes(symbols), np.searchsorted(offsets, indexed, "right") - 1
+
+    covered, found, ids = np.zeros(len(symbols), bool), [np.empty((4, 0), np.int64)], [pa.array([], pa.string())]
+    for items in parts:
+        in_shard = pc.index_in(items.vocabulary, vocabulary).fill_null(_ITEM_BREAK).to_numpy()
+        in_texts, in_items = _find_windows(symbols, order, np.append(in_shard, _ITEM_BREAK)[items.symbols], items)
+        covered |= in_texts.covered
+        if locate and len(in_items.starts):
+            text, item, start, length, item_start = _longest_matches(in_texts, text_of, in_items, owners(items.offsets))
+            found.append(np.stack([text, indexed[start] - offsets[text], length, item_start - items.offsets[item]]))
+            ids.append(items.ids.take(item))
+
+    text, start, length, item_start = np.hstack(found)
+    matches = {"start": start, "length": length, "item_id": pa.concat_arrays(ids), "item_start": item_start}
+    by_text = offsets_of(np.bincount(text, minlength=len(texts))).astype(np.int32)
+    named = {
+        "n_words": np.diff(offsets) - 1,
+        "n_hit": np.bincount(text_of[covered], minlength=len(texts)),
+        "matches": pa.ListArray.from_arrays(by_text, pa.record_batch(matches).take(np.argsort(text)).to_struct_array()),
+    }
+    return pa.record_batch(named).to_struct_array()
+
+
+def _worth_indexing(vocabulary: pa.Array, numbers: np.ndarray, parts: SideTable[_Items]) -> tuple[np.ndarray, ...]:
+    """The positions and symbols to index. A word that no item has is a break, and a stretch too short cannot match."""
+    known, shortest = np.zeros(len(vocabulary) + 1, bool), len(numbers)
+    for items in parts:
+        known[:-1] |= pc.is_in(vocabulary, items.vocabulary).to_numpy(zero_copy_only=False)
+        shortest = items.needed.min(initial=shortest)
+    breaks = np.flatnonzero(~known[numbers])
     stretches = np.diff(breaks, prepend=-1) - 1
-    useful = stretches >= items.needed.min(initial=len(symbols))
+    useful = stretches >= shortest
     indexed = ranges((breaks - stretches)[useful], stretches[useful] + 1)
-    in_shard, in_items, lengths = _maximal_matches(symbols[indexed], items)
-
-    in_shard = indexed[in_shard]
-    text = np.searchsorted(offsets, in_shard, "right") - 1
-    item = np.searchsorted(items.offsets, in_items, "right") - 1
-    matches = pa.StructArray.from_arrays(
-        [in_shard - offsets[text], lengths, items.ids.take(item), in_items - items.offsets[item]],
-        ["start", "length", "item_id", "item_start"],
-    )
-    by_text = pa.ListArray.from_arrays(np.searchsorted(in_shard, offsets).astype(np.int32), matches)
-    return pa.StructArray.from_arrays([np.diff(words.offsets), by_text], ["n_words", "matches"])
-
-
-def _maximal_matches(symbols: np.ndarray, items: _Items) -> np.ndarray:
-    """Three rows: each match's start in `symbols`, in ascending order, its start in the items, and its length."""
-    order = sort_suffixes(symbols)
-    low, high = find_ranges(symbols, order, items.symbols, items.suffixes, items.needed)
-    counts = high - low
-
-    # A long match is found from many suffixes. It begins where the words before differ, and ends likewise.
-    begins, ends = [np.empty((2, 0), np.int64)], [np.empty((2, 0), np.int64)]
-    for some in bounded_slices(offsets_of(counts), _OCCURRENCES_AT_ONCE):
-        found = np.stack([order[ranges(low[some], counts[some])], np.repeat(items.suffixes[some], counts[some])])
-        begins.append(found[:, symbols[found[0] - 1] != items.symbols[found[1] - 1]])
-        found += np.repeat(items.needed[some], counts[some])
-        ends.append(found[:, symbols[found[0]] != items.symbols[found[1]]])
-
-    # Matches with the same shift between shard and items cannot overlap, so their begins and ends pair up in order.
-    begins, ends = (at[:, np.lexsort((at[0], at[0] - at[1]))] for at in (np.hstack(begins), np.hstack(ends)))
-    return np.vstack([begins, ends[0] - begins[0]])[:, np.argsort(begins[0])]
+    return indexed, np.where(known[numbers[indexed]], numbers[indexed], _CORPUS_BREAK)
+
+
+def _find_windows(symbols: np.ndarray, order: np.ndarray, patterns: np.ndarray, items: _Items) -> tuple[_Hits, _Hits]:
+    """The shared windows in the shard and in the items. One that many items have is listed in the shard only once."""
+    low, high = find_ranges(symbols, order, patterns, items.suffixes, items.needed)
+    occurs = low < high
+    (low, high, lengths), window_of = np.unique(np.stack([low, high, items.needed])[:, occurs], False, True, axis=1)
+
+    def hits(words: np.ndarray, starts: np.ndarray, windows: np.ndarray) -> _Hits:
+        begun, ended = (np.bincount(at, minlength=len(words)) for at in (starts, starts + lengths[windows]))
+        return _Hits(words, starts, windows, np.cumsum(begun - ended) > 0)
+
+    in_texts = hits(symbols, order[ranges(low, high - low)], owners(offsets_of(high - low)))
+    return in_texts, hits(patterns, items.suffixes[occurs], window_of.ravel())
+
+
+def _longest_matches(in_texts: _Hits, text_of: np.ndarray, in_items: _Hits, item_of: np.ndarray) -> np.ndarray:
+    """Five rows, with a column per text and item that share a window: text, item, start, length and item start."""
+    # Every match lies within covered words, and the word after those ends it.
+    kept = [np.flatnonzero(side.covered | np.roll(side.covered, 1)) for side in (in_texts, in_items)]
+    starts = np.unique(in_texts.starts)
+    joint = np.concatenate([in_texts.symbols[kept[0]], in_items.symbols[kept[1]]])
+    nearest = NearestSuffixes(joint, np.searchsorted(kept[0], starts), text_of[starts])
+
+    def in_joint(item_starts: np.ndarray) -> np.ndarray:
+        return len(kept[0]) + np.searchsorted(kept[1], item_starts)
+
+    def best_of(rows: np.ndarray) -> np.ndarray:
+        text, item, length, item_start = rows
+        rows = rows[:, np.lexsort((item_start, -length, item, text))]
+        return rows[:, np.diff(rows[:2], prepend=-1).any(axis=0)]
+
+    windows, holders = np.unique(np.stack([in_texts.windows, text_of[in_texts.starts]]), axis=1)
+    first, counts = np.searchsorted(windows, in_items.windows), np.bincount(windows)[in_items.windows]
+    best = []
+    for some in bounded_slices(offsets_of(counts), _PAIRS_AT_ONCE):
+        text, suffix = holders[ranges(first[some], counts[some])], np.repeat(in_items.starts[some], counts[some])
+        best.append(best_of(np.stack([text, item_of[suffix], nearest.longest(text, in_joint(suffix)), suffix])))
+    text, item, length, suffix = best_of(np.hstack(best))
+    return np.stack([text, item, kept[0][nearest.first_start(text, in_joint(suffix), length)], length, suffix])

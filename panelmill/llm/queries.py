@@ -117,7 +117,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     overlap = find_overlap(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     n_items = F.size("item_ids").cast("long").alias("n_items")
     digest = F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256")
-    return overlap.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated", "longest_match")
+    longest = F.expr("get(filter(matches, match -> match.length = longest_match), 0)")
+    place = longest["start"].alias("match_start"), longest["item_id"].alias("match_item_id")
+    return overlap.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated", "longest_match", *place)
 
 
 def benchmark_rankings(spark: SparkSession, data_dir: str) -> DataFrame:

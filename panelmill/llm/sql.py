@@ -36,16 +36,18 @@ WITH items AS (
            start - row_number() OVER (PARTITION BY doc_id, item_no, start - place ORDER BY start) AS run
     FROM passages JOIN windows USING (passage)
 ), matches AS (
-    SELECT doc_id, item_id, range(min(start), max(start + size)) AS covered
+    SELECT doc_id, item_id, range(min(start), max(start + size)) AS covered,
+           row_number() OVER (PARTITION BY doc_id, item_no
+                              ORDER BY min(start) - max(start + size), min(start) - shift, min(start)) = 1 AS is_best
     FROM found GROUP BY doc_id, item_no, item_id, shift, run
 ), hits AS (
     SELECT doc_id, list_unique(flatten(list(covered)))::BIGINT AS n_hit, list_sort(list(DISTINCT item_id)) AS item_ids,
-           max(len(covered)) AS longest
+           min({{'shortness': -len(covered), 'start': covered[1] - 1, 'item': item_id}}) FILTER (is_best) AS longest
     FROM matches GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(item_ids), 0) AS n_items,
        sha256(coalesce(array_to_string(item_ids, ','), '')) AS items_sha256, n_hit IS NOT NULL AS contaminated,
-       coalesce(longest, 0) AS longest_match
+       coalesce(-longest.shortness, 0) AS longest_match, longest.start AS match_start, longest.item AS match_item_id
 FROM texts LEFT JOIN hits USING (doc_id)
 """
 

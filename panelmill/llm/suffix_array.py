@@ -42,6 +42,48 @@ def find_ranges(
     return low, high
 
 
+class NearestSuffixes:
+    """The suffixes of `symbols` at some `starts`, each in one of several texts, to compare other suffixes with.
+
+    Within a text they are sorted, so those that share most with another suffix stand around the place where it would.
+    Every run of 2^k symbols has a name, which gives the length of a common prefix in logarithmic time.
+    """
+
+    def __init__(self, symbols: np.ndarray, starts: np.ndarray, texts: np.ndarray) -> None:
+        self._size = len(symbols)
+        self._names = [np.unique(symbols, return_inverse=True)[1].astype(np.int32)]
+        while (names := self._names[-1].astype(np.int64)).max() < self._size - 1:
+            span = 1 << len(self._names) - 1
+            pairs = names * (self._size + 1) + np.pad(names[span:] + 1, (0, span))
+            self._names.append(np.unique(pairs, return_inverse=True)[1].astype(np.int32))
+        order = np.argsort(self._key(texts, starts))
+        self._starts, self._texts, self._keys = starts[order], texts[order], self._key(texts, starts)[order]
+
+    def longest(self, texts: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The most symbols that each other suffix shares with any of each text's."""
+        places = np.searchsorted(self._keys, self._key(texts, others))
+        return np.maximum(self._shared(places - 1, texts, others), self._shared(places, texts, others))
+
+    def first_start(self, texts: np.ndarray, others: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The least start in each text that shares so many symbols with each other suffix. There must be one."""
+        low = high = np.searchsorted(self._keys, self._key(texts, others))
+        for step in 1 << np.arange(len(self._keys).bit_length())[::-1]:
+            low = low - step * (self._shared(low - step, texts, others) >= lengths)
+            high = high + step * (self._shared(high + step - 1, texts, others) >= lengths)
+        return np.minimum.reduceat(np.append(self._starts, 0), np.column_stack([low, high]).ravel())[::2]
+
+    def _key(self, texts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        return texts * self._size + self._names[-1][starts]
+
+    def _shared(self, places: np.ndarray, texts: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The common prefix of the suffix at each place and each other one; 0 if the place is not in the text."""
+        inside = places.clip(0, len(self._keys) - 1)
+        starts, lengths = self._starts[inside], np.zeros(len(places), np.int64)
+        for level, names in reversed(list(enumerate(self._names))):
+            lengths += (names[starts + lengths] == names[others + lengths]) * (1 << level)
+        return lengths * ((inside == places) & (self._texts[inside] == texts))
+
+
 def _bisect(words: np.ndarray, order: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The first place in each range whose word is not less than the wanted one."""
     searching = np.arange(len(low))

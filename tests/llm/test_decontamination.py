@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from collections.abc import Iterator
+from difflib import SequenceMatcher
 
 import numpy as np
 import pytest
@@ -12,7 +14,7 @@ from hypothesis import strategies as st
 
 from panelmill.llm.decontamination import PART_BYTES, drop_contaminated, find_overlap
 from panelmill.llm.suffix_array import find_ranges, sort_suffixes
-from panelmill.storage.scratch import local_table
+from panelmill.storage.scratch import local_table, materialize
 from tests.llm import brute_force
 from tests.llm.corpus import LONG_TEXT, bag, documents, odd_documents, prose
 
@@ -41,11 +43,12 @@ def test_suffixes_are_sorted_and_searched_like_lists(words, pattern):
     assert sorted(order[low:high]) == [at for at in range(len(text)) if text[at : at + len(pattern)] == pattern]
 
 
-def test_matches_are_maximal_and_located_in_both_texts(spark):
+def test_each_items_longest_match_is_located_in_both_texts(spark):
     item = [f"w{n}" for n in range(30)]
     texts = [f"a b {' '.join(item[5:21]).upper()} c {'-'.join(item[:10])}", " ".join(item[:9]), " ".join(item[9:18])]
-    found = sorted(find_overlap(documents(spark, texts), benchmark(spark, [(7, " ".join(item))])).collect())
-    assert list(map(tuple, found[0].matches)) == [(2, 16, "7", 5), (19, 10, "7", 0)]
+    items = [(7, " ".join(item)), (8, " ".join(item[:12]))]
+    found = sorted(find_overlap(documents(spark, texts), benchmark(spark, items)).collect())
+    assert list(map(tuple, found[0].matches)) == [(2, 16, "7", 5), (19, 10, "8", 0)]
     assert [(row.longest_match, row.n_hit, row.contaminated) for row in found] == [(16, 26, True), *[(0, 0, False)] * 2]
 
 
@@ -55,7 +58,29 @@ def test_overlapping_matches_equal_brute_force_however_the_benchmark_is_divided(
     rows = [(n % 70, " ".join(rng.choices("abcd", [5, 5, 5, 1], k=rng.randrange(60)))) for n in range(80)] * 2
     items = [(n, " ".join(rng.choices("abc", k=rng.randrange(3, 14)))) for n in range(30)]
     docs = documents(spark, [text for _, text in rows], [doc_id for doc_id, _ in rows])
-    assert summary(find_overlap(docs, benchmark(spark, items), 5, part_bytes)) == expected_summary(rows, items, 5)
+    overlap = find_overlap(materialize(docs), benchmark(spark, items), 5, part_bytes)
+    assert summary(overlap) == expected_summary(rows, items, 5)
+    assert overlap._jdf.queryExecution().executedPlan().toString().count("Scan") == 1
+
+    def longest_matches(text: str) -> Iterator[tuple]:
+        for item_id, item in items:
+            matcher = SequenceMatcher(None, item.split(), text.split(), autojunk=False)
+            item_start, start, length = matcher.find_longest_match()
+            if length >= min(5, len(item.split())):
+                yield start, length, str(item_id), item_start
+
+    found = Counter((row.doc_id, *map(tuple, row.matches)) for row in overlap.collect())
+    assert found == Counter((doc_id, *sorted(longest_matches(text))) for doc_id, text in rows)
+
+
+def test_a_long_repetitive_text_against_many_items_that_share_a_window(spark):
+    rows = [(0, "x " + "0 " * 100_000), (1, "0 " * 9)]
+    items = [*[(n, f"item{n} {'0 ' * 12}") for n in range(200)], (200, "0 " * 30_000)]
+    docs = documents(spark, [text for _, text in rows])
+    overlap = find_overlap(docs, benchmark(spark, items))
+    assert summary(overlap) == expected_summary(rows, items)
+    assert Counter(match[:2] for match in min(overlap.collect()).matches) == {(1, 12): 200, (1, 30_000): 1}
+    assert bag(drop_contaminated(docs, benchmark(spark, items)), "doc_id") == {(1,): 1}
 
 
 def test_odd_documents_and_odd_items(spark):
