@@ -27,6 +27,7 @@ SYLLABLES = [
 # What may stand before a value.
 PROSE = ["", "and then the ", "as it was said. ", "que la ", "und der ", "see\n"]
 ASSIGNMENTS = ["password=", 'token = "', "api_key: ", 'SECRET_KEY="', '"client_secret": "', "Authorization: Bearer "]
+PASSWORDS = ["password: ", "DB_PASSWORD=", 'password = "', "passphrase: '", '"pwd": "']
 LOGINS = ["postgres://app:", "https://deploy:"]
 CHECKSUMS = ["commit ", "sha256: ", 'checksum = "', "md5=", 'ETag: "', "request id ", "uuid: ", "integrity sha512 "]
 PATHS = [None, "crawl", "config/prod.yaml", ".env", "src/app.py", "docs/setup.md", "tests/test_api.py", "yarn.lock"]
@@ -49,6 +50,16 @@ def _runs(*lengths: int, prefix: str = "") -> list[str]:
 
 _PROVIDER_KEYS = [*_runs(36, prefix="ghp_"), *_runs(35, prefix="AIza"), *_runs(24, prefix="sk_live_")]
 _SIGNED = ["eyJ" + ".".join(_runs(20, 60, 43)), f"-----BEGIN PRIVATE KEY-----\n{'?' * 128}\n-----END PRIVATE KEY-----"]
+_PRIVATE_KEYS = [
+    line_break.join([f"-----BEGIN {kind}-----", *headers, *_runs(64) * n_lines, f"-----END {kind}-----"])
+    for kind, headers, n_lines in [
+        ("EC PRIVATE KEY", [], 3),
+        ("RSA PRIVATE KEY", ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,????????", ""], 12),
+        ("PGP PRIVATE KEY BLOCK", ["Version: 2", ""], 8),
+    ]
+    for line_break in ("\n", "\\n")
+]
+_PASSPHRASES = [*_runs(4, 6, 8), "?? ? ?? ?", "?-??-?-?"]
 _PLACEHOLDERS = ["your_?_here", "<?-?-?>", "${?_?}", "os.environ[", "changeme", "x" * 24, "*" * 8, "[REDACTED]"]
 
 SHAPES = [
@@ -61,6 +72,10 @@ SHAPES = [
     Shape(True, _runs(10, 14, 20, 32), string.ascii_letters, ASSIGNMENTS + LOGINS),
     Shape(True, ["?2024!", "?_?77", "?19?", "4?#?1"], DICTIONARY, ASSIGNMENTS),
     Shape(True, _runs(32, 40, 48), BASE62, PROSE),
+    Shape(True, _PRIVATE_KEYS, BASE62 + "+/", [*PROSE, '"private_key": "']),
+    Shape(True, _runs(10, 14, 20, 28), BASE62 + " ,;@$&*^~", PASSWORDS),
+    Shape(True, _PASSPHRASES, SYLLABLES, PASSWORDS),
+    Shape(True, _PASSPHRASES, DICTIONARY, PASSWORDS),
     Shape(False, _runs(32, 40, 64), HEX, PROSE + CHECKSUMS),
     Shape(False, ["-".join(_runs(8, 4, 4, 4, 12))], HEX, PROSE + CHECKSUMS),
     Shape(False, _runs(43, 86), BASE62, CHECKSUMS),

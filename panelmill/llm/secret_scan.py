@@ -3,7 +3,7 @@
 A broad pattern proposes candidates, and a random forest that was trained on labelled findings removes the false
 positives. Features and trees are built-in Spark expressions on a document's own row, so redaction is one scan
 without a shuffle. Null and empty texts have no candidates, a null path tells the forest nothing, and the work for a
-text is linear in its length.
+text is linear in its length. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -35,20 +35,32 @@ DICTIONARY = """
 # The published formats of some providers' keys, of JSON web tokens and of private keys.
 KNOWN_FORMATS = (
     r"(?:AKIA|ASIA)[A-Z0-9]{16}\b|gh[pousr]_\w{36}|github_pat_|glpat-|AIza[\w-]{35}|xox[abprs]-|[sr]k_live_"
-    r"|eyJ[\w-]+\.|PRIVATE KEY-----"
+    r"|eyJ[\w-]+\.|PRIVATE KEY(?: BLOCK)?-----"
 )
 CREDENTIAL_WORD = r"(?i:password|passwd|passphrase|pwd|secret|token|credentials?|[_-]key|apikey|bearer)"
 _TOKEN = r"[A-Za-z0-9_+/-]"
 _ASSIGNS = r"""[:=][ \t]{0,3}["']?"""
-_KINDS_OF_CANDIDATE = {
-    "private key": r"-----BEGIN[A-Z ]{0,20}PRIVATE KEY-----[\sA-Za-z0-9+/=]*+(?:-----END[A-Z ]{1,40}-----)?",
+_AFTER_CREDENTIAL = rf"""(?<={_ASSIGNS})(?<={CREDENTIAL_WORD}["']?[ \t]{{0,3}}{_ASSIGNS})"""
+# A key runs to its END line, whatever headers, escapes or quotes lie between. Without one, it runs while it is armour.
+_PRIVATE_KEY = (
+    r"-----BEGIN[A-Z0-9 ]{0,30}PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?:[^-]++|-(?!----(?:BEGIN|END)))*+-----END[A-Z0-9 ]{1,50}-----"
+    r"|(?:[A-Za-z-]++: [^\n\\]*+|[A-Za-z0-9+/=]++|\\[nr/]|\s)*+)"
+)
+_QUOTED_VALUE = "|".join(rf"(?<={quote})(?:[^{quote}\\\n]|\\.){{6,}}+(?={quote})" for quote in "\"'")
+_KINDS_OF_TOKEN = {
     "web token": r"eyJ[\w-]++\.[\w-]++\.[\w-]*+",
-    "assigned value": rf"""(?<={_ASSIGNS})(?<={CREDENTIAL_WORD}["']?[ \t]{{0,3}}{_ASSIGNS})[^\s"',;]{{6,}}+""",
+    "assigned value": rf"""{_AFTER_CREDENTIAL}(?:[^\s"',;]|[,;](?![\s"']|\w++=|$)){{6,}}+(?<!-BEGIN)""",
     "password in a URL": r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s:/@]{4,}+(?=@)",
-    "long token": rf"""{_TOKEN}{{20,}}+(?:=?=(?![\w"'=]))?""",
+    "long token": rf"""{_TOKEN}{{20,}}+(?<!-BEGIN)(?:=?=(?![\w"'=]))?""",
 }
-# The two conditions in front rule out nearly every position of a text cheaply.
-CANDIDATE = rf"(?<!{_TOKEN})(?=\S{{6}})(?:{'|'.join(_KINDS_OF_CANDIDATE.values())})"
+# The conditions in front of each kind rule out nearly every position of a text cheaply.
+CANDIDATE = (
+    rf"""{_PRIVATE_KEY}|(?<!{_TOKEN})(?:(?<=["']){_AFTER_CREDENTIAL}(?:{_QUOTED_VALUE})"""
+    rf"|(?=\S{{6}})(?:{'|'.join(_KINDS_OF_TOKEN.values())}))"
+)
+# What stands in for a secret, or is code that fetches one.
+PLACEHOLDER = r"(?i)^(your|<|\$\{|\{\{|\[redacted|changeme$|(.)\2*+$|[a-z_]++[.(\[][a-z_.()\[]*+$)"
 NEIGHBOUR_CHARS = 48
 
 
@@ -172,9 +184,11 @@ def _features(finding: Column, dictionary: Sequence[str]) -> Column:
         "digit_transitions": share("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"),
         "vowel_transitions": share("(?i)[aeiouy](?=[a-z&&[^aeiouy]])|[a-z&&[^aeiouy]](?=[aeiouy])"),
         "digit_share": share("[0-9]"),
+        "capital_share": share("[A-Z]"),
         "hex_share": share("[0-9A-Fa-f]"),
         "dictionary_coverage": share(f"(?i){'|'.join(longest_first)}"),
         "known_format": value.rlike(KNOWN_FORMATS),
+        "placeholder": value.rlike(PLACEHOLDER),
         "settings_path": path.rlike(r"(?i)config|secret|credential|\.(env|ini|pem|properties|toml|ya?ml)$"),
         "sample_path": path.rlike(r"(?i)test|spec|example|sample|fixture|\bdocs?\b|\.(lock|md)$"),
         "credential_before": before.rlike(rf"{CREDENTIAL_WORD}(\W+is)?\W{{0,8}}\z|://[^\s:/@]+:\z"),
