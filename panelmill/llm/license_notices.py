@@ -20,15 +20,35 @@ LICENSE_NAMES = {
     "CC-BY-ND-4.0": ["CC BY-ND 4.0"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC0-1.0": ["CC0 1.0"],
+    "GPL-1.0": ["the GNU General Public License, version 1"],
     "GPL-2.0": ["the GNU General Public License, version 2"],
     "GPL-3.0": ["the GNU General Public License, version 3"],
     "ISC": ["the ISC License"],
+    "LGPL-2.0": ["the GNU Lesser General Public License, version 2"],
     "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "MIT": ["the MIT License"],
     "MPL-2.0": ["the Mozilla Public License, Version 2.0"],
 }
-GRANTS = ("Licensed under", "Released under", "Distributed under")
+# The families that a text can name without a version, or with one that is not listed above.
+FAMILY_NAMES = {
+    "AGPL-unknown-version": ["the GNU Affero General Public License"],
+    "Apache-unknown-version": ["the Apache License"],
+    "GPL-unknown-version": ["the GNU General Public License"],
+    "LGPL-unknown-version": ["the GNU Lesser General Public License"],
+    "MPL-unknown-version": ["the Mozilla Public License"],
+}
+GRANTS = ("Licensed under", "Released under", "Distributed under", "under the terms of")
+# The conditions of Creative Commons licenses, abbreviated and spelled out, and their versions.
+CC_CONDITIONS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
 _GNU_HEADER = (
     "is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
@@ -47,6 +67,7 @@ STANDARD_TEXTS = [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
     ),
+    ("GPL-1.0", _GNU_HEADER.format("General", 1)),
     ("GPL-2.0", _GNU_HEADER.format("General", 2)),
     ("GPL-3.0", _GNU_HEADER.format("General", 3)),
     (
@@ -54,6 +75,7 @@ STANDARD_TEXTS = [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted",
     ),
+    ("LGPL-2.0", _GNU_HEADER.format("Lesser General", 2)),
     ("LGPL-2.1", _GNU_HEADER.format("Lesser General", 2.1)),
     ("LGPL-3.0", _GNU_HEADER.format("Lesser General", 3)),
     (
@@ -68,7 +90,18 @@ STANDARD_TEXTS = [
 
 
 def common_notices(spark: SparkSession) -> DataFrame:
-    """Templates (license, text): every grant with every name, and the standard texts."""
-    names = [(license_id, name) for license_id, own in LICENSE_NAMES.items() for name in own]
+    """Templates (license, text): every grant with every name, Creative Commons marks, SPDX tags and standard texts."""
+    names = [(license_id, name) for license_id, own in (LICENSE_NAMES | FAMILY_NAMES).items() for name in own]
     short = [(license_id, f"{grant} {name}") for license_id, name in names for grant in GRANTS]
-    return literal_table(spark, short + STANDARD_TEXTS, "license string, text string")
+    marks = [
+        (f"CC-{conditions}-{version}", f"{mark} {version}")
+        for conditions, spelled in CC_CONDITIONS.items()
+        for version in CC_VERSIONS
+        for mark in (f"CC {conditions}", f"Creative Commons {_as_spelled_in(version, spelled)}")
+    ]
+    tags = [(license_id, f"SPDX-License-Identifier: {license_id}") for license_id in LICENSE_NAMES | dict(marks)]
+    return literal_table(spark, short + marks + tags + STANDARD_TEXTS, "license string, text string")
+
+
+def _as_spelled_in(version: str, conditions: str) -> str:
+    return conditions if version >= "4.0" else conditions.replace("NoDerivatives", "NoDerivs")

@@ -40,13 +40,14 @@ def find_licenses(
 ) -> DataFrame:
     """Match whole documents against templates (license, text), of which a license may have several.
 
-    A window matches if it has `min_containment` of a template's distinct shingles. The number of bands is derived so
-    that even the least similar such window is retrieved with probability `recall`. Where templates compete for the
-    same words, as versions of one license do, the better contained and then the longer one wins, and a remaining tie
-    goes to the license whose name comes first.
+    A window matches if it has `min_containment` of a template's distinct shingles, and among them all that hold a
+    number, since those tell versions apart. The number of bands is derived so that even the least similar such window
+    is retrieved with probability `recall`. Where templates compete for the same words, the better contained and then
+    the longer one wins. Licenses that still tie are reported as one ambiguous name, such as `ISC or MIT`.
 
-    Null and empty texts have no match. Templates without a license or shorter than a shingle are ignored. Repeated
-    rows are reported once, and null ids stay null.
+    Null and empty texts have no match, nor has an empty table. A notice is found anywhere in a text of any length.
+    Templates without a license or shorter than a shingle are ignored. Repeated rows are reported once, and null ids
+    stay null.
 
     Templates with up to `broadcast_rows` shingles in all are broadcast. A larger catalog gives the same result: a
     Bloom filter of fixed size keeps ordinary prose out of the shuffle, and a common license is spread over many tasks.
@@ -58,7 +59,7 @@ def find_licenses(
     prepared = _prepare_templates(templates, shingle_words, min_containment, recall)
     template_shingles = prepared.select("stride", "n_bands", "fewest", F.explode("shingles").alias("shingle"))
     template_bands = prepared.select("template", F.explode(_bands(F.col("shingles"))).alias("band"))
-    contents = prepared.selectExpr("template", "license", "needed", "shingles AS wanted")
+    contents = prepared.selectExpr("template", "license", "needed", "decisive", "shingles AS wanted")
 
     shingles = docs.select(document_key().alias("key"), F.posexplode(_shingles(shingle_words)).alias("at", "shingle"))
     hits = screened_join(shingles, template_shingles.distinct(), "shingle", "key", broadcast_rows)
@@ -77,11 +78,11 @@ def find_licenses(
 
     verified = (
         candidates.withColumn("shared", F.array_intersect("hits.shingle", "wanted"))
-        .where("size(shared) >= needed")
+        .where("size(shared) >= needed AND size(array_except(decisive, shared)) = 0")
         .withColumns({"n_shared": F.size("shared"), "containment": F.size("shared") / F.size("wanted")})
     )
     # All remaining steps stay within a document, so they share this shuffle.
-    return _best_per_license(_undisputed(verified.drop("wanted").repartition("key")), shingle_words)
+    return _best_per_license(_undisputed(verified.drop("wanted", "decisive").repartition("key")), shingle_words)
 
 
 def _shingles(shingle_words: int) -> Column:
@@ -112,6 +113,7 @@ def _prepare_templates(templates: DataFrame, shingle_words: int, min_containment
         {
             "template": F.xxhash64("license", "shingles", "length"),
             "needed": F.greatest(F.ceil(F.round(min_containment * F.size("shingles"), 9)), F.lit(1)),
+            "decisive": F.filter("shingles", lambda shingle: shingle.rlike("(^| )[0-9]+( |$)")),
             "stride": F.pow(2, F.ceil(F.log2(WINDOW_SLACK * F.col("length")))).cast("long"),
         }
     )
@@ -130,10 +132,14 @@ def _undisputed(verified: DataFrame) -> DataFrame:
     own = verified.withColumn("own", F.expr("sort_array(filter(hits, hit -> array_contains(shared, hit.shingle)))"))
     occurrences = own.select(*match, F.expr("own[int(size(own) / 2)].at AS middle"), F.inline("own"))
     claims = occurrences.groupBy(*match, "shingle").agg(F.expr("min_by(at, abs(at - middle + 0.25)) AS at"))
-    ranking = [F.desc("containment"), F.desc("n_shared"), "license", "template", "window"]
-    won = claims.withColumn("rank", F.row_number().over(Window.partitionBy("key", "at").orderBy(*ranking)))
-    held = [F.count("*").alias("n_won"), F.min("at").alias("first"), F.max("at").alias("last")]
-    return won.where("rank = 1").groupBy(*match).agg(*held).where("2 * n_won > n_shared")
+    rivals, merit = Window.partitionBy("key", "at"), [F.desc("containment"), F.desc("n_shared")]
+    won = claims.withColumn("rank", F.row_number().over(rivals.orderBy(*merit, "license", "template", "window")))
+    won = won.withColumn("tied", F.sort_array(F.collect_set("license").over(rivals.orderBy(*merit))))
+    # A match is ambiguous only if no shingle that it wins is its own license's alone.
+    name = F.array_join(F.min(F.struct(F.size("tied"), "tied"))["tied"], " or ").alias("name")
+    held = [F.count("*").alias("n_won"), F.min("at").alias("first"), F.max("at").alias("last"), name]
+    kept = won.where("rank = 1").groupBy(*match).agg(*held).where("2 * n_won > n_shared")
+    return kept.withColumn("license", F.col("name"))
 
 
 def _best_per_license(matches: DataFrame, shingle_words: int) -> DataFrame:

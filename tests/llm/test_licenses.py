@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -34,6 +35,45 @@ def test_every_common_notice_is_told_from_its_relatives(spark):
     assert sorted(found) == [(n, row.license, 1.0, 10 + n) for n, row in enumerate(rows)]
 
 
+def test_versions_are_right_or_unknown_and_the_best_contained_template_wins(spark):
+    cases = {
+        "Licensed under the GNU General Public License, version 1": "GPL-1.0",
+        "Licensed under the GNU General Public License, version three": "GPL-unknown-version",
+        "Licensed under the GNU Lesser General Public License, version 2": "LGPL-2.0",
+        "available under the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+        "Licensed under the Apache License, Version 2.7": "Apache-unknown-version",
+        "SPDX-License-Identifier: MIT": "MIT",
+        "SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0",
+        "licensed under the terms of the MIT license": "MIT",
+        "Photo: CC BY-SA 3.0": "CC-BY-SA-3.0",
+        "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International": "CC-BY-NC-SA-4.0",
+        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License": "CC-BY-NC-ND-4.0",
+    }
+
+    def shingles(text: str) -> set[tuple]:
+        return set(brute_force.windows(re.findall("[a-z0-9]+", text.lower()), 3))
+
+    def best_match(text: str) -> tuple[str, float]:
+        rated = [
+            (len(own & shingles(text)) / len(own), len(own), name)
+            for name, own in catalog
+            if not any(word.isdigit() for shingle in own - shingles(text) for word in shingle)
+        ]
+        return max(rated)[::-2]
+
+    catalog = [(name, shingles(text)) for name, text in common_notices(spark).collect()]
+    texts = [f"{prose(n, 30)} {notice}. {prose(-n, 30)}" for n, notice in enumerate(cases)]
+    found = sorted(find_licenses(documents(spark, texts), common_notices(spark)).collect())
+    assert [row.license for row in found] == list(cases.values())
+    assert [(row.license, row.containment) for row in found] == list(map(best_match, texts))
+
+
+def test_licenses_that_fit_equally_well_are_reported_as_ambiguous(spark):
+    given = templates(spark, [(name, f"a b c d e f g {name}") for name in ("Y", "X")])
+    found = find_licenses(documents(spark, ["a b c d e f g", "a b c d e f g y"]), given)
+    assert sorted(bag(found, "doc_id", "license")) == [(0, "X or Y"), (1, "Y")]
+
+
 def test_edited_notices_match_exactly_if_enough_of_their_shingles_remain(spark):
     rng = random.Random(6)
     notices = {f"L{length}": [f"w{length}x{n}" for n in range(length)] for length in (3, 12, 27, 53, 150)}
