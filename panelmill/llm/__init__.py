@@ -2,6 +2,7 @@
 
 They take documents as a DataFrame with `doc_id` and `text`. Those that score or report ignore all other columns and
 return a table of their own. Those that filter or rewrite return the columns they were given, whatever their names.
+All read whole texts of any length, and an empty table gives an empty result.
 """
 
 import sys

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -17,6 +18,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from panelmill.llm import queries, sql
+from panelmill.llm.toxicity import fit_severity_model, score_toxicity
 from panelmill.storage.scratch import materialize
 from tests.llm import brute_force
 from tests.llm.corpus import LONG_TEXT, bag, documents, odd_documents, prose
@@ -167,6 +169,16 @@ def test_toxicity_agrees_with_the_labels(result, given):
     assert outcomes[1, True] > 4 * outcomes[1, False] and outcomes[0, False] > 100 * outcomes[0, True]
 
 
+def test_toxicity_is_recognised_where_the_labels_were_held_out(spark, data_dir):
+    # The smaller tables have a few dozen toxic labels, too few to learn the insults of four languages from.
+    largest = str(Path(data_dir).with_name("sf0.1"))
+    docs, labels = (queries.read_table(spark, largest, name) for name in ("documents", "labels"))
+    unseen = queries.held_out(4)
+    scores = score_toxicity(docs.where(unseen), fit_severity_model(docs, labels.where(~unseen)))
+    outcomes = bag(scores.join(labels.withColumnRenamed("toxic", "label"), "doc_id"), "label", "toxic")
+    assert outcomes[1, True] > 5 * outcomes[1, False] and outcomes[1, True] > 9 * outcomes[0, True]
+
+
 def test_whitened_embeddings_equal_a_dense_decomposition(result, given):
     assert_same_rows(result(queries.whitened_embeddings), brute_force.whitened(given("embeddings", "embedding")), 1e-7)
 
