@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir), where `docs` is all that the stage before it kept and `sf_dir` is the folder
 with the `documents`, `labels` and `benchmark` tables. All stages but the last return the columns that they were
-given, extra ones included. An empty table passes through every stage as an empty table.
+given, extra ones included. An empty table passes through every stage as an empty table. Every stage judges a very
+long text whole, like any other; only packing cuts it, and loses no token.
 
     python corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 """
