@@ -89,17 +89,36 @@ def table_profiles(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     return profiles.select(F.get(F.lit(names), "table_no").alias(label), *profiles.columns[1:])
 
 
+def profile_measures(table: DataFrame) -> dict[str, Column]:
+    """The figures of `table_profiles` that can be taken while a table is written: all but the distinct tickers."""
+    measures = {"n_rows": F.count("*"), "abs_sum": F.coalesce(F.sum(_magnitude(table)), F.lit(0.0))}
+    if "date" in table.columns:
+        days = F.unix_date("date")
+        measures |= {"n_dates": F.size(F.collect_set(days)), "first_day": F.min(days), "last_day": F.max(days)}
+    return measures
+
+
+def value_counts(table: DataFrame) -> dict[str, Column]:
+    """The number of rows, and as `n_values/<column>` that of the values in each column but the keys."""
+    columns = [name for name in table.columns if name not in ("date", "ticker")]
+    return {"n_rows": F.count("*"), **{f"n_values/{name}": F.count(quoted(name)) for name in columns}}
+
+
 def _profiled_rows(df: DataFrame) -> DataFrame:
     """(ticker, date, magnitude) for each row, the last never null."""
+    kinds = {"ticker": "string", "date": "date"}
+    keys = [name if name in df.columns else F.lit(None).cast(kind).alias(name) for name, kind in kinds.items()]
+    return df.select(*keys, _magnitude(df).alias("magnitude"))
+
+
+def _magnitude(df: DataFrame) -> Column:
     magnitudes = [F.lit(0.0)]
     for field in df.schema:
         if isinstance(field.dataType, DoubleType):
             magnitudes.append(F.expr(f"coalesce(abs({quoted(field.name)}), 0D)"))
         elif isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, DoubleType):
             magnitudes.append(F.expr(f"coalesce(reduce({quoted(field.name)}, 0D, (s, x) -> s + abs(nvl(x, 0D))), 0D)"))
-    kinds = {"ticker": "string", "date": "date"}
-    keys = [name if name in df.columns else F.lit(None).cast(kind).alias(name) for name, kind in kinds.items()]
-    return df.select(*keys, add_up(magnitudes).alias("magnitude"))
+    return add_up(magnitudes)
 
 
 def histogram(values: DataFrame, ranges: DataFrame, by: str) -> DataFrame:

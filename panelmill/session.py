@@ -21,6 +21,9 @@ TUNING = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# Lets tables that are stored by ticker join on ticker and date without a shuffle. Spark would also ignore a salt among
+# a join's keys, so this is for sessions that run only the jobs on panels.
+CO_LOCATED_JOINS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:

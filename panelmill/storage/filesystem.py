@@ -30,6 +30,10 @@ class FileSystem:
         entries = self._fs.globStatus(self._path(pattern))
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -46,17 +46,23 @@ def clear_scratch(spark: SparkSession) -> None:
     FileSystem(spark, folder).remove(folder)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, rows_per_group: int | None = None) -> DataFrame:
     """Compute `df` once and continue from a Parquet copy.
 
     Besides cutting lineage, the copy lets each later reader prune columns, and it has a measured size: Spark
     broadcasts it in a join if it is under the session's threshold and shuffles it otherwise.
     """
     folder = scratch_folder(df.sparkSession)
-    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+    parquet_writer(df, rows_per_group).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").save(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def parquet_writer(df: DataFrame, rows_per_group: int | None = None) -> DataFrameWriter:
+    """Readers take thousands of rows from a row group at once, so very large rows need few `rows_per_group`."""
+    writer = df.write.format("parquet")
+    return writer.option("parquet.block.row.count.limit", rows_per_group) if rows_per_group else writer
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few fitted values as a table. Going through Arrow embeds them in the plan and starts no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

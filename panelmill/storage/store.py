@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
+from itertools import groupby
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelmill.concurrency import in_parallel
+from panelmill.storage.buckets import read_buckets, spread_by_ticker, write_buckets
 from panelmill.storage.filesystem import FileSystem
-from panelmill.storage.scratch import local_table, scratch_folder
+from panelmill.storage.scratch import local_table, parquet_writer, scratch_folder
+
+# A partition that additions have left in more folders than this is compacted.
+MAX_FOLDERS = 8
+
+# Gives named aggregates of a table, each a single number and none of them distinct.
+Measures = Callable[[DataFrame], Mapping[str, Column]]
 
 # Raised whenever tables are divided differently, since changes to them would then miss the stored rows.
 _LAYOUT = 2
@@ -44,6 +54,8 @@ class Store:
         self._files = FileSystem(spark, self.root)
         self._made: set[str] = set()
         self._changed = False
+        self._watchers: dict[str, list[Measures]] = {}
+        self._observed: dict[str, dict[str, Any]] = {}
         latest = self._files.last_name(f"{self.root}/_catalog/*.json")
         catalog = self._read_catalog(latest) if latest else {}
         self._version: int = catalog.get("version", 0)
@@ -64,6 +76,17 @@ class Store:
         """A value that an earlier `commit` recorded."""
         return self._notes.get(key, default)
 
+    def annotate(self, notes: Mapping[str, Any]) -> None:
+        """Record values along with the next commit."""
+        self._changed = True
+        self._notes.update(notes)
+
+    def snapshot(self) -> Store:
+        """A store to read the tables from as they are now, whatever is written to this one later."""
+        frozen = copy.copy(self)
+        frozen._tables, frozen._notes, frozen._observed = dict(self._tables), dict(self._notes), {}
+        return frozen
+
     def folders(self, name: str, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that hold a table now, for tools that read its files directly."""
         if not self.has(name):
@@ -85,10 +108,18 @@ class Store:
         schema = StructType.fromJson(table["schema"])
         if not folders:
             return local_table(self.spark, [], schema)
+        if table.get("buckets"):
+            return read_buckets(self.spark, *folders, schema, table["buckets"])
         return self.spark.read.load(folders, table["format"], schema, **table["options"])
 
     def write(
-        self, name: str, df: DataFrame, partition: Column | None = None, gather: bool = False, order: Sequence[str] = ()
+        self,
+        name: str,
+        df: DataFrame,
+        partition: Column | None = None,
+        gather: bool = False,
+        order: Sequence[str] = (),
+        rows_per_group: int | None = None,
     ) -> DataFrame:
         """Replace a table and return it as stored.
 
@@ -97,29 +128,73 @@ class Store:
             gather: Whether to bring each partition's rows together first, so that there is not a file per task and
                 partition. Spark still spreads a large partition over several tasks.
             order: The columns by which each file of a partition is sorted.
+            rows_per_group: The most rows in a Parquet row group, if rows are very large.
         """
-        self._register(name, df.schema, self._write_parquet(name, df, partition, gather, order))
+        self._register(name, df.schema, self._write_parquet(name, df, partition, gather, order, rows_per_group))
         return self.read(name)
 
+    def write_by_ticker(self, name: str, df: DataFrame, n_buckets: int | None) -> DataFrame:
+        """Replace a table of tickers and dates, in that many `buckets` if any, and return it as stored."""
+        if not n_buckets:
+            return self.write(name, df)
+        folder = self._new_folder(name)
+        with self._observing(name, spread_by_ticker(df, n_buckets)) as rows:
+            write_buckets(rows, f"{self.root}/{folder}", n_buckets)
+        self._made.add(folder)
+        self._register(name, df.schema, {_WHOLE: folder})
+        self._tables[name]["buckets"] = n_buckets
+        return self.read(name)
+
+    def watch(self, name: str, measures: Measures) -> None:
+        """Have `measures` taken in the pass that next replaces a table, so that `measure` need not scan it."""
+        self._watchers.setdefault(name, []).append(measures)
+
+    def measure(self, name: str, measures: Measures) -> dict[str, Any]:
+        """The `measures` of a table: as they were watched while this object wrote it, or else from a scan."""
+        table = self.read(name)
+        wanted, observed = measures(table), self._observed.get(name, {})
+        if wanted.keys() <= observed.keys():
+            return {key: observed[key] for key in wanted}
+        return dict(zip(wanted, table.agg(*wanted.values()).first(), strict=True))
+
     def write_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables side by side, and return them as stored."""
         stored = in_parallel(self.spark, *[partial(self.write, name, df) for name, df in frames.items()])
         return dict(zip(frames, stored, strict=True))
 
     def replace_partitions(
-        self, name: str, df: DataFrame, partition: Column, labels: Collection[str], gather: bool = False
-    ) -> None:
-        """Take the partitions `labels` out of a table, and add the rows of `df` to theirs. No other file is touched."""
-        held = self._tables[name]["folders"] if self.has(name) else {}
-        folders = {label: folder for label, folder in held.items() if _partition_of(label) not in labels}
-        for label, folder in self._write_parquet(name, df, partition, gather).items():
-            folders[f"{label}{_ADDED}{uuid.uuid4().hex}" if label in folders else label] = folder
+        self,
+        name: str,
+        df: DataFrame,
+        partition: Column,
+        labels: Collection[str],
+        gather: bool = False,
+        order: Sequence[str] = (),
+    ) -> DataFrame:
+        """Take the partitions `labels` out of a table, add the rows of `df` to theirs, and return these as stored.
+
+        No other file is touched, unless a partition now has more than `MAX_FOLDERS`. Its smallest are then merged.
+        """
+        table = self._tables.get(name, {"folders": {}})
+        if table.get("buckets"):
+            raise ValueError(f"{name} is stored in buckets, and can only be replaced whole")
+        self._watchers.pop(name, None)
+        kept = {label: folder for label, folder in table["folders"].items() if _partition_of(label) not in labels}
+        added = self._write_parquet(name, df, partition, gather, order)
+        folders = _with_additions(kept, added)
+        if small := [folders.pop(label) for label in self._to_compact(folders)]:
+            merged = self._write_parquet(name, self._read_parquet(small, df.schema), partition, True, order)
+            folders = _with_additions(folders, merged)
         self._register(name, df.schema, folders)
+        return self._read_parquet(added.values(), df.schema)
 
-    def append(self, name: str, df: DataFrame, partition: Column | None = None) -> None:
-        """Add rows to a table, or start one. Its earlier files are not touched."""
+    def append(
+        self, name: str, df: DataFrame, partition: Column | None = None, gather: bool = False, order: Sequence[str] = ()
+    ) -> DataFrame:
+        """Add rows to a table, or start one, and return them as stored. See `replace_partitions`."""
         # Written as a partition of its own, an addition without rows leaves no entry in the catalog.
-        self.replace_partitions(name, df, F.lit("appended") if partition is None else partition, ())
+        partition = F.lit("appended") if partition is None else partition
+        return self.replace_partitions(name, df, partition, (), gather, order)
 
     def write_lines(self, name: str, lines: DataFrame) -> DataFrame:
         """Replace a text table by the single string column of `lines`."""
@@ -180,21 +255,57 @@ class Store:
     def _new_folder(self, name: str) -> str:
         return f"{name}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
+    def _to_compact(self, folders: Mapping[str, str]) -> list[str]:
+        """Of each crowded partition, the largest folder that the smaller ones outweigh, and those; at least two.
+
+        As a rule a row thus lands in a folder twice as large each time, and is rewritten only a few times in all.
+        """
+        chosen = []
+        for _, labels in groupby(sorted(folders, key=_partition_of), _partition_of):
+            if len(labels := list(labels)) > MAX_FOLDERS:
+                sized = sorted((self._files.size(f"{self.root}/{folders[label]}"), label) for label in labels)
+                while len(sized) > 2 and sized[-1][0] > sum(size for size, _ in sized[:-1]):
+                    sized.pop()
+                chosen += [label for _, label in sized]
+        return chosen
+
+    def _read_parquet(self, folders: Collection[str], schema: StructType) -> DataFrame:
+        paths = [f"{self.root}/{folder}" for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else local_table(self.spark, [], schema)
+
+    @contextmanager
+    def _observing(self, name: str, df: DataFrame) -> Iterator[DataFrame]:
+        """`df` with the watched measures. No shuffle may follow: only in a job's last stage does a task count once."""
+        self._observed.pop(name, None)
+        rows = df.drop(_PARTITION)
+        wanted = {key: value for measures in self._watchers.pop(name, []) for key, value in measures(rows).items()}
+        observation, named = Observation(), [value.alias(f"m{n}") for n, value in enumerate(wanted.values())]
+        yield df.observe(observation, *named) if wanted else df
+        if wanted and (found := observation.get):
+            self._observed[name] = {key: found[f"m{n}"] for n, key in enumerate(wanted)}
+
     def _write_parquet(
-        self, name: str, df: DataFrame, partition: Column | None, gather: bool, order: Sequence[str] = ()
+        self,
+        name: str,
+        df: DataFrame,
+        partition: Column | None,
+        gather: bool,
+        order: Sequence[str] = (),
+        rows_per_group: int | None = None,
     ) -> dict[str, str]:
         folder = self._new_folder(name)
         if df.isLocal():
             # A few fitted values would otherwise be spread over a file per core.
             df = df.coalesce(1)
         if partition is None:
-            df.write.parquet(f"{self.root}/{folder}")
+            with self._observing(name, df) as rows:
+                parquet_writer(rows, rows_per_group).save(f"{self.root}/{folder}")
             written = {_WHOLE: folder}
         else:
             labelled = df.withColumn(_PARTITION, partition)
-            labelled = labelled.hint("rebalance", _PARTITION) if gather else labelled
-            labelled = labelled.sortWithinPartitions(_PARTITION, *order) if order else labelled
-            labelled.write.partitionBy(_PARTITION).parquet(f"{self.root}/{folder}")
+            with self._observing(name, labelled.hint("rebalance", _PARTITION) if gather else labelled) as rows:
+                rows = rows.sortWithinPartitions(_PARTITION, *order) if order else rows
+                parquet_writer(rows, rows_per_group).partitionBy(_PARTITION).save(f"{self.root}/{folder}")
             parts = self._files.names(f"{self.root}/{folder}/{_PARTITION}=*")
             written = {part.partition("=")[2]: f"{folder}/{part}" for part in parts}
         self._made.update(written.values())
@@ -214,3 +325,8 @@ class Store:
 
 def _partition_of(label: str) -> str:
     return label.partition(_ADDED)[0]
+
+
+def _with_additions(folders: Mapping[str, str], added: Mapping[str, str]) -> dict[str, str]:
+    tail = f"{_ADDED}{uuid.uuid4().hex}"
+    return {**folders, **{label + tail if label in folders else label: folder for label, folder in added.items()}}

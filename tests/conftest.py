@@ -1,7 +1,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -32,6 +33,18 @@ def spark(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFacto
     session.stop()
 
 
+@pytest.fixture
+def configure(spark: SparkSession, request: pytest.FixtureRequest) -> Callable[[dict], None]:
+    """Changes settings of the session until the test ends."""
+
+    def change(settings: dict) -> None:
+        for key, value in settings.items():
+            request.addfinalizer(partial(spark.conf.set, key, spark.conf.get(key)))
+            spark.conf.set(key, value)
+
+    return change
+
+
 @pytest.fixture(scope="session")
 def data_dir(request: pytest.FixtureRequest) -> str:
     if "TEST_DATA_DIR" not in os.environ:

@@ -2,12 +2,7 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
-import re
-
 import pytest
-from pyspark.sql import DataFrame
 
 from panelmill.operators import joins
 from panelmill.plans import samples
@@ -15,6 +10,7 @@ from panelmill.plans.layers import Layers
 from panelmill.sources.observations import delivered_cells, observation_panel
 from panelmill.sources.wide_csv import export_cells
 from tests.support.expected import assert_same_rows
+from tests.support.plans import plan_of, shuffle_keys
 
 
 @pytest.fixture(scope="module")
@@ -22,18 +18,6 @@ def layers(spark, odd_market) -> Layers:
     return Layers.of(spark, odd_market)
 
 
-def plan_of(df: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        df.explain()
-    plan = printed.getvalue()
-    assert not re.search("CartesianProduct|NestedLoopJoin|Python|InArrow|InPandas", plan)
-    return plan
-
-
-def shuffle_keys(df: DataFrame) -> list[list[str]]:
-    return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan_of(df))]
-
-
 def test_repeats_are_combined_before_one_shuffle_that_includes_the_date(layers):
     resolved = observation_panel(delivered_cells(layers.raw, ["close"]))
     assert shuffle_keys(resolved) == [["ticker", "date"]]

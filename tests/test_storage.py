@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from panelmill.concurrency import in_parallel, once
 from panelmill.storage import upsert
 from panelmill.storage.scratch import local_table, materialize, scratch_folder
-from panelmill.storage.store import Store
+from panelmill.storage.store import MAX_FOLDERS, Store
 from tests.support.tables import rows_of
 
 
@@ -106,6 +106,36 @@ def test_a_table_without_partitions_can_be_appended_to_but_not_upserted(spark, t
         upsert.upsert(store, "t", yearly(spark, {2001: 9.0}), ["date"], F.greatest)
 
 
+def test_a_hundred_small_batches_leave_few_folders_and_spare_the_large_one(spark, tmp_path):
+    store, parity = Store(spark, tmp_path), F.col("id") % 2
+    store.write("t", spark.range(-200_000, 0), parity)
+    large = store.folders("t")
+    for batch in range(100):
+        added = store.append("t", spark.range(2 * batch, 2 * batch + 1, 1, 1), parity)
+        assert len(store.folders("t", ["0"])) <= MAX_FOLDERS
+    assert rows_of(added) == [(198,)] and set(large) < set(store.folders("t"))
+    assert rows_of(store.read("t", ["0"]).where("id >= -2")) == [(even,) for even in range(-2, 200, 2)]
+
+
+def test_watched_measures_need_no_scan_until_the_table_changes(spark, tmp_path):
+    def total(_: DataFrame) -> dict:
+        return {"total": F.sum("value")}
+
+    store = Store(spark, tmp_path)
+    for name in "ab":
+        store.watch(name, total)
+    store.write("a", yearly(spark, {2001: 1.0, 2002: 2.0}), F.year("date"), gather=True)
+    store.write_by_ticker("b", yearly(spark, {2001: 5.0}).withColumn("ticker", F.lit("AAAA3")), 4)
+    # The files are spoiled on purpose, so that a scan would fail.
+    for file in (tmp_path / "b").rglob("*.parquet"):
+        file.write_bytes(b"spoiled")
+    assert [store.measure(name, total) for name in "ab"] == [{"total": 3.0}, {"total": 5.0}]
+    store.append("a", yearly(spark, {2003: 4.0}), F.year("date"))
+    assert store.measure("a", total) == {"total": 7.0}
+    with pytest.raises(ValueError, match="buckets"):
+        store.append("b", yearly(spark, {}))
+
+
 def test_insert_new_returns_only_unseen_rows(spark, tmp_path):
     store = Store(spark, tmp_path)
     assert by_year(upsert.insert_new(store, "t", yearly(spark, {2001: 1.0}))) == {2001: 1.0}
