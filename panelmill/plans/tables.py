@@ -2,14 +2,15 @@
 
 OBSERVATIONS = "raw/observations"
 OBSERVATION_PANEL = "raw/observation_panel"
-RESOLVED_HISTORY = "raw/resolved_history"
 EXPORT_CELLS = "raw/export_cells"
+FOLDER_CELLS = "raw/folder_cells"
 SERIES_LEVELS = "raw/series_levels"
 CLASSIFICATIONS = "raw/classifications"
 
 REJECTIONS = "quarantine/all"
 KEYLESS_ROWS = "quarantine/keyless_rows"
 REJECTED_LINES = "quarantine/export_lines"
+REJECTED_RECORDS = "quarantine/folder_records"
 REJECTED_SERIES_WORKBOOKS = "quarantine/series_workbooks"
 REJECTED_SECTOR_WORKBOOKS = "quarantine/sector_workbooks"
 
@@ -18,10 +19,12 @@ METRICS = "cleaned/metrics"
 MARKET_SERIES = "cleaned/market_series"
 SERIES_NAMES = "cleaned/series_names"
 SECTORS = "cleaned/sectors"
+SECTOR_HISTORY = "cleaned/sector_history"
 
 RETURNS = "features/returns"
 DAILY_METRICS = "features/daily_metrics"
 SERIES_RETURNS = "features/series_returns"
+RANKS = "features/cross_section_ranks"
 RATIOS = {"fcf_divida": "features/fcf_to_debt", "fcf_yield": "features/fcf_yield"}
 
 X_TS = "final/x_ts"
@@ -34,6 +37,19 @@ X_STATIC_CATEGORIES = "final/x_static_categories"
 FINAL_PRICES = "final/prices"
 MANIFEST = "final/manifest"
 SAMPLES = "final/samples"
+WINDOWS = "final/windows"
+
+KNOWN_X_TS = "point_in_time/x_ts"
+KNOWN_MANIFEST = "point_in_time/manifest"
+KNOWN_CHANGES = "reports/point_in_time_changes"
+
+SEEN_FILES = "state/appended_files"
+LEDGER = "state/deliveries"
+CARRIED = "state/carried_rows"
+UNSETTLED = "state/unsettled_deliveries"
+TRADING_DATES = "state/trading_dates"
+RETURN_DIGESTS = "state/return_digests"
+RETURN_LISTINGS = "state/return_listings"
 
 UNIVERSE = "fitted/universe"
 BOUNDS = "fitted/bounds"
@@ -52,6 +68,12 @@ MADE_FROM_MATRIX = (
     X_STATIC,
     X_STATIC_CATEGORIES,
     SAMPLES,
+    WINDOWS,
+    SEEN_FILES,
+    LEDGER,
+    CARRIED,
+    UNSETTLED,
+    TRADING_DATES,
     SCALES,
     COMPONENTS,
     BASELINE_WEIGHTS,

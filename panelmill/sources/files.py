@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from panelmill.sources.large_csv import literal_path, read_large_csv
+from panelmill.sources.observations import QUOTE_COLUMNS
 from panelmill.sources.series_sheets import cells_as_text
 from panelmill.sources.tables import SCHEMAS, RawTables
 from panelmill.sources.workbooks import decode_rows, unreadable_workbooks
@@ -36,6 +39,22 @@ def land_files(raw: RawTables, table: str, files: DataFrame) -> None:
     files.join(raw.read(table).select(file_id), file_id, "left_anti").write.mode("append").parquet(raw.path(table))
 
 
+def land_large_csv(raw: RawTables, path: str, metric: str, charset: str = "UTF-8") -> DataFrame:
+    """Add the cells of a wide CSV file of any size to the history, and return what `read_large_csv` rejected.
+
+    The file counts as delivered when it was last changed. Landing it again only repeats rows, which changes nothing.
+    """
+    cells, rejects = read_large_csv(raw.spark, [path], charset)
+    delivered = _files(raw.spark, literal_path(path)).agg(F.max("exported_at")).scalar()
+    if metric in QUOTE_COLUMNS:
+        table, named = "daily_quotes", {"date": "quote_date", "value": QUOTE_COLUMNS[metric]}
+    else:
+        table, named = "quarterly_reports", {"date": "report_date", "value": "cell_text"}
+    rows = cells.withColumns({"value": F.expr("string(value)"), "metric": F.lit(metric), "exported_at": delivered})
+    rows.withColumnsRenamed(named).to(StructType.fromDDL(SCHEMAS[table])).write.mode("append").parquet(raw.path(table))
+    return rejects
+
+
 def land_series_history(raw: RawTables, path: str) -> None:
     """Fill the empty `series_rows` from one workbook, whose column order then fixes the order of the features."""
     workbook = read_workbook_files(raw.spark, path, "series")

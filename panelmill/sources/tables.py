@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from panelmill.storage.filesystem import FileSystem
 
 SCHEMAS = {
     "daily_quotes": (
@@ -16,6 +17,9 @@ SCHEMAS = {
     "sector_rows": "workbook_id bigint, row_no int, cells array<string>",
     "workbook_files": "upload_id bigint, file_name string, kind string, exported_at timestamp, file_bytes binary",
 }
+# The tables that the metrics come from, and those that a dataset without vendor files is made of.
+CELL_TABLES = ("daily_quotes", "quarterly_reports", "export_files")
+HISTORY_TABLES = ("daily_quotes", "quarterly_reports", "series_rows", "sector_rows")
 
 
 def spread_out(files: DataFrame, file_id: str = "file_id") -> DataFrame:
@@ -41,10 +45,18 @@ class RawTables:
         """`export_files`, ready to be parsed on all cores."""
         return spread_out(self.read("export_files"))
 
-    def version(self, *names: str) -> list[int]:
-        """The number of the tables' files, and a digest of their names, sizes and times. None is opened."""
+    def files(self, *names: str) -> DataFrame:
+        """The (path, length, modificationTime) of the tables' files. None is opened."""
         files = self.spark.read.load([self.path(name) for name in names], "binaryFile", recursiveFileLookup=True)
-        return list(files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+        return files.select("path", "length", "modificationTime")
+
+    def version(self, *names: str) -> list[int]:
+        """The number of the tables' `files`, and a digest of them."""
+        return list(self.files(*names).selectExpr("count(*)", "bit_xor(xxhash64(*))").first())
+
+    def size(self, *names: str) -> int:
+        """The bytes of the tables' files."""
+        return sum(FileSystem(self.spark, self.folder).size(self.path(name)) for name in names)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that picks up each of its files once."""

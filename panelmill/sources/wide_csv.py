@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from panelmill.functions.text import is_blank, parse_date, parse_number, trimmed
 
-_DATE_POSITION = 1
-_FIRST_TICKER_POSITION = 2
+DATE_POSITION = 1
+FIRST_TICKER_POSITION = 2
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_IN_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_IN_QUOTES}")?+[^,\n]*+'
+IN_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{IN_QUOTES}")?+[^,\n]*+'
 _ALL_MISSING = r'\A[^",]*+,[^",]*+[-,\r]*+\z'
 _FILE = ("file_id", "metric", "exported_at")
 _CELL = ("file_id", "metric", "date", "ticker", "value", "exported_at")
@@ -50,7 +50,7 @@ def export_rejects(files: DataFrame) -> DataFrame:
 
 def audit_exports(files: DataFrame) -> DataFrame:
     """Per file: the columns and lines that were read, ignored and rejected, and the dates of its numbers."""
-    lines = _lines(files).withColumn("fields", _fields(F.col("line")))
+    lines = _lines(files).withColumn("fields", split_fields(F.col("line")))
     numbers = F.filter("columns", lambda column: parse_number(F.get("fields", column["position"])).isNotNull())
     counted = lines.withColumn("n_numbers", F.when(F.isnotnull("date"), F.array_size(numbers)))
     return counted.groupBy("file_id", "metric").agg(
@@ -73,7 +73,7 @@ def _may_hold_numbers() -> Column:
 def _with_cells(lines: DataFrame, *kept: str) -> DataFrame:
     """A row per ticker of each dated line, with its `value` if it has one. A line without a date stays one row."""
     columns = F.when(F.isnotnull("date"), F.col("columns"))
-    cells = lines.withColumn("fields", _fields(F.col("line"))).select("*", F.inline_outer(columns))
+    cells = lines.withColumn("fields", split_fields(F.col("line"))).select("*", F.inline_outer(columns))
     return cells.withColumn("value", parse_number(F.get("fields", "position"))).select(*_CELL, *kept)
 
 
@@ -84,16 +84,16 @@ def _lines(files: DataFrame) -> DataFrame:
     """
     text = F.coalesce("csv_text", F.lit(""))
     text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    split = files.select(*_FILE, _split_lines(text).alias("lines"))
+    split = files.select(*_FILE, split_lines(text).alias("lines"))
 
     def header(field: Column, position: Column) -> Column:
-        return F.struct(trimmed(F.substring_index(field, "|", -1)).alias("ticker"), position.alias("position"))
+        return F.struct(header_ticker(field).alias("ticker"), position.alias("position"))
 
     def counts(column: Column, index: Column) -> Column:
         return (column["ticker"] != "") & ~column["ticker"].eqNullSafe(F.get("headers", index - 1)["ticker"])
 
-    headers = F.transform(_fields(F.get("lines", 0)), header)
-    headers = F.sort_array(F.filter(headers, lambda column: column["position"] >= _FIRST_TICKER_POSITION))
+    headers = F.transform(split_fields(F.get("lines", 0)), header)
+    headers = F.sort_array(F.filter(headers, lambda column: column["position"] >= FIRST_TICKER_POSITION))
     body = F.slice("lines", 2, F.array_size("lines"))
     described = split.withColumn("headers", headers).select(
         *_FILE,
@@ -105,22 +105,27 @@ def _lines(files: DataFrame) -> DataFrame:
     # The outer variant keeps Spark from adding a filter that would split every file a second time.
     lines = described.select("*", F.posexplode_outer("lines").alias("line_no", "line")).drop("lines")
     line, is_header = F.col("line"), F.col("line_no") == 0
-    date = parse_date(F.get(_fields(line, limit=_DATE_POSITION + 2), _DATE_POSITION))
+    date = parse_date(F.get(split_fields(line, limit=DATE_POSITION + 2), DATE_POSITION))
     return lines.where(is_header | ~is_blank(line)).withColumn("date", F.when(~is_header, date))
 
 
-def _split_lines(text: Column) -> Column:
+def header_ticker(field: Column) -> Column:
+    """The ticker that a column's header names."""
+    return trimmed(F.substring_index(field, "|", -1))
+
+
+def split_lines(text: Column) -> Column:
     """Split at line feeds outside quotes. A carriage return stays behind as padding of the line's last field."""
     pattern = F.lit(rf"({_FIELD}(?:,{_FIELD})*+)\n")
     quoted = F.regexp_extract_all(F.concat(text, F.lit("\n")), pattern)
     return F.when(text.contains('"'), quoted).otherwise(F.split(text, "\n"))
 
 
-def _fields(line: Column, limit: int = -1) -> Column:
+def split_fields(line: Column, limit: int = -1) -> Column:
     """Split at commas outside quotes, and unquote. With `limit`, only the first `limit - 1` fields are of use."""
 
     def unquoted(field: Column) -> Column:
-        bare = F.replace(F.regexp_replace(field, rf'\A"({_IN_QUOTES})"', "$1"), F.lit('""'), F.lit('"'))
+        bare = F.replace(F.regexp_replace(field, rf'\A"({IN_QUOTES})"', "$1"), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), bare).otherwise(field)
 
     quoted = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")), unquoted)
