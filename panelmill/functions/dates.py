@@ -11,12 +11,20 @@ from panelmill.settings import Settings
 
 PERIODS = ("train", "val", "test")
 
+_MICROS_A_DAY = 24 * 60 * 60 * 1_000_000
+
 
 def day(value: date | None) -> Column:
     """A date literal that does not pass through any time zone."""
     return F.expr(f"DATE '{value.isoformat()}'" if value else "CAST(NULL AS DATE)")
 
 
+def day_after(moment: Column | str) -> Column:
+    """The first day that begins after a timestamp, in UTC whatever the session's time zone."""
+    micros = F.unix_micros(moment)
+    return F.date_from_unix_date(((micros - F.pmod(micros, F.lit(_MICROS_A_DAY))) / _MICROS_A_DAY).cast("int") + 1)
+
+
 def in_training(settings: Settings) -> Column:
     """Whether a row's `date` lies in the training period."""
     return F.col("date") <= day(settings.train_end)

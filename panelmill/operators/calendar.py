@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.operators.temporal import history
@@ -31,7 +31,18 @@ def snap_to_calendar(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     return keyed.join(F.broadcast(lookup), "_day").drop("_day")
 
 
-def carry_to_calendar(rows: DataFrame, calendar: DataFrame, columns: Sequence[str]) -> DataFrame:
+def advance_to_calendar(rows: DataFrame, when: Column, calendar: DataFrame) -> DataFrame:
+    """Add `trading_date`, the first at or after `when`, and its `day_no`. Rows after the last are dropped."""
+    covered = "explode(sequence(unix_date(date) + 1, unix_date(next_date))) AS _day"
+    later = calendar.where("next_date IS NOT NULL").selectExpr(covered, "next_date AS trading_date", "day_no + 1")
+    lookup = calendar.where("day_no = 0").selectExpr("unix_date(date) AS _day", "date AS trading_date", "day_no")
+    keyed = rows.withColumn("_day", F.unix_date(F.greatest(when, calendar.agg(F.min("date")).scalar())))
+    return keyed.join(F.broadcast(lookup.union(later)), "_day").drop("_day")
+
+
+def carry_to_calendar(
+    rows: DataFrame, calendar: DataFrame, columns: Sequence[str], every_day: bool = True
+) -> DataFrame:
     """Give each ticker a row for every trading date of its span, holding the latest value of each column.
 
     A value lands on the latest trading date at or before its own; of several, the latest wins. Values that land
@@ -40,6 +51,7 @@ def carry_to_calendar(rows: DataFrame, calendar: DataFrame, columns: Sequence[st
 
     Args:
         rows: (date, ticker, first_date, last_date, *columns), with a row on the first and last date of each span.
+        every_day: If false, the trading dates on which no row lands are left out.
 
     Returns:
         (date, ticker, *columns) and, as `<column>_age`, the trading dates since each value landed.
@@ -53,7 +65,8 @@ def carry_to_calendar(rows: DataFrame, calendar: DataFrame, columns: Sequence[st
         *[f"last(`{column}`, true) {so_far} AS `{column}`" for column in columns],
         *[f"max(IF(`{column}` IS NULL, NULL, day_no)) {so_far} AS `{column}_landed`" for column in columns],
     )
-    days = carried.where("day_no <= _until").withColumn("day_no", F.explode(F.sequence("day_no", "_until")))
+    days = carried.where("day_no <= _until")
+    days = days.withColumn("day_no", F.explode(F.sequence("day_no", "_until"))) if every_day else days
     return days.join(F.broadcast(calendar), "day_no").selectExpr(
         "date",
         "ticker",

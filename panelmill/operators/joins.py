@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelmill.storage.scratch import materialize
 
 BROADCAST_ROWS = 1_000_000
+SIEVE_WORDS = 1 << 20
 
 
 def join_for_reuse(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
@@ -20,16 +21,19 @@ def join_for_reuse(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     return materialize(rows.join(lookup.hint("merge"), key))
 
 
-class KeyFilter:
-    """Drops rows early, before a shuffle, if the wanted keys are few enough to broadcast. Otherwise it keeps all.
+def sieve(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """All rows whose `key` is in the single column of `wanted`, and a few others, found without a shuffle of `rows`.
 
-    So it only saves work: use it where the result is the same whether or not the other rows are dropped.
+    The wanted keys become a set of hashed bits, which has at most `SIEVE_WORDS` rows however many they are. A key's
+    rows all stay or all go. Use it to save work before a shuffle, and join exactly afterwards.
     """
 
-    def __init__(self, wanted: DataFrame, key: Column) -> None:
-        self._key = key
-        self._wanted = materialize(wanted.select(key.alias("_wanted")).distinct())
-        self._applies = self._wanted.count() <= BROADCAST_ROWS
+    def word_and_bit(value: Column) -> tuple[Column, Column]:
+        hashed = F.xxhash64(value)
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+        return F.pmod(F.shiftright(hashed, 6), F.lit(SIEVE_WORDS)), bit
 
-    def __call__(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self._wanted), self._key == F.col("_wanted"), "semi") if self._applies else rows
+    word, bit = word_and_bit(F.col(*wanted.columns))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    word, bit = word_and_bit(key)
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "semi")

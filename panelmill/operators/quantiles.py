@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Hashable, Mapping, Sequence
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelmill.functions.numeric import clip
@@ -19,6 +19,17 @@ Quantiles = tuple[float | None, ...]
 _CELL_SCHEMA = "column_no int, total bigint, below bigint, n bigint, lo double, hi double"
 
 
+class Cell(NamedTuple):
+    """The `n` values of a column from `lo` to `hi`, which have `below` of its `total` values beneath them."""
+
+    column_no: int
+    total: int
+    below: int
+    n: int
+    lo: float
+    hi: float
+
+
 def exact_quantiles(
     df: DataFrame,
     columns: Mapping[Name, Column] | Sequence[str],
@@ -42,17 +53,36 @@ def exact_quantiles(
     counts = _count_cells(values.withColumn("skipped", F.lit(0)), coarse_cell())
     total = F.sum("n").over(Window.partitionBy("column_no", "skipped"))
     cells = _wanted_cells(counts.withColumn("total", total), probabilities)
+    settled = narrow_down(values, cells, probabilities, sortable_rows)
+    return {
+        name: tuple(interpolate([cell for cell in settled if cell.column_no == number], q) for q in probabilities)
+        for number, name in enumerate(columns)
+    }
+
+
+def narrow_down(
+    values: DataFrame, cells: Sequence[Cell], probabilities: Sequence[float], sortable_rows: int = SORTABLE_ROWS
+) -> list[Cell]:
+    """Divide `cells` of (column_no, value) rows until those beside the quantiles hold a single value each."""
     settled = [cell for cell in cells if cell.lo == cell.hi]
     while unsettled := [cell for cell in cells if cell.lo < cell.hi]:
-        ranges = F.broadcast(local_table(df.sparkSession, unsettled, _CELL_SCHEMA))
+        ranges = F.broadcast(local_table(values.sparkSession, unsettled, _CELL_SCHEMA))
         inside = values.join(ranges, "column_no").where("value BETWEEN lo AND hi").withColumnRenamed("below", "skipped")
         cells = _wanted_cells(_count_cells(inside, finer_cell(sortable_rows), "total"), probabilities)
         settled += [cell for cell in cells if cell.lo == cell.hi]
+    return settled
 
-    return {
-        name: tuple(_interpolate([cell for cell in settled if cell.column_no == number], q) for q in probabilities)
-        for number, name in enumerate(columns)
-    }
+
+def interpolate(cells: Sequence[Cell], q: float) -> float | None:
+    """A quantile from one column's cells of `narrow_down`."""
+    if not cells:
+        return None
+    position = q * (cells[0].total - 1)
+    lower, upper = (
+        next(cell.lo for cell in cells if cell.below <= rank < cell.below + cell.n)
+        for rank in (math.floor(position), math.ceil(position))
+    )
+    return lower if lower == upper else lower + (upper - lower) * (position - math.floor(position))
 
 
 def exact_median(df: DataFrame, column: str) -> float | None:
@@ -83,20 +113,10 @@ def _count_cells(values: DataFrame, cell: Column, *carried: str) -> DataFrame:
     )
 
 
-def _wanted_cells(counts: DataFrame, probabilities: Sequence[float]) -> list[Row]:
+def _wanted_cells(counts: DataFrame, probabilities: Sequence[float]) -> list[Cell]:
     """The cells that hold a rank next to the position of some quantile."""
     below = "skipped + sum(n) OVER (PARTITION BY column_no, skipped ORDER BY lo) - n AS below"
     positions = [f"{float(q)!r}D * (total - 1)" for q in probabilities]
     wanted = " OR ".join(f"({position} > below - 1 AND {position} < below + n)" for position in positions)
-    return counts.selectExpr("column_no", "total", below, "n", "lo", "hi").where(wanted).collect()
-
-
-def _interpolate(cells: Sequence[Row], q: float) -> float | None:
-    if not cells:
-        return None
-    position = q * (cells[0].total - 1)
-    lower, upper = (
-        next(cell.lo for cell in cells if cell.below <= rank < cell.below + cell.n)
-        for rank in (math.floor(position), math.ceil(position))
-    )
-    return lower if lower == upper else lower + (upper - lower) * (position - math.floor(position))
+    cells = counts.selectExpr("column_no", "total", below, "n", "lo", "hi").where(wanted)
+    return [Cell(*cell) for cell in cells.collect()]

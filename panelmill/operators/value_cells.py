@@ -18,9 +18,9 @@ _SUBCELLS = 4096
 _EXPONENT_SHIFT = 1100
 
 
-def coarse_cell() -> Column:
-    """The cell of `value`, about 1% wide at any magnitude. It needs no knowledge of the data."""
-    magnitude = f"rint((log2(abs(value)) + {_EXPONENT_SHIFT}) * {_CELLS_PER_DOUBLING})"
+def coarse_cell(per_doubling: int = _CELLS_PER_DOUBLING) -> Column:
+    """The cell of `value`, by default about 1% wide at any magnitude. It needs no knowledge of the data."""
+    magnitude = f"rint((log2(abs(value)) + {_EXPONENT_SHIFT}) * {per_doubling})"
     return F.expr(f"coalesce(signum(value) * {magnitude}, 0)")
 
 
