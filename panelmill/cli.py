@@ -11,10 +11,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelmill.functions.dates import PERIODS
 from panelmill.plans.dataset import build_dataset
+from panelmill.plans.ingest import ingest_folder
 from panelmill.plans.samples import day_samples
 from panelmill.plans.stored import StoredDataset, built_with
 from panelmill.plans.validation import ValidationFailed
+from panelmill.plans.windows import load_samples
 from panelmill.queries import (
     built,
     completeness,
@@ -27,7 +30,7 @@ from panelmill.queries import (
     suites,
     universe,
 )
-from panelmill.session import build_session
+from panelmill.session import CO_LOCATED_JOINS, build_session
 from panelmill.settings import DEFAULTS, Settings
 from panelmill.sources import files
 from panelmill.sources.tables import RawTables
@@ -54,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("panelmill").setLevel(logging.INFO)
-    spark = build_session(config=dict(setting.split("=", 1) for setting in args.conf))
+    spark = build_session(config=CO_LOCATED_JOINS | dict(setting.split("=", 1) for setting in args.conf))
     try:
         return run(spark, args)
     finally:
@@ -85,11 +88,20 @@ def parser() -> argparse.ArgumentParser:
 
     land = command("land", _land)
     land.add_argument("--csv", nargs=2, action="append", default=[], metavar=("METRIC", "GLOB"), help="wide CSV files")
+    land.add_argument(
+        "--large-csv", nargs=2, action="append", default=[], metavar=("METRIC", "FILE"), help="a history of any size"
+    )
     land.add_argument("--charset", default="UTF-8", help="the encoding of the CSV files")
     land.add_argument("--series-history", metavar="FILE", help="the workbook that starts the market series")
     land.add_argument("--series", metavar="GLOB", help="later market-series workbooks")
     land.add_argument("--sectors", metavar="GLOB", help="classification workbooks")
 
+    folder = command("ingest", _ingest, reads_raw=False)
+    folder.add_argument("folder", help="the folder that holds the files")
+    folder.add_argument("--file", nargs=2, action="append", required=True, metavar=("METRIC", "NAME"))
+    folder.add_argument("--charset", default="UTF-8", help="the encoding of the files")
+    folder.add_argument("--output", required=True, help="the folder of stored tables")
+
     _add_store_options(command("build", _build))
 
     query = command("query", _query)
@@ -97,11 +109,13 @@ def parser() -> argparse.ArgumentParser:
     query.add_argument("--metric", help="for the queries that are about one metric")
     query.add_argument("--strict", action="store_true", help="for price_matrix: refuse repeated keys")
     query.add_argument("--reports", nargs="+", metavar="NAME", help="for dataset_reports: the queries to run")
+    query.add_argument("--train-ends", nargs="+", type=date.fromisoformat, help="for the queries that refit")
     _add_result_options(query)
     _add_store_options(query, required=False)
 
     sample = command("sample", _sample, reads_raw=False)
-    sample.add_argument("dates", nargs="+", type=date.fromisoformat, metavar="DATE")
+    sample.add_argument("dates", nargs="*", type=date.fromisoformat, metavar="DATE")
+    sample.add_argument("--period", choices=PERIODS, help="only the days of this period")
     sample.add_argument("--ticker", action="append", default=[], help="only this ticker; may be repeated")
     _add_result_options(sample)
     _add_store_options(sample)
@@ -124,11 +138,19 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
         files.land_series_history(raw, args.series_history)
     for metric, pattern in args.csv:
         files.land_files(raw, "export_files", files.read_csv_files(spark, pattern, metric, args.charset))
+    for metric, path in args.large_csv:
+        for reason, count in files.land_large_csv(raw, path, metric, args.charset).groupBy("reason").count().collect():
+            log.warning("%s: %d rejected for '%s'", path, count, reason)
     for kind, pattern in (("series", args.series), ("sectors", args.sectors)):
         if pattern:
             files.land_files(raw, "workbook_files", files.read_workbook_files(spark, pattern, kind))
 
 
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the cells of a folder of wide CSV files, however large, as long rows divided by metric."""
+    ingest_folder(args.folder, {name: metric for metric, name in args.file}, Store(spark, args.output), args.charset)
+
+
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build and validate all layers of the dataset."""
     build_dataset(RawTables(spark, args.input), Store(spark, args.output), _settings(spark, args))
@@ -138,8 +160,9 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one stage, report or maintenance job."""
     query = QUERIES[args.name]
     accepted = inspect.signature(query).parameters
-    given = {name: value for name in ("output", "metric", "strict", "reports") if (value := getattr(args, name))}
-    if refused := [f"--{name}" for name in given if name not in accepted]:
+    options = ("output", "metric", "strict", "reports", "train_ends")
+    given = {name: value for name in options if (value := getattr(args, name))}
+    if refused := [f"--{name.replace('_', '-')}" for name in given if name not in accepted]:
         raise SystemExit(f"{args.name} does not take {' or '.join(refused)}")
     if "settings" in accepted:
         given["settings"] = _settings(spark, args)
@@ -147,9 +170,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sample(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the model's tensors for some days from a built dataset."""
+    """Load the model's tensors: of some days from a built dataset, or of more from its training_windows."""
     saved, lookback = StoredDataset(Store(spark, args.output)), _settings(spark, args).lookback
-    _deliver(day_samples(saved.matrix, saved.static, args.dates, lookback, args.ticker), args)
+    if args.dates and not args.period:
+        _deliver(day_samples(saved.matrix, saved.static, args.dates, lookback, args.ticker), args)
+    else:
+        _deliver(load_samples(saved.store, args.period, args.dates, args.ticker), args)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -25,6 +25,7 @@ from panelmill.sources.series_sheets import SeriesSheets, history_sheets, upload
 from panelmill.sources.tables import RawTables
 from panelmill.sources.wide_csv import export_cells
 from panelmill.sources.workbooks import decode_rows
+from panelmill.storage.buckets import materialize_by_ticker
 from panelmill.storage.scratch import materialize
 
 
@@ -41,6 +42,9 @@ class Layers:
         keep: Writes the resolved observations, which everything else is derived from, and reads them back.
     """
 
+    # The buckets in which the per-ticker layers are stored, if they are derived in such buckets anyway.
+    n_buckets: int | None = None
+
     def __init__(
         self,
         raw: RawTables,
@@ -131,14 +135,14 @@ class Layers:
         """Has the rows and the nulls of `metrics`, for reports that need no values and so no bounds."""
         return self.listed
 
-    def rows_to_carry(self) -> DataFrame:
-        """The observations that the daily tables are built from."""
-        return self.listed
+    def keep_by_ticker(self, rows: DataFrame) -> DataFrame:
+        """Write down the result of a window over each ticker, and read it back."""
+        return materialize_by_ticker(rows, self.n_buckets) if self.n_buckets else materialize(rows)
 
     @once
     def carried(self) -> DataFrame:
         """The latest return and unclipped metrics, with their ages, on every trading date of each ticker's span."""
-        rows = with_log_return(self.rows_to_carry())
+        rows = with_log_return(self.listed)
         return carry_to_calendar(rows, self.calendar, ["return", *self.settings.metrics])
 
     @once
@@ -149,7 +153,7 @@ class Layers:
     @once
     def unclipped_days(self) -> DataFrame:
         """`filled`, for jobs that read it more than once. Without metrics there is nothing to fill."""
-        return materialize(self.filled if self.settings.metrics else self.returns)
+        return self.keep_by_ticker(self.filled if self.settings.metrics else self.returns)
 
     @once
     def days(self) -> DataFrame:
@@ -169,7 +173,7 @@ class Layers:
     @once
     def unclipped_ratios(self) -> DataFrame:
         """The ratios of the clipped inputs, before they are clipped themselves."""
-        return materialize(unclipped_ratios(winsorize(self.listed, self.bounds), self.ratio_names))
+        return self.keep_by_ticker(unclipped_ratios(winsorize(self.listed, self.bounds), self.ratio_names))
 
     @once
     def ratio_bounds(self) -> dict[str, Quantiles]:
@@ -264,10 +268,14 @@ class Layers:
 
     @once
     def own_scales(self) -> tuple[Scale, ...]:
+        return self.fit_own_scales(self.panel)
+
+    def fit_own_scales(self, panel: DataFrame) -> tuple[Scale, ...]:
+        """The scales of the per-ticker features of a table like `panel`."""
         kinds = {"return": scaling.RETURN} | dict.fromkeys(self.settings.metrics, scaling.METRIC)
         if self.settings.with_ratios:
             kinds |= dict.fromkeys(RATIOS, scaling.RATIO)
-        moments = scaling.fit_moments(self.panel.where(in_training(self.settings)), {name: name for name in kinds})
+        moments = scaling.fit_moments(panel.where(in_training(self.settings)), {name: name for name in kinds})
         return tuple(Scale(name, kind, *moments[name]) for name, kind in kinds.items())
 
     @once

@@ -64,9 +64,11 @@ def describe(keys: DataFrame, scales: Sequence[Scale], settings: Settings) -> di
     }
 
 
-def store_manifest(keys: DataFrame, scales: Sequence[Scale], settings: Settings, store: Store) -> DataFrame:
+def store_manifest(
+    keys: DataFrame, scales: Sequence[Scale], settings: Settings, store: Store, name: str = tables.MANIFEST
+) -> DataFrame:
     """Write the manifest and return it as read back."""
-    return store.write_document(tables.MANIFEST, describe(keys, scales, settings), StructType.fromDDL(SCHEMA))
+    return store.write_document(name, describe(keys, scales, settings), StructType.fromDDL(SCHEMA))
 
 
 def saved_scales(manifest: Row) -> tuple[Scale, ...]:

@@ -91,10 +91,10 @@ class FeatureMatrix:
         """Some of the matrix's rows as (date, ticker, features)."""
         return self.with_market(rows).select("date", "ticker", self.feature_vector().alias("features"))
 
-    def packed(self) -> DataFrame:
+    def packed(self, *further: Column) -> DataFrame:
         """The whole matrix with the market series, and their masks, as two array columns."""
         columns = [*self.own_features, "series_values", *self.own_masks, "series_obs"]
-        return self.with_market().select("date", "ticker", *columns)
+        return self.with_market().select("date", "ticker", *columns, *further)
 
     def named(self) -> DataFrame:
         """The whole matrix with a column per feature and then a column per mask."""

@@ -8,21 +8,23 @@ from __future__ import annotations
 from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.concurrency import in_parallel
 from panelmill.operators.quantiles import bounds_table
-from panelmill.operators.reshape import from_wide, to_wide
+from panelmill.operators.reshape import from_wide, quoted, to_wide
 from panelmill.operators.scaling import scales_table
-from panelmill.operators.summaries import column_coverage
+from panelmill.operators.summaries import value_counts
 from panelmill.plans import tables
 from panelmill.plans.layers import Layers
 from panelmill.plans.manifest import store_manifest
 from panelmill.plans.matrix import FeatureMatrix
 from panelmill.plans.samples import training_samples
 from panelmill.plans.series import RETURN_SUFFIX
-from panelmill.reports.missingness import feature_coverage, series_coverage
+from panelmill.plans.stored import record_origin, require_features
+from panelmill.plans.windows import store_blocks
+from panelmill.reports.missingness import series_coverage
 from panelmill.reports.universe import classified_share, universe_funnel
 from panelmill.sources.sector_sheets import incomplete_workbooks
 from panelmill.storage.scratch import local_table
@@ -32,6 +34,9 @@ from panelmill.storage.upsert import write_divided
 # What a model's loader reads.
 FINAL_LAYER = (tables.X_TS, tables.X_STATIC)
 
+_COVERAGE_SCHEMA = "feature string, n_rows bigint, n_values bigint, coverage_pct double"
+_FILL_SCHEMA = "feature string, n_rows bigint, n_observed bigint, observed_pct double, n_zero_filled bigint"
+
 
 def store_tables(layers: Layers, store: Store, names: Collection[str] | None = None) -> None:
     """Write the named tables, or all layers, side by side. A new matrix unlists what was made from the old one."""
@@ -40,6 +45,7 @@ def store_tables(layers: Layers, store: Store, names: Collection[str] | None = N
         tables.X_TS_RETURNS: lambda: store.write_all(ticker_subsets(layers.matrix)),
         tables.X_STATIC: lambda: store_static(layers, store),
         tables.SAMPLES: lambda: _store_samples(layers, store),
+        tables.WINDOWS: lambda: store_blocks(*_model_inputs(layers), layers.settings, store),
         tables.PRICES: lambda: store_prices(layers, store),
         tables.METRICS: lambda: store_metrics(layers, store),
         tables.MARKET_SERIES: lambda: store_market_series(layers, store),
@@ -49,14 +55,15 @@ def store_tables(layers: Layers, store: Store, names: Collection[str] | None = N
         tables.SERIES_RETURNS: lambda: store_series_returns(layers, store),
         **{table: partial(store_ratio, layers, store, ratio) for ratio, table in tables.RATIOS.items()},
     }
-    names = writers.keys() - {tables.SAMPLES} if names is None else names
+    names = writers.keys() - {tables.SAMPLES, tables.WINDOWS} if names is None else names
     if tables.X_TS in names:
         store.drop(*tables.MADE_FROM_MATRIX)
     in_parallel(store.spark, *[write for name, write in writers.items() if name in names])
 
 
 def store_missing(layers: Layers, store: Store, names: Collection[str]) -> None:
-    """Write those of the named tables that the store does not hold yet."""
+    """Write those of the named tables that the store does not hold yet. A matrix of other features is refused."""
+    require_features(store, layers.settings)
     if tables.X_TS in names and not store.has(tables.X_TS):
         store.drop(*tables.MADE_FROM_MATRIX)
     store_tables(layers, store, [name for name in names if not store.has(name)])
@@ -70,7 +77,11 @@ def store_prices(layers: Layers, store: Store) -> None:
 
 def store_metrics(layers: Layers, store: Store) -> None:
     """The cleaned metrics, one column each, and their clipping bounds."""
-    store.write_all({tables.METRICS: layers.metrics, "reports/metric_bounds": bounds_table(store.spark, layers.bounds)})
+    in_parallel(
+        store.spark,
+        lambda: store.write_by_ticker(tables.METRICS, layers.metrics, layers.n_buckets),
+        lambda: store.write("reports/metric_bounds", bounds_table(store.spark, layers.bounds)),
+    )
 
 
 def store_market_series(layers: Layers, store: Store) -> None:
@@ -90,6 +101,7 @@ def store_sectors(layers: Layers, store: Store) -> None:
 
 def store_returns(returns: DataFrame, store: Store) -> None:
     """The log returns, divided by month so that a refresh rewrites only the months that change."""
+    store.drop(tables.RETURN_LISTINGS)
     write_divided(store, tables.RETURNS, returns.select("date", "ticker", "return").dropna())
 
 
@@ -101,17 +113,29 @@ def store_series_returns(layers: Layers, store: Store) -> None:
 
 def store_ratio(layers: Layers, store: Store, ratio: str) -> None:
     """One cash-flow ratio and its coverage."""
-    stored = store.write(tables.RATIOS[ratio], layers.ratios.select("date", "ticker", ratio))
-    store.write(f"reports/{ratio}_coverage", column_coverage(stored, [ratio]))
+    coverage = _store_with_coverage(layers.ratios.select("date", "ticker", ratio), tables.RATIOS[ratio], layers, store)
+    store.write(f"reports/{ratio}_coverage", coverage)
 
 
 def store_daily_metrics(layers: Layers, store: Store) -> None:
     """The daily metrics, the filled share of each, and the number of unpriced rows that the calendar added."""
-    stored, n_prices = in_parallel(
-        store.spark, lambda: store.write(tables.DAILY_METRICS, layers.daily_metrics), lambda: layers.prices.count()
+    coverage, n_prices = in_parallel(
+        store.spark,
+        lambda: _store_with_coverage(layers.daily_metrics, tables.DAILY_METRICS, layers, store),
+        lambda: layers.prices.count(),
     )
-    coverage = column_coverage(stored, layers.settings.metrics)
-    store.write("reports/daily_metrics_coverage", coverage.withColumn("n_unpriced", F.col("n_rows") - n_prices))
+    report = coverage.withColumn("n_unpriced", F.col("n_rows") - n_prices)
+    store.write("reports/daily_metrics_coverage", report.coalesce(1))
+
+
+def _store_with_coverage(rows: DataFrame, name: str, layers: Layers, store: Store) -> DataFrame:
+    """Write a per-ticker layer, and return its `summaries.column_coverage` as counted on the way."""
+    store.watch(name, value_counts)
+    store.write_by_ticker(name, rows, layers.n_buckets)
+    counts = store.measure(name, value_counts)
+    n_rows = counts.pop("n_rows")
+    coverage = [(key.partition("/")[2], n_rows, n, 100 * n / max(n_rows, 1)) for key, n in counts.items()]
+    return local_table(store.spark, coverage, _COVERAGE_SCHEMA)
 
 
 def store_scales(layers: Layers, store: Store) -> DataFrame:
@@ -128,20 +152,38 @@ def _store_matrix(layers: Layers, store: Store) -> None:
     """
     in_parallel(
         store.spark,
-        lambda: store.write(tables.X_TS, layers.matrix.gathered_by_year().named(), F.year("date"), order=["date"]),
+        lambda: _store_with_fill_counts(layers.matrix, store),
+        lambda: record_origin(store, layers.raw, layers.settings),
         lambda: store.write(tables.X_TS_YEARS, layers.matrix.year_counts()),
         lambda: store.write(tables.X_TS_MACRO, layers.matrix.named_market()),
         lambda: store_manifest(layers.panel_keys, layers.scales, layers.settings, store),
         lambda: store.write(tables.FINAL_PRICES, layers.prices),
-        lambda: store.write("reports/feature_coverage", feature_coverage(layers.matrix)),
         lambda: store.write(tables.UNIVERSE, layers.universe),
         lambda: store.write(tables.BOUNDS, bounds_table(store.spark, layers.bounds | layers.ratio_bounds)),
     )
 
 
+def _store_with_fill_counts(matrix: FeatureMatrix, store: Store) -> None:
+    """x_ts, and its `missingness.feature_coverage` as counted on the way."""
+
+    def mask_sums(x_ts: DataFrame) -> dict[str, Column]:
+        masks = x_ts.columns[2 + len(matrix.features) :]
+        return {"n_rows": F.count("*"), **{f"n_observed/{mask}": F.sum(quoted(mask)) for mask in masks}}
+
+    store.watch(tables.X_TS, mask_sums)
+    store.write(tables.X_TS, matrix.gathered_by_year().named(), F.year("date"), order=["date"])
+    n_rows, *observed = store.measure(tables.X_TS, mask_sums).values()
+    counted = zip(matrix.features[1:], observed, strict=True) if n_rows else ()
+    report = [(feature, n_rows, n, 100 * n / n_rows, n_rows - n) for feature, n in counted]
+    store.write("reports/feature_coverage", local_table(store.spark, report, _FILL_SCHEMA))
+
+
+def _model_inputs(layers: Layers) -> list:
+    return in_parallel(layers.spark, lambda: layers.matrix, lambda: layers.static.vectors)
+
+
 def _store_samples(layers: Layers, store: Store) -> None:
-    matrix, static = in_parallel(store.spark, lambda: layers.matrix, lambda: layers.static.vectors)
-    store.write(tables.SAMPLES, training_samples(matrix, static, layers.settings), F.col("period"))
+    store.write(tables.SAMPLES, training_samples(*_model_inputs(layers), layers.settings), F.col("period"))
 
 
 def ticker_subsets(matrix: FeatureMatrix) -> dict[str, DataFrame]:

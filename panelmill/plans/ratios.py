@@ -19,6 +19,10 @@ RATIOS = tuple(RATIO_INPUTS)
 MIN_DEBT = 1.0
 
 
+def fcf_to_debt(fcf: Column, debt: Column) -> Column:
+    return F.when(F.abs(debt) >= MIN_DEBT, F.try_divide(fcf, debt))
+
+
 def unclipped_ratios(listed: DataFrame, ratios: Sequence[str]) -> DataFrame:
     """(date, ticker, priced, *ratios), with the ratios set on the rows that have a price.
 
@@ -36,7 +40,7 @@ def unclipped_ratios(listed: DataFrame, ratios: Sequence[str]) -> DataFrame:
 
     columns = {"priced": priced}
     if "fcf_divida" in ratios:
-        reported = F.when(F.abs("divida_total") >= MIN_DEBT, F.try_divide("fcf", "divida_total"))
+        reported = fcf_to_debt(F.col("fcf"), F.col("divida_total"))
         columns |= {"reported_ratio": reported, "fcf_divida": carried(reported)}
     if "fcf_yield" in ratios:
         columns["fcf_yield"] = F.when(F.col("mktcap") > 0, F.try_divide(carried(F.col("fcf")), "mktcap"))

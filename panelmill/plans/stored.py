@@ -20,10 +20,12 @@ from panelmill.plans.manifest import saved_scales
 from panelmill.plans.matrix import FeatureMatrix, pack_market
 from panelmill.plans.sectors import StaticFeatures
 from panelmill.settings import DEFAULTS, Settings
-from panelmill.sources.tables import RawTables
+from panelmill.sources.tables import HISTORY_TABLES, RawTables
 from panelmill.storage.store import Store
 
 SETTINGS_NOTE = "settings"
+# What a matrix that is not part of a full build was made with, and made from.
+MATRIX_SETTINGS_NOTE, MATRIX_INPUT_NOTE = "matrix_settings", "matrix_input"
 # The settings that are worked into the stored layers, and that only another build can change.
 _BUILT_IN = (
     "first_date",
@@ -38,22 +40,59 @@ _BUILT_IN = (
 )
 
 
+class DatasetMismatch(ValueError):
+    """The stored feature matrix is not the one that a job asks for, and using it would mix the two."""
+
+    def __init__(self, store: Store, difference: str) -> None:
+        super().__init__(f"{store.root} was built with another {difference}: use the same, or rebuild it")
+
+
 def is_built(store: Store) -> bool:
     """Whether the store holds a full build, with all layers."""
     return store.note(SETTINGS_NOTE) is not None
 
 
 def built_with(store: Store) -> Settings:
-    """The settings of the store's last build, which later jobs on it should share; the defaults if there is none."""
-    return Settings.from_json(store.note(SETTINGS_NOTE, "{}"))
+    """The settings of the store's matrix, which later jobs on it should share; the defaults if there is none."""
+    return Settings.from_json(store.note(SETTINGS_NOTE) or store.note(MATRIX_SETTINGS_NOTE, "{}"))
+
+
+def record_origin(store: Store, raw: RawTables, settings: Settings) -> None:
+    """Note what the stored matrix stands for, so that no later job takes it for another."""
+    store.annotate({MATRIX_SETTINGS_NOTE: settings.to_json(), MATRIX_INPUT_NOTE: raw.version(*HISTORY_TABLES)})
+
+
+def require_features(store: Store, settings: Settings) -> None:
+    """Raise `DatasetMismatch` if the store has a matrix whose per-ticker features are not those of `settings`."""
+    built = built_with(store) if store.has(tables.X_TS) else settings
+    if built.metrics != settings.metrics:
+        raise DatasetMismatch(store, "list of metrics")
+    if built.with_ratios != settings.with_ratios:
+        raise DatasetMismatch(store, "with_ratios")
 
 
 def open_layers(
-    spark: SparkSession, data_dir: str, output: str | None, settings: Settings = DEFAULTS, ratios: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None,
+    settings: Settings = DEFAULTS,
+    ratios: Sequence[str] = (),
+    newer_input: bool = False,
 ) -> Layers:
-    """The layers of the dataset in `output`, or, as far as it holds none, those of the history in `data_dir`."""
+    """The layers of the dataset in `output`, or, as far as it holds none, those of the history in `data_dir`.
+
+    Raises:
+        DatasetMismatch: If `output` has a matrix of other settings. Also if it has one without the other layers, and
+            the history is not the one that it was made from, unless the job is meant for `newer_input`.
+    """
     raw = RawTables(spark, data_dir)
-    return StoredLayers(raw, Store(spark, output), settings, ratios) if output else Layers(raw, settings, ratios)
+    if not output:
+        return Layers(raw, settings, ratios)
+    store = Store(spark, output)
+    mixes_sources = store.has(tables.X_TS) and not is_built(store) and not newer_input
+    if mixes_sources and store.note(MATRIX_INPUT_NOTE) != raw.version(*HISTORY_TABLES):
+        raise DatasetMismatch(store, "input")
+    return StoredLayers(raw, store, settings, ratios)
 
 
 class StoredDataset:
@@ -123,15 +162,17 @@ class StoredLayers(Layers):
     together: single stages may have been stored from different inputs.
 
     Raises:
-        ValueError: If `settings` contradict those that a full build was made with.
+        DatasetMismatch: If `settings` contradict those that the stored matrix was made with.
     """
 
     def __init__(self, raw: RawTables, store: Store, settings: Settings, ratios: Sequence[str] = ()) -> None:
         super().__init__(raw, settings, ratios, with_files=is_built(store))
         self.store = store
-        built = built_with(store) if is_built(store) else settings
+        built = built_with(store) if store.has(tables.X_TS) else settings
         if differing := [name for name in _BUILT_IN if getattr(settings, name) != getattr(built, name)]:
-            raise ValueError(f"{store.root} was built with another {', '.join(differing)}: use `built_with` or rebuild")
+            raise DatasetMismatch(store, ", ".join(differing))
+        if not set(settings.metrics) <= set(built.metrics):
+            raise DatasetMismatch(store, "list of metrics")
 
     def holds(self, table: str) -> bool:
         """Whether the store has a table that belongs with the others."""
@@ -196,6 +237,9 @@ class StoredLayers(Layers):
 
     @_read_from(tables.MANIFEST)
     def matrix(self, _: DataFrame) -> FeatureMatrix:
+        # A job that asks for no metric uses only the returns and the market series, which every matrix has.
+        if self.settings.metrics or self.settings.with_ratios:
+            require_features(self.store, self.settings)
         return StoredDataset(self.store).matrix
 
     @_read_from(tables.MANIFEST)
@@ -204,7 +248,8 @@ class StoredLayers(Layers):
 
     @_read_from(tables.MANIFEST)
     def scaled_metrics(self, _: DataFrame) -> tuple[DataFrame, tuple[Scale, ...]]:
-        return self.matrix.rows, tuple(scale for scale in self.matrix.own if scale.feature in self.settings.metrics)
+        matrix = StoredDataset(self.store).matrix
+        return matrix.rows, tuple(scale for scale in matrix.own if scale.feature in self.settings.metrics)
 
     @_read_from(tables.X_STATIC, tables.X_STATIC_CATEGORIES)
     def static(self, vectors: DataFrame, categories: DataFrame) -> StaticFeatures:

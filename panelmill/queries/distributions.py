@@ -6,15 +6,20 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelmill.concurrency import in_parallel
+from panelmill.functions.dates import PERIODS, period
 from panelmill.operators import temporal
 from panelmill.operators.reshape import union_all
+from panelmill.plans import refit
+from panelmill.plans.layers import Layers
 from panelmill.plans.ratios import RATIOS
 from panelmill.plans.stored import open_layers
-from panelmill.reports import drift, redundancy, returns, tails
+from panelmill.reports import drift, pairwise, redundancy, returns, tails
 from panelmill.settings import DEFAULTS, Settings
 from panelmill.storage.scratch import materialize
+from panelmill.storage.store import Store
 
 
 def return_summary(
@@ -153,6 +158,24 @@ def train_end_sweep(
     return union_all(in_parallel(spark, own, shared))
 
 
+def walk_forward_statistics(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+    train_ends: Sequence[date] = (),
+) -> DataFrame:
+    """The exact bounds and scales for a training period up to each year's end, or up to the given ends of months.
+
+    The first run stores monthly summaries in `output`. Later ones, for any ends, start from those.
+
+    Columns: train_end, feature, lower_bound, upper_bound, n, mean, std.
+    """
+    with Store(spark, output) as store:
+        refit.summarize(open_layers(spark, data_dir, output, settings.only(*settings.metrics)), store)
+    return refit.refit(store, train_ends or refit.year_ends(store), settings)
+
+
 def distribution_shift(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -183,6 +206,26 @@ def correlation_matrix(
     return redundancy.correlation_matrix(open_layers(spark, data_dir, output, settings).matrix, settings)
 
 
+def pairwise_correlation(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The training correlation of every two unfilled features, over the rows on which both are present.
+
+    Columns: feature_a, feature_b, n_shared, correlation.
+    """
+    return _pairwise(open_layers(spark, data_dir, output, settings), PERIODS[:1]).drop("period")
+
+
+def correlation_by_period(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """`pairwise_correlation` in each period, to show which relations that a model can learn do not last.
+
+    Columns: period, feature_a, feature_b, n_shared, correlation.
+    """
+    return _pairwise(open_layers(spark, data_dir, output, settings), PERIODS)
+
+
 def redundant_features(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -205,3 +248,9 @@ def variance_decomposition(
 
 def _returns(spark: SparkSession, data_dir: str, output: str | None, settings: Settings) -> DataFrame:
     return open_layers(spark, data_dir, output, settings.prices_only()).returns
+
+
+def _pairwise(layers: Layers, periods: Sequence[str]) -> DataFrame:
+    panel, market = in_parallel(layers.spark, lambda: layers.panel, lambda: layers.series_vectors)
+    labels = period(F.col("date"), layers.settings)
+    return pairwise.pairwise_correlations(panel, market, layers.series_features, labels, periods)

@@ -13,16 +13,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelmill.concurrency import in_parallel
 from panelmill.functions.dates import period
+from panelmill.operators import ranks
 from panelmill.operators.quantiles import bounds_table
 from panelmill.operators.reshape import from_wide, to_long
 from panelmill.operators.scaling import scales_table
-from panelmill.plans import manifest, publish, tables
+from panelmill.plans import manifest, point_in_time, publish, tables
 from panelmill.plans.layers import Layers
 from panelmill.plans.matrix import pack_market
 from panelmill.plans.ratios import RATIOS
+from panelmill.plans.sector_history import classification_runs, sectors_as_of
 from panelmill.plans.series import RETURN_SUFFIX
-from panelmill.plans.stored import is_built, open_layers
+from panelmill.plans.stored import is_built, open_layers, require_features
 from panelmill.settings import DEFAULTS, Settings
 from panelmill.storage.store import Store
 
@@ -81,6 +84,19 @@ def clean_sectors(
     return _stage(open_layers(spark, data_dir, output, settings), output, tables.SECTORS, publish.store_sectors)
 
 
+def point_in_time_sectors(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """For every price, with all vendor files merged in, the classification that was known that morning.
+
+    Columns: date, ticker, version_no, setor_economico, subsetor.
+    """
+    layers = open_layers(spark, data_dir, output, settings.prices_only())
+    merged = layers if layers.with_files else Layers(layers.raw, layers.settings, with_files=True)
+    prices, history = in_parallel(spark, lambda: merged.prices, lambda: classification_runs(layers.raw))
+    return sectors_as_of(prices.select("date", "ticker"), history)
+
+
 def log_returns(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -175,6 +191,7 @@ def stats_manifest(
     """
     layers = open_layers(spark, data_dir, output, settings)
     with Store(spark, output) as store:
+        require_features(store, settings)
         if not store.has(tables.X_TS):
             scales = layers.scales
             manifest.store_manifest(layers.panel_keys, scales, settings, store)
@@ -226,6 +243,34 @@ def ratio_features(
     return layers.feature_rows.drop("return")
 
 
+def point_in_time_features(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The feature matrix with quarterly figures counted from their delivery, and how many values of a row that changes.
+
+    It is stored under `point_in_time/` with a manifest of its own, and leaves the ordinary matrix as it is.
+
+    Columns: date, ticker, return, roa, roe, margem_bruta, divida_bruta_ativo, divida_liq_pl, pvpa, preco_lucro, volume,
+    series_values, roa_obs, roe_obs, margem_bruta_obs, divida_bruta_ativo_obs, divida_liq_pl_obs, pvpa_obs,
+    preco_lucro_obs, volume_obs, series_obs, n_changed.
+    """
+    with Store(spark, output) as store:
+        return point_in_time.store_matrix(open_layers(spark, data_dir, output, settings), store)
+
+
+def cross_section_ranks(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each metric's exact percentile among the tickers with a return that day, which tails and drift cannot distort.
+
+    Columns: date, ticker, roa_rank, roe_rank, margem_bruta_rank, divida_bruta_ativo_rank, divida_liq_pl_rank,
+    pvpa_rank, preco_lucro_rank, volume_rank.
+    """
+    panel = open_layers(spark, data_dir, output, settings.only(*settings.metrics)).panel
+    with Store(spark, output) as store:
+        return store.write(tables.RANKS, ranks.cross_section_ranks(panel, settings.metrics))
+
+
 def scaled_returns(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
