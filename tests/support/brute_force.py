@@ -7,7 +7,8 @@ import io
 import re
 import zipfile
 from collections import defaultdict
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
+from itertools import groupby
 
 import pyarrow as pa
 
@@ -17,6 +18,7 @@ from tests.support.tables import arrow_table
 
 Cells = dict[tuple[int, str, int, int], object]
 _SECTOR_HEADERS = (r"\ACódigo\Z", "Setor Econ", "Subsetor")
+_VERSION = "version_no int, setor_economico string, subsetor string"
 
 
 def read_cells(content: bytes | None) -> Cells:
@@ -92,16 +94,7 @@ def merge_sector_workbooks(expected: Expected) -> pa.Table:
     stored = {row["ticker"]: (row["setor_economico"], row["subsetor"]) for row in history}
     merged = dict(stored)
     for _, cells in _uploads(expected, "sectors"):
-        rows = defaultdict(dict)
-        for (sheet, _, row, column), value in sorted(cells.items()):
-            if sheet == 0 and isinstance(value, str):
-                rows[row][column] = value
-        headers = rows[3].items()
-        places = [next((at for at, header in headers if re.search(name, header)), None) for name in _SECTOR_HEADERS]
-        for row in sorted((row for row in rows if row > 3 and None not in places), reverse=True):
-            ticker, *categories = (rows[row].get(place, "").strip() for place in places)
-            if ticker:
-                merged[ticker] = tuple("Outros" if category in ("", "-") else category for category in categories)
+        merged.update(_classifications(cells))
     sectors, subsectors = (sorted({pair[level] for pair in merged.values()}) for level in (0, 1))
     actions = {ticker: "kept" if stored[ticker] == merged[ticker] else "updated" for ticker in stored}
     table = [
@@ -112,6 +105,34 @@ def merge_sector_workbooks(expected: Expected) -> pa.Table:
     return arrow_table(table, f"ticker string, {categories}, action string")
 
 
+def sector_history(expected: Expected) -> pa.Table:
+    files = expected.query("SELECT upload_id, epoch_us(exported_at) AS us FROM workbook_files").to_pylist()
+    times = {row["upload_id"]: datetime(1970, 1, 1, tzinfo=UTC) + timedelta(microseconds=row["us"]) for row in files}
+    states = defaultdict(dict)
+    for row in expected.table("clean_sectors").to_pylist():
+        states[row["ticker"]][None] = ((row["setor_economico"], row["subsetor"]), None, None)
+    for upload_id, cells in _uploads(expected, "sectors"):
+        for ticker, categories in _classifications(cells).items():
+            states[ticker][times[upload_id]] = (categories, times[upload_id], upload_id)
+    rows = []
+    for ticker, own in states.items():
+        runs = [next(run) for _, run in groupby(own.values(), lambda state: state[0])]
+        for number, (categories, start, upload_id) in enumerate(runs):
+            end = runs[number + 1][1] if number + 1 < len(runs) else None
+            rows.append((ticker, number, *categories, start, end, upload_id))
+    return arrow_table(rows, f"ticker string, {_VERSION}, valid_from timestamp, valid_to timestamp, upload_id bigint")
+
+
+def point_in_time_sectors(expected: Expected) -> pa.Table:
+    runs, rows = defaultdict(list), []
+    for run in sector_history(expected).to_pylist():
+        runs[run["ticker"]].append((run["valid_from"], (run["version_no"], run["setor_economico"], run["subsetor"])))
+    for price in with_files_merged(expected).table("clean_prices").to_pylist():
+        known = [version for start, version in runs[price["ticker"]] if not start or start.date() < price["date"]]
+        rows.append((price["date"], price["ticker"], *(known[-1] if known else (None, "Outros", "Outros"))))
+    return arrow_table(rows, f"date date, ticker string, {_VERSION}")
+
+
 def quarantined_rows(expected: Expected) -> pa.Table:
     def rows(statement: str, *tables: str) -> list[tuple]:
         return [tuple(row.values()) for row in expected.query(statement, *tables).to_pylist()]
@@ -164,6 +185,21 @@ def with_files_merged(history: Expected) -> Expected:
     return merged
 
 
+def _classifications(cells: Cells) -> dict[str, tuple]:
+    """The categories of each ticker's top row on a workbook's first sheet."""
+    rows, found = defaultdict(dict), {}
+    for (sheet, _, row, column), value in sorted(cells.items()):
+        if sheet == 0 and isinstance(value, str):
+            rows[row][column] = value
+    headers = rows[3].items()
+    places = [next((at for at, header in headers if re.search(name, header)), None) for name in _SECTOR_HEADERS]
+    for row in sorted((row for row in rows if row > 3 and None not in places), reverse=True):
+        ticker, *categories = (rows[row].get(place, "").strip() for place in places)
+        if ticker:
+            found[ticker] = tuple("Outros" if category in ("", "-") else category for category in categories)
+    return found
+
+
 def _uploads(expected: Expected, kind: str) -> list[tuple[int, Cells]]:
     """The workbooks of a kind, weakest first."""
     files = f"SELECT upload_id, file_bytes FROM workbook_files WHERE kind LIKE '{kind}' ORDER BY exported_at, upload_id"

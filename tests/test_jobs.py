@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelmill.operators import joins
+from panelmill.operators.summaries import column_coverage
 from panelmill.plans import export, incremental, tables
 from panelmill.plans.dataset import build_dataset, summarize_stages
 from panelmill.plans.layers import Layers
@@ -21,6 +22,7 @@ from panelmill.plans.samples import day_samples
 from panelmill.plans.stored import StoredDataset, built_with
 from panelmill.plans.validation import ValidationFailed, validate
 from panelmill.queries import dataset, ingest
+from panelmill.reports.missingness import feature_coverage
 from panelmill.settings import DEFAULTS
 from panelmill.sources.tables import SCHEMAS, RawTables
 from panelmill.storage.store import Store
@@ -84,6 +86,16 @@ def test_a_second_build_reuses_the_resolved_cells_and_stores_the_same(spark, odd
     assert_same_rows(summarize_stages(after), summarize_stages(before))
 
 
+def test_what_a_build_counts_while_writing_equals_what_a_scan_finds(spark, built):
+    store, metrics = Store(spark, built), SETTINGS.metrics
+    assert_same_rows(store.read("reports/feature_coverage"), feature_coverage(StoredDataset(store).matrix))
+    coverage = store.read("reports/daily_metrics_coverage").drop("n_unpriced")
+    assert_same_rows(coverage, column_coverage(store.read(tables.DAILY_METRICS), metrics))
+    while_writing = store.read(tables.VALIDATION)
+    validate(store, SETTINGS)
+    assert_same_rows(while_writing, store.read(tables.VALIDATION))
+
+
 def test_a_build_on_changed_input_resolves_the_cells_again(spark, tmp_path):
     def prices_after(*closes: str) -> list[tuple]:
         quotes = [("AAAA3", day, close, *["5000"] * 4, moment(0)) for day, close in zip(NEW_DAYS, closes, strict=False)]
