@@ -60,7 +60,9 @@ class FeatureMatrix:
 
     def gathered_by_year(self) -> FeatureMatrix:
         """The matrix with each year's rows brought together while they are narrow. A large year gets several tasks."""
-        rows = self.rows.withColumn("_year", F.year("date")).hint("rebalance", "_year").drop("_year")
+        # Among so many partitions years seldom collide, and Spark can merge them into tasks of even size.
+        n_partitions = max(256, int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        rows = self.rows.withColumn("_year", F.year("date")).hint("rebalance", n_partitions, "_year").drop("_year")
         return FeatureMatrix(rows, self.market, self.prices, self.own, self.shared)
 
     def year_counts(self) -> DataFrame:
