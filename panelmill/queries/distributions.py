@@ -12,14 +12,12 @@ from panelmill.concurrency import in_parallel
 from panelmill.functions.dates import PERIODS, period
 from panelmill.operators import temporal
 from panelmill.operators.reshape import union_all
-from panelmill.plans import refit
 from panelmill.plans.layers import Layers
 from panelmill.plans.ratios import RATIOS
 from panelmill.plans.stored import open_layers
 from panelmill.reports import drift, pairwise, redundancy, returns, tails
 from panelmill.settings import DEFAULTS, Settings
 from panelmill.storage.scratch import materialize
-from panelmill.storage.store import Store
 
 
 def return_summary(
@@ -158,24 +156,6 @@ def train_end_sweep(
     return union_all(in_parallel(spark, own, shared))
 
 
-def walk_forward_statistics(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    settings: Settings = DEFAULTS,
-    train_ends: Sequence[date] = (),
-) -> DataFrame:
-    """The exact bounds and scales for a training period up to each year's end, or up to the given ends of months.
-
-    The first run stores monthly summaries in `output`. Later ones, for any ends, start from those.
-
-    Columns: train_end, feature, lower_bound, upper_bound, n, mean, std.
-    """
-    with Store(spark, output) as store:
-        refit.summarize(open_layers(spark, data_dir, output, settings.only(*settings.metrics)), store)
-    return refit.refit(store, train_ends or refit.year_ends(store), settings)
-
-
 def distribution_shift(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

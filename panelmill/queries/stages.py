@@ -6,8 +6,9 @@ return that build's own table.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from panelmill.operators import ranks
 from panelmill.operators.quantiles import bounds_table
 from panelmill.operators.reshape import from_wide, to_long
 from panelmill.operators.scaling import scales_table
-from panelmill.plans import manifest, point_in_time, publish, tables
+from panelmill.plans import manifest, point_in_time, publish, refit, tables
 from panelmill.plans.layers import Layers
 from panelmill.plans.matrix import pack_market
 from panelmill.plans.ratios import RATIOS
@@ -164,6 +165,24 @@ def fit_scaler(
         return publish.store_scales(open_layers(spark, data_dir, output, settings), store)
 
 
+def walk_forward_statistics(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+    train_ends: Sequence[date] = (),
+) -> DataFrame:
+    """The exact bounds and scales for a training period up to each year's end, or up to the given ends of months.
+
+    The first run stores monthly summaries in `output`. Later ones, for any ends, start from those.
+
+    Columns: train_end, feature, lower_bound, upper_bound, n, mean, std.
+    """
+    with Store(spark, output) as store:
+        refit.summarize(open_layers(spark, data_dir, output, settings.only(*settings.metrics)), store)
+    return refit.refit(store, train_ends or refit.year_ends(store), settings)
+
+
 def assemble_features(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

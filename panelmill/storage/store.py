@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import copy
 import json
+import threading
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -34,6 +35,7 @@ _PARTITION = "partition"
 _WHOLE = ""
 # An addition to a partition is listed under the partition's label, followed by this and a unique tail.
 _ADDED = "+"
+_REPORT_SECONDS = 60
 
 
 class Store:
@@ -281,7 +283,7 @@ class Store:
         wanted = {key: value for measures in self._watchers.pop(name, []) for key, value in measures(rows).items()}
         observation, named = Observation(), [value.alias(f"m{n}") for n, value in enumerate(wanted.values())]
         yield df.observe(observation, *named) if wanted else df
-        if wanted and (found := observation.get):
+        if wanted and (found := _reported(observation)):
             self._observed[name] = {key: found[f"m{n}"] for n, key in enumerate(wanted)}
 
     def _write_parquet(
@@ -330,3 +332,12 @@ def _partition_of(label: str) -> str:
 def _with_additions(folders: Mapping[str, str], added: Mapping[str, str]) -> dict[str, str]:
     tail = f"{_ADDED}{uuid.uuid4().hex}"
     return {**folders, **{label + tail if label in folders else label: folder for label, folder in added.items()}}
+
+
+def _reported(observation: Observation) -> dict[str, Any]:
+    """The observed values, or none: they come by an event, and a busy Spark driver may drop events."""
+    found: dict[str, Any] = {}
+    waiting = threading.Thread(target=lambda: found.update(observation.get), daemon=True)
+    waiting.start()
+    waiting.join(_REPORT_SECONDS)
+    return found
