@@ -83,6 +83,7 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     The fixed rules fail a text of under 50 words, or with over half of its words in repeated windows. `rejected_by`
     words the first learned rule that a text meets. A text is kept if it passes the former and meets none of the latter.
+    A text of any length is judged whole, and an empty table gives no rows.
     """
     return _judged(docs, F.col("doc_id"), rules).withColumnRenamed("row", "doc_id")
 

@@ -33,7 +33,8 @@ def fingerprint(text: Column, shingle_words: int = 4) -> Column:
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Group documents whose fingerprints are joined by a path of links of at most `max_distance` differing bits.
 
-    Equal fingerprints are combined before the search, so a group of copies of any size enters it as one row.
+    Equal fingerprints are combined before the search, so a group of copies of any size enters it as one row. Every
+    shingle of a text counts, however long it is. An empty table gives no rows.
 
     Returns:
         One row per input row, repeated rows included: (doc_id, fingerprint, component_id), the last being the least

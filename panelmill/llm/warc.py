@@ -54,6 +54,7 @@ def write_warc(
     `min_revisit_bytes`, the one with the least id becomes a response and the others revisits that refer to it. Rows
     that tie on that id, such as repeated ones, are all responses. A null id comes last. A null url is written as
     about:blank, and characters that a header cannot hold are percent-encoded. An empty table gives no archive.
+    A page of any length is one record, and other columns are ignored.
 
     Copies are found on digests alone. An archive gets its name only when it is complete, and a task that is run again
     replaces its own archive, so a lost executor leaves no partial or double records.

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 
+from panelmill.llm import decision_list
 from panelmill.llm.decision_list import Condition, Rule, first_match, learn_rules
 from panelmill.llm.quality import fit_quality_rules, judge_quality, keep_good_documents
 from panelmill.storage.scratch import local_table
@@ -47,6 +48,23 @@ def test_sequential_covering_recovers_two_rules_from_noisy_labels():
     assert np.mean(np.any([rule.covers(unseen) for rule in rules], axis=0) == truth(unseen)) > 0.99
 
 
+def test_a_rule_grows_by_the_condition_that_trying_all_thresholds_finds_best():
+    rng = np.random.default_rng(2)
+    sample = {name: rng.integers(12, size=300).astype(float) for name in "abc"}
+    target, left = (sample["a"] > 4) & (sample["b"] <= 6) ^ (rng.random(300) < 0.1), np.ones(300, bool)
+
+    def gain(condition: Condition) -> float:
+        covered = target[left & condition.holds(sample[condition.statistic])]
+        return covered.sum() * np.log2(covered.mean() / target[left].mean()) if covered.any() else 0
+
+    every = [Condition(name, above, level + 0.5) for name in sample for above in (False, True) for level in range(11)]
+    grown = decision_list._grow(sample, target)
+    for condition in grown:
+        assert np.isclose(gain(condition), max(map(gain, every)))
+        left &= condition.holds(sample[condition.statistic])
+    assert len(grown) >= 2
+
+
 def test_nothing_is_learned_from_noise_from_ties_or_from_one_kind():
     rng = np.random.default_rng(2)
     assert learn_rules({name: rng.random(2000) for name in "abc"}, rng.random(2000) < 0.1) == []
