@@ -120,8 +120,8 @@ class Store:
         df: DataFrame,
         partition: Column | None = None,
         gather: bool = False,
-        order: Sequence[str] = (),
-        rows_per_group: int | None = None,
+        order: Sequence[Column | str] = (),
+        options: Mapping[str, Any] | None = None,
     ) -> DataFrame:
         """Replace a table and return it as stored.
 
@@ -130,9 +130,9 @@ class Store:
             gather: Whether to bring each partition's rows together first, so that there is not a file per task and
                 partition. Spark still spreads a large partition over several tasks.
             order: The columns by which each file of a partition is sorted.
-            rows_per_group: The most rows in a Parquet row group, if rows are very large.
+            options: Settings of the Parquet writer.
         """
-        self._register(name, df.schema, self._write_parquet(name, df, partition, gather, order, rows_per_group))
+        self._register(name, df.schema, self._write_parquet(name, df, partition, gather, order, options))
         return self.read(name)
 
     def write_by_ticker(self, name: str, df: DataFrame, n_buckets: int | None) -> DataFrame:
@@ -292,8 +292,8 @@ class Store:
         df: DataFrame,
         partition: Column | None,
         gather: bool,
-        order: Sequence[str] = (),
-        rows_per_group: int | None = None,
+        order: Sequence[Column | str] = (),
+        options: Mapping[str, Any] | None = None,
     ) -> dict[str, str]:
         folder = self._new_folder(name)
         if df.isLocal():
@@ -301,13 +301,13 @@ class Store:
             df = df.coalesce(1)
         if partition is None:
             with self._observing(name, df) as rows:
-                parquet_writer(rows, rows_per_group).save(f"{self.root}/{folder}")
+                parquet_writer(rows).options(**options or {}).save(f"{self.root}/{folder}")
             written = {_WHOLE: folder}
         else:
             labelled = df.withColumn(_PARTITION, partition)
             with self._observing(name, labelled.hint("rebalance", _PARTITION) if gather else labelled) as rows:
                 rows = rows.sortWithinPartitions(_PARTITION, *order) if order else rows
-                parquet_writer(rows, rows_per_group).partitionBy(_PARTITION).save(f"{self.root}/{folder}")
+                parquet_writer(rows).options(**options or {}).partitionBy(_PARTITION).save(f"{self.root}/{folder}")
             parts = self._files.names(f"{self.root}/{folder}/{_PARTITION}=*")
             written = {part.partition("=")[2]: f"{folder}/{part}" for part in parts}
         self._made.update(written.values())
