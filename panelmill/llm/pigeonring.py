@@ -17,10 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.llm.components import join_sets
+from panelmill.llm.components import connected_components, join_sets
 from panelmill.llm.joins import lookup
 from panelmill.storage.scratch import materialize
 
+_MEMBER = ("bucket", "fingerprint", "label", "start")
+
 
 def spanning_links(fingerprints: DataFrame, max_distance: int, bucket_rows: int = 8192) -> DataFrame:
     """Edges (a, b) that connect the same distinct fingerprints as all links within `max_distance` bits would.
@@ -28,22 +30,26 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, bucket_rows: int
     A bucket yields fewer edges than it has members, however many of its pairs are close. A bucket of more than
     `bucket_rows` members is divided again, on the bits in which they still differ, and that loses no link. So keys
     grow longer with the corpus and around clusters of near copies, and no task meets an unbounded group.
+
+    Before each division, the links found so far are contracted, and every member is labelled with a fingerprint that
+    stands for its component. Only members of different labels are compared from then on, and a crowded bucket of one
+    label is finished. A dense cluster thus costs about one edge per member.
     """
     if max_distance < 0 or bucket_rows < 2**max_distance:
         raise ValueError("max_distance must not be negative, and bucket_rows must be at least 2 ** max_distance")
     ring = F.array(*[F.lit(int(mask)).cast("long") for mask in _segments(max_distance).view(np.int64)])
     members = fingerprints.select("fingerprint", F.posexplode(ring).alias("start", "mask"))
-    members = members.select("fingerprint", "start", _bucket(F.col("start")))
+    members = members.select("fingerprint", F.col("fingerprint").alias("label"), "start", _bucket(F.col("start")))
 
-    settled = []
+    contracted = []
     while not (crowded := _crowded_buckets(members, max_distance, bucket_rows)).isEmpty():
-        members = materialize(lookup(members, crowded, "bucket", "fingerprint"))
-        settled.append(members.where("masks IS NULL").drop("masks"))
-        members = members.select("*", F.explode("masks").alias("mask"))
-        members = members.select("fingerprint", "start", _bucket(F.col("bucket")))
-
-    buckets = reduce(DataFrame.unionByName, settled, members).repartition("bucket").sortWithinPartitions("bucket")
-    return buckets.mapInArrow(partial(_link_buckets, max_distance), "a long, b long")
+        members = materialize(lookup(members, crowded, "bucket", "fingerprint").where("united IS NOT TRUE"))
+        merged = materialize(connected_components(_links(members.withColumn("bucket", _piece()), max_distance)))
+        contracted.append(merged.where("node != label").toDF("a", "b"))
+        members = lookup(members.where("masks IS NOT NULL"), merged.toDF("label", "merged"), "label", "fingerprint")
+        members = members.withColumns({"label": F.coalesce("merged", "label"), "mask": F.explode("masks")})
+        members = members.select("fingerprint", "label", "start", _bucket(F.col("bucket")))
+    return reduce(DataFrame.unionByName, contracted, _links(members, max_distance))
 
 
 def chains(max_distance: int) -> list[tuple[np.ndarray, int]]:
@@ -62,14 +68,34 @@ def _bucket(parent: Column) -> Column:
     return F.xxhash64(parent, "mask", F.expr("fingerprint & mask")).alias("bucket")
 
 
+def _piece() -> Column:
+    """A small bucket as it is, or a bounded piece of a crowded one. Pieces find most links of a cluster cheaply."""
+    share = F.pmod(F.xxhash64("bucket", "fingerprint"), "n_pieces")
+    piece = F.xxhash64("bucket", F.expr("fingerprint & masks[0]"), share)
+    return F.when(F.isnull("masks"), F.col("bucket")).otherwise(piece)
+
+
 def _crowded_buckets(members: DataFrame, max_distance: int, bucket_rows: int) -> DataFrame:
-    """(bucket, masks): the bits that vary in a bucket, in so many parts that a close pair agrees on one of them."""
+    """(bucket, masks, n_pieces, united), the last telling whether all members have one label.
+
+    `masks` are the bits that vary in a bucket, in so many parts that a close pair agrees on one of them.
+    """
     varying = F.expr("bit_or(fingerprint) ^ bit_and(fingerprint)").alias("varying")
-    crowded = members.groupBy("bucket").agg(F.count("*").alias("n"), varying).where(F.col("n") > bucket_rows)
+    united = (F.min("label") == F.max("label")).alias("united")
+    n_pieces = F.ceil(F.count("*") / bucket_rows).alias("n_pieces")
+    crowded = members.groupBy("bucket").agg(n_pieces, varying, united).where("n_pieces > 1")
     masks = f"""transform(sequence(0, {max_distance}), part -> aggregate(
         filter(filter(sequence(0, 63), bit -> getbit(varying, bit) = 1), (bit, n) -> n % {max_distance + 1} = part),
         0L, (mask, bit) -> mask | shiftleft(1L, bit)))"""
-    return materialize(crowded.select("bucket", F.expr(masks).alias("masks")))
+    return materialize(crowded.select("bucket", F.expr(masks).alias("masks"), "n_pieces", "united"))
+
+
+def _links(members: DataFrame, max_distance: int) -> DataFrame:
+    """Edges (a, b) between the labels that close members of one bucket have."""
+    # Members are little data for much work, so Spark must not merge these partitions by their size.
+    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = members.select(*_MEMBER).repartition(n_tasks, "bucket").sortWithinPartitions("bucket", "label")
+    return buckets.mapInArrow(partial(_link_buckets, max_distance), "a long, b long")
 
 
 def _link_buckets(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,20 +112,35 @@ def _link_buckets(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Itera
 
 
 def _spanning_edges(members: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
-    buckets, fingerprints, starts = (members[name].to_numpy() for name in ("bucket", "fingerprint", "start"))
-    bits, positions = fingerprints.view(np.uint64), np.arange(len(members))
+    """A forest over the labels of some whole buckets, which come sorted by bucket and label."""
+    order, partners = _by_label_size(members["bucket"].to_numpy(), members["label"].to_numpy())
+    buckets, fingerprints, labels, starts = (members[name].to_numpy()[order] for name in _MEMBER)
+    bits, ends = fingerprints.view(np.uint64), np.searchsorted(buckets, buckets, "right")
     pruning = [(masks[starts], budget) for masks, budget in chains(max_distance)[1:-1]]
-    later = np.searchsorted(buckets, buckets, "right") - positions - 1
+    nodes, node_of = np.unique(labels, return_inverse=True)
 
-    roots, rows = positions.copy(), positions
-    # Each step compares every member with the one that stands `gap` places after it in the same bucket.
-    for gap in range(1, later.max(initial=0) + 1):
-        candidates = rows = rows[later[rows] >= gap]
-        differences = bits[rows] ^ bits[rows + gap]
+    roots, rows = np.arange(len(nodes)), np.arange(len(members))
+    # Each step compares every member with its partner, and then moves that on by one place in the same bucket.
+    while (inside := partners < ends[rows]).any():
+        rows, partners = rows[inside], partners[inside]
+        left, right, differences = rows, partners, bits[rows] ^ bits[partners]
         for masks, budget in pruning:
-            viable = np.flatnonzero(np.bitwise_count(differences & masks[candidates]) <= budget)
-            candidates, differences = candidates[viable], differences[viable]
-        linked = candidates[np.bitwise_count(differences) <= max_distance]
-        roots = join_sets(roots, linked, linked + gap)
-    joined = roots != positions
-    return pa.record_batch({"a": fingerprints[joined], "b": fingerprints[roots[joined]]})
+            viable = np.flatnonzero(np.bitwise_count(differences & masks[left]) <= budget)
+            left, right, differences = left[viable], right[viable], differences[viable]
+        linked = np.bitwise_count(differences) <= max_distance
+        roots = join_sets(roots, node_of[left[linked]], node_of[right[linked]])
+        partners += 1
+    joined = roots != np.arange(len(nodes))
+    return pa.record_batch({"a": nodes[joined], "b": nodes[roots[joined]]})
+
+
+def _by_label_size(buckets: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order with each bucket's commonest label first, and in it the place where each member's label ends.
+
+    A bucket then takes only as many steps as it has members outside that label.
+    """
+    changes = (buckets != np.roll(buckets, 1)) | (labels != np.roll(labels, 1))
+    runs = np.cumsum(changes)
+    order = np.lexsort((-np.bincount(runs)[runs], buckets))
+    ends = np.flatnonzero(np.diff(runs[order], append=-1)) + 1
+    return order, np.repeat(ends, np.diff(ends, prepend=0))
