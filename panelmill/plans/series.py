@@ -44,11 +44,15 @@ def merge_series(stored: SeriesSheets, uploads: SeriesSheets) -> SeriesSheets:
     added, _ = ordinal_ids(offered.join(known, "series", "left_anti"), "series", "rank")
     series_no = (F.col("rank") + known.agg(F.count("*")).scalar()).cast("int")
     names = known.unionByName(added.select("series", series_no.alias("series_no"), F.lit(False).alias("in_history")))
-    given = stored.levels.unionByName(uploads.levels).where("level IS NOT NULL")
-    levels = newest(given, ["series", "date"], ["exported_at", "upload_id", "level"])
+    levels = winning_levels(stored.levels.unionByName(uploads.levels))
     return SeriesSheets(names, stored.dates.unionByName(uploads.dates), levels)
 
 
+def winning_levels(levels: DataFrame) -> DataFrame:
+    """The level that counts for each series and date, by the rule of `merge_series`. An empty cell never wins."""
+    return newest(levels.where("level IS NOT NULL"), ["series", "date"], ["exported_at", "upload_id", "level"])
+
+
 def ordered_names(sheets: SeriesSheets) -> list[str]:
     """The names of the series by `series_no`. They become columns of the wide tables, and so are their schema."""
     return [row.series for row in sorted(sheets.names.select("series_no", "series").collect())]

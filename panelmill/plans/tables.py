@@ -48,6 +48,9 @@ LEDGER = "state/deliveries"
 CARRIED = "state/carried_rows"
 UNSETTLED = "state/unsettled_deliveries"
 TRADING_DATES = "state/trading_dates"
+SEEN_SERIES_FILES = "state/series_files"
+SERIES_LEDGER = "state/series_levels"
+SERIES_DATES = "state/series_dates"
 RETURN_DIGESTS = "state/return_digests"
 RETURN_LISTINGS = "state/return_listings"
 
@@ -74,6 +77,9 @@ MADE_FROM_MATRIX = (
     CARRIED,
     UNSETTLED,
     TRADING_DATES,
+    SEEN_SERIES_FILES,
+    SERIES_LEDGER,
+    SERIES_DATES,
     SCALES,
     COMPONENTS,
     BASELINE_WEIGHTS,

@@ -17,8 +17,9 @@ SCHEMAS = {
     "sector_rows": "workbook_id bigint, row_no int, cells array<string>",
     "workbook_files": "upload_id bigint, file_name string, kind string, exported_at timestamp, file_bytes binary",
 }
-# The tables that the metrics come from, and those that a dataset without vendor files is made of.
+# The tables that the metrics and the market series come from, and those of a dataset without vendor files.
 CELL_TABLES = ("daily_quotes", "quarterly_reports", "export_files")
+SERIES_TABLES = ("series_rows", "workbook_files")
 HISTORY_TABLES = ("daily_quotes", "quarterly_reports", "series_rows", "sector_rows")
 
 
