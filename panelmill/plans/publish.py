@@ -22,7 +22,7 @@ from panelmill.plans.manifest import store_manifest
 from panelmill.plans.matrix import FeatureMatrix
 from panelmill.plans.samples import training_samples
 from panelmill.plans.series import RETURN_SUFFIX
-from panelmill.plans.stored import record_origin, require_features
+from panelmill.plans.stored import StoredDataset, record_origin, require_features
 from panelmill.plans.windows import store_blocks
 from panelmill.reports.missingness import series_coverage
 from panelmill.reports.universe import classified_share, universe_funnel
@@ -45,7 +45,7 @@ def store_tables(layers: Layers, store: Store, names: Collection[str] | None = N
         tables.X_TS_RETURNS: lambda: store.write_all(ticker_subsets(layers.matrix)),
         tables.X_STATIC: lambda: store_static(layers, store),
         tables.SAMPLES: lambda: _store_samples(layers, store),
-        tables.WINDOWS: lambda: store_blocks(*_model_inputs(layers), layers.settings, store),
+        tables.WINDOWS: lambda: _store_windows(layers, store, of_stored_matrix=tables.X_TS not in names),
         tables.PRICES: lambda: store_prices(layers, store),
         tables.METRICS: lambda: store_metrics(layers, store),
         tables.MARKET_SERIES: lambda: store_market_series(layers, store),
@@ -186,6 +186,11 @@ def _store_samples(layers: Layers, store: Store) -> None:
     store.write(tables.SAMPLES, training_samples(*_model_inputs(layers), layers.settings), F.col("period"))
 
 
+def _store_windows(layers: Layers, store: Store, of_stored_matrix: bool) -> None:
+    built_until = StoredDataset(store).manifest.last_date if of_stored_matrix and store.has(tables.MANIFEST) else None
+    store_blocks(*_model_inputs(layers), layers.settings, store, built_until)
+
+
 def ticker_subsets(matrix: FeatureMatrix) -> dict[str, DataFrame]:
     """The matrix's two narrower per-ticker views by table name: the return alone, and the rest with masks."""
     return {

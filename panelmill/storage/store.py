@@ -171,7 +171,8 @@ class Store:
         partition: Column,
         labels: Collection[str],
         gather: bool = False,
-        order: Sequence[str] = (),
+        order: Sequence[Column | str] = (),
+        options: Mapping[str, Any] | None = None,
     ) -> DataFrame:
         """Take the partitions `labels` out of a table, add the rows of `df` to theirs, and return these as stored.
 
@@ -182,10 +183,10 @@ class Store:
             raise ValueError(f"{name} is stored in buckets, and can only be replaced whole")
         self._watchers.pop(name, None)
         kept = {label: folder for label, folder in table["folders"].items() if _partition_of(label) not in labels}
-        added = self._write_parquet(name, df, partition, gather, order)
+        added = self._write_parquet(name, df, partition, gather, order, options)
         folders = _with_additions(kept, added)
         if small := [folders.pop(label) for label in self._to_compact(folders)]:
-            merged = self._write_parquet(name, self._read_parquet(small, df.schema), partition, True, order)
+            merged = self._write_parquet(name, self._read_parquet(small, df.schema), partition, True, order, options)
             folders = _with_additions(folders, merged)
         self._register(name, df.schema, folders)
         return self._read_parquet(added.values(), df.schema)
