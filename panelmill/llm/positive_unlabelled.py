@@ -12,18 +12,19 @@ loss, the risk is the greater of two convex functions, and Newton steps on both
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
 # The edges between which scores are counted for the estimate of the prior.
 SCORE_EDGES = np.linspace(-12, 12, 481)
-# The prior of the first fit, which only has to rank the examples.
+# The prior of the fits that only have to rank the examples.
 FIRST_PRIOR = 0.5
 
 # How often a share of either sample may lie outside the margin that the estimate of the prior allows for.
 _ERROR_RATE = 0.1
-_MAX_SCANS, _TOLERANCE, _PRIOR_ROUNDS = 30, 1e-4, 2
+_MAX_SCANS, _TOLERANCE = 30, 1e-4
 
 
 class Summary(NamedTuple):
@@ -82,26 +83,32 @@ def sigmoid(scores: np.ndarray) -> np.ndarray:
 
 
 def fit_weights(
-    scan: Callable[[np.ndarray], Scan], deviations: np.ndarray, prior: float | None = None
+    scan: Callable[[int | None, np.ndarray], Scan], deviations: np.ndarray, prior: float | None = None
 ) -> tuple[np.ndarray, float]:
     """The weights of least risk, and the prior. Without positives, the weights are zero.
 
     Args:
-        scan: Summarises both samples under the given weights.
+        scan: Summarises half 0 or half 1 of both samples, or with None all of them, under the given weights.
         deviations: How large each weight is expected to be. The more positives there are, the less that counts.
-        prior: The share of positives in the unlabelled data. If None, it is estimated from the scores of a first
-            fit, and again from those of the better fit that this allows.
+        prior: The share of positives in the unlabelled data. If None, it is estimated from the scores that each half
+            gets from a fit to the other. A model ranks its own positives above their like among the unlabelled, so
+            scores of examples that it has seen would give far too low a share.
     """
-    current = scan(np.zeros(len(deviations)))
-    if not current.positive.n:
-        return current.weights, prior or FIRST_PRIOR
-    penalties = 1 / (current.positive.n * deviations**2)
+    weights = np.zeros(len(deviations))
     if prior is None:
-        prior = FIRST_PRIOR
-        for _ in range(_PRIOR_ROUNDS):
-            current = minimise_risk(scan, current, prior, penalties)
-            prior = estimate_prior(current.positive.score_counts, current.unlabelled.score_counts)
-    return minimise_risk(scan, current, prior, penalties).weights, prior
+        fits = [_fit(partial(scan, half), weights, deviations, FIRST_PRIOR) for half in (0, 1)]
+        unseen = [scan(half, fits[1 - half]) for half in (0, 1)]
+        positives = sum(half.positive.score_counts for half in unseen)
+        unlabelled = sum(half.unlabelled.score_counts for half in unseen)
+        weights, prior = sum(fits) / 2, estimate_prior(positives, unlabelled) if positives.any() else FIRST_PRIOR
+    return _fit(partial(scan, None), weights, deviations, prior), prior
+
+
+def _fit(scan: Callable[[np.ndarray], Scan], start: np.ndarray, deviations: np.ndarray, prior: float) -> np.ndarray:
+    current = scan(start)
+    if not current.positive.n:
+        return start
+    return minimise_risk(scan, current, prior, 1 / (current.positive.n * deviations**2)).weights
 
 
 def estimate_prior(positive_counts: np.ndarray, unlabelled_counts: np.ndarray) -> float:
@@ -109,12 +116,19 @@ def estimate_prior(positive_counts: np.ndarray, unlabelled_counts: np.ndarray) -
 
     Above a score that no negative reaches, the share of the unlabelled is the prior times that of the positives; above
     any other it is more. So the least such ratio is taken, after a penalty for ratios that rest on few examples.
+
+    Too high a prior forces the model to accept negatives, while too low a one only shades the scores of positives. So
+    the ratio is lowered by its standard error.
     """
-    positives, unlabelled = (np.cumsum(counts[::-1]) for counts in (positive_counts, unlabelled_counts))
-    margin = np.sqrt(np.log(4 / _ERROR_RATE) / 2 / np.array([positives[-1], unlabelled[-1]])).sum()
-    positives, unlabelled = (above[positives > 0] / above[-1] for above in (positives, unlabelled))
+    above = np.cumsum([positive_counts[::-1], unlabelled_counts[::-1]], axis=1)
+    totals = above[:, -1]
+    # Each half is scored along the noise of the other, so they err together and the usual margin is too narrow.
+    margin = 2 * np.sqrt(np.log(4 / _ERROR_RATE) / 2 / totals).sum()
+    above = above[:, above[0] > 0]
+    positives, unlabelled = above / totals[:, None]
     best = np.argmin((unlabelled + margin) / positives)
-    return float(min(unlabelled[best] / positives[best], 1))
+    relative_error = np.sqrt((1 / np.maximum(above[:, best], 1) - 1 / totals).sum())
+    return float(min(unlabelled[best] / positives[best] * np.exp(-relative_error), 1))
 
 
 def minimise_risk(scan: Callable[[np.ndarray], Scan], current: Scan, prior: float, penalties: np.ndarray) -> Scan:

@@ -59,8 +59,10 @@ def fit_quality_model(described: DataFrame, trusted: DataFrame, prior: float | N
     flagged = lookup(described, flags, "doc_id", "features")
     examples = materialize(flagged.select("features", F.isnotnull("trusted").alias("trusted")))
 
-    def scan(weights: np.ndarray) -> Scan:
-        sums = sum_over_batches(examples, partial(_summarise, weights), (2, sum(Summary.sizes(_WIDTH))))
+    def scan(half: int | None, weights: np.ndarray) -> Scan:
+        # The features decide the half, so a model is never tried on a copy of a text that it has learned from.
+        rows = examples if half is None else examples.where(F.pmod(F.xxhash64("features"), F.lit(2)) == half)
+        sums = sum_over_batches(rows, partial(_summarise, weights), (2, sum(Summary.sizes(_WIDTH))))
         # The trusted documents are part of the corpus, so they count among the unlabelled as well.
         return Scan(weights, Summary.of(sums[0], _WIDTH), Summary.of(sums.sum(axis=0), _WIDTH))
 

@@ -189,6 +189,8 @@ def test_held_out_quality_is_recognised_from_positives_alone(result, given):
     assert all(0 <= score <= 1 and predicted == (score >= 0.5) for _, score, predicted in found.values())
     outcomes = Counter((label, found[n][2]) for n, label in given("labels", "quality").items() if found[n][0])
     assert outcomes[1, 1] > 20 * outcomes[1, 0] and outcomes[0, 0] > 10 * outcomes[0, 1]
+    errors = [found[n][1] - label for n, label in given("labels", "quality").items() if found[n][0]]
+    assert abs(sum(errors)) < 0.05 * len(errors)
 
 
 def test_the_pipeline_packs_what_its_stages_keep_one_after_another(result, given):
