@@ -2,6 +2,7 @@
 
 A company's returns depend on its own closes and volumes alone. A digest of these per month shows any cell that was
 added, altered or removed, in the history as well as in the files. Digests are sums, so tasks combine them as they scan.
+For the same reason, as long as raw files are only added, just the new ones are read to bring the digests up to date.
 """
 
 from __future__ import annotations
@@ -19,7 +20,10 @@ from panelmill.plans import tables
 from panelmill.plans.layers import Layers
 from panelmill.plans.publish import store_returns
 from panelmill.settings import Settings
+from panelmill.sources.arrivals import Arrivals
+from panelmill.sources.observations import delivered_cells, with_exports
 from panelmill.sources.tables import RawTables
+from panelmill.sources.wide_csv import export_cells
 from panelmill.storage.scratch import local_table, materialize
 from panelmill.storage.store import Store
 from panelmill.storage.upsert import month_of, overwrite_or_delete, upsert
@@ -32,6 +36,9 @@ _KEY = ["date", "ticker"]
 
 def start_returns(layers: Layers, store: Store) -> None:
     """Store the returns of layers without metrics, and record what they were made from."""
+    store.drop(tables.RETURN_FILES, tables.RETURN_FILE_CELLS)
+    if not layers.with_files:
+        Arrivals(layers.raw, ["daily_quotes"], store, tables.RETURN_FILES)
     in_parallel(
         store.spark,
         lambda: store_returns(layers.returns, store),
@@ -78,14 +85,22 @@ def refresh_returns(raw: RawTables, store: Store, settings: Settings) -> DataFra
 
 def monthly_digests(cells: DataFrame, settings: Settings) -> DataFrame:
     """(base, month, digest) of delivered closes and volumes. The order of the rows does not matter."""
-    hashed = cells.select(_base(settings), month_of(), F.xxhash64(*cells.columns, F.isnull("close")))
-    # Summed in thirds, the hashes cannot overflow, and unlike with exclusive or, two equal rows do not cancel.
-    thirds = ", ".join(f"sum(shiftright(hash, {21 * third}) & {2**21 - 1})" for third in range(3))
-    return hashed.toDF("base", "month", "hash").groupBy("base", "month").agg(F.expr(f"xxhash64({thirds}) AS digest"))
+    return _added_up(cells.select(_base(settings), month_of(), F.xxhash64(*cells.columns, F.isnull("close"))))
+
+
+def _added_up(digests: DataFrame) -> DataFrame:
+    """The sum modulo 2 ** 63 of each base's and month's digests. Unlike with exclusive or, equal rows do not cancel."""
+    # Summed in thirds, the digests cannot overflow, and only the sums need decimal arithmetic.
+    thirds = [f"CAST(sum(shiftright(digest, {n}) & {2**21 - 1}) AS decimal(19, 0)) * {2**n}BD" for n in (0, 21, 42)]
+    total = F.expr(f"bigint(({' + '.join(thirds)}) % {2**63}BD) AS digest")
+    return digests.toDF("base", "month", "digest").groupBy("base", "month").agg(total)
 
 
 class ChangedCompanies(Layers):
-    """The layers of the companies whose digests differ from the store's. The others' cells are never shuffled."""
+    """The layers of the companies whose digests differ from the store's. The others' cells are never shuffled.
+
+    Making one stores the new digests, which takes effect with the store's next commit.
+    """
 
     def __init__(self, raw: RawTables, settings: Settings, store: Store) -> None:
         super().__init__(raw, settings, with_files=True)
@@ -96,27 +111,34 @@ class ChangedCompanies(Layers):
             self._earlier_digests = store.read(tables.RETURN_DIGESTS)
         else:
             self.earlier_listings = local_table(self.spark, [], "base string, ticker string")
+            store.drop(tables.RETURN_FILES)
             unknown = F.lit(None).cast("long")
             self._earlier_digests = store.read(tables.RETURNS).select(self.base, month_of(), unknown).distinct()
+        self._digests = self._take_in(Arrivals(raw, ["daily_quotes", "export_files"], store, tables.RETURN_FILES))
+
+    def _take_in(self, arrivals: Arrivals) -> DataFrame:
+        """Store the cells of the new CSV files, so that none is parsed twice, and the digests of all cells so far."""
+        if arrivals.from_scratch:
+            self.store.drop(tables.RETURN_FILE_CELLS)
+        parsed = export_cells(arrivals.csv_files()).where(F.col("metric").isin(self.parsed_metrics))
+        parsed = self.store.append(tables.RETURN_FILE_CELLS, parsed)
+        digests = monthly_digests(*with_exports(delivered_cells(arrivals, self.parsed_metrics), parsed), self.settings)
+        if not arrivals.from_scratch:
+            digests = _added_up(digests.union(self._earlier_digests))
+        return self.store.write(tables.RETURN_DIGESTS, digests)
 
     def file_cells(self) -> DataFrame:
-        return materialize(super().file_cells().where(F.col("metric").isin(self.parsed_metrics)))
-
-    @once
-    def all_cells(self) -> DataFrame:
-        (quotes,) = super().cells()
-        return quotes
+        return self.store.read(tables.RETURN_FILE_CELLS)
 
     @once
     def changed(self) -> DataFrame:
-        """(base, since): each changed company with the first month that differs. The new digests are stored."""
-        digests = self.store.write(tables.RETURN_DIGESTS, monthly_digests(self.all_cells, self.settings))
-        both = digests.join(self._earlier_digests.toDF("base", "month", "earlier"), ["base", "month"], "full")
+        """(base, since): each changed company with the first month that differs."""
+        both = self._digests.join(self._earlier_digests.toDF("base", "month", "earlier"), ["base", "month"], "full")
         differing = both.where("(digest = earlier) IS NOT TRUE")
         return materialize(differing.groupBy("base").agg(F.min("month").alias("since")))
 
     def cells(self) -> list[DataFrame]:
-        return [sieve(self.all_cells, self.base, self.changed.select("base"))]
+        return [sieve(cells, self.base, self.changed.select("base")) for cells in super().cells()]
 
 
 def _base(settings: Settings) -> Column:

@@ -53,6 +53,8 @@ SERIES_LEDGER = "state/series_levels"
 SERIES_DATES = "state/series_dates"
 RETURN_DIGESTS = "state/return_digests"
 RETURN_LISTINGS = "state/return_listings"
+RETURN_FILES = "state/return_files"
+RETURN_FILE_CELLS = "state/return_file_cells"
 
 UNIVERSE = "fitted/universe"
 BOUNDS = "fitted/bounds"

@@ -99,6 +99,12 @@ class Store:
         wanted = [label for label in held if partitions is None or _partition_of(label) in partitions]
         return [f"{self.root}/{held[label]}" for label in wanted]
 
+    def partitions(self, name: str) -> list[str]:
+        """The labels of a table's partitions, from the catalog alone."""
+        if not self.has(name):
+            raise LookupError(f"{self.root} has no table {name}")
+        return sorted(set(map(_partition_of, self._tables[name]["folders"])))
+
     def columns(self, name: str) -> list[str]:
         """A table's column names, from the catalog alone."""
         return StructType.fromJson(self._tables[name]["schema"]).names
