@@ -206,6 +206,17 @@ def correlation_by_period(
     return _pairwise(open_layers(spark, data_dir, output, settings), PERIODS)
 
 
+def trailing_correlation(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS, n_months: int = 12
+) -> DataFrame:
+    """The correlation of every two unfilled features over the year up to each month, to show when a relation broke.
+
+    Columns: month, feature_a, feature_b, n_shared, correlation.
+    """
+    layers = open_layers(spark, data_dir, output, settings)
+    return pairwise.trailing_correlations(*_unfilled_features(layers), n_months)
+
+
 def redundant_features(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -231,6 +242,9 @@ def _returns(spark: SparkSession, data_dir: str, output: str | None, settings: S
 
 
 def _pairwise(layers: Layers, periods: Sequence[str]) -> DataFrame:
+    return pairwise.pairwise_correlations(*_unfilled_features(layers), period(F.col("date"), layers.settings), periods)
+
+
+def _unfilled_features(layers: Layers) -> tuple[DataFrame, DataFrame, list[str]]:
     panel, market = in_parallel(layers.spark, lambda: layers.panel, lambda: layers.series_vectors)
-    labels = period(F.col("date"), layers.settings)
-    return pairwise.pairwise_correlations(panel, market, layers.series_features, labels, periods)
+    return panel, market, layers.series_features
