@@ -21,7 +21,9 @@ MAX_MISSING_PCT = 10
 FILL_LIMITS = (65, 70, 400, None)
 
 
-def missing_rates(quotes: DataFrame, daily: DataFrame, returns: DataFrame, settings: Settings) -> DataFrame:
+def missing_rates(
+    quotes: DataFrame, daily: DataFrame, returns: DataFrame, settings: Settings, metrics: DataFrame | None = None
+) -> DataFrame:
     """How much of each metric, and of the return, is missing, as a percentage of the number of prices.
 
     Quarterly metrics are judged after filling and on unpriced days too, so theirs can exceed 100.
@@ -29,6 +31,7 @@ def missing_rates(quotes: DataFrame, daily: DataFrame, returns: DataFrame, setti
     Args:
         quotes: One row per price, with the daily metrics observed on that day.
         daily: The filled daily metrics.
+        metrics: The observed metrics, at most one row per ticker and date, if `quotes` has only the prices.
     """
     n_prices = quotes.agg(F.count("*")).scalar()
 
@@ -40,7 +43,10 @@ def missing_rates(quotes: DataFrame, daily: DataFrame, returns: DataFrame, setti
         F.lit("return").alias("series"), F.lit("feature").alias("kind"), (n_prices - F.col("n")).alias("n_missing")
     )
     quarterly = nulls(daily, settings.quarterly_metrics, "quarterly")
-    quoted = nulls(quotes, settings.daily_metrics, "daily")
+    if metrics is None or not settings.daily_metrics:
+        quoted = nulls(quotes, settings.daily_metrics, "daily")
+    else:
+        quoted = _unobserved_prices(quotes, metrics, settings.daily_metrics).withColumn("kind", F.lit("daily"))
     counts = union_all([quarterly, quoted, without_return])
     return _with_rate(counts.select("series", "kind", n_prices.alias("n_calendar"), "n_missing"), "n_calendar")
 
@@ -190,6 +196,19 @@ def zero_heavy_entities(
     return top_flagged(feature_rows.groupBy("ticker").agg(*measures), "zero_share", above, count)
 
 
+def _unobserved_prices(prices: DataFrame, metrics: DataFrame, names: Sequence[str]) -> DataFrame:
+    """(series, n_missing): the prices on whose day a metric has no value.
+
+    A ticker's days are the bits of a word per 64 days, so the tables meet as words and none of their rows is shuffled.
+    """
+    word, bit = F.expr("shiftright(unix_date(date), 6) AS _word"), "shiftleft(1L, unix_date(date) & 63)"
+    priced = prices.groupBy("ticker", word).agg(F.expr(f"bit_or({bit}) AS _priced"))
+    known = [F.expr(f"bit_or(IF(`{name}` IS NULL, 0L, {bit})) AS `{name}`") for name in names]
+    words = priced.join(metrics.groupBy("ticker", word).agg(*known), ["ticker", "_word"], "left")
+    missing = {name: F.expr(f"coalesce(sum(bit_count(_priced & ~coalesce(`{name}`, 0L))), 0)") for name in names}
+    return aggregate_each(words, "series", {name: {"n_missing": n} for name, n in missing.items()})
+
+
 def _with_rate(counts: DataFrame, total: str) -> DataFrame:
     rate = percent("n_missing", total)
     return counts.withColumns({"missing_pct": rate, "flagged": rate > MAX_MISSING_PCT})

@@ -79,13 +79,12 @@ def run_diagnostics(store: Store, quotes: DataFrame, observations: DataFrame, se
         "series_returns": store.read(tables.SERIES_RETURNS),
         "assemble_features": store.read(tables.X_TS),
     }
-    quoted = prices.join(metrics, ["date", "ticker"], "left")
     days = materialize(raw_data.raw_days(quotes))
     reports = {
         "entities_per_month": lambda: lifecycle.entities_per_month(prices, settings),
         "cross_section_moments": lambda: return_reports.cross_section_moments(returns, settings),
         "liquidity_audit": lambda: universe.liquidity_audit(observations, prices, settings),
-        "missing_rates": lambda: missingness.missing_rates(quoted, daily, returns, settings),
+        "missing_rates": lambda: missingness.missing_rates(prices, daily, returns, settings, metrics),
         "missing_rates_in_window": lambda: missingness.missing_rates_in_window(
             metrics, daily, returns, trading_calendar(prices), settings
         ),
