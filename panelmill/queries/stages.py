@@ -26,7 +26,7 @@ from panelmill.plans.matrix import pack_market
 from panelmill.plans.ratios import RATIOS
 from panelmill.plans.sector_history import classification_runs, sectors_as_of
 from panelmill.plans.series import RETURN_SUFFIX
-from panelmill.plans.stored import is_built, open_layers, require_features
+from panelmill.plans.stored import StoredDataset, is_built, open_layers, require_features
 from panelmill.settings import DEFAULTS, Settings
 from panelmill.storage.store import Store
 
@@ -195,9 +195,9 @@ def assemble_features(
     with Store(spark, output) as store:
         if is_built(store):
             return open_layers(spark, data_dir, output, settings).matrix.packed()
-        layers = Layers.of(spark, data_dir, settings)
-        publish.store_tables(layers, store, [tables.X_TS])
-    return layers.matrix.packed()
+        publish.store_tables(Layers.of(spark, data_dir, settings), store, [tables.X_TS])
+    # The stored rows are scaled already, and in date order, where the market series are runs of equal values.
+    return StoredDataset(store).matrix.packed()
 
 
 def stats_manifest(
