@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmill.concurrency import in_parallel, once
-from panelmill.functions.dates import in_training
+from panelmill.functions.dates import day, in_training
 from panelmill.operators import scaling
 from panelmill.operators.calendar import carry_to_calendar, limit_age, trading_calendar
 from panelmill.operators.quantiles import Quantiles, exact_quantiles, winsorize
@@ -263,7 +263,23 @@ class Layers:
     @once
     def panel(self) -> DataFrame:
         """The per-ticker features before scaling, on the days that have a return."""
-        rows = self.days.where("`return` IS NOT NULL")
+        return self._with_ratios(self.days.where("`return` IS NOT NULL"))
+
+    @once
+    def training_panel(self) -> DataFrame:
+        """The training rows of `panel`, for jobs that need no others. No later day is carried or written down."""
+
+        def unclipped() -> DataFrame:
+            if not self.settings.metrics:
+                return self.keep_by_ticker(self.returns.where(in_training(self.settings)))
+            # A value dated after the period still lands on its last trading date, unless another one comes first.
+            (resumed,) = self.calendar.where(~in_training(self.settings)).agg(F.min("date")).first()
+            listed = self.listed.where(F.col("date") < day(resumed)) if resumed else self.listed
+            return self.keep_by_ticker(self._with_returns(listed))
+
+        return self._with_ratios(winsorize(*in_parallel(self.spark, unclipped, lambda: self.bounds)))
+
+    def _with_ratios(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.ratios, ["date", "ticker"], "left") if self.settings.with_ratios else rows
 
     @once

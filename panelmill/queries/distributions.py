@@ -242,9 +242,12 @@ def _returns(spark: SparkSession, data_dir: str, output: str | None, settings: S
 
 
 def _pairwise(layers: Layers, periods: Sequence[str]) -> DataFrame:
-    return pairwise.pairwise_correlations(*_unfilled_features(layers), period(F.col("date"), layers.settings), periods)
+    features = _unfilled_features(layers, training_only=tuple(periods) == PERIODS[:1])
+    return pairwise.pairwise_correlations(*features, period(F.col("date"), layers.settings), periods)
 
 
-def _unfilled_features(layers: Layers) -> tuple[DataFrame, DataFrame, list[str]]:
-    panel, market = in_parallel(layers.spark, lambda: layers.panel, lambda: layers.series_vectors)
+def _unfilled_features(layers: Layers, training_only: bool = False) -> tuple[DataFrame, DataFrame, list[str]]:
+    panel, market = in_parallel(
+        layers.spark, lambda: layers.training_panel if training_only else layers.panel, lambda: layers.series_vectors
+    )
     return panel, market, layers.series_features
